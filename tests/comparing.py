@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from glob import glob
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradewind.schemas import TABLES
 
@@ -25,10 +27,12 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB with one view per table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name, schema in TABLES.items():
         path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if files := [str(path)] if path.is_file() else glob(f"{path}/*.parquet"):
+            connection.read_parquet(files).create_view(name)
+        else:
+            connection.register(name, to_arrow_schema(schema).empty_table())
     return connection
 
 
@@ -46,11 +50,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare columns, types and rows, and return the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _sort_key(row: tuple) -> list[tuple]:

@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isFile()
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 
@@ -52,7 +55,7 @@ class Folder:
             raise OSError(f"could not publish {self.path(name)}")
 
     def remove(self, name: str) -> None:
-        """Remove a folder that the caller wrote in this run."""
+        """Remove a file or folder that the caller wrote in this run."""
         self._fs.delete(self._locate(name), True)
 
     def _locate(self, name: str):

@@ -49,6 +49,16 @@ def run_expectations(tables: Tables, expectations: Iterable[Expectation]) -> Dat
     return union_all(_count_failures(tables, expectation) for expectation in expectations).withColumn("status", status)
 
 
+def profile_tables(tables: Tables, names: Iterable[str]) -> DataFrame:
+    """Count each named table's rows, and the nulls over all its columns."""
+    return union_all(_profile(tables.read(name), name) for name in names)
+
+
+def _profile(rows: DataFrame, table: str) -> DataFrame:
+    null_cells = sum(F.count_if(F.col(name).isNull()) for name in rows.columns)
+    return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), null_cells.alias("null_cells"))
+
+
 def _count_failures(tables: Tables, expectation: Expectation) -> DataFrame:
     if expectation.table in tables and expectation.column in tables.read(expectation.table).columns:
         counted = expectation.failing_rows(tables).agg(F.count("*").alias("failures"))

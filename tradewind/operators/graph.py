@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.session import materialize
+from tradewind.session import materialize, work_dir
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -48,11 +48,14 @@ def nearest_sources(sources: DataFrame, step: Callable[[DataFrame], DataFrame])
     ``step`` carries rows ``(node, source)`` across one undirected link. A neighbor of the frontier
     that was reached before lies on one of the last two levels, so older levels are not read again.
     """
-    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
+    spark = sources.sparkSession
+    folder = work_dir(spark, "levels")
+    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct(), f"{folder}/hops=0")]
     while not levels[-1].isEmpty():
         reached = step(levels[-1]).groupBy("node").agg(F.min("source").alias("source"))
-        levels.append(materialize(reached.join(union_all(levels[-2:]).select("node"), "node", "left_anti")))
-    return union_all(level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
+        new = reached.join(union_all(levels[-2:]).select("node"), "node", "left_anti")
+        levels.append(materialize(new, f"{folder}/hops={len(levels)}"))
+    return spark.read.schema(levels[0].schema).parquet(folder).select("node", "hops", "source")
 
 
 def _merge_targets(edges: DataFrame, round_no: int) -> DataFrame:

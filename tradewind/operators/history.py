@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.times import moment
 from tradewind.schemas import TIME
 from tradewind.session import cached
-from tradewind.sinks.store import UNDATED, Transaction
+from tradewind.sinks.store import UNDATED, Tables, Transaction
 
 
 def snapshot(
@@ -25,14 +25,18 @@ def snapshot(
 
     The table is partitioned by ``valid_to``, so closed versions are never read or written again.
     """
-    last_run = f"{table}.last_run"
-    if table not in changes:
-        changes.append(table, _opened(source, key, run_time), by_day="valid_to")
-    elif run_time <= datetime.fromisoformat(changes.notes[last_run]):
+    if is_recorded(changes, table, run_time):
         return
-    else:
+    if table in changes:
         _record_changes(changes, table, source, key, checked, run_time)
-    changes.notes[last_run] = run_time.isoformat()
+    else:
+        changes.append(table, _opened(source, key, run_time), by_day="valid_to")
+    changes.notes[f"{table}.last_run"] = run_time.isoformat()
+
+
+def is_recorded(tables: Tables, table: str, run_time: datetime) -> bool:
+    """Tell whether a history has had a run at ``run_time`` or later."""
+    return table in tables and run_time <= datetime.fromisoformat(tables.notes[f"{table}.last_run"])
 
 
 def as_of(history: DataFrame, time: datetime) -> DataFrame:

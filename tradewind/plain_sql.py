@@ -10,6 +10,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.rglob("*.sql")}
+
+
 def statement(name: str, folder: Path = _PACKAGE) -> str:
     """Return the statement ``name`` found under ``folder``, with its subqueries filled in."""
     (path,) = folder.rglob(f"{name}.sql")

@@ -6,17 +6,18 @@ nothing to a score.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.amounts import or_zero
 from tradewind.operators.joins import union_all
 from tradewind.session import cached, work_dir
 
@@ -35,9 +36,9 @@ def label_text(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
-def log_size(name: str) -> Column:
+def log_size(quantity: Column | str) -> Column:
     """A quantity that spans orders of magnitude as a feature."""
-    return F.log1p(F.abs(F.col(name).cast("double")))
+    return F.log1p(F.abs((F.col(quantity) if isinstance(quantity, str) else quantity).cast("double")))
 
 
 def band(value: Column) -> Column:
@@ -81,16 +82,23 @@ def _fit(
     priors = spark.range(1).select(F.explode(F.lit(list(prior_labels)).cast("array<double>")).alias("label"))
     examples = rows.withColumns({**features, "label": label}).select(*features, "label")
     with cached(union_all([examples, priors])) as training:
+        numbers = [name for name, kind in examples.drop("label").dtypes if kind == "double"]
+        count, *means = training.agg(F.count("*"), *(or_zero(F.avg(name)) for name in numbers)).first()
         # The penalty amounts to a standard normal prior on each weight, so it fades as the history grows.
-        learner.setParams(
-            regParam=1 / training.count(), standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-        )
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-        model = Pipeline(stages=[hasher, learner]).fit(training)
+        learner.setParams(regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        model = Pipeline(stages=[*_encoders(features, dict(zip(numbers, means))), learner]).fit(training)
     model_dir = model_dir or work_dir(spark, "model")
     model.save(model_dir)
     return model_dir
 
 
+def _encoders(names: Iterable[str], means: Mapping[str, float]) -> list[Transformer]:
+    """Center the numbers on their training means, which makes a missing one count as typical, and hash all."""
+    inputs = [f"{name}_centered" if name in means else name for name in names]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    centered = ", ".join(f"{name} - {mean!r}D AS {name}_centered" for name, mean in means.items())
+    return [SQLTransformer(statement=f"SELECT *, {centered} FROM __THIS__"), hasher] if means else [hasher]
+
+
 def _score(rows: DataFrame, features: Features, model_dir: str) -> DataFrame:
     return PipelineModel.load(model_dir).transform(rows.withColumns(dict(features)))

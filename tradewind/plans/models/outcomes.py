@@ -36,13 +36,11 @@ def payment_features() -> Features:
 
 
 def order_features() -> Features:
+    value = F.when(F.col("order_total") > 0, F.col("order_total")).otherwise(F.col("unit_price"))
     return {
         "category_label": label_text("category"),
         "warehouse_label": label_text("warehouse_id"),
-        "quantity_band": band(log_size("quantity") * 2),
-        "total_band": band(log_size("order_total")),
-        # Scaled to the range of the other features, which lets the optimizer converge in few passes.
-        "total_size": log_size("order_total") / 4,
+        "value_size": log_size(value),
     }
 
 
@@ -74,7 +72,7 @@ def order_cancellation_model(
 ) -> DataFrame:
     """Learn which orders get cancelled, and score those placed from ``training_end`` on."""
     events = read_table(spark, data_dir, "order_events")
-    known = ["category", "warehouse_id", "quantity", "order_total"]
+    known = ["category", "warehouse_id", "unit_price", "order_total"]
     in_training = F.col("event_ts") < moment(training_end)
 
     # The cut comes before the outcomes are formed, so a later cancellation cannot leak into a label.

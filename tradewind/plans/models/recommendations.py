@@ -71,7 +71,12 @@ def _catalog(browsed: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _leading(askers: DataFrame, products: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
-    """Join each asker with the first ``known + count`` products of its ranking."""
-    places = askers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
+    """Join each asker with the first ``known + count`` products of its ranking.
+
+    Places are looked up in blocks that double in size, so even a user who knows everything asks for few.
+    """
+    needed = F.col("known") + count
+    blocks = askers.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.log2(needed)))))
     ranked = with_row_number(products, ranking, [F.desc("users"), "product_id"], "place")
-    return skew_join(places, ranked, [*ranking, "place"])
+    offers = skew_join(blocks, ranked.withColumn("block", F.floor(F.log2("place"))), [*ranking, "block"])
+    return offers.where(F.col("place") <= needed)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.operators.expectations import profile_tables
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.plans.retail.staging import Staging, current_reviews
 from tradewind.schemas import TABLES
@@ -86,13 +87,6 @@ def build_star(store: TableStore, staging: Staging) -> Tables:
     return changes
 
 
-def profile(tables: Tables, table: str) -> DataFrame:
-    """Count a stored table's rows, and the nulls over all its columns."""
-    rows = tables.read(table)
-    null_cells = sum(F.count_if(F.col(name).isNull()) for name in rows.columns)
-    return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), null_cells.alias("null_cells"))
-
-
 def load_category_dimension(store: TableStore, lookup_file: str) -> DataFrame:
     """Replace the stored category lookup by a CSV file, and publish it as the category dimension."""
     lookup = load_lookup(store, "category_lookup", lookup_file, TABLES["category_translation"])
@@ -101,8 +95,7 @@ def load_category_dimension(store: TableStore, lookup_file: str) -> DataFrame:
 
 def retail_star_build(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Rebuild the marketplace star and count the rows and nulls of each stored table."""
-    tables = build_star(TableStore(spark, home), Staging.over_inputs(spark, data_dir))
-    return union_all(profile(tables, table) for table in STAR)
+    return profile_tables(build_star(TableStore(spark, home), Staging.over_inputs(spark, data_dir)), STAR)
 
 
 def retail_dim_customers(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators.expectations import Expectation, repeated_values, run_expectations
-from tradewind.operators.joins import union_all
+from tradewind.operators.expectations import Expectation, profile_tables, repeated_values, run_expectations
 from tradewind.plans.warehouse.dimensions import product_dimension, user_dimension, warehouse_dimension
 from tradewind.plans.warehouse.facts import FACTS
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
@@ -59,18 +58,18 @@ def update_warehouse(store: TableStore, lines: DataFrame, lookback: timedelta |
     """Load the new files, merge them into the facts and rebuild the dimensions, as one change."""
     with store.transaction() as changes:
         EXPORTS.load_new(changes, lines)
-        run_no = changes.notes["run_no"] = changes.notes.get("run_no", 0) + 1
+        run_no = changes.notes.get("run_no", 0) + 1
         merges = [partial(fact.merge, changes, changes.read(fact.raw_table), run_no, lookback) for fact in FACTS]
         in_parallel(store.spark, merges)
-        rebuild_dimensions(changes)
+        if changes.changed:
+            rebuild_dimensions(changes)
+            changes.notes["run_no"] = run_no
     register_staging_views(changes)
     return changes
 
 
 def row_counts(tables: Tables) -> DataFrame:
-    return union_all(
-        tables.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")) for table in TABLES
-    )
+    return profile_tables(tables, TABLES).select("table_name", "row_count")
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators.history import snapshot
+from tradewind.operators.history import is_recorded, snapshot
 from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, REPLAYED_RUNS, Fact, landed_before
 from tradewind.plans.warehouse.raw import read_export
 from tradewind.session import materialize
@@ -62,8 +62,9 @@ def dim_users_snapshot(
     alerts = materialize(read_export(spark, data_dir, FRAUD.kind))
     for run_time in run_times:
         with store.transaction() as changes:
-            changes.overwrite("dim_users", user_dimension(FRAUD.rows(landed_before(alerts, run_time))))
-            snapshot_users(changes, run_time)
+            if not is_recorded(changes, USER_HISTORY, run_time):
+                changes.overwrite("dim_users", user_dimension(FRAUD.rows(landed_before(alerts, run_time))))
+                snapshot_users(changes, run_time)
     return store.read(USER_HISTORY)
 
 

@@ -48,14 +48,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tradewind/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``path``, by default in the shared folder, and read them back.
 
     This cuts the lineage in a way that survives lost executors, freezes values that could differ
     when computed again, and tells the optimizer the true size of the rows.
     """
     spark = rows.sparkSession
-    path = work_dir(spark, "step")
+    path = path or work_dir(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import copy
 import json
+import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,16 +32,17 @@ from tradewind.sources.tables import empty_table
 UNDATED = "undated"
 
 _DAY = "stored_day"
+_VERSIONS = "_versions"
 
 
-def day_label(time: str) -> Column:
-    """Return the name of the partition in which a row with this time is stored."""
-    return F.coalesce(F.col(time).cast("date").cast("string"), F.lit(UNDATED))
+def day_label(column: str) -> Column:
+    """Return the name of the partition in which a row with this time column is stored."""
+    return F.coalesce(F.col(column).cast("date").cast("string"), F.lit(UNDATED))
 
 
-def days_of(rows: DataFrame, time: str) -> set[str]:
+def days_of(rows: DataFrame, column: str) -> set[str]:
     """Return the partitions that ``rows`` fall into. The calendar bounds their number."""
-    return set(rows.agg(F.collect_set(day_label(time))).first()[0])
+    return set(rows.agg(F.collect_set(day_label(column))).first()[0])
 
 
 class Tables:
@@ -63,9 +66,9 @@ class Tables:
         """Return the days on which the table has rows, oldest first."""
         return sorted(self._tables[table]["folders"].keys() - {UNDATED}) if table in self else []
 
-    def days_from(self, table: str, time: datetime) -> list[str]:
-        """Return the days on which the table can have rows of ``time`` or later."""
-        return [day for day in self.days(table) if day >= time.date().isoformat()]
+    def days_from(self, table: str, earliest: datetime) -> list[str]:
+        """Return the days on which the table can have rows of ``earliest`` or later."""
+        return [day for day in self.days(table) if day >= earliest.date().isoformat()]
 
     def folders(self, table: str, days: Collection[str] | None = None) -> list[str]:
         by_day = self._tables[table]["folders"]
@@ -89,6 +92,10 @@ class Transaction(Tables):
         self._base = base
         self._written = written
 
+    @property
+    def changed(self) -> bool:
+        return self.state != self._base.state
+
     def read_added(self, table: str) -> DataFrame:
         """Read only what this transaction has written to a table."""
         before = self._base.folders(table) if table in self._base else []
@@ -109,11 +116,7 @@ class Transaction(Tables):
         stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
         if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
             raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
-        written = self._write(f"{table}/{uuid.uuid4().hex}", rows, by_day)
-        for day, name in written.items():
-            entry["folders"].setdefault(day, []).append(name)
-        self._written.update(written.values())
-        return set(written)
+        return self._write(table, rows, generation=0)
 
     def drop(self, table: str) -> None:
         self._tables.pop(table, None)
@@ -127,21 +130,37 @@ class Transaction(Tables):
         self.drop_days(table, days)
         self.append(table, rows, self._tables[table]["by_day"])
 
-    def compact(self, table: str, days: Collection[str]) -> None:
-        """Rewrite those of the given days that many small appends have scattered."""
-        scattered = [day for day in days if len(self.folders(table, [day])) > 1]
-        if scattered:
-            self.replace_days(table, scattered, self.read(table, scattered).hint("rebalance"))
+    def compact(self, min_folders: int = 2) -> None:
+        """Gather small appends: wherever a day has ``min_folders`` of one generation, make one of the next.
 
-    def _write(self, name: str, rows: DataFrame, by_day: str | None) -> dict[str, str]:
-        if by_day is None:
+        Called after every append, this keeps the folders few while each row is rewritten only a few times.
+        """
+        for table, entry in self._tables.items():
+            places = {name: (day, _generation(name)) for day, names in entry["folders"].items() for name in names}
+            crowding = Counter(places.values())
+            for generation in {generation for (_, generation), size in crowding.items() if size >= min_folders}:
+                gathered = [
+                    name for name, place in places.items() if place[1] == generation and crowding[place] >= min_folders
+                ]
+                for name in gathered:
+                    entry["folders"][places[name][0]].remove(name)
+                self._write(table, self._read_folders(table, gathered), generation + 1)
+
+    def _write(self, table: str, rows: DataFrame, generation: int) -> set[str]:
+        entry, name = self._tables[table], f"{table}/{generation}-{uuid.uuid4().hex}"
+        if entry["by_day"] is None:
             rows.write.parquet(self._folder.path(name))
-            return {UNDATED: name}
-        # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-        dated = rows.withColumn(_DAY, day_label(by_day)).hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
-        partitions = [child for child in self._folder.children(name) if child.startswith(f"{_DAY}=")]
-        return {child.removeprefix(f"{_DAY}="): f"{name}/{child}" for child in partitions}
+            written = {UNDATED: name}
+        else:
+            # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
+            dated = rows.withColumn(_DAY, day_label(entry["by_day"])).hint("rebalance", _DAY)
+            dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
+            partitions = [child for child in self._folder.children(name) if child.startswith(f"{_DAY}=")]
+            written = {child.removeprefix(f"{_DAY}="): f"{name}/{child}" for child in partitions}
+        for day, folder in written.items():
+            entry["folders"].setdefault(day, []).append(folder)
+        self._written.update(written.values())
+        return set(written)
 
 
 class TableStore:
@@ -153,6 +172,7 @@ class TableStore:
         self._folder = Folder(spark, path or work_dir(spark, "tables"))
         self._known_version = 0
         self._written: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     def latest(self) -> Tables:
         version = self._known_version = self._find_latest_version()
@@ -168,11 +188,12 @@ class TableStore:
 
         Raises ``FileExistsError`` if another writer published in the meantime.
         """
-        base = self.latest()
-        changes = Transaction(base, self._folder, self._written)
+        changes = Transaction(self.latest(), self._folder, self._written)
         yield changes
-        if changes.state != base.state:
+        if changes.changed:
             self._folder.publish_text(_version_file(changes.version), json.dumps(changes.state))
+            self._written.add(_version_file(changes.version))
+            self._known_version = changes.version
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -186,12 +207,14 @@ class TableStore:
         for table in tables:
             tables.read(table).createOrReplaceTempView(prefix + table)
 
-    def free_replaced(self) -> None:
-        """Delete the folders that this object wrote itself and that no table uses any more."""
-        replaced = self._written - self._used_folders()
-        for name in replaced:
-            self._folder.remove(name)
-        self._written -= replaced
+    def free_replaced(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete what this object wrote itself and has seen unused for ``grace``, which lets readers finish."""
+        now = time.monotonic()
+        for name in self._written - self._used_folders() - {_version_file(self._known_version)}:
+            if now - self._unused_since.setdefault(name, now) >= grace.total_seconds():
+                self._folder.remove(name)
+                self._written.remove(name)
+                del self._unused_since[name]
 
     def unused_folders(self) -> list[str]:
         """List what earlier or failed runs left behind. It can be deleted while no job is running."""
@@ -210,15 +233,18 @@ class TableStore:
         return {name for table in tables for name in tables.folders(table)}
 
     def _find_latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing them all."""
-        version, step = self._known_version, 1
-        while step:
-            if self._folder.exists(_version_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        """List the versions only if the last known one has been overtaken."""
+        known, following = _version_file(self._known_version), _version_file(self._known_version + 1)
+        if self._folder.exists(known) and not self._folder.exists(following):
+            return self._known_version
+        names = self._folder.children(_VERSIONS) if self._folder.exists(_VERSIONS) else []
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+
+def _generation(folder: str) -> int:
+    """Tell how many times the rows in a folder have been gathered."""
+    return int(folder.split("/")[1].partition("-")[0])
 
 
 def _version_file(version: int) -> str:
-    return f"_versions/{version:012d}.json"
+    return f"{_VERSIONS}/{version:012d}.json"

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradewind.files import Folder
-from tradewind.functions.times import ISO_FORMAT, as_utc
-from tradewind.operators.joins import skew_join
-from tradewind.operators.ordering import with_row_number
-from tradewind.schemas import DOUBLE, LAYOUTS, STRING, TABLES, record
-from tradewind.sources.csv_records import FILE
+from tradewind.functions.times import ISO_FORMAT
+from tradewind.schemas import DOUBLE
 from tradewind.sources.tables import empty_table
 
 _DIALECT = {
@@ -27,7 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {
+READ_OPTIONS = {
     **_DIALECT,
     "multiLine": True,
     # The reader turns whatever equals this marker into null. Its default would swallow empty strings.
@@ -51,39 +48,11 @@ def read_csv(
     """
     if missing_ok and not Folder(spark, path).exists():
         return empty_table(spark, schema)
-    reader = spark.read.schema(schema).options(**_READING).options(lineSep=line_end)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS).options(lineSep=line_end)
     return reader.options(mode="FAILFAST", enforceSchema=False).csv(path)
 
 
-def stream_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Stream the records and headers of the CSV files that land under ``path``, each as unparsed text."""
-    names = LAYOUTS[kind].names
-    untyped = record(**dict.fromkeys([*names, "unsplit_text"], STRING))
-    reader = spark.readStream.schema(untyped).options(**_READING)
-    files = reader.options(header=False, recursiveFileLookup=True, columnNameOfCorruptRecord="unsplit_text").csv(path)
-    return files.select(
-        F.lit(kind).alias("file_kind"),
-        F.col("_metadata.file_path").alias("file_name"),
-        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.coalesce("unsplit_text", F.concat_ws(",", *map(_quoted, names))).alias("line_text"),
-    )
-
-
-def number_lines(landed: DataFrame, last_record_id: int = 0) -> DataFrame:
-    """Give one micro-batch of landed files the shape of ``csv_records``, with ids in landing order."""
-    read_in_order = landed.withColumn("position", F.monotonically_increasing_id())
-    numbered = with_row_number(read_in_order, [], ["landed_at", *FILE, "position"], "row_no")
-    starts = numbered.groupBy(*FILE).agg(F.min("row_no").alias("header_row_no"))
-    ids = {"record_id": F.col("row_no") + last_record_id, "line_no": F.col("row_no") - F.col("header_row_no") + 1}
-    return skew_join(numbered, starts, FILE).withColumns(ids).select(*TABLES["csv_records"].names)
-
-
 def _without_exponent(number: Column) -> Column:
     shortest = number.cast("string")
     spelled_out = F.regexp_replace(F.format_string("%.30f", number), r"(?<=\d)0+\z", "")
     return F.when(shortest.contains("E"), spelled_out).otherwise(shortest)
-
-
-def _quoted(name: str) -> Column:
-    quote = F.lit('"')
-    return F.coalesce(F.concat(quote, F.replace(F.col(name), quote, F.lit('""')), quote), F.lit(""))

@@ -6,12 +6,15 @@ A table is ``<data_dir>/<name>.parquet``: one Parquet file, or a folder to which
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradewind.files import Folder
 from tradewind.schemas import TABLES
 
+_BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
-def empty_table(spark: SparkSession, schema) -> DataFrame:
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a typed table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -20,13 +23,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     """Read a table with its declared schema. With ``missing_ok``, an absent table is an empty one."""
     if missing_ok and not Folder(spark, data_dir).exists(f"{name}.parquet"):
         return empty_table(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").select(*TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, optionally only so many in each micro-batch."""
+    """Read a table as a stream of its files.
+
+    A micro-batch takes ``files_per_batch`` files, or by default as many as suit the session's number of
+    shuffle partitions. A large backlog is thus worked off in steps, each of which is saved.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern. A pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    else:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = reader.option("maxBytesPerTrigger", partitions * _BATCH_BYTES_PER_PARTITION)
+    location = f"{name}.parquet"
+    if Folder(spark, data_dir).is_file(location):
+        # The file source takes only a folder or a pattern, and braces make a pattern of one name.
+        location = f"{{{location}}}"
+    return reader.parquet(f"{data_dir}/{location}").select(*TABLES[name].names)

@@ -12,10 +12,12 @@ from tradewind.functions.text import first_null
 from tradewind.operators.joins import union_all
 from tradewind.operators.merge import unseen
 from tradewind.plans.shop.topics import ARCHIVE
-from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
+from tradewind.schemas import BEHAVIOR_TOPIC, LAYOUTS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Transaction
+from tradewind.sources.landed_files import number_lines, stream_lines
 from tradewind.sources.messages import decode, field_problem, of_topic
+from tradewind.sources.tables import read_table
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 
@@ -82,6 +84,20 @@ class EventDedup(StreamJob):
         return self.store.read(EVENTS)
 
 
+class LineCollector(StreamJob):
+    """Gathers the lines of landing CSV files in a table ``csv_records``, which makes ``home`` a data folder."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, home: str | None = None):
+        super().__init__(union_all(stream_lines(spark, landing_dir, kind) for kind in LAYOUTS), home)
+
+    def absorb(self, batch: DataFrame, changes: Transaction) -> None:
+        lines = number_lines(batch, changes.version)
+        self.export(changes, "csv_records.parquet", lines, lambda rows, path: rows.write.parquet(path))
+
+    def result(self) -> DataFrame:
+        return read_table(self.spark, self.home.path(), "csv_records")
+
+
 def topic_archive(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:
     """Copy the new messages of the log into an archive, and report how far each partition has come."""
     archive = MessageArchive(run.stream(spark, data_dir, "topic_messages"), home)

@@ -25,6 +25,9 @@ from tradewind.sources.tables import empty_table
 EARLIEST = "earliest"
 LATEST = "latest"
 
+_FOLDERS_BEFORE_COMPACTION = 16
+_GRACE_FOR_READERS = timedelta(hours=1)
+
 Write = Callable[[DataFrame, str], None]
 
 
@@ -94,16 +97,14 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int, publish: bool = False) -> None:
         """Apply a micro-batch unless it was applied before."""
         with self.transaction() as changes:
-            applied = changes.notes.get("batch_id", -1)
-            if batch_id < applied:
-                raise RuntimeError(f"the saved position in {self.home.path()} is older than the job's tables")
-            if batch_id == applied:
+            if batch_id <= changes.notes.get("batch_id", -1):
                 self._pass_over(batch)
                 return
             changes.notes["batch_id"] = batch_id
             self.absorb(batch, changes)
             if publish:
                 self.publish(changes, final=False)
+            changes.compact(_FOLDERS_BEFORE_COMPACTION)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -113,6 +114,7 @@ class StreamJob(ABC):
                 self._deliver(changes.notes.get("exports", {}))
                 yield changes
             self._deliver(changes.notes.get("exports", {}))
+            self.store.free_replaced(_GRACE_FOR_READERS)
 
     def export(self, changes: Transaction, folder: str, rows: DataFrame, write: Write) -> None:
         """Add a cycle of files to a folder. They appear there only if ``changes`` are published."""
@@ -140,6 +142,8 @@ class StreamJob(ABC):
         if position == LATEST and self.output_mode != "append":
             raise ValueError("a job that aggregates in Spark's state store cannot skip its backlog")
         with self.transaction() as changes:
+            if "batch_id" in changes.notes and not self.home.exists(f"position/offsets/{changes.notes['batch_id']}"):
+                raise RuntimeError(f"the saved position in {self.home.path()} does not belong to the tables there")
             if position == LATEST and "runs" not in changes.notes:
                 self._writer(lambda batch, batch_id: None).trigger(availableNow=True).start().awaitTermination()
             changes.notes["runs"] = changes.notes.get("runs", 0) + 1

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,10 @@ from tradewind.operators.joins import skew_join, union_all
 from tradewind.operators.merge import unseen, upsert
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
 from tradewind.session import cached, in_parallel
-from tradewind.sinks.store import Transaction, days_of
+from tradewind.sinks.store import Tables, Transaction, days_of
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import BY_EVENT_TIME, PARTIALS, REPORTS, WindowedJob, Windowing, closed_until
+from tradewind.streaming.windows import PARTIALS, REPORTS, WindowedJob, Windowing, closed_until
 
 PAYMENT_PERIOD = timedelta(hours=1)
 
@@ -25,6 +24,7 @@ STATES = "order_states"
 PAIRS = "pairs"
 _SEEN = "seen"
 
+_CORRECTED_AT_ONCE = Windowing(correction_interval=timedelta(0))
 _STATE_FIELDS = ("user_id", "product_id", "quantity", "order_total", "warehouse_id")
 
 
@@ -117,16 +117,22 @@ class PaymentDeadlines(WindowedJob):
         orders: DataFrame,
         payments: DataFrame,
         home: str | None = None,
-        windowing: Windowing = BY_EVENT_TIME,
+        windowing: Windowing = _CORRECTED_AT_ONCE,
         period: timedelta = PAYMENT_PERIOD,
     ):
         events = _placements_and_payments(orders, payments.where(F.col("status").isin("success", "failed")))
-        held_back = replace(windowing, lateness=windowing.lateness + period)
-        super().__init__(events.drop("is_payment", "amount"), home, held_back)
+        super().__init__(events.drop("is_payment", "amount"), home, windowing)
         self.period = period
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("window_start", window_start("event_ts", self.windowing.window))
+        """File a placement under its deadline, so that it comes up when that has passed."""
+        time = F.col("event_ts")
+        filed = batch.withColumn("due_at", F.when(F.col("status") == "placed", time + self.period).otherwise(time))
+        return filed.withColumn("window_start", window_start("due_at", self.windowing.window)).drop("due_at")
+
+    def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
+        recent = tables.read(PARTIALS, tables.days_from(PARTIALS, last_window - self.period))
+        return recent.agg(F.max("event_ts")).first()[0]
 
     def report(self, partials: DataFrame) -> DataFrame:
         placed = placements(partials, "user_id", "order_total").withColumnRenamed("event_ts", "placed_at")
@@ -143,7 +149,7 @@ class PaymentDeadlines(WindowedJob):
 
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         history = skew_join(changes.read(PARTIALS), partials.select("order_id").distinct(), ["order_id"], "left_semi")
-        settled = F.col("placed_at") < moment(closed_until(changes) + self.windowing.window)
+        settled = F.col("placed_at") + self.period < moment(closed_until(changes) + self.windowing.window)
         upsert(changes, REPORTS, self.report(history).where(settled), ["order_id"], by_day="placed_at")
 
     def result(self) -> DataFrame:

@@ -18,7 +18,7 @@ from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY
 from tradewind.plans.warehouse.raw import EXPORTS
 from tradewind.session import in_parallel, work_dir
 from tradewind.sinks.store import Tables, Transaction
-from tradewind.sources.csv_files import number_lines, stream_landed_files
+from tradewind.sources.landed_files import number_lines, stream_exports
 from tradewind.streaming.exports import EXPORT_INTERVAL, AlertExport, AnalyticsExport, InventoryExport
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
@@ -28,8 +28,6 @@ from tradewind.streaming.windows import BY_EVENT_TIME, Windowing
 # A corrected window has another order count, so here the time alone must identify an inventory row.
 _FACTS = (ANALYTICS, replace(INVENTORY, key=["inventory_time"]), FRAUD)
 
-_RECORD_IDS_PER_LOAD = 2**40
-
 
 class WarehouseFeed(StreamJob):
     """Loads CSV files as they land in the given folders, by kind, and merges their records into the facts."""
@@ -43,12 +41,12 @@ class WarehouseFeed(StreamJob):
         home: str | None = None,
         window: timedelta = REPORT_WINDOW,
     ):
-        super().__init__(union_all(stream_landed_files(spark, path, kind) for kind, path in folders.items()), home)
+        super().__init__(union_all(stream_exports(spark, path, kind) for kind, path in folders.items()), home)
         self.window = window
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         run_no = changes.notes["run_no"] = changes.notes.get("run_no", 0) + 1
-        EXPORTS.load_new(changes, number_lines(batch, last_record_id=run_no * _RECORD_IDS_PER_LOAD))
+        EXPORTS.load_new(changes, number_lines(batch, run_no))
         merges = [partial(fact.merge_loaded, changes, changes.read_added(fact.raw_table), run_no) for fact in _FACTS]
         in_parallel(self.spark, merges)
 

@@ -9,6 +9,7 @@ Executors hold no state between micro-batches, and a report reads only the days
 
 from __future__ import annotations
 
+import time
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import ISO_FORMAT, REPORT_WINDOW, moment
+from tradewind.operators.joins import skew_join
 from tradewind.operators.merge import latest_time, upsert
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Tables, Transaction
@@ -30,10 +32,18 @@ REJECTS = "rejects"
 
 @dataclass(frozen=True)
 class Windowing:
-    """The length of a window, and how far the stream must be past its end before it is reported."""
+    """How events are cut into windows, and when those are reported.
+
+    Attributes:
+        window: the length of a window.
+        lateness: how far the stream must be past a window's end before the window is reported.
+        correction_interval: how long the rows that come later still are gathered before their windows
+            are reported again. Steady late traffic would otherwise redo old windows in every micro-batch.
+    """
 
     window: timedelta = REPORT_WINDOW
     lateness: timedelta = timedelta(minutes=1)
+    correction_interval: timedelta = timedelta(minutes=15)
 
 
 BY_EVENT_TIME = Windowing()
@@ -46,11 +56,11 @@ def closed_until(tables: Tables) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
-def close_until(changes: Transaction, time: datetime) -> datetime:
+def close_until(changes: Transaction, until: datetime) -> datetime:
     """Move that time forward, never back, and return it."""
-    time = max(time, closed_until(changes) or time)
-    changes.notes["closed_until"] = time.isoformat()
-    return time
+    until = max(until, closed_until(changes) or until)
+    changes.notes["closed_until"] = until.isoformat()
+    return until
 
 
 class WindowedJob(StreamJob):
@@ -59,6 +69,7 @@ class WindowedJob(StreamJob):
     def __init__(self, stream: DataFrame, home: str | None, windowing: Windowing):
         super().__init__(stream, home)
         self.windowing = windowing
+        self._next_correction = time.monotonic() + windowing.correction_interval.total_seconds()
 
     @abstractmethod
     def partials(self, batch: DataFrame) -> DataFrame:
@@ -71,33 +82,49 @@ class WindowedJob(StreamJob):
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         upsert(changes, REPORTS, self.report(partials), ["window_start"], by_day="window_start")
 
+    def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
+        """Tell how far the stream has come, given the start of the last window that has partial results."""
+        return last_window
+
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        stamped = self.partials(batch).withColumn("version", F.lit(changes.version).cast("bigint"))
+        reported = closed_until(changes)
+        is_late = F.col("window_start") <= moment(reported) if reported else F.lit(False)
+        stamped = self.partials(batch).withColumn("late_in", F.when(is_late, F.lit(changes.version).cast("bigint")))
         days = changes.append(PARTIALS, stamped, by_day="window_start")
-        changes.notes["open_days"] = sorted(days.union(changes.notes.get("open_days", [])))
+        changes.notes["days_to_correct"] = sorted(days.union(changes.notes.get("days_to_correct", [])))
 
     def publish(self, changes: Transaction, final: bool) -> None:
-        open_days = changes.notes["open_days"]
-        if not open_days:
+        last_window = latest_time(changes, PARTIALS, "window_start")
+        if last_window is None:
             return
-        newest = latest_time(changes, PARTIALS, "window_start")
-        before = closed_until(changes)
-        until = close_until(changes, newest if final else newest - self.windowing.window - self.windowing.lateness)
+        reported, held_back = closed_until(changes), self.windowing.window + self.windowing.lateness
+        until = close_until(changes, last_window if final else self.stream_time(changes, last_window) - held_back)
 
         start = F.col("window_start")
-        due = news = changes.read(PARTIALS, open_days).where(start <= moment(until))
-        if before is not None:
-            news = due.where((start > moment(before)) | (F.col("version") > changes.notes["reported_version"]))
-            due = due.join(news.select("window_start").distinct(), "window_start", "left_semi")
+        if reported is None:
+            due = news = changes.read(PARTIALS).where(start <= moment(until))
+        else:
+            days, is_news = set(changes.days_from(PARTIALS, reported)), start > moment(reported)
+            if final or time.monotonic() >= self._next_correction:
+                late_days, is_late = self._take_corrections(changes)
+                days, is_news = days.union(late_days), is_news | is_late
+            closed = changes.read(PARTIALS, days).where(start <= moment(until))
+            news = closed.where(is_news)
+            due = skew_join(closed, news.select("window_start").distinct(), ["window_start"], "left_semi")
         if not news.isEmpty():
-            self.emit(changes, due.drop("version"))
-        changes.notes["reported_version"] = changes.version
-        changes.notes["open_days"] = [] if final else changes.days_from(PARTIALS, until)
+            self.emit(changes, due.drop("late_in"))
 
     def result(self) -> DataFrame:
         tables = self.store.latest()
         return tables.read(REPORTS) if REPORTS in tables else self.report(self.partials(self.empty_batch()))
 
+    def _take_corrections(self, changes: Transaction) -> tuple[list[str], Column]:
+        """Return where to look for late rows that no report has counted yet, and how to tell them."""
+        self._next_correction = time.monotonic() + self.windowing.correction_interval.total_seconds()
+        is_late = F.col("late_in") > changes.notes.get("corrected_version", 0)
+        changes.notes["corrected_version"] = changes.version
+        return changes.notes.pop("days_to_correct", []), is_late
+
 
 def screened(events: DataFrame, missing_field: Column, *needed: Column | str) -> DataFrame:
     """Narrow events to the ``needed`` columns and ``reject``, which holds a refused event whole."""
