@@ -14,11 +14,23 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import landed_file, message, read_rows
-from tradewind.schemas import BEHAVIOR_TOPIC, DOUBLE, INT, ORDERS_TOPIC, PAYMENTS_TOPIC, STRING, TABLES, TIME, record
+from tradewind.schemas import (
+    BEHAVIOR_TOPIC,
+    DOUBLE,
+    INT,
+    LAYOUTS,
+    ORDERS_TOPIC,
+    PAYMENTS_TOPIC,
+    STRING,
+    TABLES,
+    TIME,
+    record,
+)
 from tradewind.sources.csv_files import read_csv, write_csv
-from tradewind.sources.csv_records import check_lines, well_formed_records
+from tradewind.sources.csv_records import check_lines, malformed_lines, well_formed_records
 from tradewind.sources.kafka import as_messages
 from tradewind.sources.messages import decode
+from tradewind.sources.tables import read_table
 from tradewind.streaming.consumers import dead_letter_queue
 from tradewind.streaming.ingest import LineCollector
 
@@ -126,8 +138,14 @@ def test_malformed_lines_say_why(spark):
         ",,,": None,
         's,"007","' + '""x,' * 100_000 + '",QA': None,
     }
-    checked = check_lines(seller_lines(spark, reasons), ["sellers"]).orderBy("line_no")
-    assert [row.reason for row in checked.collect()] == [None, *reasons.values()]
+    malformed = malformed_lines(check_lines(seller_lines(spark, reasons), ["sellers"]), ["sellers"])
+    assert rows_of(malformed.select("line_text", "reason")) == rows_of(case for case in reasons.items() if case[1])
+
+
+def test_every_malformed_line_has_a_reason(spark, odd_dir):
+    checked = check_lines(read_table(spark, odd_dir, "csv_records"), list(LAYOUTS))
+    reasons = {row.reason for row in malformed_lines(checked, list(LAYOUTS)).collect()}
+    assert None not in reasons and "timestamp is no timestamp_ntz" in reasons
 
 
 def test_csv_files_keep_every_value(spark, tmp_path):

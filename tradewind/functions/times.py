@@ -11,9 +11,9 @@ from tradewind.schemas import EPOCH_SECONDS, TIME
 
 REPORT_WINDOW = timedelta(seconds=10)
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+ISO_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 _EPOCH = datetime(1970, 1, 1)
-_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
 
 
 def moment(time: datetime) -> Column:
@@ -50,7 +50,7 @@ def as_utc(instant: Column) -> Column:
 
 def parse_iso_time(text: Column, suffix: str = "") -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` plus ``suffix``; other forms and impossible dates give null."""
-    return F.when(text.rlike(rf"\A{_ISO_TIME}{suffix}\z"), text.try_cast(TIME))
+    return F.when(text.rlike(rf"\A{ISO_PATTERN}{suffix}\z"), text.try_cast(TIME))
 
 
 def clock_text(time: Column) -> Column:

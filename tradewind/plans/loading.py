@@ -13,7 +13,15 @@ from tradewind.operators.joins import skew_join
 from tradewind.schemas import LAYOUTS, TIME
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Transaction
-from tradewind.sources.csv_records import FILE, check_lines, is_record, is_well_formed, typed_field, typed_records
+from tradewind.sources.csv_records import (
+    FILE,
+    check_lines,
+    is_malformed,
+    is_record,
+    malformed_lines,
+    typed_field,
+    typed_records,
+)
 
 
 @dataclass(frozen=True)
@@ -36,13 +44,13 @@ class FileLoad:
         """Load the files that the ledger does not know yet. Each line is parsed once."""
         if self.ledger in changes:
             lines = skew_join(lines, changes.read(self.ledger).select(*FILE), FILE, "left_anti")
-        malformed = F.col("reason").isNotNull()
-        checked = check_lines(lines, list(self.raw_tables))
-        with cached(checked.withColumn("line_text", F.when(malformed, F.col("line_text")))) as checked:
+        kinds = list(self.raw_tables)
+        checked = check_lines(lines, kinds)
+        with cached(checked.withColumn("line_text", F.when(is_malformed(), F.col("line_text")))) as checked:
             if self._is_set_up(changes) and checked.isEmpty():
                 return
             changes.append(self.ledger, self._account(checked))
-            rejects = checked.where(malformed).drop("fields")
+            rejects = malformed_lines(checked, kinds)
             admitted = without_damaged_files(checked) if self.all_or_nothing else checked
             outputs = {table: typed_records(admitted, kind) for kind, table in self.raw_tables.items()}
             writes = [partial(changes.append, *output) for output in {**outputs, self.quarantine: rejects}.items()]
@@ -58,14 +66,14 @@ class FileLoad:
         return all(table in changes for table in self.raw_tables.values())
 
     def _account(self, checked: DataFrame) -> DataFrame:
-        bad_records = F.count("reason")
+        bad_records = F.count_if(is_malformed())
         refused = F.lit(self.all_or_nothing) & (bad_records > 0)
         return checked.groupBy(*FILE).agg(
             F.when(refused, "failed").otherwise("loaded").alias("status"),
             F.count_if(is_record()).alias("records"),
             bad_records.alias("bad_records"),
-            F.when(refused, 0).otherwise(F.count_if(is_well_formed())).alias("loaded_rows"),
-            F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+            F.when(refused, 0).otherwise(F.count_if("well_formed")).alias("loaded_rows"),
+            F.min(F.when(is_malformed(), F.col("line_no"))).alias("first_bad_line"),
             F.min(_record_time()).alias("min_time"),
             F.max(_record_time()).alias("max_time"),
         )
@@ -73,10 +81,10 @@ class FileLoad:
 
 def without_damaged_files(checked: DataFrame) -> DataFrame:
     """Keep the checked lines of those files that have no malformed record."""
-    damaged = checked.where(F.col("reason").isNotNull()).select(*FILE).distinct()
+    damaged = checked.where(is_malformed()).select(*FILE).distinct()
     return skew_join(checked, damaged, FILE, "left_anti")
 
 
 def _record_time() -> Column:
     dated_kinds = [kind for kind, layout in LAYOUTS.items() if layout[0].dataType == TIME]
-    return F.when(F.col("file_kind").isin(dated_kinds) & is_well_formed(), typed_field(0, TIME))
+    return F.when(F.col("file_kind").isin(dated_kinds) & F.col("well_formed"), typed_field(0, TIME))

@@ -10,48 +10,56 @@ is null. Line 1 of a file is its header.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tradewind.functions.text import mapped
-from tradewind.functions.times import parse_iso_time
-from tradewind.schemas import DOUBLE, LAYOUTS, STRING, TIME
+from tradewind.functions.times import ISO_PATTERN
+from tradewind.schemas import BIGINT, DOUBLE, INT, LAYOUTS, STRING, TIME
 
 FILE = ["file_kind", "file_name"]
 
+# How a value of each type other than string is written.
+_FORMS = {INT: r"-?\d++", BIGINT: r"-?\d++", DOUBLE: r"-?\d++(?:\.\d++)?", TIME: ISO_PATTERN}
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _PLAIN_TEXT = '[^",]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_TEXT_AND_COMMA = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
 
 def check_lines(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Keep the lines of these file kinds and add ``fields`` and ``reason``.
+    """Keep the lines of these file kinds, and add ``well_formed`` and the ``fields`` of those that are.
 
-    ``reason`` tells why a record is malformed. It is null for well-formed records and for headers.
+    One pattern checks a whole line. What is left for the casts to find are numbers out of range and
+    dates that do not exist.
     """
+    kind = F.col("file_kind")
+    fits = mapped(kind, {name: F.col("line_text").rlike(_line_pattern(LAYOUTS[name])) for name in kinds})
     # A generator keeps later filters above the split. Pushed below it, they would repeat it per field.
-    split = lines.where(F.col("file_kind").isin(*kinds)).withColumn("fields", F.explode(F.array(_split_line())))
-    reason = mapped(F.col("file_kind"), {kind: _reason(LAYOUTS[kind]) for kind in kinds})
-    return split.withColumn("reason", F.when(is_record(), reason))
+    fields = F.explode(F.array(F.when(is_record() & fits, _split_line())))
+    in_range = mapped(kind, {name: _all_in_range(LAYOUTS[name]) for name in kinds})
+    split = lines.where(kind.isin(*kinds)).withColumn("fields", fields)
+    return split.withColumn("well_formed", F.col("fields").isNotNull() & in_range)
 
 
 def is_record() -> Column:
     return F.col("line_no") != 1
 
 
-def is_well_formed() -> Column:
-    return is_record() & F.col("reason").isNull()
+def is_malformed() -> Column:
+    return is_record() & ~F.col("well_formed")
 
 
 def typed_records(checked: DataFrame, kind: str) -> DataFrame:
     """Return one kind's well-formed records among checked lines, with ``record_id`` and ``landed_at``."""
     fields = [typed_field(index, field.dataType).alias(field.name) for index, field in enumerate(LAYOUTS[kind])]
-    return checked.where((F.col("file_kind") == kind) & is_well_formed()).select(*fields, "record_id", "landed_at")
+    return checked.where((F.col("file_kind") == kind) & F.col("well_formed")).select(*fields, "record_id", "landed_at")
 
 
 def well_formed_records(lines: DataFrame, kind: str) -> DataFrame:
@@ -59,24 +67,40 @@ def well_formed_records(lines: DataFrame, kind: str) -> DataFrame:
     return typed_records(check_lines(lines, [kind]), kind)
 
 
+def malformed_lines(checked: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Return the malformed ones among checked lines, each with the ``reason``."""
+    well_quoted = F.col("line_text").rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
+    split = checked.where(is_malformed()).withColumn("fields", F.when(well_quoted, _split_line()))
+    reason = mapped(F.col("file_kind"), {kind: _reason(LAYOUTS[kind]) for kind in kinds})
+    return split.withColumn("reason", reason).drop("fields", "well_formed")
+
+
 def typed_field(index: int, kind: DataType) -> Column:
-    """Return a field of a checked line as ``kind``; null if it is empty or has another type."""
+    """Return a field of a checked line as ``kind``, or null if it is empty."""
     text = F.get("fields", index)
-    if kind == STRING:
-        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
-    if kind == TIME:
-        return parse_iso_time(text)
-    number = text.try_cast(kind)
-    if kind == DOUBLE:
-        return F.when(text.rlike(r"\A-?\d+(\.\d+)?\z") & (F.abs(number) < float("inf")), number)
-    return F.when(text.rlike(r"\A-?\d+\z"), number)
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')) if kind == STRING else text.try_cast(kind))
+
+
+def _line_pattern(layout: StructType) -> str:
+    forms = [_FORMS.get(field.dataType) for field in layout]
+    return r"\A" + ",".join(f'(?:{form}|"(?:{form})?"|)' if form else _ANY_FIELD for form in forms) + r"\z"
 
 
 def _split_line() -> Column:
     line = F.col("line_text")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT_AND_COMMA))
-    )
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT_AND_COMMA))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _in_range(index: int, kind: DataType) -> Column:
+    text = F.get("fields", index)
+    value = text.try_cast(kind)
+    return (text == "") | (F.abs(value) < float("inf") if kind == DOUBLE else value.isNotNull())
+
+
+def _all_in_range(layout: StructType) -> Column:
+    typed = [_in_range(index, field.dataType) for index, field in enumerate(layout) if field.dataType in _FORMS]
+    return reduce(operator.and_, typed)
 
 
 def _reason(layout: StructType) -> Column:
@@ -86,7 +110,7 @@ def _reason(layout: StructType) -> Column:
         .when(F.size("fields") != len(layout), F.format_string(f"%d fields instead of {len(layout)}", F.size("fields")))
     )
     for index, field in enumerate(layout):
-        if field.dataType != STRING:
-            mistyped = (F.get("fields", index) != "") & typed_field(index, field.dataType).isNull()
-            reason = reason.when(mistyped, f"{field.name} is no {field.dataType.simpleString()}")
+        if form := _FORMS.get(field.dataType):
+            fits = F.get("fields", index).rlike(rf"\A(?:{form})?\z") & _in_range(index, field.dataType)
+            reason = reason.when(~fits, f"{field.name} is no {field.dataType.simpleString()}")
     return reason

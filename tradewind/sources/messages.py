@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tradewind.functions.times import parse_iso_time
-from tradewind.schemas import DOUBLE, INT, STRING, TIME, TOPICS
+from tradewind.schemas import DOUBLE, INT, STRING, TIME, TOPICS, record
 
 DESERIALIZATION = "deserialization"
 PROCESSING = "processing"
@@ -46,17 +46,15 @@ def decode(messages: DataFrame, fields: Mapping[str, Iterable[str]]) -> DataFram
         for name in names:
             topics_of.setdefault(name, []).append(topic)
 
-    parsed = _with_payload(messages.where(F.col("topic").isin(*fields)))
     json_types = {
-        f"{name}_json_type": F.when(
-            F.col("topic").isin(topics), F.schema_of_variant(F.variant_get("payload", f"$.{name}", "variant"))
-        )
+        f"{name}_json_type": F.when(F.col("topic").isin(topics), F.schema_of_variant(_field(name, "variant")))
         for name, topics in topics_of.items()
     }
     values = {name: _typed_field(name, TOPICS[topics[0]][name].dataType) for name, topics in topics_of.items()}
     mistyped = [F.when((F.col(f"{name}_json_type") != "VOID") & F.col(name).isNull(), name) for name in topics_of]
     return (
-        parsed.withColumns(json_types)
+        _parse(messages.where(F.col("topic").isin(*fields)))
+        .withColumns(json_types)
         .withColumns(values)
         .select(
             *messages.columns,
@@ -67,32 +65,35 @@ def decode(messages: DataFrame, fields: Mapping[str, Iterable[str]]) -> DataFram
     )
 
 
-def _with_payload(messages: DataFrame) -> DataFrame:
-    """Add ``payload``: the value as a variant if it is exactly one JSON document, else null."""
+def _parse(messages: DataFrame) -> DataFrame:
+    """Add ``parsed``: an array variant that starts with the payload, or null unless that is one JSON document."""
     # JSON allows a name to come twice; the last value counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first document. Inside an array it must read on, and
     # the text was one document only if the next element is the seal that was put behind it.
     seal = F.xxhash64("msg_value")
     sealed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    return messages.withColumn("sealed", F.try_parse_json(F.try_validate_utf8(sealed))).withColumn(
-        "payload", F.when(whole, F.variant_get("sealed", "$[0]", "variant"))
-    )
+    attempted = messages.withColumn("parsed", F.try_parse_json(F.try_validate_utf8(sealed)))
+    return attempted.withColumn("parsed", F.when(F.try_variant_get("parsed", "$[1]", "long") == seal, F.col("parsed")))
 
 
 def _payload_problem() -> Column:
     value = F.col("msg_value")
     text = value.cast("string")
+    no_object = F.when(~F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), problem(PROCESSING, "the JSON is no object"))
     return (
-        F.when(value.isNull(), problem(PROCESSING, "the message has no value"))
+        F.when(F.col("parsed").isNotNull(), no_object)
+        .when(value.isNull(), problem(PROCESSING, "the message has no value"))
         .when(F.length(value) == 0, problem(DESERIALIZATION, "the value is empty"))
-        .when(~F.is_valid_utf8(text), problem(DESERIALIZATION, "the value is not valid UTF-8"))
-        .when(F.col("payload").isNull(), problem(DESERIALIZATION, "the value is not JSON"))
-        .when(~F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), problem(PROCESSING, "the value is no JSON object"))
+        .when(F.is_valid_utf8(text), problem(DESERIALIZATION, "the value is not JSON"))
+        .otherwise(problem(DESERIALIZATION, "the value is not valid UTF-8"))
     )
 
 
+def _field(name: str, type_name: str) -> Column:
+    return F.try_variant_get("parsed", f"$[0].{name}", type_name)
+
+
 def _typed_field(name: str, kind: DataType) -> Column:
     json_type = F.col(f"{name}_json_type")
     if kind == TIME:
@@ -100,6 +101,6 @@ def _typed_field(name: str, kind: DataType) -> Column:
     fits = {
         STRING: json_type == "STRING",
         INT: json_type == "BIGINT",
-        DOUBLE: json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL"),
+        DOUBLE: F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"),
     }[kind]
-    return F.when(fits, F.try_variant_get("payload", f"$.{name}", kind.simpleString()))
+    return F.when(fits, _field(name, kind.simpleString()))
