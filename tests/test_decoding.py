@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -67,6 +68,28 @@ def test_fields_must_have_their_json_type(spark, field, readable, mistyped):
     assert [(row[field], row.mistyped_field) for row in rows] == expected
 
 
+def test_damaged_payloads_are_judged_as_plain_python_judges_them(spark):
+    chance = random.Random(11)
+    whole = '{"status": "1e3", "trace": [{"a": "\\n"}, true, -1.5], "quantity": 12, "order_total": 3.5, "category": "x"}'
+
+    def damaged():
+        start = chance.randrange(len(whole))
+        return whole[:start] + chance.choice(["", *'{}[]",:\\0.e- \n']) + whole[start + chance.choice([0, 1, 1, 5]) :]
+
+    def judged(text):
+        try:
+            event = json.loads(text)
+        except ValueError:
+            return "deserialization", None, None
+        wanted = [("status", str), ("quantity", int)]
+        return None, *(event[name] if type(event.get(name)) is kind else None for name, kind in wanted)
+
+    texts = sorted({damaged() for _ in range(5000)})
+    rows = decoded(spark, [text.encode() for text in texts], ["status", "quantity", "order_total"])
+    found = [(row.payload_problem and row.payload_problem.error_kind, row.status, row.quantity) for row in rows]
+    assert dict(zip(texts, found)) == {text: judged(text) for text in texts}
+
+
 def test_names_match_exactly_at_the_top_level_and_the_last_one_counts(spark):
     payloads = [b'{"Status": "a"}', b'{"trace": {"status": "a"}}', b'{"status": 1, "status": "b"}']
     assert [row.status for row in decoded(spark, payloads, ["status"])] == [None, None, "b"]

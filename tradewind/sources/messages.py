@@ -1,23 +1,36 @@
 """Strict decoding of JSON messages.
 
-``from_json`` reads any JSON value into a string field, so it cannot tell ``"17"`` from ``17``.
-Each payload is therefore parsed once into a variant, which keeps the type of every field.
+``from_json`` is fast, but it blurs two things. It reads any JSON value into a string field, so ``17``
+looks like ``"17"``, and it reports broken syntax and a mistyped number alike. A clean message is
+parsed once. Only one that leaves such a doubt is parsed again, for its syntax and its JSON types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType, VariantType
 
+from tradewind.functions.text import mapped
 from tradewind.functions.times import parse_iso_time
-from tradewind.schemas import DOUBLE, INT, STRING, TIME, TOPICS, record
+from tradewind.schemas import BIGINT, DOUBLE, INT, STRING, TIME, TOPICS, record
 
 DESERIALIZATION = "deserialization"
 PROCESSING = "processing"
 
+# The names of the fields that are wanted from each topic.
+Fields = Mapping[str, Collection[str]]
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
+
+# The types that a JSON value may have, by declared type.
+_JSON_TYPES = {STRING: ["STRING"], TIME: ["STRING"], INT: ["INT"], DOUBLE: ["INT", "BIGINT", "DECIMAL", "DOUBLE"]}
+
+# Finds, among texts that each stand between two line breaks, one that may have been no JSON string.
+_LIKE_NO_STRING = r"\n(?:[\[{]|(?:true|false|-?Infinity|[-\d][-+.\deE]*+)\n)"
+
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
@@ -34,73 +47,69 @@ def field_problem(field_name: Column) -> Column:
     return F.coalesce("payload_problem", F.when(field_name.isNotNull(), problem(PROCESSING, explanation)))
 
 
-def decode(messages: DataFrame, fields: Mapping[str, Iterable[str]]) -> DataFrame:
+def decode(messages: DataFrame, fields: Fields) -> DataFrame:
     """Keep the messages of the topics in ``fields`` and add one typed column per wanted field.
 
-    A field is null if it is missing, null, mistyped or not wanted from the message's topic. Two more
-    columns tell what was wrong: ``payload_problem`` if the value is no JSON object, and
-    ``mistyped_field``, the first field that has a value of another type than the declared one.
+    A field is null if it is missing, null or mistyped. Only the fields wanted from a message's own topic
+    are checked. Two more columns tell what was wrong: ``payload_problem`` if the value is no JSON object,
+    and ``mistyped_field``, the first field that has a value of another type or form than the declared one.
     """
-    topics_of: dict[str, list[str]] = {}
-    for topic, names in fields.items():
-        for name in names:
-            topics_of.setdefault(name, []).append(topic)
-
-    json_types = {
-        f"{name}_json_type": F.when(F.col("topic").isin(topics), F.schema_of_variant(_field(name, "variant")))
-        for name, topics in topics_of.items()
-    }
-    values = {name: _typed_field(name, TOPICS[topics[0]][name].dataType) for name, topics in topics_of.items()}
-    mistyped = [F.when((F.col(f"{name}_json_type") != "VOID") & F.col(name).isNull(), name) for name in topics_of]
-    return (
-        _parse(messages.where(F.col("topic").isin(*fields)))
-        .withColumns(json_types)
-        .withColumns(values)
-        .select(
-            *messages.columns,
-            *topics_of,
-            _payload_problem().alias("payload_problem"),
-            F.coalesce(*mistyped).alias("mistyped_field"),
-        )
+    kinds = _declared_types(fields)
+    values = [f"IF(array_contains(mistyped, '{name}'), NULL, payload.{name}) AS {name}" for name in kinds]
+    times = {name: parse_iso_time(F.col(name), suffix="Z") for name, kind in kinds.items() if kind == TIME}
+    no_times = [F.when(F.col(name).isNull() & F.col(f"payload.{name}").isNotNull(), name) for name in times]
+    decoded = _parse(messages.where(F.col("topic").isin(*fields)), fields).selectExpr("*", *values).withColumns(times)
+    return decoded.select(
+        *messages.columns,
+        *kinds,
+        _payload_problem().alias("payload_problem"),
+        F.coalesce(F.get("mistyped", 0), *no_times).alias("mistyped_field"),
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Add ``parsed``: an array variant that starts with the payload, or null unless that is one JSON document."""
-    # JSON allows a name to come twice; the last value counts.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first document. Inside an array it must read on, and
-    # the text was one document only if the next element is the seal that was put behind it.
+def _declared_types(fields: Fields) -> dict[str, DataType]:
+    return {name: TOPICS[topic][name].dataType for topic, names in fields.items() for name in names}
+
+
+def _parse(messages: DataFrame, fields: Fields) -> DataFrame:
+    """Add ``is_json``, the ``payload`` if it is an object, and the names of its ``mistyped`` fields."""
+    # The parser ignores whatever follows the first document. Inside an envelope it must read on, and
+    # the text was one document only if it gets to the seal that was put behind it.
     seal = F.xxhash64("msg_value")
-    sealed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(","), seal.cast("string"), F.lit("]"))
-    attempted = messages.withColumn("parsed", F.try_parse_json(F.try_validate_utf8(sealed)))
-    return attempted.withColumn("parsed", F.when(F.try_variant_get("parsed", "$[1]", "long") == seal, F.col("parsed")))
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+
+    def read(**payload: DataType) -> Column:
+        return F.from_json(envelope, record(**payload, seal=BIGINT, complaint=STRING), _STRICT)
+
+    as_written = {name: STRING if kind == TIME else kind for name, kind in _declared_types(fields).items()}
+    texts = [f"payload.{name}" for name, kind in as_written.items() if kind == STRING]
+    has_complaint = F.col("parsed.complaint").isNotNull()
+    in_doubt = has_complaint | F.concat_ws("\n", F.lit(""), *texts, F.lit("")).rlike(_LIKE_NO_STRING)
+    typed_values = read(payload=MapType(STRING, VariantType()))["payload"]
+    mistyped = F.map_keys(F.map_filter(typed_values, lambda name, value: _is_mistyped(name, value, fields)))
+    return (
+        messages.withColumn("parsed", read(payload=record(**as_written)))
+        .withColumn("is_json", F.when(has_complaint, read()["seal"]).otherwise(F.col("parsed.seal")) == seal)
+        .withColumn("payload", F.when(F.col("is_json"), F.col("parsed.payload")))
+        .withColumn("mistyped", F.when(F.col("payload").isNotNull() & in_doubt, mistyped))
+    )
+
+
+def _is_mistyped(name: Column, value: Column, fields: Fields) -> Column:
+    widest = F.substring_index(F.schema_of_variant(value), "(", 1)
+    json_type = F.when((widest == "BIGINT") & value.try_cast(INT).isNotNull(), "INT").otherwise(widest)
+    allowed = [f"{field} {each}" for field, kind in _declared_types(fields).items() for each in _JSON_TYPES[kind]]
+    is_wanted = mapped(F.col("topic"), {topic: name.isin(*names) for topic, names in fields.items()})
+    return is_wanted & ~F.is_variant_null(value) & ~F.concat_ws(" ", name, json_type).isin(allowed)
 
 
 def _payload_problem() -> Column:
     value = F.col("msg_value")
-    text = value.cast("string")
-    no_object = F.when(~F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), problem(PROCESSING, "the JSON is no object"))
     return (
-        F.when(F.col("parsed").isNotNull(), no_object)
+        F.when(F.col("is_json"), F.when(F.col("payload").isNull(), problem(PROCESSING, "the JSON is no object")))
         .when(value.isNull(), problem(PROCESSING, "the message has no value"))
         .when(F.length(value) == 0, problem(DESERIALIZATION, "the value is empty"))
-        .when(F.is_valid_utf8(text), problem(DESERIALIZATION, "the value is not JSON"))
+        .when(F.is_valid_utf8(value.cast("string")), problem(DESERIALIZATION, "the value is not JSON"))
         .otherwise(problem(DESERIALIZATION, "the value is not valid UTF-8"))
     )
-
-
-def _field(name: str, type_name: str) -> Column:
-    return F.try_variant_get("parsed", f"$[0].{name}", type_name)
-
-
-def _typed_field(name: str, kind: DataType) -> Column:
-    json_type = F.col(f"{name}_json_type")
-    if kind == TIME:
-        return parse_iso_time(_typed_field(name, STRING), suffix="Z")
-    fits = {
-        STRING: json_type == "STRING",
-        INT: json_type == "BIGINT",
-        DOUBLE: F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"),
-    }[kind]
-    return F.when(fits, _field(name, kind.simpleString()))
