@@ -1,7 +1,8 @@
 """Fitting and saving linear models.
 
 Features are hashed, so no vocabulary is gathered in one place, and a null or unseen value simply adds
-nothing to a score.
+nothing to a score. Every feature has few distinct values. The history is therefore read only once, to
+reduce it to one weighted row per combination, and the optimizer's many passes go over those rows.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import or_zero
+from tradewind.functions.amounts import or_zero, ratio
 from tradewind.operators.joins import union_all
-from tradewind.session import cached, work_dir
+from tradewind.session import materialize, work_dir
 
 # By default the shop's models learn from what happened before this time and score what follows.
 TRAINING_END = datetime(2025, 3, 24)
@@ -48,15 +49,16 @@ def band(value: Column) -> Column:
 
 def fit_chance(rows: DataFrame, features: Features, outcome: str, model_dir: str | None = None) -> str:
     """Fit the chance that the boolean ``outcome`` is true, save the model in a new folder, and return that."""
-    learner = LogisticRegression(family="binomial")
+    examples = rows.groupBy(*_named(features), F.col(outcome).cast("double").alias("label")).count()
     # One featureless example of each outcome keeps the fit defined when the history lacks either.
-    return _fit(learner, rows, features, F.col(outcome).cast("double"), [0.0, 1.0], model_dir)
+    return _fit(LogisticRegression(family="binomial"), examples, [0.0, 1.0], model_dir)
 
 
 def fit_duration(rows: DataFrame, features: Features, duration: str, model_dir: str | None = None) -> str:
     """Fit the typical value of a long-tailed, non-negative ``duration``, save the model, and return its folder."""
-    fallback = [0.0] if rows.isEmpty() else []
-    return _fit(LinearRegression(), rows, features, F.log1p(duration), fallback, model_dir)
+    combinations = rows.groupBy(*_named(features))
+    examples = materialize(combinations.agg(F.avg(F.log1p(duration)).alias("label"), F.count("*").alias("count")))
+    return _fit(LinearRegression(), examples, [0.0] if examples.isEmpty() else [], model_dir)
 
 
 def with_chance(rows: DataFrame, features: Features, model_dir: str, name: str) -> DataFrame:
@@ -70,28 +72,33 @@ def with_duration(rows: DataFrame, features: Features, model_dir: str, name: str
     return _score(rows, features, model_dir).select(*rows.columns, duration.alias(name))
 
 
-def _fit(
-    learner: Estimator,
-    rows: DataFrame,
-    features: Features,
-    label: Column,
-    prior_labels: Sequence[float],
-    model_dir: str | None,
-) -> str:
-    spark = rows.sparkSession
-    priors = spark.range(1).select(F.explode(F.lit(list(prior_labels)).cast("array<double>")).alias("label"))
-    examples = rows.withColumns({**features, "label": label}).select(*features, "label")
-    with cached(union_all([examples, priors])) as training:
-        numbers = [name for name, kind in examples.drop("label").dtypes if kind == "double"]
-        count, *means = training.agg(F.count("*"), *(or_zero(F.avg(name)) for name in numbers)).first()
-        # The penalty amounts to a standard normal prior on each weight, so it fades as the history grows.
-        learner.setParams(regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-        model = Pipeline(stages=[*_encoders(features, dict(zip(numbers, means))), learner]).fit(training)
+def _named(features: Features) -> list[Column]:
+    return [feature.alias(name) for name, feature in features.items()]
+
+
+def _fit(learner: Estimator, examples: DataFrame, prior_labels: Sequence[float], model_dir: str | None) -> str:
+    """Learn from rows of features, ``label`` and ``count``."""
+    spark, features = examples.sparkSession, examples.drop("label", "count")
+    labels = F.explode(F.lit(list(prior_labels)).cast("array<double>")).alias("label")
+    priors = spark.range(1, numPartitions=1).select(labels, F.lit(1).alias("count"))
+    training = materialize(union_all([examples, priors]).hint("rebalance"))
+    numbers = [name for name, kind in features.dtypes if kind == "double"]
+    count, *means = training.agg(F.sum("count"), *map(_weighted_mean, numbers)).first()
+    # The penalty amounts to a standard normal prior on each weight, so it fades as the history grows.
+    learner.setParams(
+        weightCol="count", regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    )
+    model = Pipeline(stages=[*_encoders(features.columns, dict(zip(numbers, means))), learner]).fit(training)
     model_dir = model_dir or work_dir(spark, "model")
     model.save(model_dir)
     return model_dir
 
 
+def _weighted_mean(name: str) -> Column:
+    weight = F.when(F.col(name).isNotNull(), F.col("count"))
+    return or_zero(ratio(F.sum(F.col(name) * weight), F.sum(weight)))
+
+
 def _encoders(names: Iterable[str], means: Mapping[str, float]) -> list[Transformer]:
     """Center the numbers on their training means, which makes a missing one count as typical, and hash all."""
     inputs = [f"{name}_centered" if name in means else name for name in names]

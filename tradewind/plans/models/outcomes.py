@@ -40,7 +40,7 @@ def order_features() -> Features:
     return {
         "category_label": label_text("category"),
         "warehouse_label": label_text("warehouse_id"),
-        "value_size": log_size(value),
+        "value_size": F.round(log_size(value), 1),
     }
 
 
