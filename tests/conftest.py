@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.tables import add_rows, create_tables
+from tradewind.operators.hot_groups import MIN_HOT_ROWS
 from tradewind.session import build_session
 from tradewind.sinks.store import TableStore
 
@@ -16,6 +17,9 @@ from tradewind.sinks.store import TableStore
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # The tests' queries are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -32,12 +36,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -45,6 +52,7 @@ def like_a_cluster(configure) -> None:
     """Spread even a few rows over many tasks, broadcast nothing unasked, and work in a zone with summer time."""
     configure(
         {
+            MIN_HOT_ROWS: "1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/St_Johns",

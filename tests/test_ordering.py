@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tradewind.operators.dedup import first_per_key, last_per_key
+from tradewind.operators.hot_groups import MIN_HOT_ROWS, per_group
 from tradewind.operators.ordering import exact_median, top_ranked, with_previous, with_row_number, with_running_sum
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -37,14 +38,31 @@ def test_previous_row_even_if_its_values_are_null(rows):
     assert found.orderBy("position").collect() == expected.orderBy("position").collect()
 
 
+def test_copies_of_a_row_count_once(rows):
+    summed = with_running_sum(rows.union(rows), ["key"], ["position"], F.col("value"), "total")
+    assert_same_rows(summed, rows.withColumn("total", F.sum("value").over(in_group())))
+
+
+def test_only_groups_that_outweigh_a_partition_are_hot(rows, configure):
+    def hot_keys():
+        keys = per_group(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
+        return rows_of(keys.select("key").distinct())
+
+    assert hot_keys() == [("hot",)]
+    configure({"spark.sql.shuffle.partitions": "9"})
+    assert hot_keys() == [(None,), ("hot",)]
+    configure({MIN_HOT_ROWS: "900"})
+    assert hot_keys() == []
+
+
 def test_numbering_a_whole_table(rows):
     order = [F.desc_nulls_last("key"), "position"]
     expected = rows.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-    assert_same_rows(with_row_number(rows, [], order, "row_no"), expected)
+    assert_same_rows(with_row_number(rows, order, "row_no"), expected)
 
 
 def test_a_hot_group_is_shared_between_tasks(rows):
-    hot = with_row_number(rows, ["key"], ["position"], "row_no").where("key = 'hot' AND row_no > 0")
+    hot = with_running_sum(rows, ["key"], ["position"], F.lit(1), "row_no").where("key = 'hot' AND row_no > 0")
     per_task = [row["count"] for row in hot.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) > 2 and max(per_task) < 0.6 * sum(per_task)
 

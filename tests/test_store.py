@@ -62,7 +62,7 @@ def test_compaction_keeps_the_rows_and_lists_what_is_left_over(store, table):
         changes.compact()
     assert len(changes.folders("facts")) == 4
     assert rows_of(changes.read("facts")) == rows_of(before.read("facts"))
-    assert [Path(path).name for path in store.unused_folders()] == ["stored_day=2025-03-10"] * 3
+    assert sorted(f"facts/{Path(path).name}" for path in store.unused_folders()) == sorted(before.folders("facts"))
 
 
 def test_compacting_after_every_append_leaves_gathered_rows_alone(store, table):
@@ -92,7 +92,7 @@ def test_a_store_deletes_only_what_it_wrote_itself(spark, home, table):
 def test_upsert_replaces_matches_and_rewrites_only_their_days(store, table):
     with store.transaction() as changes:
         stored = table(("a", at(), 1), ("b", at(), 1), ("c", at(days=1), 1), (None, at(), 1), ("d", None, 1))
-        upsert(changes, "facts", stored, ["key"], "time")
+        changes.overwrite("facts", stored, by_day="time")
         untouched = changes.folders("facts", ["2025-03-11"])
         upsert(changes, "facts", table(("a", at(days=2), 2), (None, at(), 2), ("d", at(), 2)), ["key"], "time")
     expected = [("a", at(days=2), 2), ("b", at(), 1), ("c", at(days=1), 1), ("d", at(), 2)]
@@ -101,6 +101,16 @@ def test_upsert_replaces_matches_and_rewrites_only_their_days(store, table):
     assert latest_time(changes, "facts", "time") == at(days=2)
 
 
+def test_an_append_stays_one_folder_until_some_of_its_rows_are_replaced(store, table):
+    with store.transaction() as changes:
+        upsert(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 1)), ["key"], "time")
+        changes.drop_days("facts", ["2025-03-10"])
+        assert (len(changes.folders("facts")), changes.days("facts")) == (1, ["2025-03-10", "2025-03-11"])
+        upsert(changes, "facts", table(("a", at(), 2)), ["key"], "time")
+    assert rows_of(store.read("facts")) == [("a", at(), 2), ("b", at(days=1), 1)]
+    assert rows_of(changes.read("facts", ["2025-03-11"])) == [("b", at(days=1), 1)]
+
+
 def test_upserting_twice_is_upserting_once(store, table):
     with store.transaction() as changes:
         for _ in range(3):

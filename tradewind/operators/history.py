@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment
 from tradewind.schemas import TIME
-from tradewind.session import cached
 from tradewind.sinks.store import UNDATED, Tables, Transaction
 
 
 def snapshot(
     changes: Transaction, table: str, source: DataFrame, key: str, checked: Sequence[str], run_time: datetime
 ) -> None:
-    """Record in a history table how ``source``, with one row per key, stands at ``run_time``.
+    """Record in a history table how ``source``, with one row per non-null key, stands at ``run_time``.
 
     An unseen key opens a version. A key whose ``checked`` columns differ from its open version closes
     that version and opens another; null equals only null. A key that has gone stays open. A run that
@@ -27,10 +28,11 @@ def snapshot(
     """
     if is_recorded(changes, table, run_time):
         return
+    seen = _opened(source, key, run_time)
     if table in changes:
-        _record_changes(changes, table, source, key, checked, run_time)
+        changes.replace_days(table, [UNDATED], _advanced(changes.read(table, [UNDATED]), seen, key, checked))
     else:
-        changes.append(table, _opened(source, key, run_time), by_day="valid_to")
+        changes.append(table, seen, by_day="valid_to")
     changes.notes[f"{table}.last_run"] = run_time.isoformat()
 
 
@@ -45,27 +47,24 @@ def as_of(history: DataFrame, time: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= moment(time)) & still_open)
 
 
-def _record_changes(
-    changes: Transaction, table: str, source: DataFrame, key: str, checked: Sequence[str], run_time: datetime
-) -> None:
-    current = changes.read(table, [UNDATED])
-    # Structs compare field by field, with null equal to null.
-    content = F.struct(*dict.fromkeys([key, *checked])).alias("_content")
-    identity = F.struct(key).alias("_identity")
-    differing = source.select("*", content).join(current.select(content), "_content", "left_anti").drop("_content")
-    with cached(differing):
-        if differing.isEmpty():
-            return
-        closing = differing.select(identity, moment(run_time).alias("valid_to"))
-        carried = current.drop("valid_to").select("*", identity).join(closing, "_identity", "left").drop("_identity")
-        changes.replace_days(table, [UNDATED], carried.unionByName(_opened(differing, key, run_time)))
+def _advanced(current: DataFrame, seen: DataFrame, key: str, checked: Sequence[str]) -> DataFrame:
+    """Return the open versions, closed where they were overtaken, and the new ones. It takes one join."""
+    others = seen.drop(key).columns
+    old, new = F.col("old"), F.col("new")
+    pairs = current.select(key, F.struct(*others).alias("old")).join(
+        seen.select(key, F.struct(*others).alias("new")), key, "full"
+    )
+    same = [old[name].eqNullSafe(new[name]) for name in checked if name != key]
+    opens = new.isNotNull() & ~reduce(operator.and_, same, old.isNotNull())
+    versions = F.array(old.withField("valid_to", F.when(opens, new["valid_from"])), F.when(opens, new))
+    exploded = pairs.select(key, F.explode(versions).alias("version")).where(F.col("version").isNotNull())
+    return exploded.select(key, "version.*")
 
 
 def _opened(source: DataFrame, key: str, run_time: datetime) -> DataFrame:
-    key_text = F.coalesce(F.col(key).cast("string"), F.lit(""))
     return source.withColumns(
         {
-            "scd_id": F.md5(F.concat_ws("|", key_text, F.lit(run_time.isoformat(" ", "milliseconds")))),
+            "scd_id": F.md5(F.concat_ws("|", key, F.lit(run_time.isoformat(" ", "milliseconds")))),
             "updated_at": moment(run_time),
             "valid_from": moment(run_time),
             "valid_to": F.lit(None).cast(TIME),

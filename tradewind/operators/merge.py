@@ -1,4 +1,4 @@
-"""Incremental changes to stored tables that are partitioned by day."""
+"""Incremental changes to stored tables that have a time column."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def upsert(
             return
         stored = changes.read(table, touched)
         merged = combine(stored.join(keys, list(key), "left_semi"), rows) if combine else rows
-        changes.replace_days(table, touched, merged.unionByName(stored.join(keys, list(key), "left_anti")))
+        changes.replace_days(table, touched, stored.join(keys, list(key), "left_anti").unionByName(merged))
 
 
 def unseen(tables: Tables, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> DataFrame:

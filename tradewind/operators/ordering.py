@@ -1,8 +1,8 @@
 """Row numbers, running sums, previous rows and medians for groups of any size.
 
 ``Window.partitionBy(key)`` sends a whole group through one task, and without a key the whole table.
-Here the rows are range-partitioned by key and order into slices of similar size, so a hot group
-spans many slices. Each slice is windowed alone, and receives one value from the slices before it.
+That suits ordinary groups. The rows of hot groups are instead range-partitioned by key and order into
+slices of similar size. Each slice is windowed alone, and receives one value from the slices before it.
 Only a slice's first and last group can reach beyond it, so those values number at most two per
 shuffle partition, whatever the size of the data.
 """
@@ -15,52 +15,72 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.amounts import or_zero
+from tradewind.operators.hot_groups import per_group
 from tradewind.operators.joins import skew_join
-from tradewind.session import materialize
+from tradewind.session import cached, materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_PLACE = "_place"
 _CARRIED = "_carried"
 
 Order = Sequence[Column | str]
 
 
-def with_running_sum(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including this one.
+def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number a whole table from 1 without gaps, by an ``order`` that is unique."""
+    # Sorting reads its input twice: first a sample for the range bounds, then all of it.
+    with cached(rows):
+        marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+        sliced = materialize(rows.orderBy(*order).withColumns(marks))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_PLACE).alias("last_place"))
+    # There is one row per shuffle partition here.
+    last_number = F.sum("size").over(Window.orderBy(_SLICE))
+    shifts = sizes.select(_SLICE, (last_number - F.col("last_place")).alias(_CARRIED))
+    return sliced.join(F.broadcast(shifts), _SLICE).select(*rows.columns, (F.col(_PLACE) + F.col(_CARRIED)).alias(name))
 
-    ``order`` must be unique within a group, and ``value`` must not be null.
-    """
-    sliced = _with_carried(_slice(rows, key, order), F.sum(value), F.sum)
-    so_far = Window.partitionBy(_SLICE, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.select(*rows.columns, (F.sum(value).over(so_far) + or_zero(_CARRIED)).alias(name))
 
+def with_running_sum(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value``, which must not be null, over the group's rows up to and including this one.
 
-def with_row_number(rows: DataFrame, key: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps. An empty ``key`` numbers the whole table."""
-    return with_running_sum(rows, key, order, F.lit(1), name)
+    Copies of a row count once. Apart from those, ``order`` must be unique within a group.
+    """
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return per_group(
+        rows,
+        key,
+        ordinary=lambda part: part.distinct().withColumn(name, F.sum(value).over(so_far)),
+        hot=lambda part: _running_sum_in_slices(part.distinct(), key, order, value, name),
+    )
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, or null for a group's first row.
 
-    ``order`` is ascending and must be unique within a group.
+    Copies of a row count once. Apart from those, the ascending ``order`` must be unique within a group.
     """
     values = F.struct(*columns)
-    sliced = _with_carried(_slice(rows, key, order), F.max_by(values, F.struct(*order)), F.last)
-    within_slice = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
-    return sliced.select(*rows.columns, F.coalesce(within_slice, _CARRIED).alias("previous"))
+    before = F.lag(values).over(Window.partitionBy(*key).orderBy(*order))
+    return per_group(
+        rows,
+        key,
+        ordinary=lambda part: part.distinct().withColumn("previous", before),
+        hot=lambda part: _previous_in_slices(part.distinct(), key, order, values),
+    )
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Return each group's ``median``, halfway between the middle two for an even count.
 
-    Spark's own ``median`` holds all of a group's values in one task's memory. Keys and values must not be null.
+    Spark's own ``median`` holds all of a group's values in one task's memory, so hot groups are
+    counted through instead. Keys and values must not be null.
     """
-    counts = rows.groupBy(*key, value).agg(F.count("*").alias("copies"))
-    placed = with_running_sum(counts, key, [value], F.col("copies"), "last_place")
-    sizes = placed.groupBy(*key).agg(F.sum("copies").alias("group_size"))
-    in_middle = F.col("group_size").between((F.col("last_place") - F.col("copies")) * 2, F.col("last_place") * 2)
-    return skew_join(placed, sizes, key).where(in_middle).groupBy(*key).agg(F.avg(value).alias("median"))
+    return per_group(
+        rows,
+        key,
+        ordinary=lambda part: part.groupBy(*key).agg(F.median(value).alias("median")),
+        hot=lambda part: _median_in_slices(part, key, value),
+    )
 
 
 def top_ranked(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -69,10 +89,30 @@ def top_ranked(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), *rows.columns)
 
 
+def _running_sum_in_slices(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    sliced = _with_carried(_slice(rows, key, order), F.sum(value), F.sum)
+    so_far = Window.partitionBy(_SLICE, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.select(*rows.columns, (F.sum(value).over(so_far) + or_zero(_CARRIED)).alias(name))
+
+
+def _previous_in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    sliced = _with_carried(_slice(rows, key, order), F.max_by(values, F.struct(*order)), F.last)
+    within_slice = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
+    return sliced.select(*rows.columns, F.coalesce(within_slice, _CARRIED).alias("previous"))
+
+
+def _median_in_slices(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    counts = rows.groupBy(*key, value).agg(F.count("*").alias("copies"))
+    placed = _running_sum_in_slices(counts, key, [value], F.col("copies"), "last_place")
+    sizes = placed.groupBy(*key).agg(F.sum("copies").alias("group_size"))
+    in_middle = F.col("group_size").between((F.col("last_place") - F.col("copies")) * 2, F.col("last_place") * 2)
+    return skew_join(placed, sizes, key).where(in_middle).groupBy(*key).agg(F.avg(value).alias("median"))
+
+
 def _slice(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Range bounds come from a sample, so the slices are written down before anything relies on them."""
     ranged = rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(ranged.withColumn(_GROUP, F.struct(*key) if key else F.lit(0)))
+    return materialize(ranged.withColumn(_GROUP, F.struct(*key)))
 
 
 def _with_carried(sliced: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:

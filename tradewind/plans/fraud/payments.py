@@ -17,7 +17,7 @@ PERCENTILES = [50, 90, 95, 99]
 def repeated_payment_failures(spark: SparkSession, data_dir: str, min_failures: int = 2) -> DataFrame:
     """Find orders whose payments fail repeatedly, and tell whether a retry succeeded in the end."""
     settled = read_table(spark, data_dir, "payment_events").where(F.col("status").isin("failed", "success"))
-    outcomes = distinct_events(settled, "order_id", "event_ts", (F.col("status") == "failed").alias("failed"))
+    outcomes = settled.select("event_id", "order_id", "event_ts", (F.col("status") == "failed").alias("failed"))
     failed, time = F.col("failed"), F.col("event_ts")
 
     # Counting the successes so far gives one number to a success and the failures that follow it.

@@ -95,7 +95,7 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str, training_end: dat
     alerted = payments.where(breaks_any(limit_rules())).select("payment_id").distinct()
     missed = describe_payments(payments.where(~in_training), orders).join(alerted, "payment_id", "left_anti")
     scored = score_payments(history, missed)
-    ranking = with_row_number(scored, [], [F.desc("anomaly_score"), "payment_id"], "rank_no")
+    ranking = with_row_number(scored, [F.desc("anomaly_score"), "payment_id"], "rank_no")
     return ranking.select("rank_no", *scored.columns)
 
 

@@ -23,7 +23,7 @@ from tradewind.functions.amounts import or_zero
 from tradewind.functions.text import or_unknown
 from tradewind.functions.times import moment
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.operators.ordering import with_row_number
+from tradewind.operators.ordering import with_row_number, with_running_sum
 from tradewind.plans.models.fitting import TRAINING_END, label_text
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore
@@ -41,7 +41,10 @@ def recommend(behavior: DataFrame, count: int = 5, smoothing: float = 3.0) -> Da
     tastes = known.groupBy("user_id", "category").agg(F.count("*").alias("known"))
     categories = products.groupBy("category").agg(F.sum("users").alias("category_users"))
     by_taste = skew_join(tastes, categories, ["category"]).withColumn("pull", F.col("known") / F.col("category_users"))
-    candidates = union_all([_leading(by_taste, products, ["category"], count), _leading(users, products, [], count)])
+    popular_first = [F.desc("users"), "product_id"]
+    in_category = with_running_sum(products, ["category"], popular_first, F.lit(1), "place")
+    overall = with_row_number(products, popular_first, "place")
+    candidates = union_all([_leading(by_taste, in_category, ["category"], count), _leading(users, overall, [], count)])
     new = (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("users").alias("users"), or_zero(F.max("pull")).alias("pull"))
@@ -70,13 +73,12 @@ def _catalog(browsed: DataFrame, visits: DataFrame) -> DataFrame:
     return visits.groupBy("product_id").agg(F.count("*").alias("users")).join(usual, "product_id")
 
 
-def _leading(askers: DataFrame, products: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
+def _leading(askers: DataFrame, ranked: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
     """Join each asker with the first ``known + count`` products of its ranking.
 
     Places are looked up in blocks that double in size, so even a user who knows everything asks for few.
     """
     needed = F.col("known") + count
     blocks = askers.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.log2(needed)))))
-    ranked = with_row_number(products, ranking, [F.desc("users"), "product_id"], "place")
     offers = skew_join(blocks, ranked.withColumn("block", F.floor(F.log2("place"))), [*ranking, "block"])
     return offers.where(F.col("place") <= needed)

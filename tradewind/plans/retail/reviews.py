@@ -37,7 +37,7 @@ def retail_review_snapshot(
 
 def retail_reviews_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1, 2)) -> DataFrame:
     """Look up what every review said at ``time``, as if a snapshot had been taken at every load."""
-    loads = Staging.over_inputs(spark, data_dir)["reviews"].select("review_id", "loaded_at", *CHECKED).distinct()
+    loads = Staging.over_inputs(spark, data_dir)["reviews"].select("review_id", "loaded_at", *CHECKED)
     compared = with_previous(loads, ["review_id"], ["loaded_at"], CHECKED)
     versions = compared.where(~F.col("previous").eqNullSafe(F.struct(*CHECKED)))
 

@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.amounts import percent
 from tradewind.functions.text import or_unknown
-from tradewind.operators.dedup import distinct_events
+from tradewind.operators.hot_groups import per_group
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore
 from tradewind.sources.lookups import COUNTRIES, bundled_file, load_lookup
 from tradewind.sources.tables import read_table
 
+_SESSION = ["user_id", "session_id"]
 _INTEREST = ["user_id", "product_id"]
 
 
 def sessions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each browsing session as the client named it, however long its pauses."""
     named = read_table(spark, data_dir, "behavior_events").where(F.col("session_id").isNotNull())
-    events = distinct_events(named, "user_id", "session_id", "event_ts", "action", "product_id")
-    position = F.struct("event_ts", "event_id")
-    return events.groupBy("user_id", "session_id").agg(
-        F.min("event_ts").alias("started_at"),
-        F.max("event_ts").alias("ended_at"),
-        F.count("*").alias("event_count"),
-        F.count_if(F.col("action") == "add_to_cart").alias("cart_adds"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.min_by("product_id", position).alias("entry_product"),
-        F.max_by("action", position).alias("exit_action"),
+    events = named.select(*_SESSION, "event_ts", "event_id", "action", "product_id")
+    return per_group(
+        events,
+        _SESSION,
+        ordinary=partial(_summarize_sessions, product_count=F.size(F.collect_set("product_id")).cast("bigint")),
+        hot=partial(_summarize_sessions, product_count=F.count_distinct("product_id")),
     )
 
 
@@ -77,6 +76,20 @@ def country_seed_lookup(
     return traffic.join(countries, "country_code", "left").select(*COUNTRIES.names, "event_count", "user_count")
 
 
+def _summarize_sessions(events: DataFrame, product_count: Column) -> DataFrame:
+    position = F.struct("event_ts", "event_id")
+    sessions = events.distinct().groupBy(*_SESSION)
+    return sessions.agg(
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("ended_at"),
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("action") == "add_to_cart").alias("cart_adds"),
+        product_count.alias("product_count"),
+        F.min_by("product_id", position).alias("entry_product"),
+        F.max_by("action", position).alias("exit_action"),
+    )
+
+
 def _steps(events: DataFrame, column: str, *wanted: str) -> DataFrame:
     identified = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     relevant = events.where(identified & F.col(column).isin(*wanted))

@@ -22,7 +22,7 @@ def rank_by_revenue(windows: DataFrame) -> DataFrame:
     products = windows.groupBy("top_product").agg(
         F.count("*").alias("window_count"), sum_or_zero(money("total_revenue")).alias("revenue")
     )
-    ranking = with_row_number(products, [], [F.desc("revenue"), "top_product"], "rank_no")
+    ranking = with_row_number(products, [F.desc("revenue"), "top_product"], "rank_no")
     return ranking.withColumn("revenue", F.col("revenue").cast("double"))
 
 
@@ -33,7 +33,7 @@ def rank_by_fulfillment(windows: DataFrame) -> DataFrame:
         delivered.alias("orders_delivered"),
         percent(delivered, placed).alias("fulfillment_rate"),
     )
-    ranking = with_row_number(warehouses, [], [F.desc_nulls_last("fulfillment_rate"), "top_warehouse"], "rank_no")
+    ranking = with_row_number(warehouses, [F.desc_nulls_last("fulfillment_rate"), "top_warehouse"], "rank_no")
     return ranking.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 

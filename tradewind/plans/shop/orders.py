@@ -92,7 +92,7 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find order events that do not follow from the event just before them."""
     staged = read_table(spark, data_dir, "order_events").where(F.col("status").isin(*STAGES))
-    events = distinct_events(staged, "order_id", "event_ts", "status", stage_no().alias("stage"))
+    events = staged.select("event_id", "order_id", "event_ts", "status", stage_no().alias("stage"))
     steps = with_previous(events, ["order_id"], ["event_ts", "stage", "event_id"], ["status", "stage"])
 
     status, before = F.col("status"), F.col("previous.status")

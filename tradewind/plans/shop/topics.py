@@ -108,7 +108,7 @@ def topic_retention(
     store = TableStore(spark, home)
     with store.transaction() as changes:
         if ARCHIVE not in changes:
-            changes.append(ARCHIVE, messages, by_day="appended_at")
+            changes.overwrite(ARCHIVE, messages, by_day="appended_at")
     expire_messages(store, now, retention)
 
     left = store.read(ARCHIVE).groupBy("topic").agg(F.count("*").alias("kept"), F.min("appended_at").alias("oldest"))

@@ -5,6 +5,9 @@ The dashboard shows the exports as they are: a record that landed twice counts t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tradewind.operators.joins import union_all
 from tradewind.operators.ordering import with_row_number
 from tradewind.plans.shop.summaries import REPORTED_STATUSES
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
+from tradewind.session import in_parallel
 
 # The marker shown in front of each severity, and in front of any other.
 SEVERITY_MARKERS = {"HIGH": "🔴", "MEDIUM": "🟠", "LOW": "🟡"}
@@ -58,21 +62,15 @@ def dashboard_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the series of revenue, order value, traffic and fulfillment, each numbered in time order."""
-    points = union_all(
-        read_export(spark, data_dir, kind)
-        .where(F.col("timestamp").isNotNull())
-        .unpivot(["record_id", F.col("timestamp").alias("point_time")], fields, "series", "point_value")
-        for kind, fields in SERIES.items()
-    )
-    numbered = with_row_number(points, ["series"], ["point_time", "record_id"], "point_no")
-    return numbered.select("series", "point_no", "record_id", "point_time", "point_value")
+    exports = [partial(_points, read_export(spark, data_dir, kind), fields) for kind, fields in SERIES.items()]
+    return union_all(in_parallel(spark, exports)).select("series", "point_no", "record_id", "point_time", "point_value")
 
 
 def dashboard_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all exported alerts, numbered from the newest and formatted for display."""
     shown = ["record_id", "timestamp", "severity", "rule", "user_id", "amount"]
     alerts = read_export(spark, data_dir, "fraud_alerts").select(*shown)
-    numbered = with_row_number(alerts, [], [F.desc_nulls_last("timestamp"), F.desc("record_id")], "row_no")
+    numbered = with_row_number(alerts, [F.desc_nulls_last("timestamp"), F.desc("record_id")], "row_no")
     marker = mapped(F.col("severity"), SEVERITY_MARKERS, OTHER_MARKER)
     return numbered.select(
         "record_id",
@@ -83,3 +81,10 @@ def dashboard_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         rupees(F.col("amount")).alias("amount_text"),
     )
+
+
+def _points(summaries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """All series of one export have the same order, so its records are numbered before they become points."""
+    dated = summaries.select("record_id", F.col("timestamp").alias("point_time"), *fields).dropna(subset="point_time")
+    numbered = with_row_number(dated, ["point_time", "record_id"], "point_no")
+    return numbered.unpivot(["point_no", "record_id", "point_time"], list(fields), "series", "point_value")

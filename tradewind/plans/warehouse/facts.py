@@ -59,7 +59,12 @@ class Fact:
         elif self.table not in changes:
             self.rebuild(changes, raw, run_no)
         elif mark is not None:
-            upsert(changes, self.table, self._stamped(_after(raw, mark), run_no), self.key, self.time)
+            news = self._stamped(_after(raw, mark), run_no)
+            if self.time in self.key:
+                # These rows are later than all stored ones, so none of their keys can be stored yet.
+                changes.append(self.table, news, self.time)
+            else:
+                upsert(changes, self.table, news, self.key, self.time)
 
     def merge_loaded(self, changes: Transaction, loaded: DataFrame, run_no: int) -> None:
         """Upsert records that no run has seen, however old. One of equal time corrects the stored row."""

@@ -5,8 +5,9 @@ writes every change into a new folder, and a small numbered JSON file then names
 make up each table. Until that file exists, readers see the previous tables. The same file holds a
 job's ``notes``, such as the last micro-batch applied, so they can never disagree with the data.
 
-A table can be partitioned by the day of a time column. Changing it then costs only the days that
-change. The JSON file names folders, never rows or data files.
+A table may name a time column, ``by_day``. The JSON file then tells which days each folder holds, so
+that a job reads and rewrites only the days it needs. Appended rows go into one folder as they are,
+without a shuffle. Rows that replace others are split into one folder per day.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import copy
 import json
 import time
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -36,12 +37,12 @@ _VERSIONS = "_versions"
 
 
 def day_label(column: str) -> Column:
-    """Return the name of the partition in which a row with this time column is stored."""
+    """Return the day under which a row with this time column is stored."""
     return F.coalesce(F.col(column).cast("date").cast("string"), F.lit(UNDATED))
 
 
 def days_of(rows: DataFrame, column: str) -> set[str]:
-    """Return the partitions that ``rows`` fall into. The calendar bounds their number."""
+    """Return the days that ``rows`` fall on. The calendar bounds their number."""
     return set(rows.agg(F.collect_set(day_label(column))).first()[0])
 
 
@@ -64,18 +65,18 @@ class Tables:
 
     def days(self, table: str) -> list[str]:
         """Return the days on which the table has rows, oldest first."""
-        return sorted(self._tables[table]["folders"].keys() - {UNDATED}) if table in self else []
+        return sorted(set().union(*self._tables[table]["folders"].values()) - {UNDATED}) if table in self else []
 
     def days_from(self, table: str, earliest: datetime) -> list[str]:
         """Return the days on which the table can have rows of ``earliest`` or later."""
         return [day for day in self.days(table) if day >= earliest.date().isoformat()]
 
     def folders(self, table: str, days: Collection[str] | None = None) -> list[str]:
-        by_day = self._tables[table]["folders"]
-        return [name for day, names in by_day.items() if days is None or day in days for name in names]
+        held = self._tables[table]["folders"]
+        return [name for name in held if days is None or any(day in days for day in held[name])]
 
     def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the given days of it."""
+        """Read a table, or only the folders that hold the given days. Those may hold other days as well."""
         return self._read_folders(table, self.folders(table, days))
 
     def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
@@ -104,31 +105,31 @@ class Transaction(Tables):
     def overwrite(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Create or replace a table."""
         self.drop(table)
-        self.append(table, rows, by_day)
+        self._declare(table, rows, by_day)
+        self._write_split(table, rows, generation=0)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace several unpartitioned tables side by side."""
+        """Create or replace several tables without a time column, side by side."""
         in_parallel(self.spark, [partial(self.overwrite, table, rows) for table, rows in tables.items()])
 
     def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> set[str]:
         """Add rows to a table, creating it if needed, and return the days that got rows."""
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": {}})
-        stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
-        if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
-            raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
-        return self._write(table, rows, generation=0)
+        self._declare(table, rows, by_day)
+        return self._write_whole(table, rows, generation=0)
 
     def drop(self, table: str) -> None:
         self._tables.pop(table, None)
 
     def drop_days(self, table: str, days: Collection[str]) -> None:
-        for day in days:
-            self._tables[table]["folders"].pop(day, None)
+        """Drop the folders that hold nothing but the given days."""
+        held = self._tables[table]["folders"]
+        self._forget(table, [name for name in held if all(day in days for day in held[name])])
 
     def replace_days(self, table: str, days: Collection[str], rows: DataFrame) -> None:
-        """Drop the given days of a table and add ``rows``, which may fall on any day."""
-        self.drop_days(table, days)
-        self.append(table, rows, self._tables[table]["by_day"])
+        """Replace all that ``read(table, days)`` returns by ``rows``, which may fall on any day."""
+        self._declare(table, rows, self._tables[table]["by_day"])
+        self._forget(table, self.folders(table, days))
+        self._write_split(table, rows, generation=0)
 
     def compact(self, min_folders: int = 2) -> None:
         """Gather small appends: wherever a day has ``min_folders`` of one generation, make one of the next.
@@ -136,31 +137,49 @@ class Transaction(Tables):
         Called after every append, this keeps the folders few while each row is rewritten only a few times.
         """
         for table, entry in self._tables.items():
-            places = {name: (day, _generation(name)) for day, names in entry["folders"].items() for name in names}
-            crowding = Counter(places.values())
-            for generation in {generation for (_, generation), size in crowding.items() if size >= min_folders}:
-                gathered = [
-                    name for name, place in places.items() if place[1] == generation and crowding[place] >= min_folders
-                ]
-                for name in gathered:
-                    entry["folders"][places[name][0]].remove(name)
-                self._write(table, self._read_folders(table, gathered), generation + 1)
-
-    def _write(self, table: str, rows: DataFrame, generation: int) -> set[str]:
-        entry, name = self._tables[table], f"{table}/{generation}-{uuid.uuid4().hex}"
-        if entry["by_day"] is None:
-            rows.write.parquet(self._folder.path(name))
-            written = {UNDATED: name}
-        else:
-            # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-            dated = rows.withColumn(_DAY, day_label(entry["by_day"])).hint("rebalance", _DAY)
-            dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
-            partitions = [child for child in self._folder.children(name) if child.startswith(f"{_DAY}=")]
-            written = {child.removeprefix(f"{_DAY}="): f"{name}/{child}" for child in partitions}
-        for day, folder in written.items():
-            entry["folders"].setdefault(day, []).append(folder)
-        self._written.update(written.values())
-        return set(written)
+            peers = defaultdict(list)
+            for name, days in entry["folders"].items():
+                for day in days:
+                    peers[_generation(name), day].append(name)
+            crowded = {name for names in peers.values() if len(names) >= min_folders for name in names}
+            for generation in set(map(_generation, crowded)):
+                gathered = [name for name in crowded if _generation(name) == generation]
+                self._forget(table, gathered)
+                self._write_split(table, self._read_folders(table, gathered), generation + 1)
+
+    def _declare(self, table: str, rows: DataFrame, by_day: str | None) -> None:
+        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": {}})
+        stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+        if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
+            raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
+
+    def _write_whole(self, table: str, rows: DataFrame, generation: int) -> set[str]:
+        by_day, name = self._tables[table]["by_day"], _new_folder(table, generation)
+        rows.write.parquet(self._folder.path(name))
+        days = days_of(self._read_folders(table, [name]), by_day) if by_day else {UNDATED}
+        self._remember(table, name, days)
+        return days
+
+    def _write_split(self, table: str, rows: DataFrame, generation: int) -> None:
+        by_day, name = self._tables[table]["by_day"], _new_folder(table, generation)
+        if by_day is None:
+            self._write_whole(table, rows, generation)
+            return
+        # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
+        dated = rows.withColumn(_DAY, day_label(by_day)).hint("rebalance", _DAY)
+        dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
+        for child in self._folder.children(name):
+            if child.startswith(f"{_DAY}="):
+                self._remember(table, f"{name}/{child}", {child.removeprefix(f"{_DAY}=")})
+
+    def _remember(self, table: str, folder: str, days: set[str]) -> None:
+        self._written.add(folder)
+        if days:
+            self._tables[table]["folders"][folder] = sorted(days)
+
+    def _forget(self, table: str, folders: Collection[str]) -> None:
+        for name in folders:
+            del self._tables[table]["folders"][name]
 
 
 class TableStore:
@@ -241,6 +260,10 @@ class TableStore:
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
+def _new_folder(table: str, generation: int) -> str:
+    return f"{table}/{generation}-{uuid.uuid4().hex}"
+
+
 def _generation(folder: str) -> int:
     """Tell how many times the rows in a folder have been gathered."""
     return int(folder.split("/")[1].partition("-")[0])

@@ -1,9 +1,10 @@
-"""Streams of CSV files as they land, with each record kept as text until a load checks it."""
+"""Streams of CSV files as they land: the library's own exports, and the lines of files from anywhere."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradewind.functions.times import as_utc
 from tradewind.operators.joins import skew_join
@@ -21,37 +22,37 @@ def stream_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
     Each line is taken as one record, so that a line cut off inside quotes damages no other.
     """
     files = spark.readStream.text(path, pathGlobFilter=f"*{kind}*.csv", recursiveFileLookup=True)
-    return _with_origin(files, kind, F.col("value"))
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return files.select(*_origin(kind), block_start, F.col("value").alias("line_text"))
 
 
-def stream_exports(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Stream the records of an exporter's folder. Its files are whole, and their text may span lines."""
-    names = LAYOUTS[kind].names
-    reader = spark.readStream.schema(record(**dict.fromkeys([*names, "unsplit"], STRING))).options(**READ_OPTIONS)
-    files = reader.options(header=False, recursiveFileLookup=True, columnNameOfCorruptRecord="unsplit").csv(path)
-    return _with_origin(files, kind, F.coalesce("unsplit", F.concat_ws(",", *map(_quoted, names))))
+def stream_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Stream an exporter's folder. Its files are whole, and their text may span lines.
+
+    A record comes typed, in a struct named like its kind, or else as ``malformed_line``. Its
+    ``record_id`` is the number of its export cycle, so that a correction outranks what it corrects.
+    """
+    schema = StructType([*LAYOUTS[kind], *record(malformed_line=STRING)])
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed_line")
+    cycle = F.regexp_extract("_metadata.file_path", r"/cycle=(\d+)/[^/]+$", 1).try_cast("bigint")
+    files = reader.csv(path, recursiveFileLookup=True)
+    fields = F.struct(*LAYOUTS[kind].names).alias(kind)
+    return files.select(*_origin(kind), cycle.alias("record_id"), fields, "malformed_line")
 
 
 def number_lines(landed: DataFrame, load_no: int) -> DataFrame:
     """Give one micro-batch of landed files the shape of ``csv_records``, with ids that rise in landing order."""
     read_in_order = landed.withColumn("position", F.monotonically_increasing_id())
-    numbered = with_row_number(read_in_order, [], ["landed_at", *FILE, "block_start", "position"], "row_no")
+    numbered = with_row_number(read_in_order, ["landed_at", *FILE, "block_start", "position"], "row_no")
     starts = numbered.groupBy(*FILE).agg(F.min("row_no").alias("header_row_no"))
     row_no = F.col("row_no")
     ids = {"record_id": row_no + load_no * _RECORD_IDS_PER_LOAD, "line_no": row_no - F.col("header_row_no") + 1}
     return skew_join(numbered, starts, FILE).withColumns(ids).select(*TABLES["csv_records"].names)
 
 
-def _with_origin(files: DataFrame, kind: str, text: Column) -> DataFrame:
-    return files.select(
+def _origin(kind: str) -> list[Column]:
+    return [
         F.lit(kind).alias("file_kind"),
         F.col("_metadata.file_path").alias("file_name"),
         as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        text.alias("line_text"),
-    )
-
-
-def _quoted(name: str) -> Column:
-    quote = F.lit('"')
-    return F.coalesce(F.concat(quote, F.replace(F.col(name), quote, F.lit('""')), quote), F.lit(""))
+    ]

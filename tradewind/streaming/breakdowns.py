@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null
-from tradewind.operators.tallies import facets, ranked, tally
+from tradewind.operators.tallies import facets, ranked
 from tradewind.plans.shop.summaries import inventory_facets
 from tradewind.plans.shop.window_reports import BROWSING_DIMENSIONS, SHOWN, STOCK_FIELDS, stock_score
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -19,10 +19,10 @@ class BrowsingBreakdown(ScreenedJob):
         super().__init__(screened(behavior, first_null(needed), "event_ts", *needed), home, windowing)
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(facets(batch, "event_ts", self.windowing.window, BROWSING_DIMENSIONS))
+        return facets(batch, "event_ts", self.windowing.window, BROWSING_DIMENSIONS)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        ranking = ranked(tally(partials), F.col("events"), SHOWN)
+        ranking = ranked(partials, F.col("events"), SHOWN)
         return ranking.select("window_start", "dimension", "rank_no", "item", F.col("events").alias("event_count"))
 
 
@@ -31,10 +31,10 @@ class OrderBreakdown(ScreenedJob):
         super().__init__(screened(orders, first_null(STOCK_FIELDS), "event_ts", *STOCK_FIELDS), home, windowing)
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(inventory_facets(batch, self.windowing.window))
+        return inventory_facets(batch, self.windowing.window)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return ranked(tally(partials), stock_score(), limits={}).withColumnRenamed("events", "event_count")
+        return ranked(partials, stock_score(), limits={}).withColumnRenamed("events", "event_count")
 
 
 def window_behavior_breakdown(

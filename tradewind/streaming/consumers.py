@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null, mapped
 from tradewind.operators.joins import union_all
-from tradewind.operators.tallies import facets, tally
+from tradewind.operators.tallies import facets
 from tradewind.plans.fraud.rules import (
     LIMITS,
     NEEDED_FIELDS,
@@ -101,10 +101,10 @@ class TrafficConsumer(Consumer):
         browsing = facets(of_topic(batch, BEHAVIOR_TOPIC), "appended_at", size, BROWSING_DIMENSIONS)
         orders = of_topic(batch, ORDERS_TOPIC)
         sales = facets(orders, "appended_at", size, {"status": "status"}, revenue=F.col("order_total"))
-        return tally(union_all([browsing, sales]))
+        return union_all([browsing, sales])
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return traffic_report(tally(partials))
+        return traffic_report(partials)
 
 
 class StockConsumer(Consumer):
@@ -112,10 +112,10 @@ class StockConsumer(Consumer):
     needs = {ORDERS_TOPIC: STOCK_FIELDS}
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(inventory_facets(batch, self.windowing.window, time="appended_at"))
+        return inventory_facets(batch, self.windowing.window, time="appended_at")
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return stock_report(tally(partials))
+        return stock_report(partials)
 
 
 class PaymentConsumer(Consumer):
@@ -132,21 +132,21 @@ class PaymentConsumer(Consumer):
         self.rules = limit_rules(limits)
 
     def counters(self) -> dict[str, Column]:
-        # Only a whole payment has all the fields that breaking a rule takes.
-        return {**super().counters(), "alerts_raised": F.count_if(breaks_any(self.rules))}
+        alerts = F.count_if((F.col("topic") == PAYMENTS_TOPIC) & breaks_any(self.rules))
+        return {**super().counters(), "alerts_raised": alerts}
 
     def publications(self, batch: DataFrame, counts: Mapping[str, int]) -> dict[str, DataFrame]:
         folders = super().publications(batch, counts)
         if counts["alerts_raised"]:
-            alerts = raise_alerts(batch, self.rules).withColumnRenamed("appended_at", "raised_at")
-            folders[ALERTS] = envelopes.alert_messages(alerts)
+            alerts = raise_alerts(of_topic(batch, PAYMENTS_TOPIC), self.rules)
+            folders[ALERTS] = envelopes.alert_messages(alerts.withColumnRenamed("appended_at", "raised_at"))
         return folders
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(fraud_facets(batch, "appended_at", self.windowing.window, self.rules))
+        return fraud_facets(batch, "appended_at", self.windowing.window, self.rules)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return fraud_report(tally(partials))
+        return fraud_report(partials)
 
     def alerts(self) -> DataFrame:
         published = envelopes.read_keyed_messages(self.spark, self.folder(ALERTS))

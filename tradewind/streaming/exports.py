@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradewind.operators.dedup import last_per_key
-from tradewind.operators.tallies import tally
 from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
 from tradewind.plans.shop.summaries import analytics_facets, analytics_summary, inventory_facets, inventory_summary
 from tradewind.schemas import BIGINT, LAYOUTS, record
@@ -36,7 +35,7 @@ class SummaryExport(WindowedJob):
     interval = EXPORT_INTERVAL
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(batch)
+        return batch
 
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         summary = self.report(partials).withColumn("timestamp", F.col("window_start") + self.windowing.window)
@@ -44,7 +43,9 @@ class SummaryExport(WindowedJob):
 
     def result(self) -> DataFrame:
         schema = StructType([*LAYOUTS[self.kind], *record(cycle=BIGINT)])
-        rows = last_per_key(read_csv(self.spark, self.folder(self.kind), schema), ["timestamp"], ["cycle"])
+        rows = read_csv(self.spark, self.folder(self.kind), schema)
+        if len(self.home.children(self.kind)) > 1:
+            rows = last_per_key(rows, ["timestamp"], ["cycle"])
         return rows.drop("cycle").withColumnRenamed("timestamp", "window_end")
 
 
@@ -57,7 +58,7 @@ class AnalyticsExport(SummaryExport):
         super().__init__(analytics_facets(behavior, orders, windowing.window), home, windowing)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return analytics_summary(tally(partials))
+        return analytics_summary(partials)
 
 
 class InventoryExport(SummaryExport):
@@ -67,7 +68,7 @@ class InventoryExport(SummaryExport):
         super().__init__(inventory_facets(orders, windowing.window), home, windowing)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return inventory_summary(tally(partials))
+        return inventory_summary(partials)
 
 
 class AlertExport(StreamJob):

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.amounts import money, sum_or_zero
 from tradewind.functions.text import first_null
 from tradewind.functions.times import window_start
-from tradewind.operators.dedup import distinct_events
 from tradewind.operators.joins import union_all
-from tradewind.operators.tallies import tally
 from tradewind.plans.fraud.rules import (
     LIMITS,
     NEEDED_FIELDS,
@@ -69,10 +67,10 @@ class FraudWindows(ScreenedJob):
         self.rules = limit_rules(limits)
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        return tally(fraud_facets(batch, "event_ts", self.windowing.window, self.rules))
+        return fraud_facets(batch, "event_ts", self.windowing.window, self.rules)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return fraud_report(tally(partials))
+        return fraud_report(partials)
 
 
 class FailureBursts(WindowedJob):
@@ -87,12 +85,14 @@ class FailureBursts(WindowedJob):
 
     def partials(self, batch: DataFrame) -> DataFrame:
         start = window_start("event_ts", self.windowing.window).alias("window_start")
-        return distinct_events(batch, start, "event_ts", "user_id", "order_id", "amount")
+        return batch.select(start, *batch.columns)
+
+    def combine(self, partials: DataFrame) -> DataFrame:
+        return partials.distinct()
 
     def report(self, partials: DataFrame) -> DataFrame:
         return (
-            partials.distinct()
-            .groupBy("window_start", "user_id")
+            partials.groupBy("window_start", "user_id")
             .agg(
                 F.count("*").alias("failures"),
                 F.count_distinct("order_id").alias("order_count"),

@@ -130,6 +130,9 @@ class PaymentDeadlines(WindowedJob):
         filed = batch.withColumn("due_at", F.when(F.col("status") == "placed", time + self.period).otherwise(time))
         return filed.withColumn("window_start", window_start("due_at", self.windowing.window)).drop("due_at")
 
+    def combine(self, partials: DataFrame) -> DataFrame:
+        return partials
+
     def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
         recent = tables.read(PARTIALS, tables.days_from(PARTIALS, last_window - self.period))
         return recent.agg(F.max("event_ts")).first()[0]
@@ -148,7 +151,9 @@ class PaymentDeadlines(WindowedJob):
         )
 
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
-        history = skew_join(changes.read(PARTIALS), partials.select("order_id").distinct(), ["order_id"], "left_semi")
+        history = changes.read(PARTIALS)
+        if REPORTS in changes:
+            history = skew_join(history, partials.select("order_id").distinct(), ["order_id"], "left_semi")
         settled = F.col("placed_at") + self.period < moment(closed_until(changes) + self.windowing.window)
         upsert(changes, REPORTS, self.report(history).where(settled), ["order_id"], by_day="placed_at")
 

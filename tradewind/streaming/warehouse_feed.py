@@ -15,22 +15,25 @@ from tradewind.functions.times import REPORT_WINDOW
 from tradewind.operators.joins import union_all
 from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
 from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY
-from tradewind.plans.warehouse.raw import EXPORTS
-from tradewind.session import in_parallel, work_dir
+from tradewind.plans.warehouse.staging import ORIGIN
+from tradewind.session import cached, in_parallel, work_dir
 from tradewind.sinks.store import Tables, Transaction
-from tradewind.sources.landed_files import number_lines, stream_exports
+from tradewind.sources.csv_records import FILE
+from tradewind.sources.landed_files import stream_export
 from tradewind.streaming.exports import EXPORT_INTERVAL, AlertExport, AnalyticsExport, InventoryExport
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import BY_EVENT_TIME, Windowing
 
+MALFORMED = "malformed_records"
+
 # A corrected window has another order count, so here the time alone must identify an inventory row.
 _FACTS = (ANALYTICS, replace(INVENTORY, key=["inventory_time"]), FRAUD)
 
 
 class WarehouseFeed(StreamJob):
-    """Loads CSV files as they land in the given folders, by kind, and merges their records into the facts."""
+    """Loads what the exporters add to the given folders, by kind, and merges the records into the facts."""
 
     interval = EXPORT_INTERVAL
 
@@ -41,18 +44,26 @@ class WarehouseFeed(StreamJob):
         home: str | None = None,
         window: timedelta = REPORT_WINDOW,
     ):
-        super().__init__(union_all(stream_exports(spark, path, kind) for kind, path in folders.items()), home)
+        super().__init__(union_all(stream_export(spark, path, kind) for kind, path in folders.items()), home)
         self.window = window
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         run_no = changes.notes["run_no"] = changes.notes.get("run_no", 0) + 1
-        EXPORTS.load_new(changes, number_lines(batch, run_no))
-        merges = [partial(fact.merge_loaded, changes, changes.read_added(fact.raw_table), run_no) for fact in _FACTS]
-        in_parallel(self.spark, merges)
+        malformed = F.col("malformed_line").isNotNull()
+        with cached(batch):
+            changes.append(MALFORMED, batch.where(malformed).select(*FILE, "landed_at", "malformed_line"))
+            records = batch.where(~malformed)
+            in_parallel(self.spark, [partial(self._load, changes, records, fact, run_no) for fact in _FACTS])
 
     def result(self) -> DataFrame:
         return control_totals(self.store.latest(), self.window)
 
+    @staticmethod
+    def _load(changes: Transaction, records: DataFrame, fact: Fact, run_no: int) -> None:
+        raw = records.where(F.col("file_kind") == fact.kind).select(f"{fact.kind}.*", *ORIGIN)
+        changes.append(fact.raw_table, raw)
+        fact.merge_loaded(changes, changes.read_added(fact.raw_table), run_no)
+
 
 def control_totals(tables: Tables, window: timedelta = REPORT_WINDOW) -> DataFrame:
     """Total the stored facts per day, to be held against the source. A window belongs to the day it starts."""

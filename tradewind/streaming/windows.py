@@ -1,7 +1,7 @@
 """Reports per time window that lose no late row.
 
 A watermarked aggregation drops rows that come too late and never emits its last window. Here each
-micro-batch is aggregated alone and its partial results are appended to a table partitioned by day.
+micro-batch is aggregated alone and its partial results are appended to a stored table.
 A window is reported from them once, when the stream has moved past it or the job stops. Should a row
 for it come even later, the window is reported again in full, and the new report replaces the old.
 Executors hold no state between micro-batches, and a report reads only the days that have news.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.times import ISO_FORMAT, REPORT_WINDOW, moment
 from tradewind.operators.joins import skew_join
 from tradewind.operators.merge import latest_time, upsert
+from tradewind.operators.tallies import tally
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Tables, Transaction
 from tradewind.streaming.job import StreamJob
@@ -73,11 +74,15 @@ class WindowedJob(StreamJob):
 
     @abstractmethod
     def partials(self, batch: DataFrame) -> DataFrame:
-        """Reduce a micro-batch to rows with a ``window_start`` that can be combined with those of others."""
+        """Turn a micro-batch into rows with a ``window_start`` that ``combine`` can reduce; by default facets."""
+
+    def combine(self, partials: DataFrame) -> DataFrame:
+        """Reduce partial results, of one micro-batch or of several, to fewer of the same shape."""
+        return tally(partials)
 
     @abstractmethod
     def report(self, partials: DataFrame) -> DataFrame:
-        """Turn all partial results of some windows into those windows' report rows."""
+        """Turn the combined partial results of some windows into those windows' report rows."""
 
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         upsert(changes, REPORTS, self.report(partials), ["window_start"], by_day="window_start")
@@ -89,7 +94,8 @@ class WindowedJob(StreamJob):
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         reported = closed_until(changes)
         is_late = F.col("window_start") <= moment(reported) if reported else F.lit(False)
-        stamped = self.partials(batch).withColumn("late_in", F.when(is_late, F.lit(changes.version).cast("bigint")))
+        late_in = F.when(is_late, F.lit(changes.version).cast("bigint"))
+        stamped = self.combine(self.partials(batch)).withColumn("late_in", late_in)
         days = changes.append(PARTIALS, stamped, by_day="window_start")
         changes.notes["days_to_correct"] = sorted(days.union(changes.notes.get("days_to_correct", [])))
 
@@ -112,11 +118,23 @@ class WindowedJob(StreamJob):
             news = closed.where(is_news)
             due = skew_join(closed, news.select("window_start").distinct(), ["window_start"], "left_semi")
         if not news.isEmpty():
-            self.emit(changes, due.drop("late_in"))
+            partials = due.drop("late_in")
+            self.emit(changes, partials if changes.notes["batch_id"] == 0 else self.combine(partials))
 
     def result(self) -> DataFrame:
         tables = self.store.latest()
-        return tables.read(REPORTS) if REPORTS in tables else self.report(self.partials(self.empty_batch()))
+        if REPORTS in tables:
+            return tables.read(REPORTS)
+        return self.report(self.combine(self.partials(self.empty_batch())))
+
+    def open_windows(self) -> DataFrame:
+        """Return the figures so far of the windows that have not been reported yet."""
+        tables = self.store.latest()
+        if PARTIALS not in tables:
+            return self.result()
+        reported = closed_until(tables) or datetime.min
+        recent = tables.read(PARTIALS, tables.days_from(PARTIALS, reported)).drop("late_in")
+        return self.report(self.combine(recent.where(F.col("window_start") > moment(reported))))
 
     def _take_corrections(self, changes: Transaction) -> tuple[list[str], Column]:
         """Return where to look for late rows that no report has counted yet, and how to tell them."""
