@@ -1,16 +1,20 @@
+import json
 import signal
 import subprocess
 import sys
 import time
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import rows_of
-from tests.tables import add_rows, at, order, payment
+from tests.tables import add_rows, at, landed_file, message, order, payment
 from tradewind.cli import build_parser, run_job
 from tradewind.commands import COMMANDS
 from tradewind.jobs import JOBS
+from tradewind.schemas import PAYMENTS_TOPIC
+from tradewind.sinks import kafka
 
 
 @pytest.fixture
@@ -52,6 +56,30 @@ def test_from_landed_files_to_a_sql_query(command, tmp_path, home):
     assert rows_of(command("sql", "--home", home, "--query", query)) == [("port, old", 2)]
 
 
+def test_strict_data_tests_fail_the_job_and_their_rows_can_be_shown(command, data_dir, home):
+    alerts = [f"{at().isoformat()},{fields},pay,order,1,detail" for fields in ("a,rule,HIGH,u1", "b,rule,HIGH,")]
+    add_rows(data_dir, csv_records=landed_file("fraud_alerts", "alerts.csv", alerts))
+    with pytest.raises(ValueError, match="did not pass: not_null on fct_fraud.user_id$"):
+        command("warehouse_data_tests", "--data-dir", data_dir, "--home", home, "--strict")
+    failing = command("failing_rows", "--home", home, "--table", "fct_fraud", "--column", "user_id")
+    assert rows_of(failing.select("alert_id")) == [("b",)]
+
+
+def test_the_relay_hands_alerts_and_dead_letters_to_kafka_once(command, data_dir, home, monkeypatch):
+    sent = defaultdict(list)
+    monkeypatch.setattr(kafka, "write_topic", lambda messages, servers, topic: sent[topic].extend(messages.collect()))
+    payloads = [payment(amount=300_000.0), None]
+    add_rows(data_dir, topic_messages=[message(PAYMENTS_TOPIC, payload) for payload in payloads])
+    command("fraud_consumer", "--data-dir", data_dir, "--home", home)
+
+    for folder, flags in [("alerts", ["--keyed"]), ("dead_letters", [])] * 2:
+        places = ["--folder", f"{home}/{folder}", "--home", f"{home}-{folder}", "--kafka-servers", "unused"]
+        assert rows_of(command("relay_to_kafka", "--topic", folder, *places, *flags)) == [(folder, 1)]
+    ((alert,), (letter,)) = sent["alerts"], sent["dead_letters"]
+    assert (alert.key, json.loads(alert.value)["severity"]) == ("u1", "MEDIUM")
+    assert (list(letter.asDict()), json.loads(letter.value)["original_message"]) == (["value"], "empty")
+
+
 def test_a_category_lookup_replaces_the_one_before(command, tmp_path, home):
     lookup = tmp_path / "lookup.csv"
     for line in ("old,old", "Café ,coffee"):

@@ -59,7 +59,7 @@ def test_only_strict_json_is_read(spark):
     [
         ("quantity", {"-0": 0, "2147483647": 2**31 - 1}, ["2147483648", "1.0", "1e2", '"1"', "true", "9" * 25]),
         ("order_total", {"1": 1.0, "1e2": 100.0, "0.1": 0.1, "9" * 25: 1e25}, ['"1.5"', '"NaN"', "[1]", "false"]),
-        ("status", {'""': "", '"17"': "17", r'"\"a\"\n"': '"a"\n'}, ["17", "true", "{}", '["a"]']),
+        ("status", {'""': "", '"17"': "17", r'"\"a\"\n"': '"a"\n'}, ["17", "-1e999", "true", "{}", '["a"]']),
     ],
 )
 def test_fields_must_have_their_json_type(spark, field, readable, mistyped):
@@ -70,7 +70,7 @@ def test_fields_must_have_their_json_type(spark, field, readable, mistyped):
 
 def test_damaged_payloads_are_judged_as_plain_python_judges_them(spark):
     chance = random.Random(11)
-    whole = '{"status": "1e3", "trace": [{"a": "\\n"}, true, -1.5], "quantity": 12, "order_total": 3.5, "category": "x"}'
+    whole = '{"status": "1e3", "trace": [{"a": "\\n"}, true, -1.5], "quantity": 12, "order_total": 3.5, "note": "x"}'
 
     def damaged():
         start = chance.randrange(len(whole))

@@ -141,6 +141,7 @@ def test_a_consumer_reports_a_window_when_the_next_one_begins(stream, following,
     with following(consumer) as send:
         send(topic_messages=[message(ORDERS_TOPIC, order(quantity=3), at(second)) for second in (0, 9, 10)])
         assert rows_of(consumer.result().select("window_start", "top_products")) == [(at(0), "p1=6units")]
+        assert rows_of(consumer.current_window().select("window_start", "top_products")) == [(at(10), "p1=3units")]
     assert consumer.result().count() == 2
 
 
@@ -225,5 +226,6 @@ def test_the_monitor_follows_the_consumers_until_the_backlog_is_gone(spark, samp
     health = consumers_run_health(spark, sample_dir)
     assert_same_rows(last.select(*health.columns), health)
     assert rows_of(last.select("state", "backlog")) == [("stopped", 0)] * 3
+    assert all("window_start" in json.loads(sample.current_window) for sample in last.collect())
     assert samples.where("state = 'running' AND uptime_seconds > 0").count() >= 3
     assert samples.where("messages_per_second > 0").select("consumer_group").distinct().count() == 3

@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tests.tables import at
 from tradewind.operators.expectations import Expectation, run_expectations
 from tradewind.operators.history import as_of, snapshot
-from tradewind.operators.merge import latest_time, unseen, upsert
+from tradewind.operators.merge import append_unseen, latest_time, upsert
 from tradewind.sinks.store import TableStore
 
 
@@ -122,7 +122,9 @@ def test_unseen_rows_come_once(store, table):
     with store.transaction() as changes:
         changes.append("events", table(("a", at(), 1)), by_day="time")
     arriving = table(("a", at(), 1), ("b", at(), 2), ("b", at(), 2))
-    assert rows_of(unseen(changes, "events", arriving, ["key"], "time")) == [("b", at(), 2)]
+    with store.transaction() as changes:
+        assert rows_of(append_unseen(changes, "events", arriving, ["key"], "time")) == [("b", at(), 2)]
+    assert rows_of(store.read("events")) == [("a", at(), 1), ("b", at(), 2)]
 
 
 def test_snapshot_keeps_every_version(store, table):

@@ -12,10 +12,8 @@ from tests.tables import add_rows, at, landed_file, message
 from tradewind.commands import retail_raw_load, retail_star_from_raw
 from tradewind.jobs import JOBS
 from tradewind.plain_sql import statement
-from tradewind.plans.fraud.alerts import count_by_severity, rank_users
 from tradewind.plans.retail.loads import EXTRACTS, retail_strict_load
 from tradewind.plans.retail.staging import VIEWS
-from tradewind.plans.shop.leaders import rank_by_cancellations, rank_by_fulfillment, rank_by_revenue
 from tradewind.plans.shop.topics import Retention, topic_retention
 from tradewind.plans.warehouse import build
 from tradewind.plans.warehouse.facts import INVENTORY
@@ -137,17 +135,21 @@ def test_a_build_that_fails_at_its_last_step_leaves_all_tables(spark, data_dir,
     assert rows_of(build.warehouse_full_build(spark, odd_dir, home)) == before
 
 
-def test_the_rankings_also_work_on_stored_facts(spark, data_dir, store):
+def test_reports_read_the_stored_facts(spark, data_dir, home):
     lines = landed_file("inventory_summary", "stock.csv", [stock(at(0), 8), stock(at(10), 9)])
     lines += landed_file("analytics_summary", "traffic.csv", [f"{at().isoformat()},9,view,p2,toys,2,5.25,10.5,1,1,0"])
     lines += landed_file("fraud_alerts", "alerts.csv", [alert("a", at(0), 5), alert("a", at(1), 7)])
     add_rows(data_dir, csv_records=lines)
-    facts = build.rebuild_warehouse(store, read_table(spark, data_dir, "csv_records")).read
-    assert rows_of(rank_by_revenue(facts("fct_analytics"))) == [("p2", 1, 10.5, 1)]
-    assert rows_of(rank_by_fulfillment(facts("fct_inventory"))) == [("w1", 8, 2, 25.0, 1)]
-    assert rows_of(rank_by_cancellations(facts("fct_inventory"), 5)) == [(1, "p1", 6)]
-    assert rows_of(count_by_severity(facts("fct_fraud"))) == [("HIGH", 1)]
-    assert rows_of(rank_users(facts("fct_fraud"), 5)) == [(1, "user of a", 1, 7.0)]
+    build.warehouse_full_build(spark, data_dir, home)
+
+    def report(name):
+        return rows_of(JOBS[name](spark, "no data folder is read", home))
+
+    assert report("fact_revenue_by_product") == [("p2", 1, 10.5, 1)]
+    assert report("fact_fulfillment_by_warehouse") == [("w1", 8, 2, 25.0, 1)]
+    assert report("fact_top_cancelled_products") == [(1, "p1", 6)]
+    assert report("fact_alerts_by_severity") == [("HIGH", 1)]
+    assert report("fact_top_fraud_users") == [(1, "user of a", 1, 7.0)]
 
 
 @pytest.mark.parametrize("figure", ["kpis", "status_breakdown", "time_series", "alert_feed"])

@@ -34,6 +34,55 @@ _OPTION_TYPES = {
     timedelta: {"type": seconds, "metavar": "SECONDS"},
 }
 
+# What each parameter means. A name means the same in every job.
+OPTION_HELP = {
+    "accuracy": "an estimate is off by at most 1/N of its group",
+    "any_account_amount": "payments above this amount raise an alert",
+    "batch_size": "most files, or Kafka messages, per micro-batch",
+    "checked": "columns whose change opens a new version",
+    "column": "column of the table",
+    "correction_interval": "how long late rows are gathered before their windows are reported again",
+    "count": "suggestions per user",
+    "crlf": "records end with CR LF instead of LF",
+    "csv_dir": "folder with one subfolder of CSV files per extract",
+    "data_dir": "folder of the input tables",
+    "days": "days to forecast",
+    "duration": "stop following after this long",
+    "first_day": "first day to forecast; only earlier days are learned from",
+    "folder": "output folder of a streaming job",
+    "follow": "keep waiting for new data instead of stopping once caught up",
+    "gap": "longest pause within a session",
+    "home": "folder in which the job keeps its tables and position; without it, each run starts afresh",
+    "interval": "time between micro-batches when following",
+    "kafka_servers": "Kafka brokers, which then replace the data folder's message log",
+    "key": "columns on which rows are merged",
+    "keyed": "the folder holds messages with a key and a value",
+    "landing_dir": "folder under which CSV files land",
+    "lateness": "how far the stream must be past a window before it is reported",
+    "limit": "places in the ranking",
+    "lookback": "also merge records that are this much older than the table's latest",
+    "lookup_file": "CSV file of the lookup, with a header",
+    "min_failures": "fewest failed payments that are reported",
+    "model_dir": "new folder in which the model is saved",
+    "new_account_amount": "payments above this amount raise an alert if the account is new",
+    "new_account_days": "an account younger than this is new",
+    "now": "time as of which messages expire",
+    "period": "time that an order has to be paid in",
+    "position": "earliest or latest: where a job without a saved position starts",
+    "query": "Spark SQL text",
+    "refresh": "time between samples",
+    "run_times": "times of the runs, each of which sees what had arrived by then",
+    "share": "share of a day's events from which a product is trending",
+    "strict": "fail the job if a test does not pass",
+    "table": "name of the table",
+    "test": "not_null or unique",
+    "time": "moment to look up",
+    "tolerance": "factor by which a load may differ from the mean and still be normal",
+    "topic": "Kafka topic to write to",
+    "training_end": "learn from what happened before this time, and score the rest",
+    "window": "length of a window",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradewind", description="Commerce analytics on Spark.")
@@ -86,11 +135,20 @@ def _add_option(options: argparse.ArgumentParser, name: str, kind: Any, default:
         kind = get_args(kind)[0]
     if kind in _OPTION_TYPES:
         required = default is inspect.Parameter.empty
-        hint = None if required or default is None else "default: %(default)s"
+        hint = OPTION_HELP[name] + ("" if required or default in (None, False) else f" (default: {_shown(default)})")
         flag = "--" + name.replace("_", "-")
         options.add_argument(flag, required=required, default=default, help=hint, **many, **_OPTION_TYPES[kind])
 
 
+def _shown(default: Any) -> str:
+    """Write a default as it would be given on the command line."""
+    if isinstance(default, tuple):
+        return " ".join(map(_shown, default))
+    if isinstance(default, timedelta):
+        return f"{default.total_seconds():g}"
+    return default.isoformat() if isinstance(default, date) else str(default)
+
+
 def _value(name: str, default: Any, given: Mapping[str, Any]) -> Any:
     if is_dataclass(default):
         return replace(default, **{field: given[field] for field in vars(default) if field in given})

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators.expectations import profile_tables
+from tradewind.operators.expectations import Expectation, profile_tables
 from tradewind.plans.retail.loads import EXTRACTS, load_extracts
 from tradewind.plans.retail.staging import Staging
 from tradewind.plans.retail.star import STAR, build_star, load_category_dimension
 from tradewind.schemas import STRING, record
+from tradewind.sinks.envelopes import stream_keyed_messages, stream_unkeyed_messages
 from tradewind.sinks.store import TableStore
 from tradewind.streaming.ingest import LineCollector
+from tradewind.streaming.publishing import KafkaRelay
+from tradewind.streaming.runs import CATCH_UP, Run
 
 
 def collect_csv_lines(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
@@ -37,6 +40,21 @@ def retail_star_from_raw(spark: SparkSession, home: str) -> DataFrame:
     return profile_tables(build_star(store, Staging.over_raw_tables(store.latest())), STAR)
 
 
+def relay_to_kafka(
+    spark: SparkSession, folder: str, topic: str, home: str, keyed: bool = False, run: Run = CATCH_UP
+) -> DataFrame:
+    """Forward a job's folder of alerts, which are ``keyed``, or of dead letters to a Kafka topic."""
+    if not run.kafka_servers:
+        raise ValueError("the relay needs kafka_servers")
+    messages = stream_keyed_messages(spark, folder) if keyed else stream_unkeyed_messages(spark, folder)
+    return run.result_of(KafkaRelay(messages, run.kafka_servers, topic, home))
+
+
+def failing_rows(spark: SparkSession, home: str, table: str, column: str, test: str = "not_null") -> DataFrame:
+    """Show what fails one data test on a stored table."""
+    return Expectation(table, column, test).failing_rows(TableStore(spark, home).latest())
+
+
 def sql(spark: SparkSession, home: str, query: str) -> DataFrame:
     """Run a Spark SQL query on the tables of a store."""
     TableStore(spark, home).register_views()
@@ -51,6 +69,15 @@ def compact(spark: SparkSession, home: str) -> DataFrame:
     return spark.createDataFrame([(path,) for path in store.unused_folders()], record(unused_folder=STRING))
 
 
-_COMMANDS = (collect_csv_lines, retail_raw_load, retail_category_load, retail_star_from_raw, sql, compact)
+_COMMANDS = (
+    collect_csv_lines,
+    retail_raw_load,
+    retail_category_load,
+    retail_star_from_raw,
+    relay_to_kafka,
+    failing_rows,
+    sql,
+    compact,
+)
 
 COMMANDS = {command.__name__: command for command in _COMMANDS}

@@ -4,7 +4,7 @@ from tradewind.plans.fraud import alerts, payments, rings
 from tradewind.plans.models import anomalies, demand, outcomes, recommendations
 from tradewind.plans.retail import loads, locations, reports, reviews, star
 from tradewind.plans.shop import browsing, leaders, orders, stock, summaries, topics
-from tradewind.plans.warehouse import build, dashboard, dimensions, facts, raw, staging
+from tradewind.plans.warehouse import build, dashboard, dimensions, fact_reports, facts, raw, staging
 from tradewind.streaming import (
     breakdowns,
     consumers,
@@ -14,6 +14,7 @@ from tradewind.streaming import (
     live,
     monitor,
     order_tracking,
+    publishing,
     sessions,
     warehouse_feed,
 )
@@ -34,6 +35,7 @@ _JOBS = (
     fraud.fraud_window_report,
     fraud.card_testing_bursts,
     ingest.topic_archive,
+    publishing.events_to_topics,
     ingest.topic_ingest_typed,
     ingest.event_redelivery_dedup,
     live.live_window_view,
@@ -67,6 +69,7 @@ _JOBS = (
     reports.retail_category_reviews,
     reports.retail_delivery_performance,
     reviews.retail_review_snapshot,
+    reviews.retail_review_history,
     reviews.retail_reviews_as_of,
     star.retail_star_build,
     star.retail_dim_customers,
@@ -102,6 +105,7 @@ _JOBS = (
     dashboard.dashboard_status_breakdown,
     dashboard.dashboard_time_series,
     dashboard.dashboard_alert_feed,
+    dashboard.dashboard_export_leaders,
     dimensions.dim_users,
     dimensions.dim_products,
     dimensions.dim_warehouses,
@@ -115,6 +119,11 @@ _JOBS = (
     staging.stg_analytics,
     staging.stg_inventory,
     staging.stg_fraud_latest,
+    fact_reports.fact_revenue_by_product,
+    fact_reports.fact_fulfillment_by_warehouse,
+    fact_reports.fact_top_cancelled_products,
+    fact_reports.fact_alerts_by_severity,
+    fact_reports.fact_top_fraud_users,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

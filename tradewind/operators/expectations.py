@@ -37,13 +37,23 @@ class Expectation:
         if self.kind not in _FAILING_ROWS:
             raise ValueError(f"unknown kind of test {self.kind!r}; choose from {sorted(_FAILING_ROWS)}")
 
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.table}_{self.column}"
+
+    def applies_to(self, tables: Tables) -> bool:
+        return self.table in tables and self.column in tables.schema(self.table).names
+
     def failing_rows(self, tables: Tables) -> DataFrame:
         """Return what fails the test: rows for ``not_null``, values for ``unique``."""
         return _FAILING_ROWS[self.kind](tables.read(self.table), self.column)
 
 
 def run_expectations(tables: Tables, expectations: Iterable[Expectation]) -> DataFrame:
-    """Report every test as ``pass`` or ``fail``, or as ``error`` if its table or column is missing."""
+    """Report every test as ``pass`` or ``fail``, or as ``error`` if its table or column is missing.
+
+    Each test's failing rows are offered as a view of its name, such as ``not_null_fct_fraud_user_id``.
+    """
     failures = F.col("failures")
     status = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")
     return union_all(_count_failures(tables, expectation) for expectation in expectations).withColumn("status", status)
@@ -55,13 +65,15 @@ def profile_tables(tables: Tables, names: Iterable[str]) -> DataFrame:
 
 
 def _profile(rows: DataFrame, table: str) -> DataFrame:
-    null_cells = sum(F.count_if(F.col(name).isNull()) for name in rows.columns)
+    null_cells = F.expr(" + ".join(f"count_if(`{name}` IS NULL)" for name in rows.columns))
     return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), null_cells.alias("null_cells"))
 
 
 def _count_failures(tables: Tables, expectation: Expectation) -> DataFrame:
-    if expectation.table in tables and expectation.column in tables.read(expectation.table).columns:
-        counted = expectation.failing_rows(tables).agg(F.count("*").alias("failures"))
+    if expectation.applies_to(tables):
+        failing = expectation.failing_rows(tables)
+        failing.createOrReplaceTempView(expectation.name)
+        counted = failing.agg(F.count("*").alias("failures"))
     else:
         counted = tables.spark.range(1).select(F.lit(None).cast("bigint").alias("failures"))
     return counted.select(

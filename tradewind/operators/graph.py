@@ -1,7 +1,7 @@
-"""Connected components and nearest sources, as rounds of joins and aggregations.
+"""Connected components and nearest sources, as repeated joins and aggregations.
 
-Every round is written to the shared folder, so plans stay short and a lost executor costs one round
-at most. Both searches go on until they are done; neither has a limit on rounds.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass
+at most. Both searches go on until they are done; neither has a limit on passes.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked node of the undirected edges ``(node, neighbor)`` with a ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each round every node
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
     merges into the one that a hash ranks first among itself and its neighbors. The graph shrinks by a
-    constant share per round in expectation, so even long chains take logarithmically many rounds.
+    constant share per pass in expectation, so even long chains take logarithmically many passes.
     """
     remaining = materialize(both_ways(edges))
     merges: list[DataFrame] = []
     while not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, round_no=len(merges)))
+        merges.append(_merge_targets(remaining, pass_no=len(merges)))
         remaining = materialize(_contract(remaining, merges[-1]))
 
     labels = remaining.select("node", F.col("neighbor").alias("component")).limit(0)
@@ -58,9 +58,9 @@ def nearest_sources(sources: DataFrame, step: Callable[[DataFrame], DataFrame])
     return spark.read.schema(levels[0].schema).parquet(folder).select("node", "hops", "source")
 
 
-def _merge_targets(edges: DataFrame, round_no: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     own, other = (
-        F.struct(F.xxhash64(F.lit(round_no), end).alias("rank"), F.col(end).alias("name"))
+        F.struct(F.xxhash64(F.lit(pass_no), end).alias("rank"), F.col(end).alias("name"))
         for end in ("node", "neighbor")
     )
     return edges.groupBy("node").agg(F.min(F.least(own, other))["name"].alias("target"))

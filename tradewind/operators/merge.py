@@ -45,13 +45,15 @@ def upsert(
         changes.replace_days(table, touched, stored.join(keys, list(key), "left_anti").unionByName(merged))
 
 
-def unseen(tables: Tables, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> DataFrame:
-    """Return, once each, the rows whose key the table lacks.
+def append_unseen(changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> DataFrame:
+    """Store, once each, the rows whose key the table lacks, and return them as stored.
 
     Rows with one key must be equal in every column. A copy then lies on the same day as its original,
     so only the days of ``rows`` are searched, however long the table's history is.
     """
-    if table not in tables:
-        return rows.distinct()
-    stored = tables.read(table, days_of(rows, by_day))
-    return rows.distinct().join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+    unseen = rows.distinct()
+    if table in changes:
+        stored = changes.read(table, days_of(rows, by_day))
+        unseen = unseen.join(stored.select(*key), list(key), "left_anti")
+    changes.append(table, unseen, by_day)
+    return changes.read_added(table)

@@ -42,8 +42,6 @@ def tally(rows: DataFrame) -> DataFrame:
 def ranked(tallies: DataFrame, score: Column, limits: Mapping[str, int]) -> DataFrame:
     """Add ``rank_no`` within each window and dimension, and cut the dimensions named in ``limits``."""
     rank_no = F.row_number().over(Window.partitionBy("window_start", "dimension").orderBy(score.desc(), "item"))
-    if not limits:
-        return tallies.withColumn("rank_no", rank_no)
     limited = F.col("dimension").isin(*limits)
     # The constant bound lets Spark drop all but the best items before the shuffle.
     within_limit = (F.col("rank_no") <= max(limits.values())) & (F.col("rank_no") <= mapped(F.col("dimension"), limits))

@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.times import moment
+from tradewind.functions.times import moment, to_epoch_seconds
 from tradewind.operators.history import snapshot
 from tradewind.operators.ordering import with_previous
 from tradewind.plans.retail.staging import Staging, current_reviews
+from tradewind.session import materialize
 from tradewind.sinks.store import TableStore
 
 REVIEW_HISTORY = "snap_reviews"
@@ -35,12 +36,17 @@ def retail_review_snapshot(
     return store.read(REVIEW_HISTORY)
 
 
+def retail_review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of every review with its span, as if a snapshot had been taken at every load."""
+    versions = materialize(_versions(spark, data_dir).withColumn("age", -to_epoch_seconds(F.col("loaded_at"))))
+    newest_first = with_previous(versions, ["review_id"], ["age"], ["loaded_at"])
+    span = [F.col("loaded_at").alias("valid_from"), F.col("previous.loaded_at").alias("valid_to")]
+    return newest_first.select("review_id", *CHECKED, *span)
+
+
 def retail_reviews_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1, 2)) -> DataFrame:
     """Look up what every review said at ``time``, as if a snapshot had been taken at every load."""
-    loads = Staging.over_inputs(spark, data_dir)["reviews"].select("review_id", "loaded_at", *CHECKED)
-    compared = with_previous(loads, ["review_id"], ["loaded_at"], CHECKED)
-    versions = compared.where(~F.col("previous").eqNullSafe(F.struct(*CHECKED)))
-
+    versions = _versions(spark, data_dir)
     opened = F.col("loaded_at") <= moment(time)
     reviews = versions.groupBy("review_id").agg(
         F.max(F.when(opened, F.struct(F.col("loaded_at").alias("valid_from"), *CHECKED))).alias("held"),
@@ -51,3 +57,10 @@ def retail_reviews_as_of(spark: SparkSession, data_dir: str, time: datetime = da
     return reviews.where(F.col("version_no") > 0).select(
         "review_id", *(f"held.{name}" for name in (*CHECKED, "valid_from")), "valid_to", "version_no", "versions"
     )
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the loads in which a review is new or differs from the load before."""
+    loads = Staging.over_inputs(spark, data_dir)["reviews"].select("review_id", "loaded_at", *CHECKED)
+    compared = with_previous(loads, ["review_id"], ["loaded_at"], CHECKED)
+    return compared.where(~F.col("previous").eqNullSafe(F.struct(*CHECKED))).drop("previous")

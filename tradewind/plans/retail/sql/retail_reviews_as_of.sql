@@ -1,8 +1,5 @@
 -- What every review said on 2024-07-01 at 02:00.
-WITH loads AS (SELECT DISTINCT *, (review_score, review_comment_message) AS content FROM retail_reviews),
-opened AS (FROM loads QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY review_id ORDER BY loaded_at))
-SELECT review_id, review_score, review_comment_message, loaded_at AS valid_from,
-       lead(loaded_at) OVER history AS valid_to, row_number() OVER history AS version_no,
+SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY valid_from) AS version_no,
        count(*) OVER (PARTITION BY review_id) AS versions
-FROM opened WINDOW history AS (PARTITION BY review_id ORDER BY loaded_at)
+FROM {{retail_review_history}}
 QUALIFY valid_from <= '2024-07-01 02:00:00' AND (valid_to IS NULL OR valid_to > '2024-07-01 02:00:00')

@@ -42,6 +42,13 @@ def rank_by_cancellations(windows: DataFrame, limit: int) -> DataFrame:
     return top_ranked(products, [F.desc("total_cancelled"), "top_product"], limit)
 
 
+def rank_leaders(windows: DataFrame, limit: int) -> DataFrame:
+    leaders = windows.groupBy("board", "leader").agg(F.count("*").alias("windows_as_top"))
+    rank_no = F.row_number().over(Window.partitionBy("board").orderBy(F.desc("windows_as_top"), "leader"))
+    ranking = leaders.select("board", rank_no.alias("rank_no"), "leader", "windows_as_top")
+    return ranking.where(F.col("rank_no") <= limit)
+
+
 def revenue_by_top_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each window's whole revenue to the product browsed most in it, and rank the products."""
     behavior = read_table(spark, data_dir, "behavior_events")
@@ -87,7 +94,4 @@ def dashboard_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
         ]
     )
     windows = tally(boards).groupBy("window_start", F.col("dimension").alias("board")).agg(best_item().alias("leader"))
-    leaders = windows.groupBy("board", "leader").agg(F.count("*").alias("windows_as_top"))
-    rank_no = F.row_number().over(Window.partitionBy("board").orderBy(F.desc("windows_as_top"), "leader"))
-    ranking = leaders.select("board", rank_no.alias("rank_no"), "leader", "windows_as_top")
-    return ranking.where(F.col("rank_no") <= limit)
+    return rank_leaders(windows, limit)

@@ -13,20 +13,33 @@ from tradewind.functions.amounts import or_zero, percent, ratio
 from tradewind.functions.text import mapped
 from tradewind.functions.times import moment, seconds_between
 from tradewind.operators.joins import union_all
-from tradewind.schemas import ORDERS_TOPIC, PAYMENTS_TOPIC
+from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC
 from tradewind.sinks.store import TableStore, days_of
 from tradewind.sources.tables import read_table
 
-# Each topic's events, the column that keys its messages, and its number of partitions.
-PARTITIONING = {
-    "behavior": ("behavior_events", "user_id", 6),
-    "orders": ("order_events", "order_id", 3),
-    "payments": ("payment_events", "order_id", 3),
-}
-
 ARCHIVE = "messages"
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic, the table of its decoded ``events``, the column that keys its messages, and its partitions."""
+
+    name: str
+    events: str
+    key: str
+    partitions: int
+
+    def partition_of(self, key: Column) -> Column:
+        return (F.crc32(key.cast("binary")) % self.partitions).cast("int")
+
+
+SHOP_TOPICS = (
+    Topic(BEHAVIOR_TOPIC, "behavior_events", key="user_id", partitions=6),
+    Topic(ORDERS_TOPIC, "order_events", key="order_id", partitions=3),
+    Topic(PAYMENTS_TOPIC, "payment_events", key="order_id", partitions=3),
+)
+
+
 @dataclass(frozen=True)
 class Retention:
     """For how many days the messages of each topic are kept."""
@@ -44,6 +57,10 @@ class Retention:
 RETENTION = Retention({ORDERS_TOPIC: 90, PAYMENTS_TOPIC: 90}, other_topics=30)
 
 
+def short_name(topic: Column) -> Column:
+    return F.substring_index(topic, ".", -1)
+
+
 def topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each topic's messages, their share, and their average rate over the whole log."""
     messages = read_table(spark, data_dir, "topic_messages")
@@ -52,7 +69,7 @@ def topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = messages.groupBy("topic").agg(F.count("*").alias("messages")).withColumn("log", whole_log)
     return topics.select(
         "topic",
-        F.substring_index("topic", ".", -1).alias("short_name"),
+        short_name(F.col("topic")).alias("short_name"),
         "messages",
         percent(F.col("messages"), F.col("log.messages")).alias("share_pct"),
         or_zero(ratio(F.col("messages"), F.col("log.seconds"))).alias("messages_per_second"),
@@ -62,11 +79,11 @@ def topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how CRC-32 spreads the keys over each topic's partitions, and what the hottest key weighs."""
     keys = union_all(
-        read_table(spark, data_dir, table)
-        .groupBy(F.lit(topic).alias("topic"), F.col(key).alias("key"))
+        read_table(spark, data_dir, topic.events)
+        .groupBy(short_name(F.lit(topic.name)).alias("topic"), F.col(topic.key).alias("key"))
         .agg(F.count("*").alias("key_messages"))
-        .withColumn("partition_no", (F.crc32(F.col("key").cast("binary")) % partitions).cast("int"))
-        for topic, (table, key, partitions) in PARTITIONING.items()
+        .withColumn("partition_no", topic.partition_of(F.col("key")))
+        for topic in SHOP_TOPICS
     )
     partitions = keys.groupBy("topic", "partition_no").agg(
         F.sum("key_messages").alias("messages"),

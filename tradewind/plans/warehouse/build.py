@@ -85,13 +85,24 @@ def warehouse_update(
 
 
 def warehouse_data_tests(
-    spark: SparkSession, data_dir: str, home: str | None = None, expectations: Sequence[Expectation] = EXPECTATIONS
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    expectations: Sequence[Expectation] = EXPECTATIONS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run the declared tests on the warehouse in ``home``, which is built first if it is not there."""
+    """Run the declared tests on the warehouse in ``home``, which is built first if it is not there.
+
+    All tests run, even if one fails. With ``strict`` the job then fails too, so that a scheduler notices.
+    """
     store = TableStore(spark, home)
     if not set(TABLES) <= set(store.latest()):
         rebuild_warehouse(store, read_table(spark, data_dir, "csv_records"))
-    return run_expectations(store.latest(), expectations)
+    report = run_expectations(store.latest(), expectations)
+    if strict and (failed := report.where(F.col("status") != "pass").collect()):
+        names = sorted(f"{test.test_name} on {test.table_name}.{test.column_name}" for test in failed)
+        raise ValueError(f"data tests did not pass: {', '.join(names)}")
+    return report
 
 
 def duplicate_alert_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tradewind.functions.text import mapped
 from tradewind.functions.times import clock_text
 from tradewind.operators.joins import union_all
 from tradewind.operators.ordering import with_row_number
+from tradewind.plans.shop.leaders import rank_leaders
 from tradewind.plans.shop.summaries import REPORTED_STATUSES
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.session import in_parallel
@@ -30,6 +31,9 @@ SERIES = {
     "inventory_summary": ["fulfillment_rate"],
 }
 
+# Each leader board and the export that it is drawn from.
+BOARDS = {"product": "analytics_summary", "warehouse": "inventory_summary"}
+
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures. The fulfillment rate is a plain mean over windows, idle ones included."""
@@ -66,6 +70,15 @@ def dashboard_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, exports)).select("series", "point_no", "record_id", "point_time", "point_value")
 
 
+def dashboard_export_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Rank the products and the warehouses that the exported summaries name most often as leaders."""
+    windows = union_all(
+        read_export(spark, data_dir, kind).select(F.lit(board).alias("board"), F.col(f"top_{board}").alias("leader"))
+        for board, kind in BOARDS.items()
+    )
+    return rank_leaders(windows.where(F.col("leader").isNotNull()), limit)
+
+
 def dashboard_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all exported alerts, numbered from the newest and formatted for display."""
     shown = ["record_id", "timestamp", "severity", "rule", "user_id", "amount"]

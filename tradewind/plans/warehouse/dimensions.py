@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.history import is_recorded, snapshot
-from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, REPLAYED_RUNS, Fact, landed_before
+from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, REPLAYED_RUNS, landed_before
 from tradewind.plans.warehouse.raw import read_export
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore, Transaction
@@ -37,18 +37,18 @@ def snapshot_users(changes: Transaction, run_time: datetime) -> None:
 
 def dim_users(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the dimension of users who have a fraud alert."""
-    return TableStore(spark, home).save("dim_users", user_dimension(_fact_rows(spark, data_dir, FRAUD)))
+    return TableStore(spark, home).save("dim_users", user_dimension(FRAUD.from_exports(spark, data_dir)))
 
 
 def dim_products(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the dimension of products and categories that led a window of either summary."""
-    products = product_dimension(_fact_rows(spark, data_dir, ANALYTICS), _fact_rows(spark, data_dir, INVENTORY))
+    products = product_dimension(ANALYTICS.from_exports(spark, data_dir), INVENTORY.from_exports(spark, data_dir))
     return TableStore(spark, home).save("dim_products", products)
 
 
 def dim_warehouses(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the dimension of warehouses that led a window."""
-    return TableStore(spark, home).save("dim_warehouses", warehouse_dimension(_fact_rows(spark, data_dir, INVENTORY)))
+    return TableStore(spark, home).save("dim_warehouses", warehouse_dimension(INVENTORY.from_exports(spark, data_dir)))
 
 
 def dim_users_snapshot(
@@ -66,7 +66,3 @@ def dim_users_snapshot(
                 changes.overwrite("dim_users", user_dimension(FRAUD.rows(landed_before(alerts, run_time))))
                 snapshot_users(changes, run_time)
     return store.read(USER_HISTORY)
-
-
-def _fact_rows(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
-    return fact.rows(read_export(spark, data_dir, fact.kind))

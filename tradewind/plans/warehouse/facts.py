@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import last_per_key
 from tradewind.operators.merge import latest_time, upsert
-from tradewind.plans.warehouse.raw import EXPORTS
+from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.plans.warehouse.staging import ORIGIN, TIME_COLUMNS, renamed
 from tradewind.sinks.store import Tables, TableStore, Transaction
 from tradewind.sources.tables import read_table
@@ -41,6 +41,10 @@ class Fact:
         """Keep one raw record per key: the latest, and of those the one that landed last."""
         return last_per_key(renamed(raw, self.kind), self.key, [self.time, "record_id"]).drop(*ORIGIN)
 
+    def from_exports(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Return the rows that a full build from a data folder's exported files would store."""
+        return self.rows(read_export(spark, data_dir, self.kind))
+
     def rebuild(self, changes: Transaction, raw: DataFrame, run_no: int = 1) -> None:
         """Replace the table by all of ``raw``. Rows carry the number of the run that wrote them."""
         changes.overwrite(self.table, self._stamped(raw, run_no), by_day=self.time)
@@ -94,15 +98,11 @@ FACTS = (ANALYTICS, INVENTORY, FRAUD)
 
 
 def replay_merges(
-    store: TableStore,
-    lines: DataFrame,
-    fact: Fact,
-    run_times: Sequence[datetime] = REPLAYED_RUNS,
-    lookback: timedelta | None = None,
+    store: TableStore, data_dir: str, fact: Fact, run_times: Sequence[datetime], lookback: timedelta | None = None
 ) -> DataFrame:
     """Load a fact's files, then merge them as runs at ``run_times`` and one more run now would have."""
     with store.transaction() as changes:
-        EXPORTS.only(fact.kind).load_new(changes, lines)
+        EXPORTS.only(fact.kind).load_new(changes, read_table(store.spark, data_dir, "csv_records"))
     raw = changes.read(fact.raw_table)
     views = [*(landed_before(raw, run_time) for run_time in run_times), raw]
     for run_no, visible in enumerate(views, start=1):
@@ -115,34 +115,48 @@ def landed_before(raw: DataFrame, time: datetime) -> DataFrame:
     return raw.where(F.col("landed_at") < moment(time))
 
 
-def fct_analytics_incremental(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def fct_analytics_incremental(
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+) -> DataFrame:
     """Keep the analytics fact current by merging only the summaries newer than its latest time."""
-    return replay_merges(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), ANALYTICS)
+    return replay_merges(TableStore(spark, home), data_dir, ANALYTICS, run_times)
 
 
-def fct_inventory_incremental(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def fct_inventory_incremental(
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+) -> DataFrame:
     """Keep the inventory fact current by merging newer summaries on time and order count."""
-    return replay_merges(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), INVENTORY)
+    return replay_merges(TableStore(spark, home), data_dir, INVENTORY, run_times)
 
 
 def fct_inventory_count_key(
-    spark: SparkSession, data_dir: str, home: str | None = None, key: Sequence[str] = ("order_events",)
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    run_times: Sequence[datetime] = REPLAYED_RUNS,
+    key: Sequence[str] = ("order_events",),
 ) -> DataFrame:
     """Merge the inventory summaries on another key, to see which windows would overwrite each other."""
     fact = replace(INVENTORY, table="fct_inventory_rekeyed", key=key)
-    return replay_merges(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), fact)
+    return replay_merges(TableStore(spark, home), data_dir, fact, run_times)
 
 
-def fct_fraud_incremental(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def fct_fraud_incremental(
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+) -> DataFrame:
     """Keep the fraud fact current by upserting each alert's latest export if it is newer than the table."""
-    return replay_merges(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), FRAUD)
+    return replay_merges(TableStore(spark, home), data_dir, FRAUD, run_times)
 
 
 def fct_fraud_lookback(
-    spark: SparkSession, data_dir: str, home: str | None = None, lookback: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    run_times: Sequence[datetime] = REPLAYED_RUNS,
+    lookback: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Merge alerts with a lookback, so that late files reach the fact and never overwrite newer rows."""
-    return replay_merges(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), FRAUD, lookback=lookback)
+    return replay_merges(TableStore(spark, home), data_dir, FRAUD, run_times, lookback)
 
 
 def _after(raw: DataFrame, time: datetime) -> DataFrame:

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Caches here live for a few actions, too briefly to earn back the time that compressing them takes.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The JVM never compiles a larger method, and decoding a wide message can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

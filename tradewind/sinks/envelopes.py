@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.functions.text import readable_text
 from tradewind.functions.times import as_utc, from_epoch_seconds, to_epoch_seconds
@@ -66,6 +65,10 @@ def stream_keyed_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.json(path, KEYED_MESSAGE, recursiveFileLookup=True)
 
 
+def stream_unkeyed_messages(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.text(path, recursiveFileLookup=True)
+
+
 def dead_letters(rejected: DataFrame, consumer_group: Column) -> DataFrame:
     """Wrap messages that have a ``problem`` with their origin and their whole original text."""
     return rejected.select(
@@ -82,9 +85,3 @@ def dead_letters(rejected: DataFrame, consumer_group: Column) -> DataFrame:
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     letters = spark.read.json(path, DEAD_LETTER, recursiveFileLookup=True)
     return letters.withColumn("failed_at", from_epoch_seconds(F.col("failed_at")))
-
-
-def relay_to_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Forward a stream with a ``value`` and an optional ``key`` to a Kafka topic, at least once."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-    return messages.writeStream.format("kafka").options(**options).start()

@@ -63,6 +63,9 @@ class Tables:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def days(self, table: str) -> list[str]:
         """Return the days on which the table has rows, oldest first."""
         return sorted(set().union(*self._tables[table]["folders"].values()) - {UNDATED}) if table in self else []
@@ -77,11 +80,12 @@ class Tables:
 
     def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only the folders that hold the given days. Those may hold other days as well."""
+        if table not in self:
+            raise LookupError(f"there is no table {table} in {self._folder.path()}")
         return self._read_folders(table, self.folders(table, days))
 
     def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        paths = [self._folder.path(name) for name in folders]
+        schema, paths = self.schema(table), [self._folder.path(name) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
 
@@ -149,7 +153,7 @@ class Transaction(Tables):
 
     def _declare(self, table: str, rows: DataFrame, by_day: str | None) -> None:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": {}})
-        stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+        stored_types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
         if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
             raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
 

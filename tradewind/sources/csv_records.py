@@ -10,9 +10,7 @@ is null. Line 1 of a file is its header.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +75,7 @@ def malformed_lines(checked: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def typed_field(index: int, kind: DataType) -> Column:
     """Return a field of a checked line as ``kind``, or null if it is empty."""
-    text = F.get("fields", index)
-    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')) if kind == STRING else text.try_cast(kind))
+    return F.expr(f"CASE WHEN get(fields, {index}) != '' THEN {_value(index, kind)} END")
 
 
 def _line_pattern(layout: StructType) -> str:
@@ -92,25 +89,33 @@ def _split_line() -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _in_range(index: int, kind: DataType) -> Column:
-    text = F.get("fields", index)
-    value = text.try_cast(kind)
-    return (text == "") | (F.abs(value) < float("inf") if kind == DOUBLE else value.isNotNull())
+def _value(index: int, kind: DataType) -> str:
+    text = f"get(fields, {index})"
+    return f"""replace({text}, '""', '"')""" if kind == STRING else f"try_cast({text} AS {kind.simpleString()})"
+
+
+def _in_range(index: int, kind: DataType) -> str:
+    value = _value(index, kind)
+    exists = f"abs({value}) < double('Infinity')" if kind == DOUBLE else f"{value} IS NOT NULL"
+    return f"(get(fields, {index}) = '' OR {exists})"
 
 
 def _all_in_range(layout: StructType) -> Column:
     typed = [_in_range(index, field.dataType) for index, field in enumerate(layout) if field.dataType in _FORMS]
-    return reduce(operator.and_, typed)
+    return F.expr(" AND ".join(typed))
 
 
 def _reason(layout: StructType) -> Column:
-    reason = (
-        F.when(F.col("line_text").isNull(), "the line is missing")
-        .when(F.col("fields").isNull(), "misplaced or unclosed quotes")
-        .when(F.size("fields") != len(layout), F.format_string(f"%d fields instead of {len(layout)}", F.size("fields")))
+    mistyped = [
+        rf"WHEN NOT (get(fields, {index}) RLIKE r'\A(?:{form})?\z' AND {_in_range(index, field.dataType)})"
+        f" THEN '{field.name} is no {field.dataType.simpleString()}'"
+        for index, field in enumerate(layout)
+        if (form := _FORMS.get(field.dataType))
+    ]
+    return F.expr(
+        f"""CASE WHEN line_text IS NULL THEN 'the line is missing'
+                 WHEN fields IS NULL THEN 'misplaced or unclosed quotes'
+                 WHEN size(fields) != {len(layout)} THEN size(fields) || ' fields instead of {len(layout)}'
+                 {" ".join(mistyped)}
+            END"""
     )
-    for index, field in enumerate(layout):
-        if form := _FORMS.get(field.dataType):
-            fits = F.get("fields", index).rlike(rf"\A(?:{form})?\z") & _in_range(index, field.dataType)
-            reason = reason.when(~fits, f"{field.name} is no {field.dataType.simpleString()}")
-    return reason

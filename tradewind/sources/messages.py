@@ -29,7 +29,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _JSON_TYPES = {STRING: ["STRING"], TIME: ["STRING"], INT: ["INT"], DOUBLE: ["INT", "BIGINT", "DECIMAL", "DOUBLE"]}
 
 # Finds, among texts that each stand between two line breaks, one that may have been no JSON string.
-_LIKE_NO_STRING = r"\n(?:[\[{]|(?:true|false|-?Infinity|[-\d][-+.\deE]*+)\n)"
+_LIKE_NO_STRING = r'\n(?:[\[{]|(?:true|false|"?-?Infinity"?|[-\d][-+.\deE]*+)\n)'
 
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:

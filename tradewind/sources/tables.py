@@ -5,8 +5,13 @@ A table is ``<data_dir>/<name>.parquet``: one Parquet file, or a folder to which
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tradewind.files import Folder
 from tradewind.schemas import TABLES
@@ -19,6 +24,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
+    """Return a few rows of status as one partition. Unlike ``createDataFrame``, this starts no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(rows, default=datetime.isoformat)), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read a table with its declared schema. With ``missing_ok``, an absent table is an empty one."""
     if missing_ok and not Folder(spark, data_dir).exists(f"{name}.parquet"):

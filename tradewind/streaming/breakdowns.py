@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null
+from tradewind.operators.ordering import with_running_sum
 from tradewind.operators.tallies import facets, ranked
 from tradewind.plans.shop.summaries import inventory_facets
 from tradewind.plans.shop.window_reports import BROWSING_DIMENSIONS, SHOWN, STOCK_FIELDS, stock_score
@@ -34,7 +35,10 @@ class OrderBreakdown(ScreenedJob):
         return inventory_facets(batch, self.windowing.window)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return ranked(partials, stock_score(), limits={}).withColumnRenamed("events", "event_count")
+        # Every item gets a rank, and one window of a flash sale may hold most of the catalog.
+        best_first = [stock_score().desc(), "item"]
+        ranking = with_running_sum(partials, ["window_start", "dimension"], best_first, F.lit(1), "rank_no")
+        return ranking.withColumn("rank_no", F.col("rank_no").cast("int")).withColumnRenamed("events", "event_count")
 
 
 def window_behavior_breakdown(

@@ -33,6 +33,7 @@ from tradewind.session import cached, in_parallel, work_dir
 from tradewind.sinks import envelopes
 from tradewind.sinks.store import Transaction
 from tradewind.sources.messages import decode, field_problem, of_topic
+from tradewind.sources.tables import small_table
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import BY_ARRIVAL, WindowedJob, Windowing
@@ -228,4 +229,4 @@ def consumers_run_health(
     messages = run.stream(spark, data_dir, "topic_messages")
     consumers = open_consumers(messages, home or work_dir(spark, "consumers"), windowing, limits)
     run.through(consumers)
-    return spark.createDataFrame([consumer.health() for consumer in consumers], HEALTH)
+    return small_table(spark, [consumer.health() for consumer in consumers], HEALTH)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null
 from tradewind.operators.joins import union_all
-from tradewind.operators.merge import unseen
+from tradewind.operators.merge import append_unseen
 from tradewind.plans.shop.topics import ARCHIVE
 from tradewind.schemas import BEHAVIOR_TOPIC, LAYOUTS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Transaction
 from tradewind.sources.landed_files import number_lines, stream_lines
 from tradewind.sources.messages import decode, field_problem, of_topic
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, write_parquet
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 
@@ -78,7 +78,7 @@ class EventDedup(StreamJob):
     """Stores each event once. The table itself is the memory, so a copy is caught however late it comes."""
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        changes.append(EVENTS, unseen(changes, EVENTS, batch, ["event_id"], "event_ts"), by_day="event_ts")
+        append_unseen(changes, EVENTS, batch, ["event_id"], "event_ts")
 
     def result(self) -> DataFrame:
         return self.store.read(EVENTS)
@@ -91,8 +91,7 @@ class LineCollector(StreamJob):
         super().__init__(union_all(stream_lines(spark, landing_dir, kind) for kind in LAYOUTS), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        lines = number_lines(batch, changes.version)
-        self.export(changes, "csv_records.parquet", lines, lambda rows, path: rows.write.parquet(path))
+        self.export(changes, "csv_records.parquet", number_lines(batch, changes.version), write_parquet)
 
     def result(self) -> DataFrame:
         return read_table(self.spark, self.home.path(), "csv_records")

@@ -25,8 +25,8 @@ from tradewind.sources.tables import empty_table
 EARLIEST = "earliest"
 LATEST = "latest"
 
-_FOLDERS_BEFORE_COMPACTION = 16
-_GRACE_FOR_READERS = timedelta(hours=1)
+FOLDERS_BEFORE_COMPACTION = 16
+GRACE_FOR_READERS = timedelta(hours=1)
 
 Write = Callable[[DataFrame, str], None]
 
@@ -104,7 +104,7 @@ class StreamJob(ABC):
             self.absorb(batch, changes)
             if publish:
                 self.publish(changes, final=False)
-            changes.compact(_FOLDERS_BEFORE_COMPACTION)
+            changes.compact(FOLDERS_BEFORE_COMPACTION)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -114,7 +114,7 @@ class StreamJob(ABC):
                 self._deliver(changes.notes.get("exports", {}))
                 yield changes
             self._deliver(changes.notes.get("exports", {}))
-            self.store.free_replaced(_GRACE_FOR_READERS)
+            self.store.free_replaced(GRACE_FOR_READERS)
 
     def export(self, changes: Transaction, folder: str, rows: DataFrame, write: Write) -> None:
         """Add a cycle of files to a folder. They appear there only if ``changes`` are published."""

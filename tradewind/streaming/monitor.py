@@ -6,16 +6,18 @@ import logging
 import time
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.plans.fraud.rules import LIMITS, Limits
 from tradewind.schemas import BIGINT, DOUBLE, STRING, TIME, TOPICS, record
-from tradewind.session import work_dir
+from tradewind.session import in_parallel, work_dir
 from tradewind.sinks.store import TableStore, Transaction
+from tradewind.sources.tables import small_table
 from tradewind.streaming.consumers import Consumer, open_consumers
-from tradewind.streaming.job import StreamJob
+from tradewind.streaming.job import FOLDERS_BEFORE_COMPACTION, GRACE_FOR_READERS, StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import BY_ARRIVAL, Windowing
 
@@ -33,11 +35,12 @@ SAMPLE = record(
     errors=BIGINT,
     alerts_raised=BIGINT,
     health=STRING,
+    current_window=STRING,
 )
 
 _LOG_LINE = (
     "%(consumer_group)-9s %(state)-7s %(health)-4s up %(uptime_seconds).0f s, %(messages_per_second).0f messages/s, "
-    "backlog %(backlog)d, processed %(processed)d, errors %(errors)d"
+    "backlog %(backlog)d, processed %(processed)d, errors %(errors)d, current window %(current_window)s"
 )
 
 
@@ -58,11 +61,12 @@ class ArrivalCounter(StreamJob):
         return {topic: notes.get(topic, 0) for topic in TOPICS}
 
     def result(self) -> DataFrame:
-        return self.spark.createDataFrame(list(self.arrived().items()), record(topic=STRING, messages=BIGINT))
+        counts = [{"topic": topic, "messages": messages} for topic, messages in self.arrived().items()]
+        return small_table(self.spark, counts, record(topic=STRING, messages=BIGINT))
 
 
 class ConsumerMonitor:
-    """Samples the consumers' saved totals into a table, at a cost that does not depend on the traffic."""
+    """Samples the consumers' saved totals and newest windows into a table. It reads no messages itself."""
 
     def __init__(self, consumers: Sequence[Consumer], arrivals: ArrivalCounter, store: TableStore):
         self.store = store
@@ -70,26 +74,32 @@ class ConsumerMonitor:
         self._arrivals = arrivals
         self._started = self._last_sampled = time.monotonic()
         self._last_handled = {consumer.group: _handled(consumer.health()) for consumer in consumers}
+        self._windows: dict[str, str | None] = {}
 
     def sample(self) -> None:
         """Log and store one row per consumer. The rate is that since the sample before."""
         now = time.monotonic()
-        rows = [self._describe(consumer, now) for consumer in self._consumers]
+        rows = in_parallel(self.store.spark, [partial(self._describe, consumer, now) for consumer in self._consumers])
         self._last_sampled = now
         sampled_at = datetime.now(UTC).replace(tzinfo=None)
         for row in rows:
             log.info(_LOG_LINE, row)
         with self.store.transaction() as changes:
             stamped = [{**row, "sampled_at": sampled_at} for row in rows]
-            changes.append(SAMPLES, self.store.spark.createDataFrame(stamped, SAMPLE), by_day="sampled_at")
+            changes.append(SAMPLES, small_table(self.store.spark, stamped, SAMPLE))
+            changes.compact(FOLDERS_BEFORE_COMPACTION)
+        self.store.free_replaced(GRACE_FOR_READERS)
 
     def _describe(self, consumer: Consumer, now: float) -> dict[str, object]:
         health, arrived = consumer.health(), self._arrivals.arrived()
         handled = _handled(health)
         newly_handled = handled - self._last_handled[consumer.group]
         self._last_handled[consumer.group] = handled
+        if newly_handled:
+            self._windows[consumer.group] = _as_json(consumer.current_window())
         return {
             **health,
+            "current_window": self._windows.get(consumer.group),
             "state": "running" if consumer.query.isActive else "failed" if consumer.query.exception() else "stopped",
             "uptime_seconds": now - self._started,
             "messages_per_second": newly_handled / (now - self._last_sampled),
@@ -106,7 +116,7 @@ def consumer_live_monitor(
     limits: Limits = LIMITS,
     refresh: timedelta = timedelta(seconds=3),
 ) -> DataFrame:
-    """Run the three consumers and sample their rate, backlog, errors and uptime until they stop."""
+    """Run the three consumers and sample their rate, backlog, errors, uptime and open window until they stop."""
     home = home or work_dir(spark, "consumers")
     messages = run.stream(spark, data_dir, "topic_messages")
     consumers = open_consumers(messages, home, windowing, limits)
@@ -121,3 +131,8 @@ def consumer_live_monitor(
 
 def _handled(health: dict) -> int:
     return health["processed"] + health["errors"]
+
+
+def _as_json(report: DataFrame) -> str | None:
+    row = report.select(F.to_json(F.struct("*"))).first()
+    return row[0] if row else None

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, seconds_between, window_start
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.operators.merge import unseen, upsert
+from tradewind.operators.merge import append_unseen, upsert
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
-from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Tables, Transaction, days_of
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -71,20 +69,15 @@ class PaymentMatcher(StreamJob):
         self.period = period
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        with cached(unseen(changes, _SEEN, batch, ["is_payment", "event_id"], "event_ts")) as fresh:
-            if _SEEN in changes:
-                earlier = changes.read(_SEEN, self._days_around(days_of(fresh, "event_ts")))
-                pairs = self._pairs(fresh, fresh.unionByName(earlier)).unionByName(self._pairs(earlier, fresh))
-            else:
-                pairs = self._pairs(fresh, fresh)
-            writes = [partial(changes.append, PAIRS, pairs), partial(changes.append, _SEEN, fresh, by_day="event_ts")]
-            in_parallel(self.spark, writes)
+        earlier = changes.read(_SEEN, self._days_around(batch)) if _SEEN in changes else self.empty_batch()
+        fresh = append_unseen(changes, _SEEN, batch, ["is_payment", "event_id"], "event_ts")
+        changes.append(PAIRS, self._pairs(fresh, fresh.unionByName(earlier)).unionByName(self._pairs(earlier, fresh)))
 
     def result(self) -> DataFrame:
         return self.store.read(PAIRS)
 
-    def _days_around(self, days: set[str]) -> set[str]:
-        reach = range(-self.period.days - 1, self.period.days + 2)
+    def _days_around(self, events: DataFrame) -> set[str]:
+        days, reach = days_of(events, "event_ts"), range(-self.period.days - 1, self.period.days + 2)
         return {(date.fromisoformat(day) + timedelta(days=shift)).isoformat() for day in days for shift in reach}
 
     def _pairs(self, with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:

@@ -8,14 +8,12 @@ slot can end a session. Even the busiest user then has only a few dozen spans a
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, window_start
-from tradewind.operators.merge import latest_time, unseen
-from tradewind.session import cached, in_parallel
+from tradewind.operators.merge import append_unseen, latest_time
 from tradewind.sinks.store import Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -58,9 +56,14 @@ class GapSessions(StreamJob):
         self.gap = gap
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        with cached(unseen(changes, _SEEN, batch, ["event_id"], "event_ts")) as fresh:
-            remember = partial(changes.append, _SEEN, fresh.select("event_id", "event_ts"), by_day="event_ts")
-            in_parallel(self.spark, [remember, partial(self._extend_sessions, changes, fresh)])
+        fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "event_ts")
+        spans = activity_spans(fresh, self.gap)
+        if SESSIONS not in changes:
+            changes.append(SESSIONS, join_spans(spans, self.gap), by_day="ended_at")
+        elif oldest := fresh.agg(F.min("event_ts")).first()[0]:
+            # A session that ended more than a gap before the oldest new event cannot change.
+            days = changes.days_from(SESSIONS, oldest - self.gap)
+            changes.replace_days(SESSIONS, days, join_spans(changes.read(SESSIONS, days).unionByName(spans), self.gap))
 
     def publish(self, changes: Transaction, final: bool) -> None:
         if newest := latest_time(changes, SESSIONS, "ended_at"):
@@ -72,15 +75,6 @@ class GapSessions(StreamJob):
         until = closed_until(tables)
         return tables.read(SESSIONS).where(F.col("ended_at") <= moment(until) if until else F.lit(False))
 
-    def _extend_sessions(self, changes: Transaction, fresh: DataFrame) -> None:
-        spans = activity_spans(fresh, self.gap)
-        if SESSIONS not in changes:
-            changes.append(SESSIONS, join_spans(spans, self.gap), by_day="ended_at")
-        elif oldest := fresh.agg(F.min("event_ts")).first()[0]:
-            # A session that ended more than a gap before the oldest new event cannot change.
-            days = changes.days_from(SESSIONS, oldest - self.gap)
-            changes.replace_days(SESSIONS, days, join_spans(changes.read(SESSIONS, days).unionByName(spans), self.gap))
-
 
 def sessions_by_gap(
     spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP, gap: timedelta = SESSION_GAP

@@ -14,7 +14,7 @@ from tradewind.functions.amounts import money, sum_or_zero
 from tradewind.functions.times import REPORT_WINDOW
 from tradewind.operators.joins import union_all
 from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
-from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY
+from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, Fact
 from tradewind.plans.warehouse.staging import ORIGIN
 from tradewind.session import cached, in_parallel, work_dir
 from tradewind.sinks.store import Tables, Transaction

@@ -123,18 +123,19 @@ class WindowedJob(StreamJob):
 
     def result(self) -> DataFrame:
         tables = self.store.latest()
-        if REPORTS in tables:
-            return tables.read(REPORTS)
-        return self.report(self.combine(self.partials(self.empty_batch())))
+        return tables.read(REPORTS) if REPORTS in tables else self._no_reports()
 
-    def open_windows(self) -> DataFrame:
-        """Return the figures so far of the windows that have not been reported yet."""
+    def current_window(self) -> DataFrame:
+        """Return the report so far of the newest window, even while that is still open."""
         tables = self.store.latest()
-        if PARTIALS not in tables:
-            return self.result()
-        reported = closed_until(tables) or datetime.min
-        recent = tables.read(PARTIALS, tables.days_from(PARTIALS, reported)).drop("late_in")
-        return self.report(self.combine(recent.where(F.col("window_start") > moment(reported))))
+        newest = latest_time(tables, PARTIALS, "window_start")
+        if newest is None:
+            return self._no_reports()
+        partials = tables.read(PARTIALS, tables.days_from(PARTIALS, newest)).drop("late_in")
+        return self.report(self.combine(partials.where(F.col("window_start") == moment(newest))))
+
+    def _no_reports(self) -> DataFrame:
+        return self.report(self.combine(self.partials(self.empty_batch())))
 
     def _take_corrections(self, changes: Transaction) -> tuple[list[str], Column]:
         """Return where to look for late rows that no report has counted yet, and how to tell them."""
