@@ -43,6 +43,13 @@ def test_limits_and_windows_are_options(command, data_dir):
     assert rows_of(report.select("window_start", "payments", "alerts_raised")) == [(at(0), 2, 1)]
 
 
+def test_retention_periods_are_options(command, data_dir):
+    add_rows(data_dir, topic_messages=[message(topic, None, at(days=-3)) for topic in ("long", "short")])
+    periods = ["--by-topic", '{"long": 5}', "--other-topics", 2]
+    left = command("topic_retention", "--data-dir", data_dir, "--now", at().isoformat(), *periods)
+    assert rows_of(left.select("topic", "kept_messages")) == [("long", 1), ("short", 0)]
+
+
 def test_from_landed_files_to_a_sql_query(command, tmp_path, home):
     landing, data_dir = tmp_path / "landing", tmp_path / "collected"
     landing.mkdir()

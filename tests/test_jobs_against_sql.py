@@ -1,30 +1,29 @@
 """Every job whose result SQL can state is compared with that statement."""
 
-import pytest
-
 from tests.comparing import assert_matches_sql
+from tests.side_by_side import for_each_job
 from tradewind.jobs import JOBS
 from tradewind.plain_sql import statement, statement_names
 
-STATED = sorted(JOBS.keys() & statement_names())
+STATED = JOBS.keys() & statement_names()
 
 
-@pytest.mark.parametrize("name", STATED)
+@for_each_job(STATED)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), statement(name), sample_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@for_each_job(STATED)
 def test_on_odd_rows(spark, odd_dir, like_a_cluster, name):
     compared_rows = assert_matches_sql(JOBS[name](spark, odd_dir), statement(name), odd_dir)
     assert compared_rows > 0
 
 
-@pytest.mark.parametrize("name", STATED)
+@for_each_job(STATED)
 def test_on_empty_tables(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED - {"consumer_live_monitor", "warehouse_update"}))
+@for_each_job(JOBS.keys() - STATED - {"consumer_live_monitor", "warehouse_update"})
 def test_other_jobs_make_nothing_of_empty_tables(spark, data_dir, name):
     assert JOBS[name](spark, data_dir).collect() == []

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
-from tests.tables import add_rows, at, message, order, payment
+from tests.side_by_side import for_each_job
+from tests.tables import add_rows, at, create_tables, message, order, payment
 from tradewind.files import Folder
 from tradewind.jobs import JOBS
 from tradewind.plain_sql import statement, statement_names
@@ -38,9 +39,9 @@ def forget_last_commits(home: str) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", sorted(STREAMING & statement_names() - {"topic_archive"}))
-def test_restarts_and_replays_change_nothing(spark, data_dir, home, name):
-    job = JOBS[name]
+@for_each_job(STREAMING & statement_names() - {"topic_archive"})
+def test_restarts_and_replays_change_nothing(spark, tmp_path, name):
+    job, data_dir, home = JOBS[name], create_tables(tmp_path / name / "data"), str(tmp_path / name / "home")
     deliver(data_dir, 0, 3)
     job(spark, data_dir, home)
     forget_last_commits(home)

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.side_by_side import for_each_job
 from tests.tables import add_rows, at, landed_file, message
 from tradewind.commands import retail_raw_load, retail_star_from_raw
 from tradewind.jobs import JOBS
@@ -45,8 +46,7 @@ def update(spark, data_dir, home):
     return run
 
 
-@pytest.mark.parametrize(
-    "name",
+@for_each_job(
     [
         "export_raw_load",
         "retail_strict_load",
@@ -59,9 +59,10 @@ def update(spark, data_dir, home):
         "retail_review_snapshot",
         "topic_retention",
         "warehouse_update",
-    ],
+    ]
 )
-def test_running_again_changes_nothing(spark, odd_dir, home, name):
+def test_running_again_changes_nothing(spark, odd_dir, tmp_path, name):
+    home = str(tmp_path / name)
     first = rows_of(JOBS[name](spark, odd_dir, home))
     version = TableStore(spark, home).latest().version
     assert_same_rows(JOBS[name](spark, odd_dir, home), first)

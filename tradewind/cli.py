@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import signal
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ _OPTION_TYPES = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
+    Mapping[str, int]: {"type": json.loads, "metavar": "JSON"},
 }
 
 # What each parameter means. A name means the same in every job.
@@ -39,6 +41,7 @@ OPTION_HELP = {
     "accuracy": "an estimate is off by at most 1/N of its group",
     "any_account_amount": "payments above this amount raise an alert",
     "batch_size": "most files, or Kafka messages, per micro-batch",
+    "by_topic": "days for which the messages of each named topic are kept",
     "checked": "columns whose change opens a new version",
     "column": "column of the table",
     "correction_interval": "how long late rows are gathered before their windows are reported again",
@@ -67,6 +70,7 @@ OPTION_HELP = {
     "new_account_amount": "payments above this amount raise an alert if the account is new",
     "new_account_days": "an account younger than this is new",
     "now": "time as of which messages expire",
+    "other_topics": "days for which the messages of all other topics are kept",
     "period": "time that an order has to be paid in",
     "position": "earliest or latest: where a job without a saved position starts",
     "query": "Spark SQL text",
@@ -144,6 +148,8 @@ def _shown(default: Any) -> str:
     """Write a default as it would be given on the command line."""
     if isinstance(default, tuple):
         return " ".join(map(_shown, default))
+    if isinstance(default, Mapping):
+        return json.dumps(default)
     if isinstance(default, timedelta):
         return f"{default.total_seconds():g}"
     return default.isoformat() if isinstance(default, date) else str(default)
