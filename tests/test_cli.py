@@ -37,6 +37,11 @@ def test_every_job_explains_itself(capsys):
         assert f"usage: tradewind {name}" in capsys.readouterr().out
 
 
+def test_the_guide_names_every_job():
+    guide = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*JOBS, *COMMANDS] if f"`{name}`" not in guide] == []
+
+
 def test_limits_and_windows_are_options(command, data_dir):
     add_rows(data_dir, payment_events=[payment(at(0), amount=11.0), payment(at(59), amount=9.0)])
     report = command("fraud_window_report", "--data-dir", data_dir, "--any-account-amount", 10, "--window", 60)

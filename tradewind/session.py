@@ -48,8 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_dir(spark)}/tradewind/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in this application's part of the shared folder."""
+    return f"{shared_dir(spark)}/tradewind/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
