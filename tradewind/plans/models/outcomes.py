@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import distinct_events
+from tradewind.plans.fraud.rules import LIMITS
 from tradewind.plans.models.fitting import (
     TRAINING_END,
     Features,
@@ -27,11 +28,12 @@ from tradewind.sources.tables import read_table
 
 
 def payment_features() -> Features:
+    """Failures rise with the amount, but card testing makes tiny amounts fail too: a trend, and bands beside it."""
     return {
         "method_label": label_text("payment_method"),
-        "currency_label": label_text("currency"),
+        "amount_size": F.round(log_size("amount"), 1),
         "amount_band": band(log_size("amount")),
-        "account_age_band": band(log_size("account_age_days")),
+        "new_account": (F.col("account_age_days") < LIMITS.new_account_days).cast("double"),
     }
 
 
