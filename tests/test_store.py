@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tests.tables import at
 from tradewind.operators.expectations import Expectation, run_expectations
 from tradewind.operators.history import as_of, snapshot
-from tradewind.operators.merge import append_unseen, latest_time, upsert
+from tradewind.operators.merge import append_unseen, upsert
 from tradewind.sinks.store import TableStore
 
 
@@ -98,7 +98,7 @@ def test_upsert_replaces_matches_and_rewrites_only_their_days(store, table):
     expected = [("a", at(days=2), 2), ("b", at(), 1), ("c", at(days=1), 1), ("d", at(), 2)]
     assert rows_of(store.read("facts")) == [(None, at(), 1), (None, at(), 2), *expected]
     assert changes.folders("facts", ["2025-03-11"]) == untouched
-    assert latest_time(changes, "facts", "time") == at(days=2)
+    assert changes.latest_time("facts") == at(days=2)
 
 
 def test_an_append_stays_one_folder_until_some_of_its_rows_are_replaced(store, table):
@@ -111,6 +111,15 @@ def test_an_append_stays_one_folder_until_some_of_its_rows_are_replaced(store, t
     assert rows_of(changes.read("facts", ["2025-03-11"])) == [("b", at(days=1), 1)]
 
 
+def test_reading_since_a_time_opens_no_older_folder(store, table):
+    with store.transaction() as changes:
+        for second in (0, 1, 2):
+            changes.append("facts", table(("a", at(second), 1), ("b", at(second + 0.5), 1)).coalesce(1), by_day="time")
+    recent = changes.read_since("facts", at(1.5))
+    assert rows_of(recent.select("time")) == [(at(1.5),), (at(2),), (at(2.5),)]
+    assert len(recent.inputFiles()) == 2
+
+
 def test_upserting_twice_is_upserting_once(store, table):
     with store.transaction() as changes:
         for _ in range(3):

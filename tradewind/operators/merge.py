@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.times import moment
 from tradewind.session import cached
 from tradewind.sinks.store import Tables, Transaction, days_of
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def latest_time(tables: Tables, table: str, by_day: str) -> datetime | None:
-    """Return the table's greatest time, or None if it has none. Only its last day is read."""
-    last_day = tables.days(table)[-1:]
-    return tables.read(table, last_day).agg(F.max(by_day)).first()[0] if last_day else None
-
-
 def upsert(
     changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str, combine: Combine | None = None
 ) -> None:
@@ -45,15 +40,20 @@ def upsert(
         changes.replace_days(table, touched, stored.join(keys, list(key), "left_anti").unionByName(merged))
 
 
+def stored_near(tables: Tables, table: str, rows: DataFrame, by_day: str, reach: timedelta = timedelta(0)) -> DataFrame:
+    """Return the stored rows whose time lies within ``reach`` of the span that ``rows`` cover."""
+    first, last = rows.agg(F.min(by_day), F.max(by_day)).first() if table in tables else (None, None)
+    if first is None:
+        return rows.limit(0)
+    return tables.read_since(table, first - reach).where(F.col(by_day) <= moment(last + reach))
+
+
 def append_unseen(changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> DataFrame:
     """Store, once each, the rows whose key the table lacks, and return them as stored.
 
-    Rows with one key must be equal in every column. A copy then lies on the same day as its original,
-    so only the days of ``rows`` are searched, however long the table's history is.
+    Rows with one key must be equal in every column and have a time. A copy then has that of its original,
+    so nothing older than ``rows`` is searched, however long the table's history is.
     """
-    unseen = rows.distinct()
-    if table in changes:
-        stored = changes.read(table, days_of(rows, by_day))
-        unseen = unseen.join(stored.select(*key), list(key), "left_anti")
-    changes.append(table, unseen, by_day)
+    stored = stored_near(changes, table, rows, by_day)
+    changes.append(table, rows.distinct().join(stored.select(*key), list(key), "left_anti"), by_day)
     return changes.read_added(table)

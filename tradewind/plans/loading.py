@@ -23,6 +23,9 @@ from tradewind.sources.csv_records import (
     typed_records,
 )
 
+# The kinds of files whose records begin with a timestamp.
+_DATED_KINDS = [kind for kind, layout in LAYOUTS.items() if layout[0].dataType == TIME]
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -50,11 +53,9 @@ class FileLoad:
             if self._is_set_up(changes) and checked.isEmpty():
                 return
             changes.append(self.ledger, self._account(checked))
-            rejects = malformed_lines(checked, kinds)
             admitted = without_damaged_files(checked) if self.all_or_nothing else checked
-            outputs = {table: typed_records(admitted, kind) for kind, table in self.raw_tables.items()}
-            writes = [partial(changes.append, *output) for output in {**outputs, self.quarantine: rejects}.items()]
-            in_parallel(changes.spark, writes)
+            quarantine = partial(changes.append, self.quarantine, malformed_lines(checked, kinds))
+            in_parallel(changes.spark, [quarantine, *(partial(self._store, changes, admitted, kind) for kind in kinds)])
 
     def reload(self, changes: Transaction, lines: DataFrame) -> None:
         """Forget all earlier loads and load every file."""
@@ -62,6 +63,10 @@ class FileLoad:
             changes.drop(table)
         self.load_new(changes, lines)
 
+    def _store(self, changes: Transaction, admitted: DataFrame, kind: str) -> None:
+        by_day = "timestamp" if kind in _DATED_KINDS else None
+        changes.append(self.raw_tables[kind], typed_records(admitted, kind), by_day)
+
     def _is_set_up(self, changes: Transaction) -> bool:
         return all(table in changes for table in self.raw_tables.values())
 
@@ -86,5 +91,4 @@ def without_damaged_files(checked: DataFrame) -> DataFrame:
 
 
 def _record_time() -> Column:
-    dated_kinds = [kind for kind, layout in LAYOUTS.items() if layout[0].dataType == TIME]
-    return F.when(F.col("file_kind").isin(dated_kinds) & F.col("well_formed"), typed_field(0, TIME))
+    return F.when(F.col("file_kind").isin(_DATED_KINDS) & F.col("well_formed"), typed_field(0, TIME))

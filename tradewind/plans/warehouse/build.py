@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators.expectations import Expectation, profile_tables, repeated_values, run_expectations
 from tradewind.plans.warehouse.dimensions import product_dimension, user_dimension, warehouse_dimension
-from tradewind.plans.warehouse.facts import FACTS
+from tradewind.plans.warehouse.facts import FACTS, LoadRun
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.plans.warehouse.staging import register_staging_views
 from tradewind.session import in_parallel
@@ -47,7 +47,7 @@ def rebuild_warehouse(store: TableStore, lines: DataFrame) -> Tables:
     """Rebuild raw tables, facts and dimensions. They are published together, or not at all."""
     with store.transaction() as changes:
         EXPORTS.reload(changes, lines)
-        in_parallel(store.spark, [partial(fact.rebuild, changes, changes.read(fact.raw_table)) for fact in FACTS])
+        in_parallel(store.spark, [partial(fact.rebuild, changes) for fact in FACTS])
         rebuild_dimensions(changes)
         changes.notes["run_no"] = 1
     register_staging_views(changes)
@@ -58,12 +58,11 @@ def update_warehouse(store: TableStore, lines: DataFrame, lookback: timedelta |
     """Load the new files, merge them into the facts and rebuild the dimensions, as one change."""
     with store.transaction() as changes:
         EXPORTS.load_new(changes, lines)
-        run_no = changes.notes.get("run_no", 0) + 1
-        merges = [partial(fact.merge, changes, changes.read(fact.raw_table), run_no, lookback) for fact in FACTS]
-        in_parallel(store.spark, merges)
+        run = LoadRun(changes.notes.get("run_no", 0) + 1)
+        in_parallel(store.spark, [partial(fact.merge, changes, run, lookback) for fact in FACTS])
         if changes.changed:
             rebuild_dimensions(changes)
-            changes.notes["run_no"] = run_no
+            changes.notes["run_no"] = run.number
     register_staging_views(changes)
     return changes
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import last_per_key
-from tradewind.operators.merge import latest_time, upsert
+from tradewind.operators.merge import upsert
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.plans.warehouse.staging import ORIGIN, TIME_COLUMNS, renamed
 from tradewind.sinks.store import Tables, TableStore, Transaction
@@ -21,6 +21,20 @@ from tradewind.sources.tables import read_table
 REPLAYED_RUNS = (datetime(2025, 2, 5), datetime(2025, 2, 7))
 
 
+@dataclass(frozen=True)
+class LoadRun:
+    """A run of the warehouse. Rows carry the ``number`` of the run that wrote them.
+
+    A run that is replayed for a past ``time`` sees only the records that had landed by then.
+    """
+
+    number: int
+    time: datetime | None = None
+
+
+FIRST_RUN = LoadRun(1)
+
+
 @dataclass(frozen=True)
 class Fact:
     """A fact table, the kind of export that feeds it, and its key. It is partitioned by day."""
@@ -45,30 +59,28 @@ class Fact:
         """Return the rows that a full build from a data folder's exported files would store."""
         return self.rows(read_export(spark, data_dir, self.kind))
 
-    def rebuild(self, changes: Transaction, raw: DataFrame, run_no: int = 1) -> None:
-        """Replace the table by all of ``raw``. Rows carry the number of the run that wrote them."""
-        changes.overwrite(self.table, self._stamped(raw, run_no), by_day=self.time)
+    def rebuild(self, changes: Transaction, run: LoadRun = FIRST_RUN) -> None:
+        """Replace the table by all of the raw table."""
+        changes.overwrite(self.table, self._staged(changes, run, after=None), by_day=self.time)
 
-    def merge(self, changes: Transaction, raw: DataFrame, run_no: int, lookback: timedelta | None = None) -> None:
-        """Upsert the records that are later than the table's latest time, or build the table if absent.
+    def merge(self, changes: Transaction, run: LoadRun, lookback: timedelta | None = None) -> None:
+        """Upsert the raw records that are later than the table's latest time, or build the table if absent.
 
         That skips late, equal-time and undated records for good, and a table without any time never
         grows. A ``lookback`` also admits records that are so much older. It takes only records with
         a key and a time, and lets them replace only strictly earlier rows.
         """
-        mark = latest_time(changes, self.table, self.time)
+        mark = changes.latest_time(self.table)
         if lookback is not None:
-            news = self._not_yet_stored(changes, raw, run_no, mark and mark - lookback)
+            news = self._not_yet_stored(changes, run, after=mark and mark - lookback)
             upsert(changes, self.table, news, self.key, self.time)
         elif self.table not in changes:
-            self.rebuild(changes, raw, run_no)
-        elif mark is not None:
-            news = self._stamped(_after(raw, mark), run_no)
-            if self.time in self.key:
-                # These rows are later than all stored ones, so none of their keys can be stored yet.
-                changes.append(self.table, news, self.time)
-            else:
-                upsert(changes, self.table, news, self.key, self.time)
+            self.rebuild(changes, run)
+        elif mark and self.time in self.key:
+            # These rows are later than all stored ones, so none of their keys can be stored yet.
+            changes.append(self.table, self._staged(changes, run, after=mark), self.time)
+        elif mark:
+            upsert(changes, self.table, self._staged(changes, run, after=mark), self.key, self.time)
 
     def merge_loaded(self, changes: Transaction, loaded: DataFrame, run_no: int) -> None:
         """Upsert records that no run has seen, however old. One of equal time corrects the stored row."""
@@ -81,11 +93,19 @@ class Fact:
     def _stamped(self, raw: DataFrame, run_no: int) -> DataFrame:
         return self.rows(raw).withColumn("run_no", F.lit(run_no))
 
-    def _not_yet_stored(self, tables: Tables, raw: DataFrame, run_no: int, since: datetime | None) -> DataFrame:
-        rows = self._stamped(_after(raw, since) if since else raw, run_no).dropna(subset=[*self.key, self.time])
-        if since is None:
+    def _staged(self, tables: Tables, run: LoadRun, after: datetime | None) -> DataFrame:
+        """A key's latest record is later than ``after`` if any of its records is, so older ones stay unread."""
+        if after is None:
+            raw = tables.read(self.raw_table)
+        else:
+            raw = tables.read_since(self.raw_table, after).where(F.col("timestamp") > moment(after))
+        return self._stamped(landed_before(raw, run.time) if run.time else raw, run.number)
+
+    def _not_yet_stored(self, tables: Tables, run: LoadRun, after: datetime | None) -> DataFrame:
+        rows = self._staged(tables, run, after).dropna(subset=[*self.key, self.time])
+        if after is None:
             return rows
-        recent = tables.read(self.table, tables.days_from(self.table, since))
+        recent = tables.read_since(self.table, after)
         compared = rows.join(recent.select(*self.key, F.col(self.time).alias("stored_time")), list(self.key), "left")
         is_news = F.col("stored_time").isNull() | (F.col(self.time) > F.col("stored_time"))
         return compared.where(is_news).drop("stored_time")
@@ -103,11 +123,9 @@ def replay_merges(
     """Load a fact's files, then merge them as runs at ``run_times`` and one more run now would have."""
     with store.transaction() as changes:
         EXPORTS.only(fact.kind).load_new(changes, read_table(store.spark, data_dir, "csv_records"))
-    raw = changes.read(fact.raw_table)
-    views = [*(landed_before(raw, run_time) for run_time in run_times), raw]
-    for run_no, visible in enumerate(views, start=1):
+    for run_no, run_time in enumerate([*run_times, None], start=1):
         with store.transaction() as changes:
-            fact.merge(changes, visible, run_no, lookback)
+            fact.merge(changes, LoadRun(run_no, run_time), lookback)
     return store.read(fact.table)
 
 
@@ -157,8 +175,3 @@ def fct_fraud_lookback(
 ) -> DataFrame:
     """Merge alerts with a lookback, so that late files reach the fact and never overwrite newer rows."""
     return replay_merges(TableStore(spark, home), data_dir, FRAUD, run_times, lookback)
-
-
-def _after(raw: DataFrame, time: datetime) -> DataFrame:
-    """A key's latest record passes this filter if any of its records does, so it may precede the shuffle."""
-    return raw.where(F.col("timestamp") > moment(time))

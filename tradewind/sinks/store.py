@@ -5,8 +5,9 @@ writes every change into a new folder, and a small numbered JSON file then names
 make up each table. Until that file exists, readers see the previous tables. The same file holds a
 job's ``notes``, such as the last micro-batch applied, so they can never disagree with the data.
 
-A table may name a time column, ``by_day``. The JSON file then tells which days each folder holds, so
-that a job reads and rewrites only the days it needs. Appended rows go into one folder as they are,
+A table may name a time column, ``by_day``. The JSON file then tells which days each folder holds, and
+up to what time, so that a job reads and rewrites only the folders it needs. A filter could not do that,
+since Spark skips no Parquet data on zoneless times. Appended rows go into one folder as they are,
 without a shuffle. Rows that replace others are split into one folder per day.
 """
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradewind.files import Folder
+from tradewind.functions.times import moment
+from tradewind.schemas import TIME
 from tradewind.session import in_parallel, work_dir
 from tradewind.sources.tables import empty_table
 
@@ -74,6 +77,10 @@ class Tables:
         """Return the days on which the table can have rows of ``earliest`` or later."""
         return [day for day in self.days(table) if day >= earliest.date().isoformat()]
 
+    def latest_time(self, table: str) -> datetime | None:
+        """Return the table's greatest time, or None if it has none."""
+        return max(self._latest_times(table).values(), default=None) if table in self else None
+
     def folders(self, table: str, days: Collection[str] | None = None) -> list[str]:
         held = self._tables[table]["folders"]
         return [name for name in held if days is None or any(day in days for day in held[name])]
@@ -84,6 +91,15 @@ class Tables:
             raise LookupError(f"there is no table {table} in {self._folder.path()}")
         return self._read_folders(table, self.folders(table, days))
 
+    def read_since(self, table: str, earliest: datetime) -> DataFrame:
+        """Read the rows of ``earliest`` or later, from only the folders that have any."""
+        folders = [name for name, latest in self._latest_times(table).items() if latest >= earliest]
+        return self._read_folders(table, folders).where(F.col(self._tables[table]["by_day"]) >= moment(earliest))
+
+    def _latest_times(self, table: str) -> dict[str, datetime]:
+        times = {name: [*filter(None, held.values())] for name, held in self._tables[table]["folders"].items()}
+        return {name: datetime.fromisoformat(max(held)) for name, held in times.items() if held}
+
     def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
         schema, paths = self.schema(table), [self._folder.path(name) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
@@ -110,7 +126,7 @@ class Transaction(Tables):
         """Create or replace a table."""
         self.drop(table)
         self._declare(table, rows, by_day)
-        self._write_split(table, rows, generation=0)
+        self._write(table, rows, split=True)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace several tables without a time column, side by side."""
@@ -119,7 +135,7 @@ class Transaction(Tables):
     def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> set[str]:
         """Add rows to a table, creating it if needed, and return the days that got rows."""
         self._declare(table, rows, by_day)
-        return self._write_whole(table, rows, generation=0)
+        return self._write(table, rows, split=False)
 
     def drop(self, table: str) -> None:
         self._tables.pop(table, None)
@@ -133,7 +149,7 @@ class Transaction(Tables):
         """Replace all that ``read(table, days)`` returns by ``rows``, which may fall on any day."""
         self._declare(table, rows, self._tables[table]["by_day"])
         self._forget(table, self.folders(table, days))
-        self._write_split(table, rows, generation=0)
+        self._write(table, rows, split=True)
 
     def compact(self, min_folders: int = 2) -> None:
         """Gather small appends: wherever a day has ``min_folders`` of one generation, make one of the next.
@@ -149,7 +165,7 @@ class Transaction(Tables):
             for generation in set(map(_generation, crowded)):
                 gathered = [name for name in crowded if _generation(name) == generation]
                 self._forget(table, gathered)
-                self._write_split(table, self._read_folders(table, gathered), generation + 1)
+                self._write(table, self._read_folders(table, gathered), split=True, generation=generation + 1)
 
     def _declare(self, table: str, rows: DataFrame, by_day: str | None) -> None:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": {}})
@@ -157,29 +173,25 @@ class Transaction(Tables):
         if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
             raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
 
-    def _write_whole(self, table: str, rows: DataFrame, generation: int) -> set[str]:
-        by_day, name = self._tables[table]["by_day"], _new_folder(table, generation)
-        rows.write.parquet(self._folder.path(name))
-        days = days_of(self._read_folders(table, [name]), by_day) if by_day else {UNDATED}
-        self._remember(table, name, days)
-        return days
-
-    def _write_split(self, table: str, rows: DataFrame, generation: int) -> None:
-        by_day, name = self._tables[table]["by_day"], _new_folder(table, generation)
-        if by_day is None:
-            self._write_whole(table, rows, generation)
-            return
-        # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-        dated = rows.withColumn(_DAY, day_label(by_day)).hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
-        for child in self._folder.children(name):
-            if child.startswith(f"{_DAY}="):
-                self._remember(table, f"{name}/{child}", {child.removeprefix(f"{_DAY}=")})
-
-    def _remember(self, table: str, folder: str, days: set[str]) -> None:
-        self._written.add(folder)
-        if days:
-            self._tables[table]["folders"][folder] = sorted(days)
+    def _write(self, table: str, rows: DataFrame, split: bool, generation: int = 0) -> set[str]:
+        by_day, name = self._tables[table]["by_day"], f"{table}/{generation}-{uuid.uuid4().hex}"
+        if by_day and split:
+            # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
+            dated = rows.withColumn(_DAY, day_label(by_day)).hint("rebalance", _DAY)
+            dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
+            written = {f"{name}/{_DAY}={day}": {day: latest} for day, latest in self._times_in(table, name).items()}
+        else:
+            rows.write.parquet(self._folder.path(name))
+            written = {name: self._times_in(table, name) if by_day else {UNDATED: None}}
+        self._written.update(written)
+        self._tables[table]["folders"].update({folder: held for folder, held in written.items() if held})
+        return set().union(*written.values())
+
+    def _times_in(self, table: str, folder: str) -> dict[str, str | None]:
+        """Return the latest time of each day in a folder. The calendar bounds their number."""
+        by_day = self._tables[table]["by_day"]
+        days = self._read_folders(table, [folder]).groupBy(day_label(by_day)).agg(F.max(by_day).cast(TIME))
+        return {day: latest and latest.isoformat() for day, latest in days.collect()}
 
     def _forget(self, table: str, folders: Collection[str]) -> None:
         for name in folders:
@@ -264,10 +276,6 @@ class TableStore:
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
-def _new_folder(table: str, generation: int) -> str:
-    return f"{table}/{generation}-{uuid.uuid4().hex}"
-
-
 def _generation(folder: str) -> int:
     """Tell how many times the rows in a folder have been gathered."""
     return int(folder.split("/")[1].partition("-")[0])

@@ -78,7 +78,7 @@ class EventDedup(StreamJob):
     """Stores each event once. The table itself is the memory, so a copy is caught however late it comes."""
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        append_unseen(changes, EVENTS, batch, ["event_id"], "event_ts")
+        append_unseen(changes, EVENTS, batch, ["event_id"], "received_at")
 
     def result(self) -> DataFrame:
         return self.store.read(EVENTS)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, seconds_between, window_start
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.operators.merge import append_unseen, upsert
+from tradewind.operators.merge import append_unseen, stored_near, upsert
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
-from tradewind.sinks.store import Tables, Transaction, days_of
+from tradewind.sinks.store import Tables, Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import PARTIALS, REPORTS, WindowedJob, Windowing, closed_until
@@ -29,6 +29,8 @@ _STATE_FIELDS = ("user_id", "product_id", "quantity", "order_total", "warehouse_
 class OrderStates(StreamJob):
     """Upserts each order's latest state. Only the days on which the changed orders last moved are rewritten."""
 
+    interval = timedelta(minutes=5)
+
     def __init__(self, orders: DataFrame, home: str | None = None):
         changes = orders.where(F.col("status").isin(*STAGES)).select(
             "order_id",
@@ -59,7 +61,7 @@ class PaymentMatcher(StreamJob):
     """Pairs placements with the payments that follow them. A pair is written when its later half arrives.
 
     A stream-stream join would forget events behind its watermark. Here earlier events are kept in a
-    table, of which a micro-batch reads only the days around its own.
+    table, of which a micro-batch reads only the hours around its own.
     """
 
     def __init__(
@@ -69,17 +71,13 @@ class PaymentMatcher(StreamJob):
         self.period = period
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        earlier = changes.read(_SEEN, self._days_around(batch)) if _SEEN in changes else self.empty_batch()
+        earlier = stored_near(changes, _SEEN, batch, "event_ts", self.period)
         fresh = append_unseen(changes, _SEEN, batch, ["is_payment", "event_id"], "event_ts")
         changes.append(PAIRS, self._pairs(fresh, fresh.unionByName(earlier)).unionByName(self._pairs(earlier, fresh)))
 
     def result(self) -> DataFrame:
         return self.store.read(PAIRS)
 
-    def _days_around(self, events: DataFrame) -> set[str]:
-        days, reach = days_of(events, "event_ts"), range(-self.period.days - 1, self.period.days + 2)
-        return {(date.fromisoformat(day) + timedelta(days=shift)).isoformat() for day in days for shift in reach}
-
     def _pairs(self, with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
         """Join on time slots as well as on the order, so that a busy order meets only nearby payments."""
         event, slot = F.struct(*with_orders.columns), window_start("event_ts", self.period).alias("slot")
@@ -127,8 +125,7 @@ class PaymentDeadlines(WindowedJob):
         return partials
 
     def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
-        recent = tables.read(PARTIALS, tables.days_from(PARTIALS, last_window - self.period))
-        return recent.agg(F.max("event_ts")).first()[0]
+        return tables.read_since(PARTIALS, last_window - self.period).agg(F.max("event_ts")).first()[0]
 
     def report(self, partials: DataFrame) -> DataFrame:
         placed = placements(partials, "user_id", "order_total").withColumnRenamed("event_ts", "placed_at")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, window_start
-from tradewind.operators.merge import append_unseen, latest_time
+from tradewind.operators.merge import append_unseen
 from tradewind.sinks.store import Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -52,11 +52,11 @@ class GapSessions(StreamJob):
 
     def __init__(self, behavior: DataFrame, home: str | None = None, gap: timedelta = SESSION_GAP):
         cart_add = (F.col("action") == "add_to_cart").alias("cart_add")
-        super().__init__(behavior.select("event_id", "event_ts", "user_id", cart_add), home)
+        super().__init__(behavior.select("event_id", "received_at", "event_ts", "user_id", cart_add), home)
         self.gap = gap
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "event_ts")
+        fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "received_at")
         spans = activity_spans(fresh, self.gap)
         if SESSIONS not in changes:
             changes.append(SESSIONS, join_spans(spans, self.gap), by_day="ended_at")
@@ -66,7 +66,7 @@ class GapSessions(StreamJob):
             changes.replace_days(SESSIONS, days, join_spans(changes.read(SESSIONS, days).unionByName(spans), self.gap))
 
     def publish(self, changes: Transaction, final: bool) -> None:
-        if newest := latest_time(changes, SESSIONS, "ended_at"):
+        if newest := changes.latest_time(SESSIONS):
             close_until(changes, newest if final else newest - self.gap - timedelta.resolution)
 
     def result(self) -> DataFrame:

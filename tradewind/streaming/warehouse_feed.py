@@ -61,7 +61,7 @@ class WarehouseFeed(StreamJob):
     @staticmethod
     def _load(changes: Transaction, records: DataFrame, fact: Fact, run_no: int) -> None:
         raw = records.where(F.col("file_kind") == fact.kind).select(f"{fact.kind}.*", *ORIGIN)
-        changes.append(fact.raw_table, raw)
+        changes.append(fact.raw_table, raw, by_day="timestamp")
         fact.merge_loaded(changes, changes.read_added(fact.raw_table), run_no)
 
 

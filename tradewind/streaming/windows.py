@@ -4,7 +4,7 @@ A watermarked aggregation drops rows that come too late and never emits its last
 micro-batch is aggregated alone and its partial results are appended to a stored table.
 A window is reported from them once, when the stream has moved past it or the job stops. Should a row
 for it come even later, the window is reported again in full, and the new report replaces the old.
-Executors hold no state between micro-batches, and a report reads only the days that have news.
+Executors hold no state between micro-batches, and a report reads only the folders that have news.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.times import ISO_FORMAT, REPORT_WINDOW, moment
 from tradewind.operators.joins import skew_join
-from tradewind.operators.merge import latest_time, upsert
+from tradewind.operators.merge import upsert
 from tradewind.operators.tallies import tally
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Tables, Transaction
@@ -92,34 +92,28 @@ class WindowedJob(StreamJob):
         return last_window
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
+        """Store the partial results. Those of a reported window are stamped with the version they came in."""
         reported = closed_until(changes)
         is_late = F.col("window_start") <= moment(reported) if reported else F.lit(False)
         late_in = F.when(is_late, F.lit(changes.version).cast("bigint"))
         stamped = self.combine(self.partials(batch)).withColumn("late_in", late_in)
         days = changes.append(PARTIALS, stamped, by_day="window_start")
-        changes.notes["days_to_correct"] = sorted(days.union(changes.notes.get("days_to_correct", [])))
+        if reported:
+            changes.notes["days_to_correct"] = sorted(days.union(changes.notes.get("days_to_correct", [])))
 
     def publish(self, changes: Transaction, final: bool) -> None:
-        last_window = latest_time(changes, PARTIALS, "window_start")
+        last_window = changes.latest_time(PARTIALS)
         if last_window is None:
             return
         reported, held_back = closed_until(changes), self.windowing.window + self.windowing.lateness
         until = close_until(changes, last_window if final else self.stream_time(changes, last_window) - held_back)
-
-        start = F.col("window_start")
-        if reported is None:
-            due = news = changes.read(PARTIALS).where(start <= moment(until))
-        else:
-            days, is_news = set(changes.days_from(PARTIALS, reported)), start > moment(reported)
-            if final or time.monotonic() >= self._next_correction:
-                late_days, is_late = self._take_corrections(changes)
-                days, is_news = days.union(late_days), is_news | is_late
-            closed = changes.read(PARTIALS, days).where(start <= moment(until))
-            news = closed.where(is_news)
-            due = skew_join(closed, news.select("window_start").distinct(), ["window_start"], "left_semi")
-        if not news.isEmpty():
-            partials = due.drop("late_in")
-            self.emit(changes, partials if changes.notes["batch_id"] == 0 else self.combine(partials))
+        unreported = changes.read_since(PARTIALS, reported + timedelta.resolution if reported else datetime.min)
+        due = unreported.where(F.col("window_start") <= moment(until)).drop("late_in")
+        if reported and (final or time.monotonic() >= self._next_correction):
+            due = due.unionByName(self._take_corrections(changes))
+        if not due.isEmpty():
+            # The partial results of a single micro-batch are combined already.
+            self.emit(changes, due if changes.notes["batch_id"] == 0 else self.combine(due))
 
     def result(self) -> DataFrame:
         tables = self.store.latest()
@@ -128,21 +122,22 @@ class WindowedJob(StreamJob):
     def current_window(self) -> DataFrame:
         """Return the report so far of the newest window, even while that is still open."""
         tables = self.store.latest()
-        newest = latest_time(tables, PARTIALS, "window_start")
+        newest = tables.latest_time(PARTIALS)
         if newest is None:
             return self._no_reports()
-        partials = tables.read(PARTIALS, tables.days_from(PARTIALS, newest)).drop("late_in")
-        return self.report(self.combine(partials.where(F.col("window_start") == moment(newest))))
+        return self.report(self.combine(tables.read_since(PARTIALS, newest).drop("late_in")))
 
     def _no_reports(self) -> DataFrame:
         return self.report(self.combine(self.partials(self.empty_batch())))
 
-    def _take_corrections(self, changes: Transaction) -> tuple[list[str], Column]:
-        """Return where to look for late rows that no report has counted yet, and how to tell them."""
-        self._next_correction = time.monotonic() + self.windowing.correction_interval.total_seconds()
-        is_late = F.col("late_in") > changes.notes.get("corrected_version", 0)
+    def _take_corrections(self, changes: Transaction) -> DataFrame:
+        """Return all partial results of the reported windows that got late rows since the last correction."""
+        partials = changes.read(PARTIALS, changes.notes.pop("days_to_correct", []))
+        late = partials.where(F.col("late_in") > changes.notes.get("corrected_version", 0))
         changes.notes["corrected_version"] = changes.version
-        return changes.notes.pop("days_to_correct", []), is_late
+        self._next_correction = time.monotonic() + self.windowing.correction_interval.total_seconds()
+        windows = late.select("window_start").distinct()
+        return skew_join(partials.drop("late_in"), windows, ["window_start"], "left_semi")
 
 
 def screened(events: DataFrame, missing_field: Column, *needed: Column | str) -> DataFrame:
