@@ -145,6 +145,16 @@ def test_a_consumer_reports_a_window_when_the_next_one_begins(stream, following,
     assert consumer.result().count() == 2
 
 
+def test_the_last_window_is_reported_when_the_stream_falls_silent(stream, following, home):
+    consumer = StockConsumer(stream("topic_messages"), home, Windowing(timedelta(seconds=1), lateness=timedelta(0)))
+    with following(consumer) as send:
+        send(topic_messages=[message(ORDERS_TOPIC, order())])
+        assert consumer.result().isEmpty()
+        ticks = Run(follow=True, duration=timedelta(minutes=1)).ticks([consumer], every=timedelta(seconds=0.2))
+        assert any(not consumer.result().isEmpty() for _ in ticks)
+        assert consumer.query.isActive
+
+
 def test_open_live_windows_are_readable_after_every_batch(stream, following, home):
     live = LiveWindows(stream("behavior_events"), stream("order_events"), stream("payment_events"), home)
     with following(live) as send:

@@ -5,7 +5,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
@@ -51,6 +53,23 @@ def test_restarts_and_replays_change_nothing(spark, tmp_path, name):
     assert_matches_sql(job(spark, data_dir, home), statement(name), data_dir)
 
 
+@for_each_job(["analytics_summary_export", "consumers_run_health", "event_redelivery_dedup", "live_window_view"])
+def test_tasks_that_die_midway_change_nothing(spark, odd_dir, name):
+    class FlakyRun(Run):
+        def stream(self, spark, data_dir, table):
+            rows_read = iter(range(10**6))
+
+            @F.udf("boolean")
+            def survives():
+                if TaskContext.get().attemptNumber() == 0 and next(rows_read) > 150:
+                    raise OSError("the executor is gone")
+                return True
+
+            return super().stream(spark, data_dir, table).where(survives.asNondeterministic()())
+
+    assert_matches_sql(JOBS[name](spark, odd_dir, run=FlakyRun()), statement(name), odd_dir)
+
+
 def test_dead_letters_come_once_across_restarts(spark, data_dir, odd_dir, home):
     for part in range(2):
         deliver(data_dir, part, 2)

@@ -6,7 +6,9 @@ store, and any other folder there holds files for outside readers, one subfolder
 
 from __future__ import annotations
 
+import math
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -36,9 +38,15 @@ class StreamJob(ABC):
 
     Spark repeats a micro-batch if it was stopped before noting it as done. The batch's id is therefore
     stored in the same transaction as its effects, and a batch that comes again is passed over.
+
+    Attributes:
+        interval: the time between micro-batches when following.
+        patience: the longest that results are held back to wait for further rows, if any are.
+        output_mode: Spark's output mode of the stream.
     """
 
     interval = timedelta(seconds=10)
+    patience: timedelta | None = None
     output_mode = "append"
 
     def __init__(self, stream: DataFrame, home: str | None = None):
@@ -49,6 +57,7 @@ class StreamJob(ABC):
         self.query: StreamingQuery | None = None
         self._stream = stream
         self._writing = threading.RLock()
+        self._flush_at = math.inf
 
     @abstractmethod
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
@@ -67,11 +76,15 @@ class StreamJob(ABC):
         ``position`` matters only at the very first start. From then on the saved position wins.
         """
         self._begin_run(position)
+        interval = self.interval if interval is None else interval
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            self._flush_at = math.inf
             self.apply(batch, batch_id, publish=follow)
+            if follow and self.patience is not None:
+                self._flush_at = time.monotonic() + (interval + self.patience).total_seconds()
 
-        milliseconds = (self.interval if interval is None else interval) // timedelta(milliseconds=1)
+        milliseconds = interval // timedelta(milliseconds=1)
         trigger = {"processingTime": f"{milliseconds} milliseconds"} if follow else {"availableNow": True}
         self.query = self._writer(on_batch).trigger(**trigger).start()
         return self
@@ -89,6 +102,13 @@ class StreamJob(ABC):
             self.publish(changes, final=True)
         return self
 
+    def flush_if_silent(self) -> None:
+        """Put out what is held back if the stream has fallen silent, and so would never move past it."""
+        if time.monotonic() >= self._flush_at:
+            self._flush_at = math.inf
+            with self.transaction() as changes:
+                self.publish(changes, final=True)
+
     def drain(self, position: str = EARLIEST) -> Self:
         """Process everything that has arrived, then stop."""
         self.start(position, follow=False).query.awaitTermination()

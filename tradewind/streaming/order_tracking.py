@@ -114,6 +114,7 @@ class PaymentDeadlines(WindowedJob):
         events = _placements_and_payments(orders, payments.where(F.col("status").isin("success", "failed")))
         super().__init__(events.drop("is_payment", "amount"), home, windowing)
         self.period = period
+        self.patience += period
 
     def partials(self, batch: DataFrame) -> DataFrame:
         """File a placement under its deadline, so that it comes up when that has passed."""

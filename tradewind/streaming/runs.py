@@ -72,7 +72,7 @@ class Run:
             in_parallel(jobs[0].spark, [job.stop for job in running])
 
     def ticks(self, jobs: Sequence[StreamJob], every: timedelta) -> Iterator[None]:
-        """Yield regularly until the run's time is up, a job has failed, or all jobs have ended."""
+        """Look after the jobs, yielding regularly, until the run's time is up, one has failed, or all have ended."""
         deadline = time.monotonic() + (float("inf") if self.duration is None else self.duration.total_seconds())
         next_tick = time.monotonic()
         while time.monotonic() < deadline and any(job.query.isActive for job in jobs):
@@ -81,6 +81,8 @@ class Run:
             if time.monotonic() >= next_tick:
                 next_tick += every.total_seconds()
                 yield
+            for job in jobs:
+                job.flush_if_silent()
             time.sleep(0.1)
 
 

@@ -53,7 +53,7 @@ class GapSessions(StreamJob):
     def __init__(self, behavior: DataFrame, home: str | None = None, gap: timedelta = SESSION_GAP):
         cart_add = (F.col("action") == "add_to_cart").alias("cart_add")
         super().__init__(behavior.select("event_id", "received_at", "event_ts", "user_id", cart_add), home)
-        self.gap = gap
+        self.gap = self.patience = gap
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "received_at")

@@ -2,7 +2,7 @@
 
 A watermarked aggregation drops rows that come too late and never emits its last window. Here each
 micro-batch is aggregated alone and its partial results are appended to a stored table.
-A window is reported from them once, when the stream has moved past it or the job stops. Should a row
+A window is reported from them once: when the stream moves past it, falls silent or stops. Should a row
 for it come even later, the window is reported again in full, and the new report replaces the old.
 Executors hold no state between micro-batches, and a report reads only the folders that have news.
 """
@@ -70,6 +70,7 @@ class WindowedJob(StreamJob):
     def __init__(self, stream: DataFrame, home: str | None, windowing: Windowing):
         super().__init__(stream, home)
         self.windowing = windowing
+        self.patience = windowing.window + windowing.lateness
         self._next_correction = time.monotonic() + windowing.correction_interval.total_seconds()
 
     @abstractmethod
