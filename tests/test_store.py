@@ -14,6 +14,7 @@ from tradewind.operators.expectations import Expectation, run_expectations
 from tradewind.operators.history import as_of, snapshot
 from tradewind.operators.merge import append_unseen, upsert
 from tradewind.sinks.store import TableStore
+from tradewind.sinks.upkeep import gather_small_folders, unused_folders
 
 
 @pytest.fixture
@@ -59,10 +60,10 @@ def test_compaction_keeps_the_rows_and_lists_what_is_left_over(store, table):
             changes.append("facts", table(("a", at(), value), ("b", at(days=value + 1), value)), by_day="time")
     before = store.latest()
     with store.transaction() as changes:
-        changes.compact()
+        gather_small_folders(changes)
     assert len(changes.folders("facts")) == 4
     assert rows_of(changes.read("facts")) == rows_of(before.read("facts"))
-    assert sorted(f"facts/{Path(path).name}" for path in store.unused_folders()) == sorted(before.folders("facts"))
+    assert sorted(f"facts/{Path(path).name}" for path in unused_folders(changes)) == sorted(before.folders("facts"))
 
 
 def test_compacting_after_every_append_leaves_gathered_rows_alone(store, table):
@@ -70,7 +71,7 @@ def test_compacting_after_every_append_leaves_gathered_rows_alone(store, table):
     for value in range(8):
         with store.transaction() as changes:
             changes.append("facts", table(("a", at(), value)))
-            changes.compact(min_folders=3)
+            gather_small_folders(changes, min_folders=3)
         folder_counts.append(len(changes.folders("facts")))
     assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4]
     assert rows_of(store.read("facts")) == [("a", at(), value) for value in range(8)]
@@ -83,9 +84,9 @@ def test_a_store_deletes_only_what_it_wrote_itself(spark, home, table):
     store.save("facts", table(("replaced", at(), 2)))
     store.save("facts", table(("current", at(), 3)))
     store.free_replaced(grace=timedelta(hours=1))
-    assert len(store.unused_folders()) == 2
+    assert len(unused_folders(store.latest())) == 2
     store.free_replaced()
-    assert len(store.unused_folders()) == 1
+    assert len(unused_folders(store.latest())) == 1
     assert (earlier.first().key, TableStore(spark, home).read("facts").first().key) == ("earlier run", "current")
 
 
@@ -104,7 +105,6 @@ def test_upsert_replaces_matches_and_rewrites_only_their_days(store, table):
 def test_an_append_stays_one_folder_until_some_of_its_rows_are_replaced(store, table):
     with store.transaction() as changes:
         upsert(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 1)), ["key"], "time")
-        changes.drop_days("facts", ["2025-03-10"])
         assert (len(changes.folders("facts")), changes.days("facts")) == (1, ["2025-03-10", "2025-03-11"])
         upsert(changes, "facts", table(("a", at(), 2)), ["key"], "time")
     assert rows_of(store.read("facts")) == [("a", at(), 2), ("b", at(days=1), 1)]

@@ -168,6 +168,11 @@ def test_expired_messages_leave_the_disk_but_not_the_input(spark, data_dir, home
     assert read_table(spark, data_dir, "topic_messages").count() == 8
 
 
+def test_a_streamed_archive_expires_although_its_folder_spans_many_days(spark, odd_dir, home):
+    JOBS["topic_archive"](spark, odd_dir, home)
+    assert_matches_sql(topic_retention(spark, odd_dir, f"{home}/tables"), statement("topic_retention"), odd_dir)
+
+
 def test_the_star_can_be_built_from_csv_files(spark, odd_dir, home, tmp_path):
     for extract in EXTRACTS:
         write_csv(read_table(spark, odd_dir, extract), str(tmp_path / extract))

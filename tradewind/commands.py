@@ -12,6 +12,7 @@ from tradewind.plans.retail.star import STAR, build_star, load_category_dimensio
 from tradewind.schemas import STRING, record
 from tradewind.sinks.envelopes import stream_keyed_messages, stream_unkeyed_messages
 from tradewind.sinks.store import TableStore
+from tradewind.sinks.upkeep import gather_small_folders, unused_folders
 from tradewind.streaming.ingest import LineCollector
 from tradewind.streaming.publishing import KafkaRelay
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -57,16 +58,15 @@ def failing_rows(spark: SparkSession, home: str, table: str, column: str, test:
 
 def sql(spark: SparkSession, home: str, query: str) -> DataFrame:
     """Run a Spark SQL query on the tables of a store."""
-    TableStore(spark, home).register_views()
+    TableStore(spark, home).latest().register_views()
     return spark.sql(query)
 
 
 def compact(spark: SparkSession, home: str) -> DataFrame:
     """Gather the scattered days of a store's tables, and list the folders that are no longer needed."""
-    store = TableStore(spark, home)
-    with store.transaction() as changes:
-        changes.compact()
-    return spark.createDataFrame([(path,) for path in store.unused_folders()], record(unused_folder=STRING))
+    with TableStore(spark, home).transaction() as changes:
+        gather_small_folders(changes)
+    return spark.createDataFrame([(path,) for path in unused_folders(changes)], record(unused_folder=STRING))
 
 
 _COMMANDS = (

@@ -11,6 +11,7 @@ class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())

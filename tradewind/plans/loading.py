@@ -53,7 +53,9 @@ class FileLoad:
             if self._is_set_up(changes) and checked.isEmpty():
                 return
             changes.append(self.ledger, self._account(checked))
-            admitted = without_damaged_files(checked) if self.all_or_nothing else checked
+            # Spark knows the size of the stored ledger, so a small one spares the lines a shuffle.
+            refused = changes.read_added(self.ledger).where(F.col("status") == "failed").select(*FILE)
+            admitted = skew_join(checked, refused, FILE, "left_anti") if self.all_or_nothing else checked
             quarantine = partial(changes.append, self.quarantine, malformed_lines(checked, kinds))
             in_parallel(changes.spark, [quarantine, *(partial(self._store, changes, admitted, kind) for kind in kinds)])
 
@@ -84,11 +86,5 @@ class FileLoad:
         )
 
 
-def without_damaged_files(checked: DataFrame) -> DataFrame:
-    """Keep the checked lines of those files that have no malformed record."""
-    damaged = checked.where(is_malformed()).select(*FILE).distinct()
-    return skew_join(checked, damaged, FILE, "left_anti")
-
-
 def _record_time() -> Column:
     return F.when(F.col("file_kind").isin(_DATED_KINDS) & F.col("well_formed"), typed_field(0, TIME))

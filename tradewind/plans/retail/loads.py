@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans.loading import FileLoad, without_damaged_files
+from tradewind.operators.joins import skew_join
+from tradewind.plans.loading import FileLoad
 from tradewind.schemas import LAYOUTS, TABLES
 from tradewind.sinks.store import Tables, TableStore
 from tradewind.sources.csv_files import read_csv
-from tradewind.sources.csv_records import FILE, check_lines, typed_records
+from tradewind.sources.csv_records import FILE, check_lines, is_malformed, typed_records
 from tradewind.sources.tables import read_table
 
 # Each extract and the raw table that it is loaded into.
@@ -41,14 +42,15 @@ def load_extracts(store: TableStore, csv_dir: str, line_end: str = "\n") -> Tabl
     }
     with store.transaction() as changes:
         changes.overwrite_all(extracts)
-    store.register_views()
+    changes.register_views()
     return changes
 
 
 def read_uploads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Return the records of one kind's undamaged files, as the raw table would hold them."""
     checked = check_lines(read_table(spark, data_dir, "csv_records"), [kind])
-    return typed_records(without_damaged_files(checked), kind).select(*LAYOUTS[kind].names)
+    damaged = checked.where(is_malformed()).select(*FILE).distinct()
+    return typed_records(skew_join(checked, damaged, FILE, "left_anti"), kind).select(*LAYOUTS[kind].names)
 
 
 def retail_strict_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

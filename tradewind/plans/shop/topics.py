@@ -104,10 +104,11 @@ def expire_messages(store: TableStore, now: datetime, retention: Retention = RET
     touched, and of those in between only the ones that hold an expired message are rewritten.
     """
     expired = F.col("appended_at") < moment(now) - F.make_dt_interval(retention.days())
-    cutoff_days = [(now - period).date().isoformat() for period in retention.periods()]
+    cutoffs = [now - period for period in retention.periods()]
     with store.transaction() as changes:
-        changes.drop_days(ARCHIVE, [day for day in changes.days(ARCHIVE) if day < min(cutoff_days)])
-        at_risk = changes.read(ARCHIVE, [day for day in changes.days(ARCHIVE) if day <= max(cutoff_days)])
+        folders = changes.contents[ARCHIVE].latest_times()
+        changes.drop_folders(ARCHIVE, [folder for folder, latest in folders.items() if latest < min(cutoffs)])
+        at_risk = changes.read(ARCHIVE, [day for day in changes.days(ARCHIVE) if day <= f"{max(cutoffs):%Y-%m-%d}"])
         if touched := days_of(at_risk.where(expired), "appended_at"):
             changes.replace_days(ARCHIVE, touched, changes.read(ARCHIVE, touched).where(~expired))
     store.free_replaced()

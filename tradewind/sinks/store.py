@@ -13,13 +13,13 @@ without a shuffle. Rows that replace others are split into one folder per day.
 
 from __future__ import annotations
 
-import copy
 import json
 import time
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -33,9 +33,9 @@ from tradewind.schemas import TIME
 from tradewind.session import in_parallel, work_dir
 from tradewind.sources.tables import empty_table
 
+DAY = "stored_day"
 UNDATED = "undated"
 
-_DAY = "stored_day"
 _VERSIONS = "_versions"
 
 
@@ -49,154 +49,140 @@ def days_of(rows: DataFrame, column: str) -> set[str]:
     return set(rows.agg(F.collect_set(day_label(column))).first()[0])
 
 
+@dataclass
+class Contents:
+    """What a table is made of. ``folders`` maps each folder to the latest time of every day in it."""
+
+    schema: dict
+    by_day: str | None
+    folders: dict[str, dict[str, str | None]] = field(default_factory=dict)
+
+    def latest_times(self) -> dict[str, datetime]:
+        """Return the latest time of each folder that has dated rows."""
+        times = {folder: list(filter(None, days.values())) for folder, days in self.folders.items()}
+        return {folder: datetime.fromisoformat(max(dated)) for folder, dated in times.items() if dated}
+
+
 class Tables:
     """One version of a store's tables and notes."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int, state: dict):
-        self.spark = spark
+    def __init__(self, root: Folder, version: int, contents: dict[str, Contents], notes: dict):
+        self.spark = root.spark
+        self.root = root
         self.version = version
-        self.state = state
-        self.notes = state["notes"]
-        self._folder = folder
-        self._tables = state["tables"]
+        self.contents = contents
+        self.notes = notes
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self.contents
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._tables))
+        return iter(sorted(self.contents))
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self.contents[table].schema)
 
     def days(self, table: str) -> list[str]:
         """Return the days on which the table has rows, oldest first."""
-        return sorted(set().union(*self._tables[table]["folders"].values()) - {UNDATED}) if table in self else []
-
-    def days_from(self, table: str, earliest: datetime) -> list[str]:
-        """Return the days on which the table can have rows of ``earliest`` or later."""
-        return [day for day in self.days(table) if day >= earliest.date().isoformat()]
+        return sorted(set().union(*self.contents[table].folders.values()) - {UNDATED})
 
     def latest_time(self, table: str) -> datetime | None:
-        """Return the table's greatest time, or None if it has none."""
-        return max(self._latest_times(table).values(), default=None) if table in self else None
+        """Return the table's greatest time, or None if it has none or is absent."""
+        return max(self.contents[table].latest_times().values(), default=None) if table in self else None
 
     def folders(self, table: str, days: Collection[str] | None = None) -> list[str]:
-        held = self._tables[table]["folders"]
-        return [name for name in held if days is None or any(day in days for day in held[name])]
+        return [folder for folder, held in self.contents[table].folders.items() if days is None or held.keys() & days]
 
     def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only the folders that hold the given days. Those may hold other days as well."""
         if table not in self:
-            raise LookupError(f"there is no table {table} in {self._folder.path()}")
-        return self._read_folders(table, self.folders(table, days))
+            raise LookupError(f"there is no table {table} in {self.root.path()}")
+        return self.read_folders(table, self.folders(table, days))
 
     def read_since(self, table: str, earliest: datetime) -> DataFrame:
         """Read the rows of ``earliest`` or later, from only the folders that have any."""
-        folders = [name for name, latest in self._latest_times(table).items() if latest >= earliest]
-        return self._read_folders(table, folders).where(F.col(self._tables[table]["by_day"]) >= moment(earliest))
-
-    def _latest_times(self, table: str) -> dict[str, datetime]:
-        times = {name: [*filter(None, held.values())] for name, held in self._tables[table]["folders"].items()}
-        return {name: datetime.fromisoformat(max(held)) for name, held in times.items() if held}
+        contents = self.contents[table]
+        recent = [folder for folder, latest in contents.latest_times().items() if latest >= earliest]
+        return self.read_folders(table, recent).where(F.col(contents.by_day) >= moment(earliest))
 
-    def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
-        schema, paths = self.schema(table), [self._folder.path(name) for name in folders]
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema, paths = self.schema(table), [self.root.path(folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
+    def register_views(self) -> None:
+        """Make every table reachable by name from ``spark.sql`` and ``spark.table``."""
+        for table in self:
+            self.read(table).createOrReplaceTempView(table)
+
 
 class Transaction(Tables):
     """The next version of a store. It sees its own writes; different tables may be written at once."""
 
-    def __init__(self, base: Tables, folder: Folder, written: set[str]):
-        super().__init__(base.spark, folder, base.version + 1, copy.deepcopy(base.state))
+    def __init__(self, base: Tables):
+        super().__init__(base.root, base.version + 1, deepcopy(base.contents), deepcopy(base.notes))
+        self.written: set[str] = set()
         self._base = base
-        self._written = written
 
     @property
     def changed(self) -> bool:
-        return self.state != self._base.state
+        return (self.contents, self.notes) != (self._base.contents, self._base.notes)
 
     def read_added(self, table: str) -> DataFrame:
         """Read only what this transaction has written to a table."""
-        before = self._base.folders(table) if table in self._base else []
-        return self._read_folders(table, sorted(set(self.folders(table)).difference(before)))
+        return self.read_folders(table, [folder for folder in self.folders(table) if folder in self.written])
+
+    def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> set[str]:
+        """Add rows to a table, creating it if needed, and return the days that got rows."""
+        if self.contents.setdefault(table, Contents(rows.schema.jsonValue(), by_day)).by_day != by_day:
+            raise ValueError(f"{table} has another time column; overwrite it to change that")
+        return self._write(table, rows, split=False)
 
     def overwrite(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Create or replace a table."""
-        self.drop(table)
-        self._declare(table, rows, by_day)
+        self.contents[table] = Contents(rows.schema.jsonValue(), by_day)
         self._write(table, rows, split=True)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace several tables without a time column, side by side."""
         in_parallel(self.spark, [partial(self.overwrite, table, rows) for table, rows in tables.items()])
 
-    def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> set[str]:
-        """Add rows to a table, creating it if needed, and return the days that got rows."""
-        self._declare(table, rows, by_day)
-        return self._write(table, rows, split=False)
-
-    def drop(self, table: str) -> None:
-        self._tables.pop(table, None)
-
-    def drop_days(self, table: str, days: Collection[str]) -> None:
-        """Drop the folders that hold nothing but the given days."""
-        held = self._tables[table]["folders"]
-        self._forget(table, [name for name in held if all(day in days for day in held[name])])
-
     def replace_days(self, table: str, days: Collection[str], rows: DataFrame) -> None:
         """Replace all that ``read(table, days)`` returns by ``rows``, which may fall on any day."""
-        self._declare(table, rows, self._tables[table]["by_day"])
-        self._forget(table, self.folders(table, days))
-        self._write(table, rows, split=True)
+        self.replace_folders(table, self.folders(table, days), rows)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Gather small appends: wherever a day has ``min_folders`` of one generation, make one of the next.
+    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame, prefix: str = "") -> None:
+        self.drop_folders(table, folders)
+        self._write(table, rows, split=True, prefix=prefix)
 
-        Called after every append, this keeps the folders few while each row is rewritten only a few times.
-        """
-        for table, entry in self._tables.items():
-            peers = defaultdict(list)
-            for name, days in entry["folders"].items():
-                for day in days:
-                    peers[_generation(name), day].append(name)
-            crowded = {name for names in peers.values() if len(names) >= min_folders for name in names}
-            for generation in set(map(_generation, crowded)):
-                gathered = [name for name in crowded if _generation(name) == generation]
-                self._forget(table, gathered)
-                self._write(table, self._read_folders(table, gathered), split=True, generation=generation + 1)
-
-    def _declare(self, table: str, rows: DataFrame, by_day: str | None) -> None:
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": {}})
-        stored_types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
-        if (stored_types, entry["by_day"]) != (dict(rows.dtypes), by_day):
-            raise ValueError(f"{table} has other columns or partitions; overwrite it to change them")
-
-    def _write(self, table: str, rows: DataFrame, split: bool, generation: int = 0) -> set[str]:
-        by_day, name = self._tables[table]["by_day"], f"{table}/{generation}-{uuid.uuid4().hex}"
+    def drop(self, table: str) -> None:
+        self.contents.pop(table, None)
+
+    def drop_folders(self, table: str, folders: Collection[str]) -> None:
+        for folder in folders:
+            del self.contents[table].folders[folder]
+
+    def _write(self, table: str, rows: DataFrame, split: bool, prefix: str = "") -> set[str]:
+        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in self.schema(table)}:
+            raise ValueError(f"{table} has other columns; overwrite it to change them")
+        by_day, name = self.contents[table].by_day, f"{table}/{prefix}{uuid.uuid4().hex}"
         if by_day and split:
             # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-            dated = rows.withColumn(_DAY, day_label(by_day)).hint("rebalance", _DAY)
-            dated.write.partitionBy(_DAY).parquet(self._folder.path(name))
-            written = {f"{name}/{_DAY}={day}": {day: latest} for day, latest in self._times_in(table, name).items()}
+            dated = rows.withColumn(DAY, day_label(by_day)).hint("rebalance", DAY)
+            dated.write.partitionBy(DAY).parquet(self.root.path(name))
+            written = {f"{name}/{DAY}={day}": {day: latest} for day, latest in self._days_in(table, name).items()}
         else:
-            rows.write.parquet(self._folder.path(name))
-            written = {name: self._times_in(table, name) if by_day else {UNDATED: None}}
-        self._written.update(written)
-        self._tables[table]["folders"].update({folder: held for folder, held in written.items() if held})
+            rows.write.parquet(self.root.path(name))
+            written = {name: self._days_in(table, name) if by_day else {UNDATED: None}}
+        self.written.update(written)
+        self.contents[table].folders.update({folder: days for folder, days in written.items() if days})
         return set().union(*written.values())
 
-    def _times_in(self, table: str, folder: str) -> dict[str, str | None]:
+    def _days_in(self, table: str, folder: str) -> dict[str, str | None]:
         """Return the latest time of each day in a folder. The calendar bounds their number."""
-        by_day = self._tables[table]["by_day"]
-        days = self._read_folders(table, [folder]).groupBy(day_label(by_day)).agg(F.max(by_day).cast(TIME))
+        by_day = self.contents[table].by_day
+        days = self.read_folders(table, [folder]).groupBy(day_label(by_day)).agg(F.max(by_day).cast(TIME))
         return {day: latest and latest.isoformat() for day, latest in days.collect()}
 
-    def _forget(self, table: str, folders: Collection[str]) -> None:
-        for name in folders:
-            del self._tables[table]["folders"][name]
-
 
 class TableStore:
     """A folder of tables, with one writer at a time and any number of readers."""
@@ -204,15 +190,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str | None = None):
         """Open the store at ``path``, or a new one in the shared folder."""
         self.spark = spark
-        self._folder = Folder(spark, path or work_dir(spark, "tables"))
+        self._root = Folder(spark, path or work_dir(spark, "tables"))
         self._known_version = 0
-        self._written: set[str] = set()
-        self._unused_since: dict[str, float] = {}
+        # What this object has written, and since when it has been out of use.
+        self._own: dict[str, float | None] = {}
 
     def latest(self) -> Tables:
         version = self._known_version = self._find_latest_version()
-        state = json.loads(self._folder.read_text(_version_file(version))) if version else {"tables": {}, "notes": {}}
-        return Tables(self.spark, self._folder, version, state)
+        stored = json.loads(self._root.read_text(_version_file(version))) if version else {"tables": {}, "notes": {}}
+        contents = {table: Contents(**fields) for table, fields in stored["tables"].items()}
+        return Tables(self._root, version, contents, stored["notes"])
 
     def read(self, table: str) -> DataFrame:
         return self.latest().read(table)
@@ -223,12 +210,14 @@ class TableStore:
 
         Raises ``FileExistsError`` if another writer published in the meantime.
         """
-        changes = Transaction(self.latest(), self._folder, self._written)
+        changes = Transaction(self.latest())
         yield changes
         if changes.changed:
-            self._folder.publish_text(_version_file(changes.version), json.dumps(changes.state))
-            self._written.add(_version_file(changes.version))
+            text = json.dumps({"tables": changes.contents, "notes": changes.notes}, default=vars)
+            self._root.publish_text(_version_file(changes.version), text)
             self._known_version = changes.version
+            self._own[_version_file(changes.version)] = None
+        self._own.update(dict.fromkeys(changes.written))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -236,50 +225,24 @@ class TableStore:
             changes.overwrite(table, rows)
         return changes.read(table)
 
-    def register_views(self, prefix: str = "") -> None:
-        """Make every table, as it is now, reachable by name from ``spark.sql`` and ``spark.table``."""
-        tables = self.latest()
-        for table in tables:
-            tables.read(table).createOrReplaceTempView(prefix + table)
-
     def free_replaced(self, grace: timedelta = timedelta(0)) -> None:
         """Delete what this object wrote itself and has seen unused for ``grace``, which lets readers finish."""
-        now = time.monotonic()
-        for name in self._written - self._used_folders() - {_version_file(self._known_version)}:
-            if now - self._unused_since.setdefault(name, now) >= grace.total_seconds():
-                self._folder.remove(name)
-                self._written.remove(name)
-                del self._unused_since[name]
-
-    def unused_folders(self) -> list[str]:
-        """List what earlier or failed runs left behind. It can be deleted while no job is running."""
-        used = self._used_folders()
-        partly_used = {name.rpartition("/")[0] for name in used}
-        unused = []
-        for write in (f"{table}/{child}" for table in self.latest() for child in self._folder.children(table)):
-            if write in partly_used:
-                unused += [f"{write}/{child}" for child in self._folder.children(write) if child.startswith(_DAY)]
-            else:
-                unused.append(write)
-        return [self._folder.path(name) for name in unused if name not in used]
-
-    def _used_folders(self) -> set[str]:
-        tables = self.latest()
-        return {name for table in tables for name in tables.folders(table)}
+        tables, now = self.latest(), time.monotonic()
+        used = {_version_file(tables.version), *(folder for table in tables for folder in tables.folders(table))}
+        for name in self._own.keys() - used:
+            unused_since = self._own[name] = self._own[name] or now
+            if now - unused_since >= grace.total_seconds():
+                self._root.remove(name)
+                del self._own[name]
 
     def _find_latest_version(self) -> int:
         """List the versions only if the last known one has been overtaken."""
         known, following = _version_file(self._known_version), _version_file(self._known_version + 1)
-        if self._folder.exists(known) and not self._folder.exists(following):
+        if self._root.exists(known) and not self._root.exists(following):
             return self._known_version
-        names = self._folder.children(_VERSIONS) if self._folder.exists(_VERSIONS) else []
+        names = self._root.children(_VERSIONS) if self._root.exists(_VERSIONS) else []
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
-def _generation(folder: str) -> int:
-    """Tell how many times the rows in a folder have been gathered."""
-    return int(folder.split("/")[1].partition("-")[0])
-
-
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:012d}.json"

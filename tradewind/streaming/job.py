@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tradewind.files import Folder
 from tradewind.session import cached, work_dir
 from tradewind.sinks.store import TableStore, Transaction
+from tradewind.sinks.upkeep import gather_small_folders
 from tradewind.sources.tables import empty_table
 
 EARLIEST = "earliest"
@@ -124,7 +125,7 @@ class StreamJob(ABC):
             self.absorb(batch, changes)
             if publish:
                 self.publish(changes, final=False)
-            changes.compact(FOLDERS_BEFORE_COMPACTION)
+            gather_small_folders(changes, FOLDERS_BEFORE_COMPACTION)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

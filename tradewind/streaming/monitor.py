@@ -15,6 +15,7 @@ from tradewind.plans.fraud.rules import LIMITS, Limits
 from tradewind.schemas import BIGINT, DOUBLE, STRING, TIME, TOPICS, record
 from tradewind.session import in_parallel, work_dir
 from tradewind.sinks.store import TableStore, Transaction
+from tradewind.sinks.upkeep import gather_small_folders
 from tradewind.sources.tables import small_table
 from tradewind.streaming.consumers import Consumer, open_consumers
 from tradewind.streaming.job import FOLDERS_BEFORE_COMPACTION, GRACE_FOR_READERS, StreamJob
@@ -87,7 +88,7 @@ class ConsumerMonitor:
         with self.store.transaction() as changes:
             stamped = [{**row, "sampled_at": sampled_at} for row in rows]
             changes.append(SAMPLES, small_table(self.store.spark, stamped, SAMPLE))
-            changes.compact(FOLDERS_BEFORE_COMPACTION)
+            gather_small_folders(changes, FOLDERS_BEFORE_COMPACTION)
         self.store.free_replaced(GRACE_FOR_READERS)
 
     def _describe(self, consumer: Consumer, now: float) -> dict[str, object]:

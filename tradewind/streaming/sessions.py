@@ -62,7 +62,7 @@ class GapSessions(StreamJob):
             changes.append(SESSIONS, join_spans(spans, self.gap), by_day="ended_at")
         elif oldest := fresh.agg(F.min("event_ts")).first()[0]:
             # A session that ended more than a gap before the oldest new event cannot change.
-            days = changes.days_from(SESSIONS, oldest - self.gap)
+            days = [day for day in changes.days(SESSIONS) if day >= (oldest - self.gap).date().isoformat()]
             changes.replace_days(SESSIONS, days, join_spans(changes.read(SESSIONS, days).unionByName(spans), self.gap))
 
     def publish(self, changes: Transaction, final: bool) -> None:
