@@ -164,6 +164,15 @@ def test_open_live_windows_are_readable_after_every_batch(stream, following, hom
         assert rows_of(live.result()) == [(at(0), 1, 1, 0, 1, 0, 10.0)]
 
 
+def test_live_windows_can_leave_the_state_and_stay_in_the_table(stream, data_dir, home, like_a_cluster):
+    for day in range(3):
+        add_rows(data_dir, behavior_events=[browsed(at(1, days=day))])
+        streams = map(stream, ["behavior_events", "order_events", "payment_events"])
+        live = LiveWindows(*streams, home, forget_after=timedelta(hours=1)).drain()
+    assert rows_of(live.result().select("window_start", "behavior_events")) == [(at(days=day), 1) for day in range(3)]
+    assert live.query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_late_event_joins_two_closed_sessions(stream, following, home):
     sessions = GapSessions(stream("behavior_events"), home)
     with following(sessions) as send:

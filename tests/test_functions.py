@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.amounts import divide_half_even, money, percent, rupees
 from tradewind.functions.text import first_null, mapped, readable_text
 from tradewind.functions.times import (
+    as_instant,
     as_utc,
     clock_text,
     from_epoch_seconds,
@@ -69,7 +70,7 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     assert of_times(clock_text(value())) == ["02:30:19", "23:59:59"]
     assert of_times(to_epoch_seconds(value())) == [Decimal("1741487419.999999"), Decimal("-0.999999")]
     assert of_times(from_epoch_seconds(to_epoch_seconds(value()))) == times
-    assert of_times(as_utc(F.timestamp_seconds(to_epoch_seconds(value())))) == times
+    assert of_times(as_utc(as_instant(value()))) == times
 
 
 def test_payloads_become_readable(spark):

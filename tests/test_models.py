@@ -10,9 +10,10 @@ import pytest
 
 from tests.comparing import assert_same_rows, connect
 from tests.tables import add_rows, at, browsed, order, payment, read_rows
+from tradewind.default_dates import TRAINING_END
 from tradewind.plans.models.anomalies import payment_anomaly_scores
 from tradewind.plans.models.demand import category_demand_forecast
-from tradewind.plans.models.fitting import TRAINING_END, with_chance
+from tradewind.plans.models.fitting import with_chance
 from tradewind.plans.models.outcomes import (
     order_cancellation_model,
     payment_failure_model,

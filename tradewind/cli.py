@@ -54,6 +54,7 @@ OPTION_HELP = {
     "first_day": "first day to forecast; only earlier days are learned from",
     "folder": "output folder of a streaming job",
     "follow": "keep waiting for new data instead of stopping once caught up",
+    "forget_after": "stop updating windows that are this far behind, to bound the state of a very long run",
     "gap": "longest pause within a session",
     "home": "folder in which the job keeps its tables and position; without it, each run starts afresh",
     "interval": "time between micro-batches when following",

@@ -21,9 +21,13 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast(TIME)
 
 
+def interval_text(span: timedelta) -> str:
+    return f"{span // timedelta(microseconds=1)} microseconds"
+
+
 def window_start(time: str, size: timedelta = REPORT_WINDOW) -> Column:
     """Return the start of the epoch-aligned tumbling window that holds ``time``."""
-    return F.window(time, f"{size // timedelta(microseconds=1)} microseconds")["start"]
+    return F.window(time, interval_text(size))["start"]
 
 
 def month_start(time: str) -> Column:
@@ -48,6 +52,11 @@ def as_utc(instant: Column) -> Column:
     return from_epoch_seconds(F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)
 
 
+def as_instant(time: Column) -> Column:
+    """Turn zoneless UTC into a timestamp with a zone."""
+    return F.timestamp_seconds(to_epoch_seconds(time))
+
+
 def parse_iso_time(text: Column, suffix: str = "") -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` plus ``suffix``; other forms and impossible dates give null."""
     return F.when(text.rlike(rf"\A{ISO_PATTERN}{suffix}\z"), text.try_cast(TIME))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import TRAINING_END
 from tradewind.functions.amounts import or_zero
 from tradewind.functions.text import or_unknown
 from tradewind.functions.times import moment
@@ -14,7 +15,7 @@ from tradewind.operators.dedup import last_per_key
 from tradewind.operators.joins import skew_join
 from tradewind.operators.ordering import with_row_number
 from tradewind.plans.fraud.rules import breaks_any, is_active, limit_rules
-from tradewind.plans.models.fitting import TRAINING_END, label_text, log_size
+from tradewind.plans.models.fitting import label_text, log_size
 from tradewind.plans.shop.orders import placements
 from tradewind.session import materialize
 from tradewind.sources.tables import read_table

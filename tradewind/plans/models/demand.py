@@ -7,14 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import FIRST_FORECAST_DAY
 from tradewind.functions.amounts import or_zero
 from tradewind.operators.dedup import distinct_events
-from tradewind.plans.models.fitting import TRAINING_END
 from tradewind.session import materialize
 from tradewind.sources.tables import read_table
 
-_FIRST_FORECAST_DAY = TRAINING_END.date()
-
 
 def daily_demand(events: DataFrame) -> DataFrame:
     """Return the ``units`` ordered per category and day."""
@@ -42,7 +40,7 @@ def forecast(history: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = _FIRST_FORECAST_DAY, days: int = 7
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY, days: int = 7
 ) -> DataFrame:
     """Forecast each category's daily units from the days before ``first_day``, beside the actual ones."""
     demand = materialize(daily_demand(read_table(spark, data_dir, "order_events")))

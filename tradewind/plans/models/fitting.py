@@ -8,7 +8,6 @@ reduce it to one weighted row per combination, and the optimizer's many passes g
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -22,9 +21,6 @@ from tradewind.functions.amounts import or_zero, ratio
 from tradewind.operators.joins import union_all
 from tradewind.session import materialize, work_dir
 
-# By default the shop's models learn from what happened before this time and score what follows.
-TRAINING_END = datetime(2025, 3, 24)
-
 _HASHED_FEATURES = 2**14
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import MARKETPLACE_TRAINING_END, TRAINING_END
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import distinct_events
 from tradewind.plans.fraud.rules import LIMITS
 from tradewind.plans.models.fitting import (
-    TRAINING_END,
     Features,
     band,
     fit_chance,
@@ -85,7 +85,7 @@ def order_cancellation_model(
 
 
 def retail_delivery_days_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: datetime = datetime(2024, 9, 1)
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: datetime = MARKETPLACE_TRAINING_END
 ) -> DataFrame:
     """Learn from the deliveries completed before ``training_end`` how long later purchases will take."""
     orders = deliveries(Staging.over_inputs(spark, data_dir))

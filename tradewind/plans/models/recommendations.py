@@ -19,12 +19,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import TRAINING_END
 from tradewind.functions.amounts import or_zero
 from tradewind.functions.text import or_unknown
 from tradewind.functions.times import moment
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.operators.ordering import with_row_number, with_running_sum
-from tradewind.plans.models.fitting import TRAINING_END, label_text
+from tradewind.plans.models.fitting import label_text
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore
 from tradewind.sources.tables import read_table

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import REVIEW_LOOKUP, REVIEW_SNAPSHOT_RUNS
 from tradewind.functions.times import moment, to_epoch_seconds
 from tradewind.operators.history import snapshot
 from tradewind.operators.ordering import with_previous
@@ -23,7 +24,7 @@ def retail_review_snapshot(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    run_times: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 10, 1), datetime(2025, 7, 1)),
+    run_times: Sequence[datetime] = REVIEW_SNAPSHOT_RUNS,
     checked: Sequence[str] = CHECKED,
 ) -> DataFrame:
     """Snapshot the reviews as they stood at each run time, and return the stored history."""
@@ -44,7 +45,7 @@ def retail_review_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_first.select("review_id", *CHECKED, *span)
 
 
-def retail_reviews_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1, 2)) -> DataFrame:
+def retail_reviews_as_of(spark: SparkSession, data_dir: str, time: datetime = REVIEW_LOOKUP) -> DataFrame:
     """Look up what every review said at ``time``, as if a snapshot had been taken at every load."""
     versions = _versions(spark, data_dir)
     opened = F.col("loaded_at") <= moment(time)

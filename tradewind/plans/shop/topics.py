@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import MESSAGE_EXPIRY
 from tradewind.functions.amounts import or_zero, percent, ratio
 from tradewind.functions.text import mapped
 from tradewind.functions.times import moment, seconds_between
@@ -118,7 +119,7 @@ def topic_retention(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    now: datetime = datetime(2025, 4, 10, 12),
+    now: datetime = MESSAGE_EXPIRY,
     retention: Retention = RETENTION,
 ) -> DataFrame:
     """Archive the message log unless ``home`` has an archive, expire it, and count what each topic has left."""

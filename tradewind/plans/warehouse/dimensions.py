@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import USER_SNAPSHOT_RUNS
 from tradewind.operators.history import is_recorded, snapshot
-from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, REPLAYED_RUNS, landed_before
+from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, landed_before
 from tradewind.plans.warehouse.raw import read_export
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore, Transaction
@@ -52,10 +53,7 @@ def dim_warehouses(spark: SparkSession, data_dir: str, home: str | None = None)
 
 
 def dim_users_snapshot(
-    spark: SparkSession,
-    data_dir: str,
-    home: str | None = None,
-    run_times: Sequence[datetime] = (*REPLAYED_RUNS, datetime(2025, 2, 12)),
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = USER_SNAPSHOT_RUNS
 ) -> DataFrame:
     """At each run time, rebuild the user dimension from the alerts landed by then and extend its history."""
     store = TableStore(spark, home)

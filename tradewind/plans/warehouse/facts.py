@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.default_dates import MERGE_RUNS
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import last_per_key
 from tradewind.operators.merge import upsert
@@ -17,9 +18,6 @@ from tradewind.plans.warehouse.staging import ORIGIN, TIME_COLUMNS, renamed
 from tradewind.sinks.store import Tables, TableStore, Transaction
 from tradewind.sources.tables import read_table
 
-# A replay runs once at each of these times, over the files landed by then, and then over all files.
-REPLAYED_RUNS = (datetime(2025, 2, 5), datetime(2025, 2, 7))
-
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -134,14 +132,14 @@ def landed_before(raw: DataFrame, time: datetime) -> DataFrame:
 
 
 def fct_analytics_incremental(
-    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = MERGE_RUNS
 ) -> DataFrame:
     """Keep the analytics fact current by merging only the summaries newer than its latest time."""
     return replay_merges(TableStore(spark, home), data_dir, ANALYTICS, run_times)
 
 
 def fct_inventory_incremental(
-    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = MERGE_RUNS
 ) -> DataFrame:
     """Keep the inventory fact current by merging newer summaries on time and order count."""
     return replay_merges(TableStore(spark, home), data_dir, INVENTORY, run_times)
@@ -151,7 +149,7 @@ def fct_inventory_count_key(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    run_times: Sequence[datetime] = REPLAYED_RUNS,
+    run_times: Sequence[datetime] = MERGE_RUNS,
     key: Sequence[str] = ("order_events",),
 ) -> DataFrame:
     """Merge the inventory summaries on another key, to see which windows would overwrite each other."""
@@ -160,7 +158,7 @@ def fct_inventory_count_key(
 
 
 def fct_fraud_incremental(
-    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = REPLAYED_RUNS
+    spark: SparkSession, data_dir: str, home: str | None = None, run_times: Sequence[datetime] = MERGE_RUNS
 ) -> DataFrame:
     """Keep the fraud fact current by upserting each alert's latest export if it is newer than the table."""
     return replay_merges(TableStore(spark, home), data_dir, FRAUD, run_times)
@@ -170,7 +168,7 @@ def fct_fraud_lookback(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    run_times: Sequence[datetime] = REPLAYED_RUNS,
+    run_times: Sequence[datetime] = MERGE_RUNS,
     lookback: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Merge alerts with a lookback, so that late files reach the fact and never overwrite newer rows."""

@@ -25,6 +25,9 @@ FILE = ["file_kind", "file_name"]
 # How a value of each type other than string is written.
 _FORMS = {INT: r"-?\d++", BIGINT: r"-?\d++", DOUBLE: r"-?\d++(?:\.\d++)?", TIME: ISO_PATTERN}
 
+# The length up to which a value of that form needs no cast to show that it is in range.
+_SURELY_IN_RANGE = {INT: 9, BIGINT: 18, DOUBLE: 308, TIME: 0}
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _PLAIN_TEXT = '[^",]*+'
 _ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
@@ -97,7 +100,7 @@ def _value(index: int, kind: DataType) -> str:
 def _in_range(index: int, kind: DataType) -> str:
     value = _value(index, kind)
     exists = f"abs({value}) < double('Infinity')" if kind == DOUBLE else f"{value} IS NOT NULL"
-    return f"(get(fields, {index}) = '' OR {exists})"
+    return f"(octet_length(get(fields, {index})) <= {_SURELY_IN_RANGE[kind]} OR {exists})"
 
 
 def _all_in_range(layout: StructType) -> Column:

@@ -1,7 +1,7 @@
 """Figures that are current after every micro-batch: live windows, active users and trending products.
 
 The first two aggregate in Spark's state store. Their state grows with the calendar, not with the
-traffic, so they need no watermark and drop no late row.
+traffic, so by default they have no watermark and drop no late row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.amounts import money, sum_or_zero
 from tradewind.functions.text import or_unknown
-from tradewind.functions.times import REPORT_WINDOW, window_start
+from tradewind.functions.times import REPORT_WINDOW, as_instant, as_utc, interval_text
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.operators.merge import upsert
 from tradewind.session import cached
@@ -30,6 +30,8 @@ _SKETCH_BITS = 14
 
 
 class LiveWindows(StreamJob):
+    """With ``forget_after``, a watermark drops older windows from the state, and any rows that still come for them."""
+
     output_mode = "update"
 
     def __init__(
@@ -39,6 +41,7 @@ class LiveWindows(StreamJob):
         payments: DataFrame,
         home: str | None = None,
         window: timedelta = REPORT_WINDOW,
+        forget_after: timedelta | None = None,
     ):
         status, source = F.col("status"), F.col("source")
         events = union_all(
@@ -48,13 +51,18 @@ class LiveWindows(StreamJob):
                 payments.select("received_at", F.lit("payment").alias("source"), "status"),
             ]
         )
-        windows = events.groupBy(window_start("received_at", window).alias("window_start")).agg(
+        if forget_after:
+            # A watermark needs a time with a zone.
+            zoned = events.withColumn("received_at", as_instant(F.col("received_at")))
+            events = zoned.withWatermark("received_at", interval_text(forget_after))
+        windows = events.groupBy(F.window("received_at", interval_text(window)).alias("window_start")).agg(
             *(F.count_if(source == name).alias(f"{name}_events") for name in ("behavior", "order", "payment")),
             F.count_if((source == "order") & (status == "cancelled")).alias("cancelled_orders"),
             F.count_if((source == "payment") & (status == "failed")).alias("failed_payments"),
             sum_or_zero(money("order_total")).cast("double").alias("total_revenue"),
         )
-        super().__init__(windows, home)
+        start = F.col("window_start.start")
+        super().__init__(windows.withColumn("window_start", as_utc(start) if forget_after else start), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         upsert(changes, LIVE_WINDOWS, batch.repartition(day_label("window_start")), ["window_start"], "window_start")
@@ -120,11 +128,16 @@ class TrendingProducts(StreamJob):
 
 
 def live_window_view(
-    spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP, window: timedelta = REPORT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    run: Run = CATCH_UP,
+    window: timedelta = REPORT_WINDOW,
+    forget_after: timedelta | None = None,
 ) -> DataFrame:
     """Keep a table of arrival-time windows over all three streams, updated while each window is open."""
     streams = (run.stream(spark, data_dir, table) for table in ("behavior_events", "order_events", "payment_events"))
-    return run.result_of(LiveWindows(*streams, home, window))
+    return run.result_of(LiveWindows(*streams, home, window, forget_after))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:
