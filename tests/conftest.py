@@ -50,12 +50,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def like_a_cluster(configure) -> None:
-    """Spread even a few rows over many tasks, broadcast nothing unasked, and work in a zone with summer time."""
+    """Spread even a few rows over many tasks, allow no unasked broadcast or cross join, and have summer time."""
     configure(
         {
             MIN_HOT_ROWS: "1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         }
     )

@@ -2,6 +2,7 @@
 
 import inspect
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from tradewind.streaming.fraud import fraud_detector
 from tradewind.streaming.ingest import topic_archive
 from tradewind.streaming.job import LATEST
 from tradewind.streaming.runs import Run
+from tradewind.streaming.windows import Windowing
 
 STREAMING = {name for name, job in JOBS.items() if "run" in inspect.signature(job).parameters}
 
@@ -119,6 +121,14 @@ def test_dying_between_any_two_steps_exports_each_row_once(spark, data_dir, home
     assert sorted(line[:19] for line in lines) == [at(10).isoformat(), at(20).isoformat()]
 
 
+def test_a_home_serves_one_job_with_one_window_length(spark, data_dir, home):
+    inventory_summary_export(spark, data_dir, home)
+    with pytest.raises(ValueError, match="is the home of InventoryExport"):
+        topic_archive(spark, data_dir, home)
+    with pytest.raises(ValueError, match="window=0:01:00"):
+        inventory_summary_export(spark, data_dir, home, windowing=Windowing(timedelta(minutes=1)))
+
+
 def test_tables_are_not_fed_from_another_position(spark, data_dir, home):
     add_rows(data_dir, topic_messages=[message("any", None)])
     topic_archive(spark, data_dir, home)

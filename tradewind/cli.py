@@ -140,7 +140,9 @@ def _add_option(options: argparse.ArgumentParser, name: str, kind: Any, default:
         kind = get_args(kind)[0]
     if kind in _OPTION_TYPES:
         required = default is inspect.Parameter.empty
-        hint = OPTION_HELP[name] + ("" if required or default in (None, False) else f" (default: {_shown(default)})")
+        hint = OPTION_HELP.get(name, "")
+        if not required and default not in (None, False):
+            hint += f" (default: {_shown(default)})"
         flag = "--" + name.replace("_", "-")
         options.add_argument(flag, required=required, default=default, help=hint, **many, **_OPTION_TYPES[kind])
 

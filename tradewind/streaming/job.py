@@ -71,6 +71,10 @@ class StreamJob(ABC):
     def publish(self, changes: Transaction, final: bool) -> None:
         """Put out what was held back and has become due; everything, if the job is stopping."""
 
+    def fixed_settings(self) -> dict[str, object]:
+        """Return the settings that shape what the job stores, and so must stay the same from run to run."""
+        return {}
+
     def start(self, position: str = EARLIEST, follow: bool = True, interval: timedelta | None = None) -> Self:
         """Start in the background. Without ``follow``, the query ends once it has caught up.
 
@@ -162,7 +166,11 @@ class StreamJob(ABC):
             raise ValueError(f"the start position is {EARLIEST!r} or {LATEST!r}, not {position!r}")
         if position == LATEST and self.output_mode != "append":
             raise ValueError("a job that aggregates in Spark's state store cannot skip its backlog")
+        settings = ", ".join(f"{name}={value}" for name, value in self.fixed_settings().items())
+        identity = f"{type(self).__name__}({settings})"
         with self.transaction() as changes:
+            if changes.notes.setdefault("job", identity) != identity:
+                raise ValueError(f"{self.home.path()} is the home of {changes.notes['job']}, not of {identity}")
             if "batch_id" in changes.notes and not self.home.exists(f"position/offsets/{changes.notes['batch_id']}"):
                 raise RuntimeError(f"the saved position in {self.home.path()} does not belong to the tables there")
             if position == LATEST and "runs" not in changes.notes:

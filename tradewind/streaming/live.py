@@ -63,6 +63,10 @@ class LiveWindows(StreamJob):
         )
         start = F.col("window_start.start")
         super().__init__(windows.withColumn("window_start", as_utc(start) if forget_after else start), home)
+        self.window = window
+
+    def fixed_settings(self) -> dict[str, object]:
+        return {"window": self.window}
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         upsert(changes, LIVE_WINDOWS, batch.repartition(day_label("window_start")), ["window_start"], "window_start")
@@ -115,6 +119,9 @@ class TrendingProducts(StreamJob):
         self.share = share
         self.error = error
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"error": self.error}
+
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         with cached(batch.groupBy("event_day", "product_id").agg(F.count("*").alias("approx_events"))) as counts:
             days = counts.groupBy("event_day").agg(F.sum("approx_events").alias("day_events"))

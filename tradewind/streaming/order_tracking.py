@@ -70,6 +70,9 @@ class PaymentMatcher(StreamJob):
         super().__init__(_placements_and_payments(orders, payments), home)
         self.period = period
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"period": self.period}
+
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         earlier = stored_near(changes, _SEEN, batch, "event_ts", self.period)
         fresh = append_unseen(changes, _SEEN, batch, ["is_payment", "event_id"], "event_ts")
@@ -116,6 +119,9 @@ class PaymentDeadlines(WindowedJob):
         self.period = period
         self.patience += period
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {**super().fixed_settings(), "period": self.period}
+
     def partials(self, batch: DataFrame) -> DataFrame:
         """File a placement under its deadline, so that it comes up when that has passed."""
         time = F.col("event_ts")

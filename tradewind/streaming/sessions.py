@@ -55,6 +55,9 @@ class GapSessions(StreamJob):
         super().__init__(behavior.select("event_id", "received_at", "event_ts", "user_id", cart_add), home)
         self.gap = self.patience = gap
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"gap": self.gap}
+
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "received_at")
         spans = activity_spans(fresh, self.gap)

@@ -88,6 +88,9 @@ class WindowedJob(StreamJob):
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         upsert(changes, REPORTS, self.report(partials), ["window_start"], by_day="window_start")
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"window": self.windowing.window}
+
     def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
         """Tell how far the stream has come, given the start of the last window that has partial results."""
         return last_window
