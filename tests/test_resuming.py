@@ -1,6 +1,7 @@
 """A streaming job gives the same result however its input is cut up and however often it is stopped."""
 
 import inspect
+import itertools
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -55,6 +56,20 @@ def test_restarts_and_replays_change_nothing(spark, tmp_path, name):
     assert_matches_sql(job(spark, data_dir, home), statement(name), data_dir)
 
 
+@for_each_job(["card_testing_bursts", "events_to_warehouse", "inventory_consumer", "sessions_by_gap", "unpaid_orders"])
+def test_putting_results_out_after_every_batch_changes_nothing(spark, tmp_path, name):
+    class FollowToTheEnd(Run):
+        def through(self, *stages):
+            for job in itertools.chain(*stages):
+                job.start(interval=timedelta(0)).query.processAllAvailable()
+                job.stop()
+
+    data_dir = create_tables(tmp_path / name)
+    for part in range(3):
+        deliver(data_dir, part, 3)
+    assert_matches_sql(JOBS[name](spark, data_dir, run=FollowToTheEnd(batch_size=1)), statement(name), data_dir)
+
+
 @for_each_job(["analytics_summary_export", "consumers_run_health", "event_redelivery_dedup", "live_window_view"])
 def test_tasks_that_die_midway_change_nothing(spark, odd_dir, name):
     class FlakyRun(Run):

@@ -9,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.side_by_side import for_each_job
-from tests.tables import add_rows, at, landed_file, message
-from tradewind.commands import retail_raw_load, retail_star_from_raw
+from tests.tables import add_rows, at, landed_file, message, order, payment
+from tradewind.commands import collect_csv_lines, retail_raw_load, retail_star_from_raw
 from tradewind.jobs import JOBS
 from tradewind.plain_sql import statement
 from tradewind.plans.retail.loads import EXTRACTS, retail_strict_load
@@ -20,6 +20,7 @@ from tradewind.plans.warehouse import build
 from tradewind.plans.warehouse.facts import INVENTORY
 from tradewind.plans.warehouse.raw import export_raw_load, read_export
 from tradewind.plans.warehouse.staging import stg_inventory, without_idle_windows
+from tradewind.schemas import TABLES
 from tradewind.sinks.store import TableStore
 from tradewind.sources.csv_files import write_csv
 from tradewind.sources.tables import read_table
@@ -136,6 +137,18 @@ def test_a_build_that_fails_at_its_last_step_leaves_all_tables(spark, data_dir,
     assert rows_of(build.warehouse_full_build(spark, odd_dir, home)) == before
 
 
+def test_exported_files_can_be_collected_for_the_warehouse_and_the_dashboard(spark, data_dir, home, tmp_path):
+    add_rows(data_dir, order_events=[order(at(0)), order(at(10))], payment_events=[payment(amount=300_000.0)])
+    for export in ("analytics_summary_export", "fraud_alert_export"):
+        JOBS[export](spark, data_dir, str(tmp_path / "exports" / export))
+    collected = str(tmp_path / "collected")
+    collect_csv_lines(spark, str(tmp_path / "exports"), collected)
+
+    assert rows_of(JOBS["dashboard_kpis"](spark, collected)) == [(2, 0, 2, 20.0, 1, 0, 0, None)]
+    build.warehouse_update(spark, collected, home, snapshot_time=at(days=1))
+    assert rows_of(TableStore(spark, home).read("snap_users").select("user_id", "valid_from")) == [("u1", at(days=1))]
+
+
 def test_reports_read_the_stored_facts(spark, data_dir, home):
     lines = landed_file("inventory_summary", "stock.csv", [stock(at(0), 8), stock(at(10), 9)])
     lines += landed_file("analytics_summary", "traffic.csv", [f"{at().isoformat()},9,view,p2,toys,2,5.25,10.5,1,1,0"])
@@ -187,3 +200,18 @@ def test_the_star_can_be_built_from_csv_files(spark, odd_dir, home, tmp_path):
         assert_same_rows(spark.table(table), read_table(spark, odd_dir, extract))
     assert_matches_sql(retail_star_from_raw(spark, home), statement("retail_star_build"), odd_dir)
     assert all(spark.table(f"src_{view}").count() > 0 for view in VIEWS)
+
+
+def test_a_review_that_changes_between_two_extracts_gets_a_second_version(spark, data_dir, home, tmp_path):
+    retail_strict_load(spark, data_dir, home)
+    for day, score in enumerate([2, 5]):
+        for extract in EXTRACTS:
+            header = ",".join(name for name in TABLES[extract].names if name != "loaded_at")
+            records = f"r1,o1,{score},,fine,2018-01-18 00:00:00,\n" if extract == "retail_reviews" else ""
+            (tmp_path / extract).mkdir(exist_ok=True)
+            (tmp_path / extract / "extract.csv").write_text(f"{header}\n{records}")
+        retail_raw_load(spark, str(tmp_path), home, loaded_at=at(days=day))
+        retail_star_from_raw(spark, home, snapshot_time=at(days=day))
+
+    history = TableStore(spark, home).read("snap_reviews").select("review_score", "review_creation_date", "valid_to")
+    assert rows_of(history) == [(2, datetime(2018, 1, 18), at(days=1)), (5, datetime(2018, 1, 18), None)]

@@ -64,6 +64,7 @@ OPTION_HELP = {
     "landing_dir": "folder under which CSV files land",
     "lateness": "how far the stream must be past a window before it is reported",
     "limit": "places in the ranking",
+    "loaded_at": "time of this load, for reviews that come without that column",
     "lookback": "also merge records that are this much older than the table's latest",
     "lookup_file": "CSV file of the lookup, with a header",
     "min_failures": "fewest failed payments that are reported",
@@ -78,6 +79,7 @@ OPTION_HELP = {
     "refresh": "time between samples",
     "run_times": "times of the runs, each of which sees what had arrived by then",
     "share": "share of a day's events from which a product is trending",
+    "snapshot_time": "also extend the history, as of this time",
     "strict": "fail the job if a test does not pass",
     "table": "name of the table",
     "test": "not_null or unique",

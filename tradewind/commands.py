@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.expectations import Expectation, profile_tables
 from tradewind.plans.retail.loads import EXTRACTS, load_extracts
+from tradewind.plans.retail.reviews import snapshot_reviews
 from tradewind.plans.retail.staging import Staging
 from tradewind.plans.retail.star import STAR, build_star, load_category_dimension
 from tradewind.schemas import STRING, record
@@ -24,9 +27,11 @@ def collect_csv_lines(spark: SparkSession, landing_dir: str, data_dir: str) -> D
     return lines.groupBy("file_kind").agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines"))
 
 
-def retail_raw_load(spark: SparkSession, csv_dir: str, home: str, crlf: bool = False) -> DataFrame:
+def retail_raw_load(
+    spark: SparkSession, csv_dir: str, home: str, crlf: bool = False, loaded_at: datetime | None = None
+) -> DataFrame:
     """Load the marketplace's seven CSV extracts into typed raw tables."""
-    tables = load_extracts(TableStore(spark, home), csv_dir, line_end="\r\n" if crlf else "\n")
+    tables = load_extracts(TableStore(spark, home), csv_dir, "\r\n" if crlf else "\n", loaded_at)
     return profile_tables(tables, EXTRACTS.values())
 
 
@@ -35,10 +40,13 @@ def retail_category_load(spark: SparkSession, lookup_file: str, home: str) -> Da
     return load_category_dimension(TableStore(spark, home), lookup_file)
 
 
-def retail_star_from_raw(spark: SparkSession, home: str) -> DataFrame:
-    """Rebuild the marketplace star from the raw tables that the loads have stored."""
+def retail_star_from_raw(spark: SparkSession, home: str, snapshot_time: datetime | None = None) -> DataFrame:
+    """Rebuild the marketplace star from the stored raw tables, and extend the review history if asked to."""
     store = TableStore(spark, home)
-    return profile_tables(build_star(store, Staging.over_raw_tables(store.latest())), STAR)
+    staging = Staging.over_raw_tables(store.latest())
+    if snapshot_time:
+        snapshot_reviews(store, staging, snapshot_time)
+    return profile_tables(build_star(store, staging), STAR)
 
 
 def relay_to_kafka(

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tradewind.functions.times import moment
 from tradewind.operators.joins import skew_join
 from tradewind.plans.loading import FileLoad
 from tradewind.schemas import LAYOUTS, TABLES
@@ -31,15 +35,19 @@ UPLOADS = FileLoad(
 )
 
 
-def load_extracts(store: TableStore, csv_dir: str, line_end: str = "\n") -> Tables:
+def load_extracts(store: TableStore, csv_dir: str, line_end: str = "\n", loaded_at: datetime | None = None) -> Tables:
     """Replace the raw tables by the CSV folders ``<csv_dir>/<extract>`` and offer them as views.
 
-    One malformed record fails the load, and all previous raw tables stay.
+    One malformed record fails the load, and all previous raw tables stay. Give ``loaded_at`` if the
+    reviews come without that column.
     """
-    extracts = {
-        table: read_csv(store.spark, f"{csv_dir}/{extract}", TABLES[extract], line_end)
-        for extract, table in EXTRACTS.items()
-    }
+
+    def read_extract(extract: str) -> DataFrame:
+        given = {"loaded_at": moment(loaded_at)} if loaded_at and "loaded_at" in TABLES[extract].names else {}
+        in_files = StructType([field for field in TABLES[extract] if field.name not in given])
+        return read_csv(store.spark, f"{csv_dir}/{extract}", in_files, line_end).withColumns(given)
+
+    extracts = {table: read_extract(extract) for extract, table in EXTRACTS.items()}
     with store.transaction() as changes:
         changes.overwrite_all(extracts)
     changes.register_views()

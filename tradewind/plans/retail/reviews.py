@@ -20,6 +20,13 @@ REVIEW_HISTORY = "snap_reviews"
 CHECKED = ("review_score", "review_comment_message")
 
 
+def snapshot_reviews(store: TableStore, staging: Staging, run_time: datetime, checked: Sequence[str] = CHECKED) -> None:
+    """Record in the store's history how the reviews stood at ``run_time``."""
+    reviews = current_reviews(staging["reviews"].where(F.col("loaded_at") <= moment(run_time)))
+    with store.transaction() as changes:
+        snapshot(changes, REVIEW_HISTORY, reviews, "review_id", checked, run_time)
+
+
 def retail_review_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -29,11 +36,8 @@ def retail_review_snapshot(
 ) -> DataFrame:
     """Snapshot the reviews as they stood at each run time, and return the stored history."""
     store = TableStore(spark, home)
-    loads = Staging.over_inputs(spark, data_dir)["reviews"]
     for run_time in run_times:
-        reviews = current_reviews(loads.where(F.col("loaded_at") <= moment(run_time)))
-        with store.transaction() as changes:
-            snapshot(changes, REVIEW_HISTORY, reviews, "review_id", checked, run_time)
+        snapshot_reviews(store, Staging.over_inputs(spark, data_dir), run_time, checked)
     return store.read(REVIEW_HISTORY)
 
 

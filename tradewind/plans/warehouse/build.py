@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.expectations import Expectation, profile_tables, repeated_values, run_expectations
-from tradewind.plans.warehouse.dimensions import product_dimension, user_dimension, warehouse_dimension
+from tradewind.plans.warehouse.dimensions import product_dimension, snapshot_users, user_dimension, warehouse_dimension
 from tradewind.plans.warehouse.facts import FACTS, LoadRun
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.plans.warehouse.staging import register_staging_views
@@ -54,8 +54,10 @@ def rebuild_warehouse(store: TableStore, lines: DataFrame) -> Tables:
     return changes
 
 
-def update_warehouse(store: TableStore, lines: DataFrame, lookback: timedelta | None = None) -> Tables:
-    """Load the new files, merge them into the facts and rebuild the dimensions, as one change."""
+def update_warehouse(
+    store: TableStore, lines: DataFrame, lookback: timedelta | None = None, snapshot_time: datetime | None = None
+) -> Tables:
+    """Load the new files, merge them into the facts, rebuild the dimensions and snapshot the users, as one change."""
     with store.transaction() as changes:
         EXPORTS.load_new(changes, lines)
         run = LoadRun(changes.notes.get("run_no", 0) + 1)
@@ -63,6 +65,8 @@ def update_warehouse(store: TableStore, lines: DataFrame, lookback: timedelta |
         if changes.changed:
             rebuild_dimensions(changes)
             changes.notes["run_no"] = run.number
+        if snapshot_time:
+            snapshot_users(changes, snapshot_time)
     register_staging_views(changes)
     return changes
 
@@ -77,10 +81,15 @@ def warehouse_full_build(spark: SparkSession, data_dir: str, home: str | None =
 
 
 def warehouse_update(
-    spark: SparkSession, data_dir: str, home: str | None = None, lookback: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    lookback: timedelta | None = None,
+    snapshot_time: datetime | None = None,
 ) -> DataFrame:
     """Bring the event warehouse up to date with the files landed since its last run, and count its rows."""
-    return row_counts(update_warehouse(TableStore(spark, home), read_table(spark, data_dir, "csv_records"), lookback))
+    lines = read_table(spark, data_dir, "csv_records")
+    return row_counts(update_warehouse(TableStore(spark, home), lines, lookback, snapshot_time))
 
 
 def warehouse_data_tests(

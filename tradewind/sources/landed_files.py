@@ -16,14 +16,16 @@ from tradewind.sources.csv_records import FILE
 _RECORD_IDS_PER_LOAD = 2**40
 
 
-def stream_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Stream the lines of the files named ``*<kind>*.csv`` anywhere under ``path``.
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the lines of the CSV files under ``path`` that name their kind in their own name or a folder's.
 
     Each line is taken as one record, so that a line cut off inside quotes damages no other.
     """
-    files = spark.readStream.text(path, pathGlobFilter=f"*{kind}*.csv", recursiveFileLookup=True)
+    files = spark.readStream.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    last_kind_named = F.regexp_extract("_metadata.file_path", f".*({'|'.join(LAYOUTS)})", 1)
     block_start = F.col("_metadata.file_block_start").alias("block_start")
-    return files.select(*_origin(kind), block_start, F.col("value").alias("line_text"))
+    lines = files.select(*_origin(last_kind_named), block_start, F.col("value").alias("line_text"))
+    return lines.where(F.col("file_kind") != "")
 
 
 def stream_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -50,7 +52,7 @@ def number_lines(landed: DataFrame, load_no: int) -> DataFrame:
     return skew_join(numbered, starts, FILE).withColumns(ids).select(*TABLES["csv_records"].names)
 
 
-def _origin(kind: str) -> list[Column]:
+def _origin(kind: Column | str) -> list[Column]:
     return [
         F.lit(kind).alias("file_kind"),
         F.col("_metadata.file_path").alias("file_name"),

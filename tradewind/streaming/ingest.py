@@ -12,7 +12,7 @@ from tradewind.functions.text import first_null
 from tradewind.operators.joins import union_all
 from tradewind.operators.merge import append_unseen
 from tradewind.plans.shop.topics import ARCHIVE
-from tradewind.schemas import BEHAVIOR_TOPIC, LAYOUTS, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
+from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Transaction
 from tradewind.sources.landed_files import number_lines, stream_lines
@@ -88,7 +88,7 @@ class LineCollector(StreamJob):
     """Gathers the lines of landing CSV files in a table ``csv_records``, which makes ``home`` a data folder."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, home: str | None = None):
-        super().__init__(union_all(stream_lines(spark, landing_dir, kind) for kind in LAYOUTS), home)
+        super().__init__(stream_lines(spark, landing_dir), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         self.export(changes, "csv_records.parquet", number_lines(batch, changes.version), write_parquet)
