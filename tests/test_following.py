@@ -95,6 +95,20 @@ def test_late_rows_wait_for_the_next_correction_and_other_windows_are_not_repeat
     assert cycles == [[("10", "1")], [("11", "1")], [("12", "1")], [("10", "3"), ("13", "1")]]
 
 
+def test_silent_windows_can_be_exported_once_each_and_corrected_later(stream, following, home):
+    windowing = Windowing(lateness=timedelta(seconds=15))
+    export = InventoryExport(stream("order_events"), home, windowing, silent_windows=True)
+    with following(export) as send:
+        for second in (0, 45, 65, 12):
+            send(order_events=[order(at(second))])
+    cycles = [[(row[0][14:19], row[1], row[6]) for row in cycle] for cycle in exported_cycles(home, export.kind)]
+    assert cycles == [
+        [("00:10", "1", "w1"), ("00:20", "0", "none")],
+        [("00:30", "0", "none"), ("00:40", "0", "none")],
+        [("00:20", "1", "w1"), ("00:50", "1", "w1"), ("01:00", "0", "none"), ("01:10", "1", "w1")],
+    ]
+
+
 def test_many_small_batches_leave_few_folders(spark, data_dir, home):
     for second in range(20):
         add_rows(data_dir, order_events=[order(at(second))])

@@ -79,6 +79,7 @@ OPTION_HELP = {
     "refresh": "time between samples",
     "run_times": "times of the runs, each of which sees what had arrived by then",
     "share": "share of a day's events from which a product is trending",
+    "silent_windows": "also export a row for every window without events",
     "snapshot_time": "also extend the history, as of this time",
     "strict": "fail the job if a test does not pass",
     "table": "name of the table",

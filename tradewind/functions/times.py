@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tradewind.schemas import EPOCH_SECONDS, TIME
 
+EPOCH = datetime(1970, 1, 1)
 REPORT_WINDOW = timedelta(seconds=10)
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def moment(time: datetime) -> Column:
     """Return a naive UTC datetime as a literal."""
@@ -40,11 +39,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def to_epoch_seconds(time: Column) -> Column:
-    return seconds_between(moment(_EPOCH), time)
+    return seconds_between(moment(EPOCH), time)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return moment(_EPOCH) + F.make_dt_interval(secs=seconds)
+    return moment(EPOCH) + F.make_dt_interval(secs=seconds)
 
 
 def as_utc(instant: Column) -> Column:

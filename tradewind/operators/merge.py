@@ -29,6 +29,9 @@ def upsert(
         changes.append(table, rows, by_day)
         return
     with cached(rows):
+        # Counting also tells Spark the size of the rows, so that few of them never make it shuffle the table.
+        if not rows.count():
+            return
         keys = rows.select(*key)
         searched = changes.read(table, days_of(rows, by_day) if by_day in key else None)
         touched = days_of(searched.join(keys, list(key), "left_semi"), by_day)

@@ -7,18 +7,20 @@ figures, in a later cycle, and readers keep the row of the latest cycle.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradewind.functions.times import EPOCH, moment
 from tradewind.operators.dedup import last_per_key
+from tradewind.operators.joins import union_all
 from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
 from tradewind.plans.shop.summaries import analytics_facets, analytics_summary, inventory_facets, inventory_summary
 from tradewind.schemas import BIGINT, LAYOUTS, record
 from tradewind.session import work_dir
-from tradewind.sinks.store import Transaction
+from tradewind.sinks.store import Tables, Transaction
 from tradewind.sources.csv_files import read_csv, write_csv
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
@@ -29,14 +31,31 @@ EXPORT_INTERVAL = timedelta(seconds=60)
 
 
 class SummaryExport(WindowedJob):
-    """Exports the report of a stream of facets into the folder named like its ``kind`` of file."""
+    """Exports the report of a stream of facets into the folder named like its ``kind`` of file.
+
+    With ``silent_windows``, each window without events between two others gets a row of zeros and ``none``.
+    """
 
     kind: str
     interval = EXPORT_INTERVAL
 
+    def __init__(self, facets: DataFrame, home: str | None, windowing: Windowing, silent_windows: bool):
+        super().__init__(facets, home, windowing)
+        self.silent_windows = silent_windows
+
     def partials(self, batch: DataFrame) -> DataFrame:
         return batch
 
+    def newly_closed(self, tables: Tables, after: datetime | None, until: datetime) -> DataFrame:
+        tallies, size = super().newly_closed(tables, after, until), self.windowing.window
+        if not self.silent_windows:
+            return tallies
+        if "exports" not in tables.notes:
+            after = tallies.agg(F.min("window_start")).first()[0] or until
+        numbers = self.spark.range((after - EPOCH) // size + 1, (until - EPOCH) // size + 1)
+        # A tally of nothing is enough to give a window its row.
+        return union_all([tallies, numbers.select((moment(EPOCH) + F.col("id") * size).alias("window_start"))])
+
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
         summary = self.report(partials).withColumn("timestamp", F.col("window_start") + self.windowing.window)
         self.export(changes, self.kind, summary.select(*LAYOUTS[self.kind].names), write_csv)
@@ -53,9 +72,14 @@ class AnalyticsExport(SummaryExport):
     kind = "analytics_summary"
 
     def __init__(
-        self, behavior: DataFrame, orders: DataFrame, home: str | None = None, windowing: Windowing = BY_EVENT_TIME
+        self,
+        behavior: DataFrame,
+        orders: DataFrame,
+        home: str | None = None,
+        windowing: Windowing = BY_EVENT_TIME,
+        silent_windows: bool = False,
     ):
-        super().__init__(analytics_facets(behavior, orders, windowing.window), home, windowing)
+        super().__init__(analytics_facets(behavior, orders, windowing.window), home, windowing, silent_windows)
 
     def report(self, partials: DataFrame) -> DataFrame:
         return analytics_summary(partials)
@@ -64,8 +88,14 @@ class AnalyticsExport(SummaryExport):
 class InventoryExport(SummaryExport):
     kind = "inventory_summary"
 
-    def __init__(self, orders: DataFrame, home: str | None = None, windowing: Windowing = BY_EVENT_TIME):
-        super().__init__(inventory_facets(orders, windowing.window), home, windowing)
+    def __init__(
+        self,
+        orders: DataFrame,
+        home: str | None = None,
+        windowing: Windowing = BY_EVENT_TIME,
+        silent_windows: bool = False,
+    ):
+        super().__init__(inventory_facets(orders, windowing.window), home, windowing, silent_windows)
 
     def report(self, partials: DataFrame) -> DataFrame:
         return inventory_summary(partials)
@@ -92,10 +122,11 @@ def analytics_summary_export(
     home: str | None = None,
     run: Run = CATCH_UP,
     windowing: Windowing = BY_EVENT_TIME,
+    silent_windows: bool = False,
 ) -> DataFrame:
     """Summarize behavior and orders per window, append the rows to CSV files, and read those back."""
     behavior, orders = (run.stream(spark, data_dir, table) for table in ("behavior_events", "order_events"))
-    return run.result_of(AnalyticsExport(behavior, orders, home, windowing))
+    return run.result_of(AnalyticsExport(behavior, orders, home, windowing, silent_windows))
 
 
 def inventory_summary_export(
@@ -104,9 +135,10 @@ def inventory_summary_export(
     home: str | None = None,
     run: Run = CATCH_UP,
     windowing: Windowing = BY_EVENT_TIME,
+    silent_windows: bool = False,
 ) -> DataFrame:
     """Summarize stock movement per window, append the rows to CSV files, and read those back."""
-    return run.result_of(InventoryExport(run.stream(spark, data_dir, "order_events"), home, windowing))
+    return run.result_of(InventoryExport(run.stream(spark, data_dir, "order_events"), home, windowing, silent_windows))
 
 
 def fraud_alert_export(

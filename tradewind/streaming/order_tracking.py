@@ -11,6 +11,7 @@ from tradewind.functions.times import moment, seconds_between, window_start
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.operators.merge import append_unseen, stored_near, upsert
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
+from tradewind.session import cached
 from tradewind.sinks.store import Tables, Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -148,15 +149,22 @@ class PaymentDeadlines(WindowedJob):
         )
 
     def emit(self, changes: Transaction, partials: DataFrame) -> None:
+        """Settle the orders with news from all their events. A payment counts however long before it came."""
         history = changes.read(PARTIALS)
-        if REPORTS in changes:
-            history = skew_join(history, partials.select("order_id").distinct(), ["order_id"], "left_semi")
-        settled = F.col("placed_at") + self.period < moment(closed_until(changes) + self.windowing.window)
-        upsert(changes, REPORTS, self.report(history).where(settled), ["order_id"], by_day="placed_at")
+        if REPORTS not in changes:
+            self._settle(changes, history)
+            return
+        with cached(partials.select("order_id").distinct()) as orders:
+            if orders.count():
+                self._settle(changes, skew_join(history, orders, ["order_id"], "left_semi"))
 
     def result(self) -> DataFrame:
         return super().result().where(~F.col("paid")).drop("paid")
 
+    def _settle(self, changes: Transaction, events: DataFrame) -> None:
+        is_due = F.col("placed_at") + self.period < moment(closed_until(changes) + self.windowing.window)
+        upsert(changes, REPORTS, self.report(events).where(is_due), ["order_id"], by_day="placed_at")
+
 
 def order_current_state(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:
     """Keep a table of every order's current state. A late event never overwrites a newer state."""

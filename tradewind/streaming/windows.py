@@ -95,6 +95,11 @@ class WindowedJob(StreamJob):
         """Tell how far the stream has come, given the start of the last window that has partial results."""
         return last_window
 
+    def newly_closed(self, tables: Tables, after: datetime | None, until: datetime) -> DataFrame:
+        """Return the partial results of the windows that start later than ``after`` and no later than ``until``."""
+        unreported = tables.read_since(PARTIALS, after + timedelta.resolution) if after else tables.read(PARTIALS)
+        return unreported.where(F.col("window_start") <= moment(until)).drop("late_in")
+
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         """Store the partial results. Those of a reported window are stamped with the version they came in."""
         reported = closed_until(changes)
@@ -111,8 +116,7 @@ class WindowedJob(StreamJob):
             return
         reported, held_back = closed_until(changes), self.windowing.window + self.windowing.lateness
         until = close_until(changes, last_window if final else self.stream_time(changes, last_window) - held_back)
-        unreported = changes.read_since(PARTIALS, reported + timedelta.resolution if reported else datetime.min)
-        due = unreported.where(F.col("window_start") <= moment(until)).drop("late_in")
+        due = self.newly_closed(changes, reported, until)
         if reported and (final or time.monotonic() >= self._next_correction):
             due = due.unionByName(self._take_corrections(changes))
         if not due.isEmpty():
