@@ -39,11 +39,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replace an existing one."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
@@ -55,7 +58,7 @@ class Folder:
         if not self._fs.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"could not publish {self.path(name)}")
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
         """Remove a file or folder that the caller wrote in this run."""
         self._fs.delete(self._locate(name), True)
 

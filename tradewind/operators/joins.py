@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# The session setting for the most rows that ``broadcast_if_few`` sends to every executor, and its default.
+MAX_BROADCAST_ROWS = "spark.tradewind.maxBroadcastRows"
+_DEFAULT_MAX_BROADCAST_ROWS = "4000000"
+
 
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys in such a way that adaptive execution can split a hot key over many tasks.
@@ -19,11 +23,19 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     prevents it. Joining on the key's hash as well changes no result but gives the join shuffles of
     its own. Spark still broadcasts a side that it measures to be small.
     """
-    key_hash = F.xxhash64(*key)
+    # Equal values of different types hash differently, so both sides hash the type that they compare in.
+    compared = left.select(*key).union(right.select(*key)).schema
+    key_hash = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in compared))
     joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [*key, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count stored rows of a few fixed-width columns, and mark them for broadcast unless they are too many."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS))
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables or streams by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)

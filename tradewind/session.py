@@ -12,7 +12,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewind.files import Folder
+
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +67,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a ``materialize`` for steps that are needed only within the block, and free them at its end."""
+    folder = Folder(spark, work_dir(spark, "scratch"))
+    try:
+        yield lambda rows: materialize(rows, folder.path(uuid.uuid4().hex))
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""
