@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.session import materialize, work_dir
+from tradewind.session import materialize, scratch, work_dir
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -22,24 +22,29 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "neighbor"), reverse))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """Label every linked node of the undirected edges ``(node, neighbor)`` with a ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
     merges into the one that a hash ranks first among itself and its neighbors. The graph shrinks by a
     constant share per pass in expectation, so even long chains take logarithmically many passes.
+
+    ``finish`` can spare the last passes: it labels what is left once a pass leaves at most ``finish_edges``.
     """
-    remaining = materialize(both_ways(edges))
-    merges: list[DataFrame] = []
-    while not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, pass_no=len(merges)))
-        remaining = materialize(_contract(remaining, merges[-1]))
-
-    labels = remaining.select("node", F.col("neighbor").alias("component")).limit(0)
-    for merge in reversed(merges):
-        resolved = skew_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
-        labels = resolved.select("node", F.coalesce("component", "target").alias("component"))
-    return materialize(labels)
+    with scratch(edges.sparkSession) as keep:
+        remaining = keep(both_ways(edges))
+        merges: list[DataFrame] = []
+        while (left := remaining.count()) > (finish_edges if finish and merges else 0):
+            merges.append(_merge_targets(remaining, pass_no=len(merges)))
+            remaining = keep(_contract(remaining, merges[-1]))
+
+        labels = finish(remaining) if left else remaining.select("node", F.col("neighbor").alias("component")).limit(0)
+        for merge in reversed(merges):
+            resolved = skew_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
+            labels = resolved.select("node", F.coalesce("component", "target").alias("component"))
+        return materialize(labels)
 
 
 def nearest_sources(sources: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
-# The session setting for the most rows that ``broadcast_if_few`` sends to every executor, and its default.
+# The session setting for the most narrow rows that are sent to every executor, and its default.
 MAX_BROADCAST_ROWS = "spark.tradewind.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = "4000000"
 
@@ -30,10 +30,14 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     return joined.drop(_KEY_HASH)
 
 
+def fit_for_broadcast(rows: DataFrame) -> bool:
+    """Count stored rows of a few fixed-width columns, and tell whether every executor can hold them."""
+    return rows.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count stored rows of a few fixed-width columns, and mark them for broadcast unless they are too many."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Mark such rows for broadcast if they are few enough. Otherwise a join with them shuffles as usual."""
+    return F.broadcast(rows) if fit_for_broadcast(rows) else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
