@@ -8,6 +8,8 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.tables import add_rows, order, payment, read_rows
+from tradewind import session
+from tradewind.plans.fraud import rings
 from tradewind.plans.fraud.rings import PayerLinks, alert_link_distance, distances_from, find_rings, payer_rings
 from tradewind.sources.tables import read_table
 
@@ -77,15 +79,58 @@ def test_crowded_orders_change_no_result(spark, data_dir, like_a_cluster, crowd)
     assert_same_rows(distances_from(flagged, links), plain_distances(users[:6], all_links(data_dir)))
 
 
-def test_a_long_chain_is_followed_to_its_end(spark, data_dir):
-    users = [f"u{number:02d}" for number in random.Random(4).sample(range(41), 41)]
-    steps = list(itertools.pairwise(users))
-    alerts = [payment(user_id=user, amount=60_000.0, account_age_days=1) for user in (users[0], users[-1])]
+def link_in_turn(data_dir, *paths):
+    """Let each user of a path pay for an order of the one before."""
+    steps = [step for path in paths for step in itertools.pairwise(path)]
     add_rows(
         data_dir,
-        order_events=[order(order_id=f"of {buyer}", user_id=buyer) for buyer, _ in steps],
-        payment_events=[payment(order_id=f"of {buyer}", user_id=payer) for buyer, payer in steps] + alerts,
+        order_events=[order(order_id=f"{buyer} {payer}", user_id=buyer) for buyer, payer in steps],
+        payment_events=[payment(order_id=f"{buyer} {payer}", user_id=payer) for buyer, payer in steps],
     )
+
+
+def flag(data_dir, *users):
+    add_rows(data_dir, payment_events=[payment(user_id=user, amount=60_000.0, account_age_days=1) for user in users])
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """Every intermediate table that is written."""
+    written, materialize = [], session.materialize
+
+    def record(*arguments):
+        written.append(stored := materialize(*arguments))
+        return stored
+
+    for module in (session, rings):
+        monkeypatch.setattr(module, "materialize", record)
+    return written
+
+
+def test_a_long_chain_is_followed_to_its_end(spark, data_dir):
+    users = [f"u{number:02d}" for number in random.Random(4).sample(range(41), 41)]
+    link_in_turn(data_dir, users)
+    flag(data_dir, users[0], users[-1])
     links = all_links(data_dir)
     assert_same_rows(payer_rings(spark, data_dir), plain_rings(links))
     assert_same_rows(alert_link_distance(spark, data_dir), plain_distances({users[0], users[-1]}, links))
+
+
+def test_a_thousand_links_take_few_passes(spark, data_dir, steps):
+    chain = [f"u{number}" for number in range(1001)]
+    detour, loop, bare_circle = ["u100", "d1", "d2", "u700"], ["u900", "l1", "l2", "u900"], ["c1", "c2", "c3", "c1"]
+    twigs = [[f"u{number}", f"t{number}"] for number in (10, 20, 30)]
+    link_in_turn(data_dir, chain, detour, loop, bare_circle, *twigs)
+    flag(data_dir, "u0")
+    assert_same_rows(alert_link_distance(spark, data_dir), plain_distances({"u0"}, all_links(data_dir)))
+    assert len(steps) < 30
+
+
+def test_small_crowds_within_a_large_one_cause_no_pairs(spark, data_dir, steps):
+    def parties(make, role):
+        return [make(order_id=name, user_id=f"{role}{n}") for n in range(600) for name in ("hot", f"small{n // 10}")]
+
+    add_rows(data_dir, order_events=parties(order, "buyer"), payment_events=parties(payment, "payer"))
+    degrees = PayerLinks(*(read_table(spark, data_dir, table) for table in ("order_events", "payment_events"))).degrees()
+    assert [tuple(row) for row in degrees.groupBy("linked_users").count().collect()] == [(600, 1200)]
+    assert max(step.count() for step in steps) <= 2400

@@ -7,12 +7,13 @@ at most. Both searches go on until they are done; neither has a limit on passes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.session import materialize, scratch, work_dir
+from tradewind.session import Keep, materialize, scratch
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -47,20 +48,67 @@ def connected_components(
         return materialize(labels)
 
 
-def nearest_sources(sources: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def nearest_sources(
+    sources: DataFrame, links: DataFrame, hub_members: DataFrame, through_hubs: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Return ``node``, ``hops`` and the smallest nearest ``source`` for all that the sources reach.
 
-    ``step`` carries rows ``(node, source)`` across one undirected link. A neighbor of the frontier
-    that was reached before lies on one of the last two levels, so older levels are not read again.
+    ``links`` are stored edges in both directions. The ``hub_members`` have further, unlisted links, across
+    which ``through_hubs`` carries such rows. Chains are first crossed by pointer doubling, so the search
+    takes a pass per junction on the way, not per link. Now and then it drops the links into settled nodes.
     """
-    spark = sources.sparkSession
-    folder = work_dir(spark, "levels")
-    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct(), f"{folder}/hops=0")]
-    while not levels[-1].isEmpty():
-        reached = step(levels[-1]).groupBy("node").agg(F.min("source").alias("source"))
-        new = reached.join(union_all(levels[-2:]).select("node"), "node", "left_anti")
-        levels.append(materialize(new, f"{folder}/hops={len(levels)}"))
-    return spark.read.schema(levels[0].schema).parquet(folder).select("node", "hops", "source")
+    hops = F.col("hops")
+    with scratch(links.sparkSession) as keep:
+        known = keep(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())
+        walks = _walks_to_junctions(links, known.select("node").union(hub_members.select("node")), keep)
+        between, news = walks.where(~F.col("in_chain")), known
+        for pass_no in count(1):
+            if (nearest := news.agg(F.min(hops)).first()[0]) is None:
+                break
+            if pass_no >= 4 and pass_no.bit_count() == 1:
+                between = keep(skew_join(between, known.where(hops <= nearest), ["node"], "left_anti"))
+            offers = _offers(between, news).unionByName(through_hubs(news)).withColumn("is_news", F.lit(True))
+            best = keep(_best(offers.unionByName(known.withColumn("is_news", F.lit(False)))))
+            known, news = best.drop("is_news"), best.where("is_news").drop("is_news")
+        return materialize(known.unionByName(_best(_offers(walks.where("in_chain"), known))))
+
+
+def _offers(walks: DataFrame, reached: DataFrame) -> DataFrame:
+    """Offer each node what was found for the end of its walks."""
+    joined = skew_join(walks, reached.withColumnRenamed("node", "end"), ["end"])
+    return joined.select("node", (F.col("hops") + F.col("length")).alias("hops"), "source")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct(*offers.drop("node").columns)).alias("best")).select("node", "best.*")
+
+
+def _walks_to_junctions(links: DataFrame, junctions: DataFrame, keep: Keep) -> DataFrame:
+    """Follow each link of a ``node`` to the first junction, its ``end``, and tell the ``length`` of that walk.
+
+    A node is ``in_chain`` unless it has more than two links or is among the given junctions. Every pass
+    doubles the walks that are under way. Walks into a dead end or round a bare circle lead nowhere.
+    """
+    ends = links.groupBy("node").agg(F.array(F.min("neighbor"), F.max("neighbor")).alias("both"), F.count("*").alias("n"))
+    chain = keep(ends.where(F.col("n") <= 2).join(junctions.distinct(), "node", "left_anti").select("node", "both"))
+    both = F.col("both")
+    starts = skew_join(links, chain, ["node"], "left").select("node", "neighbor", both.isNotNull().alias("in_chain"))
+    steps = skew_join(starts, chain.withColumnRenamed("node", "neighbor"), ["neighbor"], "left")
+    walks = steps.where(both.isNull() | (both[0] != both[1])).select(
+        *starts.columns,
+        F.col("neighbor").alias("end"),
+        F.get(F.array_remove(both, F.col("node")), 0).alias("onward"),
+        F.lit(1).alias("length"),
+    )
+
+    walks, before = keep(walks), None
+    while (left := (under_way := walks.where(F.col("onward").isNotNull())).count()) not in (0, before):
+        rest = F.struct("end", "onward", "length").alias("rest")
+        sequels = walks.select(F.col("node").alias("end"), F.col("neighbor").alias("onward"), rest)
+        length = (F.col("length") + F.col("rest.length")).alias("length")
+        doubled = under_way.join(sequels, ["end", "onward"]).select(*starts.columns, "rest.end", "rest.onward", length)
+        walks, before = keep(walks.where(F.col("onward").isNull()).union(doubled)), left
+    return walks.where(F.col("onward").isNull()).select("node", "end", "length", "in_chain")
 
 
 def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:

@@ -7,7 +7,7 @@ order stays a hub through which its buyers reach its payers. Results are exact e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.graph import both_ways, connected_components, nearest_sources
@@ -18,6 +18,9 @@ from tradewind.sources.tables import read_table
 
 _SIDE = ["order_id", "pays"]
 
+# A user's main crowds are those that link them to more than this share of what their largest does.
+_MAIN_SHARE = 0.5
+
 
 class PayerLinks:
     """The links between users. An order is crowded if both of its sides have more than ``crowd`` users."""
@@ -25,8 +28,8 @@ class PayerLinks:
     def __init__(self, orders: DataFrame, payments: DataFrame, crowd: int = 8):
         self._parties = materialize(_parties_of_linking_orders(orders, payments))
         crowded = F.col("smaller_side") > crowd
-        self._crowds = self._parties.where(crowded).select(*_SIDE, "node")
-        self._has_crowds = not self._crowds.isEmpty()
+        self._has_crowds = not self._parties.where(crowded).isEmpty()
+        self._crowds = self._parties.where(crowded & self._has_crowds).select(*_SIDE, "node", "opposite")
 
         # One side is small here, so an order has at most ``crowd`` links per party.
         ordinary = self._parties.where(~crowded)
@@ -38,38 +41,54 @@ class PayerLinks:
         """Tie each party to one user of its order, which connects the same users as all links do."""
         return self._parties.select("node", F.col("first_user").alias("neighbor"))
 
-    def step(self, frontier: DataFrame) -> DataFrame:
-        """Carry rows ``(node, source)`` across one link. A crowd passes on only its smallest source."""
-        direct = skew_join(self._listed, frontier, ["node"]).select(F.col("neighbor").alias("node"), "source")
-        if not self._has_crowds:
-            return direct
-        entered = skew_join(self._crowds, frontier, ["node"]).groupBy(*_SIDE).agg(F.min("source").alias("source"))
-        return direct.unionByName(self._across(entered).select("node", "source"))
+    def nearest(self, sources: DataFrame) -> DataFrame:
+        """Return ``node``, ``hops`` and the smallest nearest ``source`` for all users that the sources reach."""
+        return nearest_sources(sources, self._listed, self._crowds, self._through_crowds)
 
     def degrees(self) -> DataFrame:
         """Count for each ``node`` the distinct users linked to it, as ``linked_users``."""
         counts = self._links_beside_crowds() if self._has_crowds else self._listed.withColumn("links", F.lit(1))
         return counts.groupBy("node").agg(F.sum("links").alias("linked_users"))
 
+    def _through_crowds(self, reached: DataFrame) -> DataFrame:
+        """A side of a crowd passes on only its nearest source."""
+        entered = skew_join(self._crowds, reached, ["node"])
+        nearest = entered.groupBy(*_SIDE).agg(F.min(F.struct("hops", "source")).alias("best"))
+        return self._across(nearest).select("node", (F.col("best.hops") + 1).alias("hops"), "best.source")
+
     def _across(self, sides: DataFrame) -> DataFrame:
         """Join sides of crowded orders with the users on the other side."""
-        return skew_join(self._crowds, sides.withColumn("pays", ~F.col("pays")), _SIDE)
+        return skew_join(self._crowds.drop("opposite"), sides.withColumn("pays", ~F.col("pays")), _SIDE)
 
     def _links_beside_crowds(self) -> DataFrame:
-        """Users on the same sides of the same crowds form a cohort, whose neighbors are listed only once."""
-        fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_SIDE)).alias(f"hash_{seed}") for seed in range(3)))
-        members = materialize(self._crowds.groupBy("node").agg(fingerprint.alias("cohort")))
-        examples = members.groupBy("cohort").agg(F.min("node").alias("node"))
-        sides = skew_join(self._crowds, examples, ["node"]).drop("node")
-        reach = materialize(self._across(sides).select("cohort", F.col("node").alias("neighbor")).distinct())
-
-        through_crowds = skew_join(members, reach.groupBy("cohort").agg(F.count("*").alias("links")), ["cohort"])
-        reaching_self = members.withColumn("neighbor", F.col("node")).join(reach, ["cohort", "neighbor"], "left_semi")
-        listed = skew_join(self._listed, members, ["node"], "left")
-        only_listed = skew_join(listed, reach, ["cohort", "neighbor"], "left_anti")
-        return union_all(
-            [through_crowds, reaching_self.withColumn("links", F.lit(-1)), only_listed.withColumn("links", F.lit(1))]
-        )
+        """Users with the same main crowds form a cohort, whose neighbors are listed only once.
+
+        Smaller crowds therefore never split a large one's users up. They add only the neighbors that
+        the cohort lacks, once for each circle of users who share all their crowds.
+        """
+        largest = self._crowds.groupBy("node").agg(F.max("opposite").alias("largest"))
+        is_main = F.col("opposite") > F.col("largest") * _MAIN_SHARE
+        sides = skew_join(self._crowds, largest, ["node"]).select(*_SIDE, "node", is_main.alias("is_main"))
+        groups = [_fingerprint(F.col("is_main")).alias("cohort"), _fingerprint(F.lit(True)).alias("circle")]
+        members = materialize(sides.groupBy("node").agg(*groups))
+        sides = skew_join(sides, members, ["node"])
+
+        def neighbors(of_sides: DataFrame, *group: str) -> DataFrame:
+            opposite = self._across(of_sides.select(*_SIDE, *group).distinct())
+            return opposite.select(*group, F.col("node").alias("neighbor")).distinct()
+
+        main = materialize(neighbors(sides.where("is_main"), "cohort"))
+        others = neighbors(sides.where(~F.col("is_main")), "cohort", "circle")
+        further = materialize(skew_join(others, main, ["cohort", "neighbor"], "left_anti").drop("cohort"))
+
+        # Every member is given a link to themselves, which is then counted once and taken off again.
+        itself = members.withColumn("neighbor", F.col("node"))
+        listed = skew_join(self._listed, members, ["node"], "left").unionByName(itself)
+        counts = [itself.withColumn("links", F.lit(-1))]
+        for group, reach in {"cohort": main, "circle": further}.items():
+            counts.append(skew_join(members, reach.groupBy(group).agg(F.count("*").alias("links")), [group]))
+            listed = listed.join(reach, [group, "neighbor"], "left_anti")
+        return union_all([*counts, listed.withColumn("links", F.lit(1))])
 
 
 def find_rings(links: PayerLinks) -> DataFrame:
@@ -80,7 +99,7 @@ def find_rings(links: PayerLinks) -> DataFrame:
 
 
 def distances_from(flagged: DataFrame, links: PayerLinks) -> DataFrame:
-    reached = nearest_sources(flagged.select(F.col("user_id").alias("node")), links.step)
+    reached = links.nearest(flagged.select(F.col("user_id").alias("node")))
     return reached.withColumnsRenamed({"node": "user_id", "source": "nearest_flagged"})
 
 
@@ -95,6 +114,12 @@ def alert_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances_from(flagged, _read_links(spark, data_dir))
 
 
+def _fingerprint(counts: Column) -> Column:
+    """Aggregate: 192 bits that stand for a set of sides of orders."""
+    hashes = [F.when(counts, F.xxhash64(F.lit(seed), *_SIDE)) for seed in range(3)]
+    return F.array(*map(F.bit_xor, hashes))
+
+
 def _read_links(spark: SparkSession, data_dir: str) -> PayerLinks:
     return PayerLinks(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "payment_events"))
 
@@ -108,9 +133,12 @@ def _parties_of_linking_orders(orders: DataFrame, payments: DataFrame) -> DataFr
         for events, pays in [(orders, False), (payments, True)]
     ).distinct()
     sizes = parties.groupBy("order_id").agg(
-        F.least(F.count_if("pays"), F.count_if(~F.col("pays"))).alias("smaller_side"),
+        F.count_if("pays").alias("payers"),
+        F.count_if(~F.col("pays")).alias("buyers"),
         F.min("node").alias("first_user"),
         F.max("node").alias("last_user"),
     )
+    sizes = sizes.withColumn("smaller_side", F.least("payers", "buyers"))
     linking = sizes.where((F.col("smaller_side") > 0) & (F.col("first_user") != F.col("last_user")))
-    return skew_join(parties, linking.drop("last_user"), ["order_id"])
+    opposite = F.when(F.col("pays"), F.col("buyers")).otherwise(F.col("payers")).alias("opposite")
+    return skew_join(parties, linking, ["order_id"]).select(*_SIDE, "node", "first_user", "smaller_side", opposite)
