@@ -7,6 +7,7 @@ reduce it to one weighted row per combination, and the optimizer's many passes g
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -21,8 +22,11 @@ from tradewind.functions.amounts import or_zero, ratio
 from tradewind.operators.joins import union_all
 from tradewind.session import materialize, work_dir
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
+
 _HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 
 Features = Mapping[str, Column]
@@ -43,18 +47,30 @@ def band(value: Column) -> Column:
     return F.floor(value).cast("string")
 
 
-def fit_chance(rows: DataFrame, features: Features, outcome: str, model_dir: str | None = None) -> str:
+def fit_chance(
+    rows: DataFrame,
+    features: Features,
+    outcome: str,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> str:
     """Fit the chance that the boolean ``outcome`` is true, save the model in a new folder, and return that."""
     examples = rows.groupBy(*_named(features), F.col(outcome).cast("double").alias("label")).count()
     # One featureless example of each outcome keeps the fit defined when the history lacks either.
-    return _fit(LogisticRegression(family="binomial"), examples, [0.0, 1.0], model_dir)
+    return _fit(LogisticRegression(family="binomial", maxIter=max_iterations), examples, [0.0, 1.0], model_dir)
 
 
-def fit_duration(rows: DataFrame, features: Features, duration: str, model_dir: str | None = None) -> str:
+def fit_duration(
+    rows: DataFrame,
+    features: Features,
+    duration: str,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> str:
     """Fit the typical value of a long-tailed, non-negative ``duration``, save the model, and return its folder."""
     combinations = rows.groupBy(*_named(features))
     examples = materialize(combinations.agg(F.avg(F.log1p(duration)).alias("label"), F.count("*").alias("count")))
-    return _fit(LinearRegression(), examples, [0.0] if examples.isEmpty() else [], model_dir)
+    return _fit(LinearRegression(maxIter=max_iterations), examples, [0.0] if examples.isEmpty() else [], model_dir)
 
 
 def with_chance(rows: DataFrame, features: Features, model_dir: str, name: str) -> DataFrame:
@@ -81,10 +97,10 @@ def _fit(learner: Estimator, examples: DataFrame, prior_labels: Sequence[float],
     numbers = [name for name, kind in features.dtypes if kind == "double"]
     count, *means = training.agg(F.sum("count"), *map(_weighted_mean, numbers)).first()
     # The penalty amounts to a standard normal prior on each weight, so it fades as the history grows.
-    learner.setParams(
-        weightCol="count", regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
+    learner.setParams(weightCol="count", regParam=1 / count, standardization=False, tol=_TOLERANCE)
     model = Pipeline(stages=[*_encoders(features.columns, dict(zip(numbers, means))), learner]).fit(training)
+    if model.stages[-1].summary.totalIterations >= learner.getMaxIter():
+        log.warning("The fit used all of its %d iterations and may not have converged.", learner.getMaxIter())
     model_dir = model_dir or work_dir(spark, "model")
     model.save(model_dir)
     return model_dir

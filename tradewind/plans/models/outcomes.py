@@ -12,6 +12,7 @@ from tradewind.functions.times import moment
 from tradewind.operators.dedup import distinct_events
 from tradewind.plans.fraud.rules import LIMITS
 from tradewind.plans.models.fitting import (
+    MAX_ITERATIONS,
     Features,
     band,
     fit_chance,
@@ -56,7 +57,11 @@ def delivery_features() -> Features:
 
 
 def payment_failure_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: datetime = TRAINING_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn which payments fail, and score those from ``training_end`` on beside their true outcome."""
     settled = read_table(spark, data_dir, "payment_events").where(F.col("status").isin("success", "failed"))
@@ -64,13 +69,17 @@ def payment_failure_model(
     payments = distinct_events(settled, *known, (F.col("status") == "failed").alias("failed"))
     in_training = F.col("event_ts") < moment(training_end)
 
-    model_dir = fit_chance(payments.where(in_training), payment_features(), "failed", model_dir)
+    model_dir = fit_chance(payments.where(in_training), payment_features(), "failed", model_dir, max_iterations)
     scored = with_chance(payments.where(~in_training), payment_features(), model_dir, "failure_score")
     return scored.select("event_id", "failed", "failure_score")
 
 
 def order_cancellation_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: datetime = TRAINING_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn which orders get cancelled, and score those placed from ``training_end`` on."""
     events = read_table(spark, data_dir, "order_events")
@@ -78,20 +87,25 @@ def order_cancellation_model(
     in_training = F.col("event_ts") < moment(training_end)
 
     # The cut comes before the outcomes are formed, so a later cancellation cannot leak into a label.
-    model_dir = fit_chance(order_outcomes(events.where(in_training), *known), order_features(), "cancelled", model_dir)
+    earlier = order_outcomes(events.where(in_training), *known)
+    model_dir = fit_chance(earlier, order_features(), "cancelled", model_dir, max_iterations)
     later = order_outcomes(events, *known).where(~in_training)
     scored = with_chance(later, order_features(), model_dir, "cancel_score")
     return scored.select("order_id", "cancelled", "cancel_score")
 
 
 def retail_delivery_days_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: datetime = MARKETPLACE_TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: datetime = MARKETPLACE_TRAINING_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the deliveries completed before ``training_end`` how long later purchases will take."""
     orders = deliveries(Staging.over_inputs(spark, data_dir))
     completed = orders.where(F.col("order_delivered_customer_date") < moment(training_end))
     later = orders.where(F.col("order_purchase_timestamp") >= moment(training_end))
 
-    model_dir = fit_duration(completed, delivery_features(), "actual_days", model_dir)
+    model_dir = fit_duration(completed, delivery_features(), "actual_days", model_dir, max_iterations)
     scored = with_duration(later, delivery_features(), model_dir, "predicted_days")
     return scored.select("order_id", "actual_days", "predicted_days")
