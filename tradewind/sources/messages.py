@@ -7,11 +7,12 @@ parsed once. Only one that leaves such a doubt is parsed again, for its syntax a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, VariantType
+from pyspark.sql.types import DataType, MapType
 
 from tradewind.functions.text import mapped
 from tradewind.functions.times import parse_iso_time
@@ -25,8 +26,13 @@ Fields = Mapping[str, Collection[str]]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
 
-# The types that a JSON value may have, by declared type.
-_JSON_TYPES = {STRING: ["STRING"], TIME: ["STRING"], INT: ["INT"], DOUBLE: ["INT", "BIGINT", "DECIMAL", "DOUBLE"]}
+# A JSON string, and the letter that is put at its start to tell it from other values.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
+
+# What Spark's JSON parser refuses even in valid JSON, and the signs that a text may have it.
+_PARSER_LIMITS = "1,000 levels of nesting, 1,000 digits in a number, 50,000 characters in a name or 20 million in a text"
+_NEAR_PARSER_LIMITS = r'\A(?:[^\[{]*+[\[{]){999}|(?<![\d.])[\d.]{1000}|(?s:\A.{50000})'
 
 # Finds, among texts that each stand between two line breaks, one that may have been no JSON string.
 _LIKE_NO_STRING = r'\n(?:[\[{]|(?:true|false|"?-?Infinity"?|[-\d][-+.\deE]*+)\n)'
@@ -67,49 +73,97 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
     )
 
 
+def fields_as_written() -> Column:
+    """Return the ``name`` and ``value`` of each top-level field in ``msg_value``, or null if that is no JSON object.
+
+    A repeated name comes again. A value is null for JSON's null, and otherwise only good for ``is_mistyped``.
+    """
+    marked = F.regexp_replace(_text(), _JSON_STRING, f'"{_MARK}$1"')
+
+    def entries(parsed: Column) -> Column:
+        return F.when(parsed["seal"] == _seal(), F.map_entries(parsed["payload"]))
+
+    fields = F.transform(F.array(_read(marked, payload=MapType(STRING, STRING))), entries)[0]
+    return F.transform(
+        fields, lambda field: F.struct(_unmarked(field["key"]).alias("name"), field["value"].alias("value"))
+    )
+
+
+def is_mistyped(field: Column, fields: Fields) -> Column:
+    """Tell whether one of the ``fields_as_written`` is wanted from its topic and has another type or form."""
+    name, value, kinds = field["name"], field["value"], _declared_types(fields)
+    is_text = value.startswith(_MARK)
+    fits = {
+        STRING: is_text,
+        TIME: is_text & parse_iso_time(_unmarked(value), suffix="Z").isNotNull(),
+        INT: value.rlike(r"\A-?\d+\z") & value.try_cast(INT).isNotNull(),
+        DOUBLE: value.rlike(r"\A-?\d") & (F.abs(value.try_cast(DOUBLE)) < math.inf),
+    }
+    has_its_type = F.coalesce(
+        *(F.when(name.isin([each for each in kinds if kinds[each] == kind]), fit) for kind, fit in fits.items())
+    )
+    is_wanted = mapped(F.col("topic"), {topic: name.isin(*names) for topic, names in fields.items()})
+    return is_wanted & value.isNotNull() & ~has_its_type
+
+
 def _declared_types(fields: Fields) -> dict[str, DataType]:
     return {name: TOPICS[topic][name].dataType for topic, names in fields.items() for name in names}
 
 
-def _parse(messages: DataFrame, fields: Fields) -> DataFrame:
-    """Add ``is_json``, the ``payload`` if it is an object, and the names of its ``mistyped`` fields."""
-    # The parser ignores whatever follows the first document. Inside an envelope it must read on, and
-    # the text was one document only if it gets to the seal that was put behind it.
-    seal = F.xxhash64("msg_value")
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
 
-    def read(**payload: DataType) -> Column:
-        return F.from_json(envelope, record(**payload, seal=BIGINT, complaint=STRING), _STRICT)
+def _seal() -> Column:
+    return F.xxhash64("msg_value")
 
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))
+
+
+def _read(text: Column, **payload: DataType) -> Column:
+    """Parse a text inside an envelope.
+
+    The parser ignores whatever follows the first document. Inside an envelope it must read on, and the
+    text was one document only if it gets to the seal that was put behind it.
+    """
+    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"seal":'), _seal().cast("string"), F.lit("}"))
+    return F.from_json(envelope, record(**payload, seal=BIGINT, complaint=STRING), _STRICT)
+
+
+def _parse(messages: DataFrame, fields: Fields) -> DataFrame:
+    """Add ``is_json``, the ``payload`` if it is an object, and the names of its ``mistyped`` fields."""
     as_written = {name: STRING if kind == TIME else kind for name, kind in _declared_types(fields).items()}
     texts = [f"payload.{name}" for name, kind in as_written.items() if kind == STRING]
     has_complaint = F.col("parsed.complaint").isNotNull()
     in_doubt = has_complaint | F.concat_ws("\n", F.lit(""), *texts, F.lit("")).rlike(_LIKE_NO_STRING)
-    typed_values = read(payload=MapType(STRING, VariantType()))["payload"]
-    mistyped = F.map_keys(F.map_filter(typed_values, lambda name, value: _is_mistyped(name, value, fields)))
+    for name in (name for name, kind in as_written.items() if kind == DOUBLE):
+        in_doubt |= F.abs(f"payload.{name}") == math.inf
+
+    def note(so_far: Column, field: Column) -> Column:
+        others = F.array_remove(so_far, field["name"])
+        return F.when(is_mistyped(field, fields), F.array_append(others, field["name"])).otherwise(others)
+
+    # Should the second reading fail, no field is trusted.
+    mistyped = F.coalesce(F.aggregate(fields_as_written(), F.array().cast("array<string>"), note), F.lit([*as_written]))
+    seal = F.when(has_complaint, _read(_text())["seal"]).otherwise(F.col("parsed.seal"))
     return (
-        messages.withColumn("parsed", read(payload=record(**as_written)))
-        .withColumn("is_json", F.when(has_complaint, read()["seal"]).otherwise(F.col("parsed.seal")) == seal)
+        messages.withColumn("parsed", _read(_text(), payload=record(**as_written)))
+        .withColumn("is_json", seal == _seal())
         .withColumn("payload", F.when(F.col("is_json"), F.col("parsed.payload")))
         .withColumn("mistyped", F.when(F.col("payload").isNotNull() & in_doubt, mistyped))
     )
 
 
-def _is_mistyped(name: Column, value: Column, fields: Fields) -> Column:
-    widest = F.substring_index(F.schema_of_variant(value), "(", 1)
-    json_type = F.when((widest == "BIGINT") & value.try_cast(INT).isNotNull(), "INT").otherwise(widest)
-    allowed = [f"{field} {each}" for field, kind in _declared_types(fields).items() for each in _JSON_TYPES[kind]]
-    is_wanted = mapped(F.col("topic"), {topic: name.isin(*names) for topic, names in fields.items()})
-    return is_wanted & ~F.is_variant_null(value) & ~F.concat_ws(" ", name, json_type).isin(allowed)
-
-
 def _payload_problem() -> Column:
     value = F.col("msg_value")
+    beyond_limits = f"the value is not JSON, or exceeds the parser's limit of {_PARSER_LIMITS}"
     return (
         F.when(F.col("is_json"), F.when(F.col("payload").isNull(), problem(PROCESSING, "the JSON is no object")))
         .when(value.isNull(), problem(PROCESSING, "the message has no value"))
         .when(F.length(value) == 0, problem(DESERIALIZATION, "the value is empty"))
+        .when(_text().rlike(_NEAR_PARSER_LIMITS), problem(DESERIALIZATION, beyond_limits))
         .when(F.is_valid_utf8(value.cast("string")), problem(DESERIALIZATION, "the value is not JSON"))
         .otherwise(problem(DESERIALIZATION, "the value is not valid UTF-8"))
     )
