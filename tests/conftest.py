@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.tables import add_rows, create_tables
 from tradewind.operators.hot_groups import MIN_HOT_ROWS
+from tradewind.operators.joins import MAX_BROADCAST_ROWS
 from tradewind.session import build_session
 from tradewind.sinks.store import TableStore
 
@@ -54,6 +55,7 @@ def like_a_cluster(configure) -> None:
     configure(
         {
             MIN_HOT_ROWS: "1",
+            MAX_BROADCAST_ROWS: "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.crossJoin.enabled": "false",
@@ -85,11 +87,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return folder
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")

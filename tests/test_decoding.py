@@ -14,7 +14,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.tables import landed_file, message, read_rows
+from tests.tables import add_rows, landed_file, message, read_rows
+from tradewind.plans.collecting import collect_lines
 from tradewind.schemas import (
     BEHAVIOR_TOPIC,
     DOUBLE,
@@ -27,13 +28,13 @@ from tradewind.schemas import (
     TIME,
     record,
 )
+from tradewind.sinks.home import JobHome
 from tradewind.sources.csv_files import read_csv, write_csv
-from tradewind.sources.csv_records import check_lines, malformed_lines, well_formed_records
+from tradewind.sources.csv_records import ORIGIN, check_lines, malformed_lines, well_formed_records
 from tradewind.sources.kafka import as_messages
 from tradewind.sources.messages import decode
 from tradewind.sources.tables import read_table
 from tradewind.streaming.consumers import dead_letter_queue
-from tradewind.streaming.ingest import LineCollector
 
 
 def decoded(spark, payloads, fields):
@@ -59,6 +60,8 @@ def test_only_strict_json_is_read(spark):
     [
         ("quantity", {"-0": 0, "2147483647": 2**31 - 1}, ["2147483648", "1.0", "1e2", '"1"', "true", "9" * 25]),
         ("order_total", {"1": 1.0, "1e2": 100.0, "0.1": 0.1, "9" * 25: 1e25}, ['"1.5"', '"NaN"', "[1]", "false"]),
+        ("order_total", {"1e308": 1e308}, ["1e400", "-1e400", "9" * 400, '""']),
+        ("status", {'"s"': "s"}, ['{"a": 1, "a": 2}', '"x", "status": 1']),
         ("status", {'""': "", '"17"': "17", r'"\"a\"\n"': '"a"\n'}, ["17", "-1e999", "true", "{}", '["a"]']),
     ],
 )
@@ -95,6 +98,20 @@ def test_names_match_exactly_at_the_top_level_and_the_last_one_counts(spark):
     assert [row.status for row in decoded(spark, payloads, ["status"])] == [None, None, "b"]
 
 
+def test_a_repeated_name_in_an_extra_field_hides_no_wrong_type(spark, data_dir):
+    add_rows(data_dir, topic_messages=[message(ORDERS_TOPIC, b'{"status":17,"order_total":1,"x":{"a":1,"a":2}}')])
+    letters = dead_letter_queue(spark, data_dir).select("consumer_group", "error_kind")
+    assert rows_of(letters) == [(group, "processing") for group in ("analytics", "fraud", "inventory")]
+
+
+def test_a_message_beyond_the_parsers_limits_says_so(spark):
+    extras = ['"x": ' + "[" * 1200 + "]" * 1200, '"x": ' + "1" * 1200, '"' + "x" * 60_000 + '": 1']
+    within = '"x": "' + r"\n" * 100_000 + '", "status": "17"'
+    *refused, read = decoded(spark, [f"{{{extra}}}".encode() for extra in [*extras, within]], ["status"])
+    assert all("exceeds the parser's limit" in row.payload_problem.error for row in refused)
+    assert (read.status, read.payload_problem) == ("17", None)
+
+
 def error_kind(group, row):
     """Judge one message for one consumer the plain way."""
     needs = {
@@ -145,7 +162,7 @@ def test_lines_from_a_csv_writer_are_read_back(spark, records):
         buffer = io.StringIO()
         csv.writer(buffer, quoting=quoting).writerow(fields)
         lines.append(buffer.getvalue().removesuffix("\r\n"))
-    parsed = well_formed_records(seller_lines(spark, lines), "sellers").drop("record_id", "landed_at")
+    parsed = well_formed_records(seller_lines(spark, lines), "sellers").drop(*ORIGIN)
     assert_same_rows(parsed, [[None if field == "" else field for field in fields] for fields in records])
 
 
@@ -206,7 +223,7 @@ def test_landed_files_become_numbered_lines_even_when_split_over_tasks(spark, tm
     landing.mkdir(parents=True)
     for name in ("sellers-b.csv", "geolocation-a.csv"):
         (landing / name).write_text("".join(f"line {number}\r\n" for number in range(1, 501)))
-        lines = LineCollector(spark, str(landing.parent), home).drain().result()
+        lines = collect_lines(JobHome(spark, home), str(landing.parent))
 
     in_order = [(row.file_kind, row.line_no, row.line_text) for row in lines.orderBy("record_id").collect()]
     assert in_order == [(kind, no, f"line {no}") for kind in ("sellers", "geolocation") for no in range(1, 501)]

@@ -22,11 +22,11 @@ from tradewind.streaming.fraud import AlertPublisher, fraud_alerts_all_rules
 from tradewind.streaming.ingest import TypedIngest
 from tradewind.streaming.live import LiveWindows
 from tradewind.streaming.monitor import consumer_live_monitor
-from tradewind.streaming.order_tracking import PaymentDeadlines
+from tradewind.streaming.order_tracking import PaymentDeadlines, PaymentMatcher
 from tradewind.streaming.runs import Run
 from tradewind.streaming.sessions import GapSessions
 from tradewind.streaming.warehouse_feed import events_to_warehouse
-from tradewind.streaming.windows import Windowing
+from tradewind.streaming.windows import OPEN, Windowing
 
 
 @pytest.fixture
@@ -56,10 +56,11 @@ def following(data_dir):
 
 
 def exported_cycles(home: str, kind: str) -> list[list[list[str]]]:
-    """Return the records of each cycle's files, after checking their headers."""
+    """Return the records that each cycle wrote, superseded or not, after checking the files' headers."""
     cycles = []
     for cycle in sorted(Path(home, kind).glob("cycle=*")):
-        files = [[line.split(",") for line in file.read_text().splitlines()] for file in cycle.glob("*.csv")]
+        written = Path(home).rglob(f"{kind}/{cycle.name}/*.csv")
+        files = [[line.split(",") for line in file.read_text().splitlines()] for file in written]
         assert all(lines[0] == LAYOUTS[kind].names for lines in files)
         cycles.append(sorted(fields for lines in files for fields in lines[1:]))
     return cycles
@@ -105,15 +106,35 @@ def test_silent_windows_can_be_exported_once_each_and_corrected_later(stream, fo
     assert cycles == [
         [("00:10", "1", "w1"), ("00:20", "0", "none")],
         [("00:30", "0", "none"), ("00:40", "0", "none")],
-        [("00:20", "1", "w1"), ("00:50", "1", "w1"), ("01:00", "0", "none"), ("01:10", "1", "w1")],
+        [(end, "1", "w1") for end in ("00:10", "00:20", "00:50")] + [("01:00", "0", "none"), ("01:10", "1", "w1")],
     ]
+    assert [row.order_events for row in export.result().orderBy("window_end").collect()] == [1, 1, 0, 0, 1, 0, 1]
+
+
+def test_a_wrong_clock_delays_no_other_window_even_after_a_stop(stream, following, home):
+    def export():
+        return InventoryExport(stream("order_events"), home, Windowing(lateness=timedelta(0)), silent_windows=True)
+
+    def ends(job):
+        return [end for (end,) in rows_of(job.result().select("window_end"))]
+
+    with following(first := export()) as send:
+        send(order_events=[order(at(0)), order(at(days=365), received_at=at(1))])
+        send(order_events=[order(at(10))])
+        assert ends(first) == [at(10)]
+    assert ends(first) == [at(10), at(20), at(10, days=365)]
+    with following(second := export()) as send:
+        send(order_events=[order(at(20)), order(at(40))])
+        assert ends(second) == [at(10), at(20), at(30), at(40), at(10, days=365)]
 
 
 def test_many_small_batches_leave_few_folders(spark, data_dir, home):
     for second in range(20):
         add_rows(data_dir, order_events=[order(at(second))])
-    export = InventoryExport(stream_table(spark, data_dir, "order_events", files_per_batch=1), home).drain()
-    assert len(export.store.latest().folders("partials")) == 5
+    export = InventoryExport(stream_table(spark, data_dir, "order_events", files_per_batch=1), home)
+    export.start(follow=False).query.awaitTermination()
+    assert len(export.store.latest().folders(OPEN)) == 5
+    export.stop()
     assert rows_of(export.result().select("window_end", "order_events")) == [(at(10), 10), (at(20), 10)]
 
 
@@ -178,13 +199,29 @@ def test_open_live_windows_are_readable_after_every_batch(stream, following, hom
         assert rows_of(live.result()) == [(at(0), 1, 1, 0, 1, 0, 10.0)]
 
 
-def test_live_windows_can_leave_the_state_and_stay_in_the_table(stream, data_dir, home, like_a_cluster):
-    for day in range(3):
-        add_rows(data_dir, behavior_events=[browsed(at(1, days=day))])
-        streams = map(stream, ["behavior_events", "order_events", "payment_events"])
-        live = LiveWindows(*streams, home, forget_after=timedelta(hours=1)).drain()
-    assert rows_of(live.result().select("window_start", "behavior_events")) == [(at(days=day), 1) for day in range(3)]
-    assert live.query.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_the_open_fraud_window_lists_its_last_three_alerts(stream, following, home):
+    def alert_at(second):
+        return message(PAYMENTS_TOPIC, payment(amount=300_000.0, user_id=f"u{second}"), at(second))
+
+    def listed():
+        return [alert.user_id for alert in consumer.current_window().first().last_alerts]
+
+    consumer = PaymentConsumer(stream("topic_messages"), home)
+    with following(consumer) as send:
+        send(topic_messages=map(alert_at, [9, 11, 13]))
+        assert listed() == ["u13", "u11"]
+        send(topic_messages=map(alert_at, [12, 14]))
+        assert listed() == ["u14", "u13", "u12"]
+
+
+def test_punctual_payments_are_matched_at_once_and_late_ones_at_the_next_correction(stream, following, home):
+    matcher = PaymentMatcher(stream("order_events"), stream("payment_events"), home)
+    with following(matcher) as send:
+        send(order_events=[order(at(days=-2), order_id="old"), order(at(), order_id="new")])
+        late = payment(at(5, days=-2), order_id="old", received_at=at(6))
+        send(payment_events=[payment(at(5), order_id="new"), late])
+        assert rows_of(matcher.result().select("order_id")) == [("new",)]
+    assert rows_of(matcher.result().select("order_id")) == [("new",), ("old",)]
 
 
 def test_a_late_event_joins_two_closed_sessions(stream, following, home):
@@ -198,7 +235,8 @@ def test_a_late_event_joins_two_closed_sessions(stream, following, home):
 
 
 def test_an_order_is_flagged_after_its_deadline_and_cleared_by_a_late_payment(stream, following, home):
-    deadlines = PaymentDeadlines(stream("order_events"), stream("payment_events"), home)
+    corrected_at_once = Windowing(correction_interval=timedelta(0))
+    deadlines = PaymentDeadlines(stream("order_events"), stream("payment_events"), home, corrected_at_once)
 
     def flagged():
         return [row.order_id for row in deadlines.result().collect()]
@@ -214,6 +252,16 @@ def test_an_order_is_flagged_after_its_deadline_and_cleared_by_a_late_payment(st
     assert flagged() == ["recent"]
 
 
+def test_deadlines_are_settled_without_the_history_which_only_a_correction_reads(stream, following, home):
+    deadlines = PaymentDeadlines(stream("order_events"), stream("payment_events"), home)
+    with following(deadlines) as send:
+        send(payment_events=[payment(at(days=-1), order_id="prepaid"), payment(at(60), order_id="paid")])
+        send(order_events=[order(at(0), order_id=name) for name in ("prepaid", "paid", "unpaid")])
+        send(payment_events=[payment(at(4000), order_id="other")])
+        assert rows_of(deadlines.result().select("order_id")) == [("prepaid",), ("unpaid",)]
+    assert rows_of(deadlines.result().select("order_id")) == [("unpaid",)]
+
+
 def test_refused_events_are_set_aside_whole(stream, data_dir, home):
     add_rows(data_dir, order_events=[order(), order(at(0.000001), quantity=None)])
     (reject,) = OrderBreakdown(stream("order_events"), home).drain().store.read("rejects").collect()

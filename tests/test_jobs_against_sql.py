@@ -24,6 +24,6 @@ def test_on_empty_tables(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
 
 
-@for_each_job(JOBS.keys() - STATED - {"consumer_live_monitor", "warehouse_update"})
+@for_each_job(JOBS.keys() - STATED - {"consumer_live_monitor", "warehouse_catalog", "warehouse_update"})
 def test_other_jobs_make_nothing_of_empty_tables(spark, data_dir, name):
     assert JOBS[name](spark, data_dir).collect() == []

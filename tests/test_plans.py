@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradewind.jobs import JOBS
 from tradewind.operators.joins import skew_join
-from tradewind.session import materialize, shared_dir
+from tradewind.session import materialize, scratch, shared_dir
 
 
 @pytest.fixture
@@ -71,6 +72,18 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_totals(spark, plan, co
     assert "skew=true" in executed(skew_join(rows, totals, ["key"]))
 
 
+def test_keys_of_different_types_join_as_in_a_plain_join(spark):
+    wide = spark.range(5)
+    assert skew_join(wide.select(F.col("id").cast("int")), wide, ["id"]).count() == 5
+
+
+def test_scratch_steps_are_freed(spark):
+    with scratch(spark) as keep:
+        files = [Path(file.removeprefix("file://")) for file in keep(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_steps_are_written_to_the_shared_folder(spark):
     assert all(shared_dir(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 

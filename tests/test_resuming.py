@@ -2,6 +2,7 @@
 
 import inspect
 import itertools
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -22,7 +23,7 @@ from tradewind.sinks.store import TableStore
 from tradewind.streaming.consumers import dead_letter_queue
 from tradewind.streaming.exports import inventory_summary_export
 from tradewind.streaming.fraud import fraud_detector
-from tradewind.streaming.ingest import topic_archive
+from tradewind.streaming.ingest import event_redelivery_dedup, topic_archive
 from tradewind.streaming.job import LATEST
 from tradewind.streaming.runs import Run
 from tradewind.streaming.windows import Windowing
@@ -95,6 +96,22 @@ def test_dead_letters_come_once_across_restarts(spark, data_dir, odd_dir, home):
     assert_same_rows(letters.drop("failed_at"), dead_letter_queue(spark, odd_dir).drop("failed_at"))
 
 
+def test_a_backfill_with_old_file_dates_is_read(spark, data_dir, home):
+    folder = Path(data_dir, "payment_events.parquet")
+    add_rows(data_dir, payment_events=[payment()])
+    known = set(folder.iterdir())
+    event_redelivery_dedup(spark, data_dir, home)
+    add_rows(data_dir, payment_events=[payment()])
+    (backfill,) = set(folder.iterdir()) - known
+    os.utime(backfill, (0, backfill.stat().st_mtime - timedelta(days=30).total_seconds()))
+    assert event_redelivery_dedup(spark, data_dir, home).count() == 2
+
+
+def test_a_job_on_decoded_events_refuses_kafka_instead_of_ignoring_it(spark, data_dir):
+    with pytest.raises(ValueError, match="this job reads order_events"):
+        inventory_summary_export(spark, data_dir, run=Run(kafka_servers="unused"))
+
+
 def test_the_archive_tells_what_each_run_added(spark, data_dir, home):
     def run_with(*offsets):
         add_rows(data_dir, topic_messages=[{**message("any", None), "offset_no": offset} for offset in offsets])

@@ -1,8 +1,7 @@
 """Stored tables, and the merges, histories and tests that work on them."""
 
 import hashlib
-from datetime import timedelta
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.tables import at
+from tradewind.operators import merge
 from tradewind.operators.expectations import Expectation, run_expectations
 from tradewind.operators.history import as_of, snapshot
-from tradewind.operators.merge import append_unseen, upsert
+from tradewind.operators.merge import KeyedTable, append_unseen, replace_by_time
 from tradewind.sinks.store import TableStore
-from tradewind.sinks.upkeep import gather_small_folders, unused_folders
+from tradewind.sinks.upkeep import partition_recent_rows, unused_folders
 
 
 @pytest.fixture
@@ -60,10 +60,11 @@ def test_compaction_keeps_the_rows_and_lists_what_is_left_over(store, table):
             changes.append("facts", table(("a", at(), value), ("b", at(days=value + 1), value)), by_day="time")
     before = store.latest()
     with store.transaction() as changes:
-        gather_small_folders(changes)
+        partition_recent_rows(changes, min_appends=1)
     assert len(changes.folders("facts")) == 4
     assert rows_of(changes.read("facts")) == rows_of(before.read("facts"))
-    assert sorted(f"facts/{Path(path).name}" for path in unused_folders(changes)) == sorted(before.folders("facts"))
+    left_over = [f"{path}/stored_day=recent" for path in unused_folders(changes)]
+    assert sorted(left_over) == sorted(map(before.root.path, before.folders("facts")))
 
 
 def test_compacting_after_every_append_leaves_gathered_rows_alone(store, table):
@@ -71,7 +72,7 @@ def test_compacting_after_every_append_leaves_gathered_rows_alone(store, table):
     for value in range(8):
         with store.transaction() as changes:
             changes.append("facts", table(("a", at(), value)))
-            gather_small_folders(changes, min_folders=3)
+            partition_recent_rows(changes, min_appends=3)
         folder_counts.append(len(changes.folders("facts")))
     assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4]
     assert rows_of(store.read("facts")) == [("a", at(), value) for value in range(8)]
@@ -83,53 +84,62 @@ def test_a_store_deletes_only_what_it_wrote_itself(spark, home, table):
     earlier = store.read("facts")
     store.save("facts", table(("replaced", at(), 2)))
     store.save("facts", table(("current", at(), 3)))
-    store.free_replaced(grace=timedelta(hours=1))
+    store.free_replaced(spared_versions=1)
     assert len(unused_folders(store.latest())) == 2
     store.free_replaced()
     assert len(unused_folders(store.latest())) == 1
     assert (earlier.first().key, TableStore(spark, home).read("facts").first().key) == ("earlier run", "current")
 
 
-def test_upsert_replaces_matches_and_rewrites_only_their_days(store, table):
+def test_upserts_show_at_once_and_folding_rewrites_only_their_days(store, table, monkeypatch):
+    monkeypatch.setattr(merge, "UPDATES_BEFORE_FOLDING", 3)
+    facts = KeyedTable("facts", ["key"], "time")
+    stored = table(("a", at(), 1), ("b", at(), 1), ("c", at(days=1), 1), (None, at(), 1), ("d", None, 1))
+    expected = [(None, at(), 1), (None, at(), 2), ("a", at(days=2), 3), ("b", at(), 1), ("c", at(days=1), 1)]
     with store.transaction() as changes:
-        stored = table(("a", at(), 1), ("b", at(), 1), ("c", at(days=1), 1), (None, at(), 1), ("d", None, 1))
-        changes.overwrite("facts", stored, by_day="time")
-        untouched = changes.folders("facts", ["2025-03-11"])
-        upsert(changes, "facts", table(("a", at(days=2), 2), (None, at(), 2), ("d", at(), 2)), ["key"], "time")
-    expected = [("a", at(days=2), 2), ("b", at(), 1), ("c", at(days=1), 1), ("d", at(), 2)]
-    assert rows_of(store.read("facts")) == [(None, at(), 1), (None, at(), 2), *expected]
-    assert changes.folders("facts", ["2025-03-11"]) == untouched
-    assert changes.latest_time("facts") == at(days=2)
+        facts.overwrite(changes, stored)
+        written, untouched = changes.folders(facts.base), changes.folders(facts.base, ["2025-03-11"])
+        facts.upsert(changes, table(("a", at(days=3), 2), (None, at(), 2), ("d", at(), 2)))
+        facts.upsert(changes, table(("a", at(days=2), 3)))
+    assert rows_of(store.read("facts")) == [*expected, ("d", at(), 2)]
+    assert changes.folders(facts.base) == written
+
+    with store.transaction() as changes:
+        facts.upsert(changes, table(("d", at(), 4)))
+    assert rows_of(store.read("facts")) == rows_of(store.read(facts.base)) == [*expected, ("d", at(), 4)]
+    assert changes.folders(facts.base, ["2025-03-11"]) == untouched
+    assert changes.latest_time(facts.base) == at(days=2)
 
 
 def test_an_append_stays_one_folder_until_some_of_its_rows_are_replaced(store, table):
     with store.transaction() as changes:
-        upsert(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 1)), ["key"], "time")
-        assert (len(changes.folders("facts")), changes.days("facts")) == (1, ["2025-03-10", "2025-03-11"])
-        upsert(changes, "facts", table(("a", at(), 2)), ["key"], "time")
+        replace_by_time(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 1)), ["time"], "time")
+        assert (len(changes.folders("facts")), changes.days("facts")) == (1, [])
+        replace_by_time(changes, "facts", table(("a", at(), 2)), ["time"], "time")
     assert rows_of(store.read("facts")) == [("a", at(), 2), ("b", at(days=1), 1)]
     assert rows_of(changes.read("facts", ["2025-03-11"])) == [("b", at(days=1), 1)]
 
 
-def test_reading_since_a_time_opens_no_older_folder(store, table):
+def test_reading_since_a_time_prunes_older_partitions(store, table, capsys):
     with store.transaction() as changes:
-        for second in (0, 1, 2):
-            changes.append("facts", table(("a", at(second), 1), ("b", at(second + 0.5), 1)).coalesce(1), by_day="time")
-    recent = changes.read_since("facts", at(1.5))
-    assert rows_of(recent.select("time")) == [(at(1.5),), (at(2),), (at(2.5),)]
+        changes.overwrite("facts", table(*(("a", at(second, day), 1) for day in range(3) for second in (0, 2))), "time")
+    recent = changes.read_since("facts", at(1, days=1))
+    assert rows_of(recent.select("time")) == [(at(2, days=1),), (at(0, days=2),), (at(2, days=2),)]
     assert len(recent.inputFiles()) == 2
+    recent.explain()
+    assert re.search(r"PartitionFilters: \[stored_day#\d+ IN \(2025-03-11,2025-03-12", capsys.readouterr().out)
 
 
 def test_upserting_twice_is_upserting_once(store, table):
     with store.transaction() as changes:
         for _ in range(3):
-            upsert(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 2)), ["key", "time"], "time")
+            replace_by_time(changes, "facts", table(("a", at(), 1), ("b", at(days=1), 2)), ["key", "time"], "time")
     assert rows_of(store.read("facts")) == [("a", at(), 1), ("b", at(days=1), 2)]
 
 
 def test_unseen_rows_come_once(store, table):
     with store.transaction() as changes:
-        changes.append("events", table(("a", at(), 1)), by_day="time")
+        append_unseen(changes, "events", table(("a", at(), 1)), ["key"], "time")
     arriving = table(("a", at(), 1), ("b", at(), 2), ("b", at(), 2))
     with store.transaction() as changes:
         assert rows_of(append_unseen(changes, "events", arriving, ["key"], "time")) == [("b", at(), 2)]

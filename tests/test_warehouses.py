@@ -11,19 +11,22 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.side_by_side import for_each_job
 from tests.tables import add_rows, at, landed_file, message, order, payment
 from tradewind.commands import collect_csv_lines, retail_raw_load, retail_star_from_raw
+from tradewind.files import Folder
 from tradewind.jobs import JOBS
 from tradewind.plain_sql import statement
+from tradewind.plans.catalog import open_warehouses, warehouse_catalog
 from tradewind.plans.retail.loads import EXTRACTS, retail_strict_load
 from tradewind.plans.retail.staging import VIEWS
-from tradewind.plans.shop.topics import Retention, topic_retention
 from tradewind.plans.warehouse import build
 from tradewind.plans.warehouse.facts import INVENTORY
-from tradewind.plans.warehouse.raw import export_raw_load, read_export
+from tradewind.plans.warehouse.raw import export_raw_load, growing_export_load, read_export
 from tradewind.plans.warehouse.staging import stg_inventory, without_idle_windows
 from tradewind.schemas import TABLES
 from tradewind.sinks.store import TableStore
+from tradewind.sinks.upkeep import unused_folders
 from tradewind.sources.csv_files import write_csv
 from tradewind.sources.tables import read_table
+from tradewind.streaming.retention import Retention, topic_retention
 
 
 def alert(alert_id: str, time: datetime | None, amount: int = 1) -> str:
@@ -58,7 +61,6 @@ def update(spark, data_dir, home):
         "fct_fraud_lookback",
         "dim_users_snapshot",
         "retail_review_snapshot",
-        "topic_retention",
         "warehouse_update",
     ]
 )
@@ -177,13 +179,98 @@ def test_expired_messages_leave_the_disk_but_not_the_input(spark, data_dir, home
     add_rows(data_dir, topic_messages=[message(topic, None, time) for topic in ("short", "long") for time in times])
     left = topic_retention(spark, data_dir, home, now=at(), retention=Retention({"long": 5}, other_topics=2))
     assert rows_of(left) == [("long", 5, 3, 1, times[1]), ("short", 2, 2, 2, times[2])]
-    assert spark.read.parquet(*map(str, Path(home).rglob("*.parquet"))).count() == 5
+    assert spark.read.parquet(*map(str, Path(home, "tables/messages").rglob("*.parquet"))).count() == 5
     assert read_table(spark, data_dir, "topic_messages").count() == 8
 
 
 def test_a_streamed_archive_expires_although_its_folder_spans_many_days(spark, odd_dir, home):
     JOBS["topic_archive"](spark, odd_dir, home)
-    assert_matches_sql(topic_retention(spark, odd_dir, f"{home}/tables"), statement("topic_retention"), odd_dir)
+    assert_matches_sql(topic_retention(spark, odd_dir, home), statement("topic_retention"), odd_dir)
+
+
+def test_retention_archives_new_messages_before_each_expiry(spark, data_dir, home):
+    def run(day, *new_days):
+        if new_days:
+            add_rows(data_dir, topic_messages=[message("any", None, at(days=new)) for new in new_days])
+        left = topic_retention(spark, data_dir, home, now=at(days=day), retention=Retention({}, other_topics=2))
+        return rows_of(left.drop("topic", "retention_days")), TableStore(spark, f"{home}/tables").latest().contents
+
+    assert run(0, -5, -1)[0] == [(1, 1, at(days=-1))]
+    assert (second := run(2, 1, 2))[0] == [(2, 2, at(days=1))]
+    assert run(2) == second
+    assert run(9, 3)[0] == [(0, 5, None)]
+    on_disk = {str(file.parents[1]) for file in Path(home, "tables/messages").rglob("*.parquet")}
+    assert on_disk <= set(unused_folders(TableStore(spark, f"{home}/tables").latest()))
+
+
+def test_a_corrected_window_counts_once_everywhere(spark, data_dir, home, tmp_path):
+    exports, collected = tmp_path / "exports", str(tmp_path / "collected")
+    for seconds in ([1, 600], [2]):
+        add_rows(data_dir, order_events=[order(at(second), order_total=100.0) for second in seconds])
+        for export in ("analytics_summary_export", "inventory_summary_export"):
+            JOBS[export](spark, data_dir, str(exports / export))
+        collect_csv_lines(spark, str(exports), collected)
+        build.warehouse_update(spark, collected, home)
+
+    records = [line for file in exports.glob("*/analytics_summary/*/*.csv") for line in file.read_text().split()[1:]]
+    assert sorted(record.split(",")[5:8] for record in records) == [["1", "100.0", "100.0"], ["2", "100.0", "200.0"]]
+    assert rows_of(JOBS["dashboard_kpis"](spark, collected).select("total_orders", "total_revenue")) == [(3, 300.0)]
+    tables = TableStore(spark, home).latest()
+    assert rows_of(tables.read("fct_analytics").select("order_events", "total_revenue")) == [(1, 100.0), (2, 200.0)]
+    assert rows_of(tables.read("fct_inventory").select("inventory_time", "order_events")) == [(at(10), 2), (at(610), 1)]
+
+
+def test_lines_appended_to_a_loaded_file_arrive_exactly_once(spark, home, tmp_path, monkeypatch):
+    (file := tmp_path / "landing" / "fraud_alerts [1].csv").parent.mkdir()
+    first, second = alert("a", at(1)), alert("b", at(2))
+
+    def load(appended):
+        with file.open("ab") as growing:
+            growing.write(appended.encode())
+        return rows_of(growing_export_load(spark, str(file.parent), home).drop("file_kind", "file_name"))
+
+    def fail(*arguments):
+        raise OSError("lost the connection")
+
+    assert load(f"\N{ZERO WIDTH NO-BREAK SPACE}header\r\n{first}\r\n{second[:-2]}") == [(1, 0, at(1), at(1), 1)]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish", fail)
+        load(f"{second[-2:]}\r\ncut,off\r\n{first}\r")
+    assert load("\n") == [(2, 1, at(1), at(2), 3)]
+    tables = TableStore(spark, home).latest()
+    assert rows_of(tables.read("export_rejects").select("line_no", "line_text")) == [(4, "cut,off")]
+    assert rows_of(tables.read("raw_fraud").select("alert_id", "detail")) == [(name, "detail") for name in "aab"]
+    assert load("") == [(0, 0, None, None, 3)]
+    assert TableStore(spark, home).latest().version == tables.version
+
+
+def test_a_collected_file_that_grows_reaches_the_facts(spark, home, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for count in (1, 2):
+        records = "".join(f"{alert(f'a{number}', at(number))}\n" for number in range(count))
+        (landing / "fraud_alerts.csv").write_text(f"header\n{records}")
+        collect_csv_lines(spark, str(landing), str(tmp_path / "collected"))
+        counts = dict(build.warehouse_update(spark, str(tmp_path / "collected"), home).collect())
+        assert (counts["raw_fraud"], counts["fct_fraud"], counts["dim_users"]) == (count, count, count)
+
+
+def test_both_warehouses_are_found_by_name_and_keep_apart(spark, odd_dir, data_dir, home):
+    listed = warehouse_catalog(spark, odd_dir, home)
+    for schema, job in {"shop": "warehouse_full_build", "retail": "retail_star_build"}.items():
+        counts = listed.where(listed.schema_name == schema).select("table_name", "row_count")
+        assert_matches_sql(counts, f"SELECT table_name, row_count FROM ({statement(job)})", odd_dir)
+    assert_matches_sql(spark.table("shop.stg_fraud"), statement("stg_fraud_latest"), odd_dir)
+
+    # A later application starts with an empty catalog.
+    for schema in ("shop", "retail", "retail_staging"):
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    build.warehouse_full_build(spark, data_dir, f"{home}/shop")
+    open_warehouses(later := spark.newSession(), home)
+    products = read_table(spark, odd_dir, "retail_products").count()
+    names = ["shop.dim_products", "retail.dim_products", "retail_staging.src_products"]
+    assert [later.table(name).count() for name in names] == [0, products, products]
+    with pytest.raises(ValueError, match="is the home of the marketplace warehouse"):
+        build.warehouse_full_build(spark, data_dir, f"{home}/retail")
 
 
 def test_the_star_can_be_built_from_csv_files(spark, odd_dir, home, tmp_path):

@@ -19,6 +19,10 @@ from tradewind.commands import COMMANDS
 from tradewind.jobs import JOBS
 from tradewind.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+_ALL = {**JOBS, **COMMANDS}
+
 
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
@@ -52,9 +56,8 @@ OPTION_HELP = {
     "days": "days to forecast",
     "duration": "stop following after this long",
     "first_day": "first day to forecast; only earlier days are learned from",
-    "folder": "output folder of a streaming job",
+    "folder": "folder of a job's output files",
     "follow": "keep waiting for new data instead of stopping once caught up",
-    "forget_after": "stop updating windows that are this far behind, to bound the state of a very long run",
     "gap": "longest pause within a session",
     "home": "folder in which the job keeps its tables and position; without it, each run starts afresh",
     "interval": "time between micro-batches when following",
@@ -65,8 +68,10 @@ OPTION_HELP = {
     "lateness": "how far the stream must be past a window before it is reported",
     "limit": "places in the ranking",
     "loaded_at": "time of this load, for reviews that come without that column",
+    "location": "folder that holds both warehouses",
     "lookback": "also merge records that are this much older than the table's latest",
     "lookup_file": "CSV file of the lookup, with a header",
+    "max_iterations": "most passes of the optimizer; a fit that needs them all is reported",
     "min_failures": "fewest failed payments that are reported",
     "model_dir": "new folder in which the model is saved",
     "new_account_amount": "payments above this amount raise an alert if the account is new",
@@ -92,10 +97,10 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = _ALL) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradewind", description="Commerce analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted({**JOBS, **COMMANDS}.items()):
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job).replace("``", "")
         options = subcommands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         options.set_defaults(job=job)
@@ -119,8 +124,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = _ALL) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tradewind").setLevel(logging.INFO)
     with build_session() as spark:

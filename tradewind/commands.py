@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.expectations import Expectation, profile_tables
+from tradewind.plans.catalog import open_warehouses
+from tradewind.plans.collecting import collect_lines
 from tradewind.plans.retail.loads import EXTRACTS, load_extracts
 from tradewind.plans.retail.reviews import snapshot_reviews
 from tradewind.plans.retail.staging import Staging
 from tradewind.plans.retail.star import STAR, build_star, load_category_dimension
+from tradewind.plans.warehouse.raw import growing_export_load
 from tradewind.schemas import STRING, record
 from tradewind.sinks.envelopes import stream_keyed_messages, stream_unkeyed_messages
+from tradewind.sinks.home import JobHome
 from tradewind.sinks.store import TableStore
-from tradewind.sinks.upkeep import gather_small_folders, unused_folders
-from tradewind.streaming.ingest import LineCollector
+from tradewind.sinks.upkeep import partition_recent_rows, unused_folders
 from tradewind.streaming.publishing import KafkaRelay
 from tradewind.streaming.runs import CATCH_UP, Run
 
 
 def collect_csv_lines(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
-    """Add the new exported and uploaded CSV files under a folder to a data folder's csv_records."""
-    lines = LineCollector(spark, landing_dir, data_dir).drain().result()
+    """Add the new lines of the exported and uploaded CSV files under a folder to a data folder's csv_records."""
+    lines = collect_lines(JobHome(spark, data_dir), landing_dir)
     return lines.groupBy("file_kind").agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines"))
 
 
@@ -70,21 +73,29 @@ def sql(spark: SparkSession, home: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+def warehouse_sql(spark: SparkSession, location: str, query: str) -> DataFrame:
+    """Run a Spark SQL query on the schemas ``shop``, ``retail`` and ``retail_staging`` of a location."""
+    open_warehouses(spark, location)
+    return spark.sql(query)
+
+
 def compact(spark: SparkSession, home: str) -> DataFrame:
-    """Gather the scattered days of a store's tables, and list the folders that are no longer needed."""
+    """Sort the appended rows of a store's tables into their days, and list the folders that are no longer needed."""
     with TableStore(spark, home).transaction() as changes:
-        gather_small_folders(changes)
+        partition_recent_rows(changes, min_appends=1)
     return spark.createDataFrame([(path,) for path in unused_folders(changes)], record(unused_folder=STRING))
 
 
 _COMMANDS = (
     collect_csv_lines,
+    growing_export_load,
     retail_raw_load,
     retail_category_load,
     retail_star_from_raw,
     relay_to_kafka,
     failing_rows,
     sql,
+    warehouse_sql,
     compact,
 )
 

@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CENTS = "decimal(26,2)"
+
 
 def money(name: str) -> Column:
-    """Return an amount as an exact decimal, so that its sums do not depend on the order of rows."""
-    return F.col(name).cast("decimal(26,2)")
+    """Return an amount as an exact decimal, so that its sums do not depend on the order of rows.
+
+    An amount of 1e24 or more fails the query. Where that must not happen, use ``money_parts``.
+    """
+    return F.col(name).cast(_CENTS)
+
+
+def money_parts(name: str) -> tuple[Column, Column]:
+    """Return an amount as an exact decimal and null, or, if it is too large for that, as null and a double."""
+    exact = F.col(name).try_cast(_CENTS)
+    return exact, F.when(exact.isNull(), F.col(name))
+
+
+def total_money(name: str) -> Column:
+    """Aggregate: the sum of amounts of any size as a double, in whole cents where those matter; 0 without any."""
+    exact, oversized = money_parts(name)
+    return sum_or_zero(exact).cast("double") + sum_or_zero(oversized)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -36,9 +53,9 @@ def divide_half_even(dividend: Column, divisor: Column, places: int) -> Column:
     """
     scaled = (dividend.cast("decimal(36,2)") * 10**places).cast("decimal(37,0)")
     remainder = F.pmod(scaled, divisor)
-    floor = F.call_function("div", scaled - remainder, divisor)
+    floor = ((scaled - remainder) / divisor).cast("decimal(30,0)")
     round_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (floor % 2 != 0))
-    return F.when(divisor > 0, (floor + round_up.cast("int")) / 10**places).otherwise(0.0)
+    return F.when(divisor > 0, (floor + round_up.cast("int")).cast("double") / 10**places).otherwise(0.0)
 
 
 def rupees(amount: Column) -> Column:

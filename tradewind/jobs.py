@@ -1,9 +1,10 @@
 """Every job that works on a folder of input tables. Each takes a session and that folder, and returns rows."""
 
+from tradewind.plans import catalog
 from tradewind.plans.fraud import alerts, payments, rings
 from tradewind.plans.models import anomalies, demand, outcomes, recommendations
 from tradewind.plans.retail import loads, locations, reports, reviews, star
-from tradewind.plans.shop import browsing, leaders, orders, stock, summaries, topics
+from tradewind.plans.shop import browsing, leaders, orders, schema_drift, stock, summaries, topics
 from tradewind.plans.warehouse import build, dashboard, dimensions, fact_reports, facts, raw, staging
 from tradewind.streaming import (
     breakdowns,
@@ -15,6 +16,7 @@ from tradewind.streaming import (
     monitor,
     order_tracking,
     publishing,
+    retention,
     sessions,
     warehouse_feed,
 )
@@ -47,6 +49,7 @@ _JOBS = (
     order_tracking.unpaid_orders,
     sessions.sessions_by_gap,
     warehouse_feed.events_to_warehouse,
+    warehouse_feed.topics_to_warehouse,
     alerts.alerts_by_severity,
     alerts.top_fraud_users,
     alerts.window_last_alerts,
@@ -96,7 +99,9 @@ _JOBS = (
     summaries.empty_window_fill,
     topics.topic_mix,
     topics.partition_key_skew,
-    topics.topic_retention,
+    retention.topic_retention,
+    schema_drift.topic_schema_drift,
+    catalog.warehouse_catalog,
     build.warehouse_full_build,
     build.warehouse_update,
     build.warehouse_data_tests,

@@ -1,54 +1,145 @@
-"""Incremental changes to stored tables that have a time column."""
+"""Incremental changes to stored tables that have a time column, at a cost that follows the size of the change."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.times import moment
+from tradewind.functions.times import EPOCH, to_epoch_seconds
 from tradewind.session import cached
 from tradewind.sinks.store import Tables, Transaction, days_of
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+UPDATES_BEFORE_FOLDING = 32
 
+# Parquet files can be skipped by a plain number, which Spark does not do for a zoneless time.
+EPOCH_SECOND = "epoch_second"
 
-def upsert(
-    changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str, combine: Combine | None = None
-) -> None:
-    """Replace the stored rows that share a key with ``rows``, and insert the others.
 
-    A null key matches nothing. ``combine(matched, rows)`` may decide what is stored in place of the
-    matched rows; by default the new rows win. Only days that hold a matched row are rewritten. If
-    ``by_day`` is part of the key, only the days of ``rows`` are searched; otherwise the search reads
-    the key and time columns of the whole table.
+def replace_by_time(changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> None:
+    """Upsert rows whose key includes ``by_day``, by rewriting the days that hold a match.
+
+    This suits tables that have a bounded number of rows per day, such as one for each window.
     """
     if table not in changes:
         changes.append(table, rows, by_day)
         return
     with cached(rows):
-        # Counting also tells Spark the size of the rows, so that few of them never make it shuffle the table.
-        if not rows.count():
-            return
         keys = rows.select(*key)
-        searched = changes.read(table, days_of(rows, by_day) if by_day in key else None)
-        touched = days_of(searched.join(keys, list(key), "left_semi"), by_day)
-        if not touched:
+        if not (days := days_of(rows, by_day)):
+            return
+        if touched := days_of(changes.read(table, days).join(keys, list(key), "left_semi"), by_day):
+            others = changes.read(table, touched).join(keys, list(key), "left_anti")
+            changes.replace_days(table, touched, others.unionByName(rows))
+        else:
             changes.append(table, rows, by_day)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of any size that takes upserts without being searched or rewritten for each.
+
+    An upsert only appends to ``<name>_updates``. The view ``<name>`` shows each key's rows of the latest
+    upsert, or else those in ``<name>_base``. A null key matches nothing. After every few dozen upserts, the
+    updates are folded into those days of the base that they touch.
+    """
+
+    name: str
+    key: Sequence[str]
+    by_day: str
+
+    @property
+    def base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def updates(self) -> str:
+        return f"{self.name}_updates"
+
+    def read(self, tables: Tables) -> DataFrame:
+        base = tables.read(self.base)
+        return self.current(base, tables.read(self.updates)) if self.updates in tables else base
+
+    def overwrite(self, changes: Transaction, rows: DataFrame) -> None:
+        changes.overwrite(self.base, rows, self.by_day)
+        self._forget_updates(changes)
+
+    def insert(self, changes: Transaction, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        changes.append(self.base, rows, self.by_day)
+        self.define_view(changes)
+
+    def upsert(self, changes: Transaction, rows: DataFrame) -> None:
+        if self.base not in changes:
+            self.insert(changes, rows)
             return
-        stored = changes.read(table, touched)
-        merged = combine(stored.join(keys, list(key), "left_semi"), rows) if combine else rows
-        changes.replace_days(table, touched, stored.join(keys, list(key), "left_anti").unionByName(merged))
+        number = changes.notes[self.updates] = changes.notes.get(self.updates, 0) + 1
+        numbered = rows.select(*changes.schema(self.base).names, F.lit(number).alias("update_no"))
+        changes.append(self.updates, numbered, self.by_day)
+        self.define_view(changes)
+        if number >= UPDATES_BEFORE_FOLDING:
+            self.fold(changes)
+
+    def fold(self, changes: Transaction) -> None:
+        updates = changes.read(self.updates)
+        earliest = self.earliest_affected(updates)
+        searched = changes.read_since(self.base, earliest) if earliest else changes.read(self.base)
+        touched = days_of(searched.join(updates.select(*self.key).distinct(), list(self.key), "left_semi"), self.by_day)
+        changes.replace_days(self.base, touched, self.current(changes.read(self.base, touched), updates))
+        self._forget_updates(changes)
+
+    def current(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        return base.sparkSession.sql(self._latest_per_key(), **{self.base: base, self.updates: updates})
+
+    def earliest_affected(self, updates: DataFrame) -> datetime | None:
+        """Return the time before which the updates change no stored row, if there is one."""
+        return updates.agg(F.min(self.by_day)).first()[0] if self.by_day in self.key else None
+
+    def define_view(self, changes: Transaction) -> None:
+        changes.views[self.name] = self._latest_per_key() if self.updates in changes else f"TABLE {{{self.base}}}"
+
+    def _latest_per_key(self) -> str:
+        return f"""
+            SELECT * EXCEPT (update_no)
+            FROM (SELECT *, 0 AS update_no FROM {{{self.base}}} UNION ALL SELECT * FROM {{{self.updates}}}) AS kept
+            LEFT ANTI JOIN (
+                SELECT {", ".join(self.key)}, max(update_no) AS last_no FROM {{{self.updates}}} GROUP BY ALL
+            ) AS updated
+            ON {" AND ".join(f"kept.{column} = updated.{column}" for column in self.key)} AND update_no < last_no"""
+
+    def _forget_updates(self, changes: Transaction) -> None:
+        changes.drop(self.updates)
+        changes.notes.pop(self.updates, None)
+        self.define_view(changes)
+
+
+@dataclass(frozen=True)
+class CombinedTable(KeyedTable):
+    """A keyed table in which ``combine`` reduces a key's stored and new rows, in any order, to what it holds."""
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def current(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        keys = updates.select(*self.key).distinct()
+        untouched, touched = (base.join(keys, list(self.key), how) for how in ("left_anti", "left_semi"))
+        return untouched.unionByName(self.combine(touched.unionByName(updates.drop("update_no"))))
+
+    def define_view(self, changes: Transaction) -> None:
+        """``combine`` is no SQL text, so this table is read through ``read``."""
 
 
 def stored_near(tables: Tables, table: str, rows: DataFrame, by_day: str, reach: timedelta = timedelta(0)) -> DataFrame:
-    """Return the stored rows whose time lies within ``reach`` of the span that ``rows`` cover."""
+    """Return what ``append_unseen`` has stored for the seconds within ``reach`` of the span that ``rows`` cover."""
     first, last = rows.agg(F.min(by_day), F.max(by_day)).first() if table in tables else (None, None)
     if first is None:
         return rows.limit(0)
-    return tables.read_since(table, first - reach).where(F.col(by_day) <= moment(last + reach))
+    first, last = first - reach, last + reach
+    days = [day for day in tables.days(table) if first.date().isoformat() <= day <= last.date().isoformat()]
+    seconds = ((time - EPOCH) // timedelta(seconds=1) for time in (first, last))
+    return tables.read(table, days).where(F.col(EPOCH_SECOND).between(*seconds)).drop(EPOCH_SECOND)
 
 
 def append_unseen(changes: Transaction, table: str, rows: DataFrame, key: Sequence[str], by_day: str) -> DataFrame:
@@ -57,6 +148,7 @@ def append_unseen(changes: Transaction, table: str, rows: DataFrame, key: Sequen
     Rows with one key must be equal in every column and have a time. A copy then has that of its original,
     so nothing older than ``rows`` is searched, however long the table's history is.
     """
-    stored = stored_near(changes, table, rows, by_day)
-    changes.append(table, rows.distinct().join(stored.select(*key), list(key), "left_anti"), by_day)
-    return changes.read_added(table)
+    unseen = rows.distinct().join(stored_near(changes, table, rows, by_day).select(*key), list(key), "left_anti")
+    second = F.floor(to_epoch_seconds(F.col(by_day))).cast("bigint")
+    changes.append(table, unseen.withColumn(EPOCH_SECOND, second), by_day)
+    return changes.read_added(table).drop(EPOCH_SECOND)

@@ -19,6 +19,9 @@ from tradewind.functions.times import window_start
 
 TALLY_KEY = ["window_start", "dimension", "item"]
 
+# Facets keep this column of their events, and a tally its latest value.
+ARRIVAL = "received_at"
+
 
 def facets(events: DataFrame, time: str, size: timedelta, dimensions: Mapping[str, str], **sums: Column) -> DataFrame:
     """Return one row per event and dimension, with ``events`` = 1 and the further measures ``sums``.
@@ -31,22 +34,27 @@ def facets(events: DataFrame, time: str, size: timedelta, dimensions: Mapping[st
     ]
     measures = [value.alias(name) for name, value in {"events": F.lit(1), **sums}.items()]
     windowed = events.withColumn("window_start", window_start(time, size))
-    return windowed.select("window_start", F.inline(F.array(*items)), *measures)
+    return windowed.select("window_start", F.inline(F.array(*items)), *measures, *{ARRIVAL} & {*events.columns})
 
 
 def tally(rows: DataFrame) -> DataFrame:
     """Add up facets, or earlier tallies, to one row per window, dimension and item."""
-    return rows.groupBy(*TALLY_KEY).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in TALLY_KEY))
+    measures = [name for name in rows.columns if name not in TALLY_KEY]
+    return rows.groupBy(*TALLY_KEY).agg(*((F.max if name == ARRIVAL else F.sum)(name).alias(name) for name in measures))
 
 
-def ranked(tallies: DataFrame, score: Column, limits: Mapping[str, int]) -> DataFrame:
-    """Add ``rank_no`` within each window and dimension, and cut the dimensions named in ``limits``."""
+def best_items(tallies: DataFrame, score: Column, limits: Mapping[str, int]) -> DataFrame:
+    """Return each window's best items, with their ``rank_no``, of the dimensions named in ``limits``."""
     rank_no = F.row_number().over(Window.partitionBy("window_start", "dimension").orderBy(score.desc(), "item"))
-    limited = F.col("dimension").isin(*limits)
     # The constant bound lets Spark drop all but the best items before the shuffle.
     within_limit = (F.col("rank_no") <= max(limits.values())) & (F.col("rank_no") <= mapped(F.col("dimension"), limits))
-    best = tallies.where(limited).withColumn("rank_no", rank_no).where(within_limit)
-    return best.unionByName(tallies.where(~limited).withColumn("rank_no", rank_no))
+    return tallies.where(F.col("dimension").isin(*limits)).withColumn("rank_no", rank_no).where(within_limit)
+
+
+def cut(tallies: DataFrame, score: Column, limits: Mapping[str, int]) -> DataFrame:
+    """Cut the dimensions named in ``limits`` to their best items, and leave the others whole."""
+    whole = tallies.where(~F.col("dimension").isin(*limits))
+    return whole.unionByName(best_items(tallies, score, limits).drop("rank_no"))
 
 
 def total(dimension: str, measure: str = "events", item: str | None = None) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.joins import skew_join
-from tradewind.schemas import LAYOUTS, TIME
+from tradewind.schemas import EXPORT_KINDS, TIME
 from tradewind.session import cached, in_parallel
-from tradewind.sinks.store import Transaction
+from tradewind.sinks.store import Tables, Transaction
 from tradewind.sources.csv_records import (
     FILE,
     check_lines,
@@ -23,16 +23,14 @@ from tradewind.sources.csv_records import (
     typed_records,
 )
 
-# The kinds of files whose records begin with a timestamp.
-_DATED_KINDS = [kind for kind, layout in LAYOUTS.items() if layout[0].dataType == TIME]
-
 
 @dataclass(frozen=True)
 class FileLoad:
     """Which kinds of files go into which raw tables, and how damage is treated.
 
     A malformed line goes to the quarantine table. With ``all_or_nothing`` it also keeps the rest of
-    its file out of the raw table. The ledger has a row for every file seen, loaded or not.
+    its file out of the raw table. The ledger has a row for every file seen, loaded or not, and a further
+    one whenever the file has grown.
     """
 
     raw_tables: Mapping[str, str]
@@ -44,9 +42,11 @@ class FileLoad:
         return replace(self, raw_tables={kind: self.raw_tables[kind]})
 
     def load_new(self, changes: Transaction, lines: DataFrame) -> None:
-        """Load the files that the ledger does not know yet. Each line is parsed once."""
+        """Load the lines beyond those that the ledger knows of their file. Each line is parsed once."""
         if self.ledger in changes:
-            lines = skew_join(lines, changes.read(self.ledger).select(*FILE), FILE, "left_anti")
+            known = changes.read(self.ledger).groupBy(*FILE).agg(F.max("last_line").alias("last_line"))
+            is_new = F.col("last_line").isNull() | (F.col("line_no") > F.col("last_line"))
+            lines = skew_join(lines, known, FILE, "left").where(is_new).select(*lines.columns)
         kinds = list(self.raw_tables)
         checked = check_lines(lines, kinds)
         with cached(checked.withColumn("line_text", F.when(is_malformed(), F.col("line_text")))) as checked:
@@ -54,7 +54,7 @@ class FileLoad:
                 return
             changes.append(self.ledger, self._account(checked))
             # Spark knows the size of the stored ledger, so a small one spares the lines a shuffle.
-            refused = changes.read_added(self.ledger).where(F.col("status") == "failed").select(*FILE)
+            refused = changes.read(self.ledger).where(F.col("status") == "failed").select(*FILE)
             admitted = skew_join(checked, refused, FILE, "left_anti") if self.all_or_nothing else checked
             quarantine = partial(changes.append, self.quarantine, malformed_lines(checked, kinds))
             in_parallel(changes.spark, [quarantine, *(partial(self._store, changes, admitted, kind) for kind in kinds)])
@@ -65,8 +65,17 @@ class FileLoad:
             changes.drop(table)
         self.load_new(changes, lines)
 
+    def accounts(self, tables: Tables) -> DataFrame:
+        """Total the ledger per file."""
+        return tables.read(self.ledger).groupBy(*FILE).agg(
+            F.when(F.bool_or(F.col("status") == "failed"), "failed").otherwise("loaded").alias("status"),
+            *(F.sum(count).alias(count) for count in ("records", "bad_records", "loaded_rows")),
+            *(F.min(first).alias(first) for first in ("first_bad_line", "min_time")),
+            F.max("max_time").alias("max_time"),
+        )
+
     def _store(self, changes: Transaction, admitted: DataFrame, kind: str) -> None:
-        by_day = "timestamp" if kind in _DATED_KINDS else None
+        by_day = "timestamp" if kind in EXPORT_KINDS else None
         changes.append(self.raw_tables[kind], typed_records(admitted, kind), by_day)
 
     def _is_set_up(self, changes: Transaction) -> bool:
@@ -83,8 +92,9 @@ class FileLoad:
             F.min(F.when(is_malformed(), F.col("line_no"))).alias("first_bad_line"),
             F.min(_record_time()).alias("min_time"),
             F.max(_record_time()).alias("max_time"),
+            F.max("line_no").alias("last_line"),
         )
 
 
 def _record_time() -> Column:
-    return F.when(F.col("file_kind").isin(_DATED_KINDS) & F.col("well_formed"), typed_field(0, TIME))
+    return F.when(F.col("file_kind").isin(*EXPORT_KINDS) & F.col("well_formed"), typed_field(0, TIME))

@@ -65,5 +65,4 @@ def retail_strict_load(spark: SparkSession, data_dir: str, home: str | None = No
     """Load the new seller and location files, each all or nothing, and account for every file."""
     with TableStore(spark, home).transaction() as changes:
         UPLOADS.load_new(changes, read_table(spark, data_dir, "csv_records"))
-    ledger = changes.read(UPLOADS.ledger)
-    return ledger.select(*FILE, "status", "records", "bad_records", "loaded_rows", "first_bad_line")
+    return UPLOADS.accounts(changes).select(*FILE, "status", "records", "bad_records", "loaded_rows", "first_bad_line")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewind.operators.dedup import last_per_key
 from tradewind.plans.retail.loads import EXTRACTS, UPLOADS, read_uploads
 from tradewind.schemas import LAYOUTS, TABLES
-from tradewind.sinks.store import Tables
+from tradewind.sinks.store import Tables, Transaction
 from tradewind.sources.tables import read_table
 
 # Each view and the extract or kind of upload behind it.
@@ -25,6 +25,9 @@ VIEWS = {
     "geolocation": "geolocation",
 }
 
+_RAW_TABLES = {**EXTRACTS, **UPLOADS.raw_tables}
+_COLUMNS = {source: schema.names for source, schema in {**TABLES, **LAYOUTS}.items()}
+
 
 class Staging:
     """The views by name, as in ``staging["orders"]``. Each has its source's declared columns and stores nothing."""
@@ -40,11 +43,11 @@ class Staging:
     @classmethod
     def over_raw_tables(cls, tables: Tables) -> Staging:
         """Stage the raw tables that the loads have put into a store."""
-        return cls(lambda source: tables.read({**EXTRACTS, **UPLOADS.raw_tables}[source]))
+        return cls(lambda source: tables.read(_RAW_TABLES[source]))
 
     def __getitem__(self, view: str) -> DataFrame:
         source = VIEWS[view]
-        return self._read_source(source).select(*{**TABLES, **LAYOUTS}[source].names)
+        return self._read_source(source).select(*_COLUMNS[source])
 
     def register_views(self) -> None:
         """Make the views reachable from SQL as ``src_customers``, ``src_orders`` and so on."""
@@ -52,6 +55,12 @@ class Staging:
             self[view].createOrReplaceTempView(f"src_{view}")
 
 
+def define_staging_views(changes: Transaction) -> None:
+    """Store the views with the raw tables, for later sessions."""
+    for view, source in VIEWS.items():
+        changes.views[f"src_{view}"] = f"SELECT {', '.join(_COLUMNS[source])} FROM {{{_RAW_TABLES[source]}}}"
+
+
 def current_reviews(loads: DataFrame) -> DataFrame:
     """Return each review as its latest load has it. Select the needed columns first; messages are long."""
     return last_per_key(loads, ["review_id"], ["loaded_at"]).drop("loaded_at")

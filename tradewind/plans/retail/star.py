@@ -5,7 +5,7 @@ The category lookup carries no broadcast hint. Spark broadcasts it after seeing
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from tradewind.operators.expectations import profile_tables
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.plans.retail.staging import Staging, current_reviews
 from tradewind.schemas import TABLES
-from tradewind.sinks.store import Tables, TableStore
+from tradewind.sinks.store import Tables, TableStore, Transaction
 from tradewind.sources.lookups import load_lookup
 
+_OWNER = "the marketplace warehouse"
+
 
 def translated_products(staging: Staging) -> DataFrame:
     """Return every product, with the English name of its category if there is one."""
@@ -79,11 +81,16 @@ STAR: dict[str, Callable[[Staging], DataFrame]] = {
 }
 
 
+def store_star(changes: Transaction, staging: Staging, tables: Iterable[str] = tuple(STAR)) -> None:
+    changes.claim(_OWNER)
+    changes.overwrite_all({table: STAR[table](staging) for table in tables})
+
+
 def build_star(store: TableStore, staging: Staging) -> Tables:
     """Offer the staging views, then rebuild all nine tables from them and publish those together."""
     staging.register_views()
     with store.transaction() as changes:
-        changes.overwrite_all({table: build(staging) for table, build in STAR.items()})
+        store_star(changes, staging)
     return changes
 
 
@@ -139,4 +146,6 @@ def retail_fct_reviews(spark: SparkSession, data_dir: str, home: str | None = No
 
 
 def _build_one(spark: SparkSession, data_dir: str, home: str | None, table: str) -> DataFrame:
-    return TableStore(spark, home).save(table, STAR[table](Staging.over_inputs(spark, data_dir)))
+    with TableStore(spark, home).transaction() as changes:
+        store_star(changes, Staging.over_inputs(spark, data_dir), [table])
+    return changes.read(table)

@@ -9,21 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import money, percent, sum_or_zero
+from tradewind.functions.amounts import percent, sum_or_zero, total_money
 from tradewind.functions.times import REPORT_WINDOW
 from tradewind.operators.joins import union_all
 from tradewind.operators.ordering import top_ranked, with_row_number
 from tradewind.operators.tallies import best_item, facets, leader, tally, total
-from tradewind.plans.shop.summaries import revenue_facets, units
+from tradewind.plans.shop.summaries import revenue_facets, total_revenue, units
 from tradewind.sources.tables import read_table
 
 
 def rank_by_revenue(windows: DataFrame) -> DataFrame:
     products = windows.groupBy("top_product").agg(
-        F.count("*").alias("window_count"), sum_or_zero(money("total_revenue")).alias("revenue")
+        F.count("*").alias("window_count"), total_money("total_revenue").alias("revenue")
     )
-    ranking = with_row_number(products, [F.desc("revenue"), "top_product"], "rank_no")
-    return ranking.withColumn("revenue", F.col("revenue").cast("double"))
+    return with_row_number(products, [F.desc("revenue"), "top_product"], "rank_no")
 
 
 def rank_by_fulfillment(windows: DataFrame) -> DataFrame:
@@ -54,9 +53,7 @@ def revenue_by_top_product(spark: SparkSession, data_dir: str) -> DataFrame:
     behavior = read_table(spark, data_dir, "behavior_events")
     browsed = facets(behavior, "event_ts", REPORT_WINDOW, {"product": "product_id"})
     tallies = tally(union_all([browsed, revenue_facets(read_table(spark, data_dir, "order_events"))]))
-    windows = tallies.groupBy("window_start").agg(
-        leader("product").alias("top_product"), total("status", "revenue").alias("total_revenue")
-    )
+    windows = tallies.groupBy("window_start").agg(leader("product").alias("top_product"), total_revenue())
     return rank_by_revenue(windows)
 
 

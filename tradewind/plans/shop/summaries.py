@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import divide_half_even, money
+from tradewind.functions.amounts import divide_half_even, money_parts
 from tradewind.functions.text import NONE
 from tradewind.functions.times import REPORT_WINDOW, window_start
 from tradewind.operators.joins import union_all
@@ -40,7 +40,13 @@ def units_by_status() -> list[Column]:
 
 
 def revenue_facets(orders: DataFrame, size: timedelta = REPORT_WINDOW) -> DataFrame:
-    return facets(orders, "event_ts", size, {"status": "status"}, revenue=money("order_total"))
+    exact, oversized = money_parts("order_total")
+    return facets(orders, "event_ts", size, {"status": "status"}, revenue=exact, oversized_revenue=oversized)
+
+
+def total_revenue() -> Column:
+    """Aggregate: the revenue in tallies of ``revenue_facets``."""
+    return (total("status", "revenue").cast("double") + total("status", "oversized_revenue")).alias("total_revenue")
 
 
 def analytics_facets(behavior: DataFrame, orders: DataFrame, size: timedelta = REPORT_WINDOW) -> DataFrame:
@@ -50,15 +56,16 @@ def analytics_facets(behavior: DataFrame, orders: DataFrame, size: timedelta = R
 
 def analytics_summary(tallies: DataFrame) -> DataFrame:
     """Summarize traffic and revenue per window. Revenue counts order events of every status."""
-    revenue, order_events = total("status", "revenue"), total("status")
+    order_events, oversized = total("status"), total("status", "oversized_revenue")
+    mean = divide_half_even(total("status", "revenue"), order_events, places=2)
     return tallies.groupBy("window_start").agg(
         total("action").alias("behavior_events"),
         leader("action").alias("top_action"),
         leader("product").alias("top_product"),
         leader("category").alias("top_category"),
         order_events.alias("order_events"),
-        divide_half_even(revenue, order_events, places=2).alias("avg_order_value"),
-        revenue.cast("double").alias("total_revenue"),
+        (mean + oversized / F.greatest(order_events, F.lit(1))).alias("avg_order_value"),
+        total_revenue(),
         *orders_by_status(),
     )
 
@@ -112,7 +119,7 @@ def empty_window_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = tallies.groupBy("window_start").agg(
         total("action").alias("behavior_events"),
         total("status").alias("order_events"),
-        total("status", "revenue").cast("double").alias("total_revenue"),
+        total_revenue(),
         leader("action").alias("top_action"),
     )
     return fill_silent_windows(summary)

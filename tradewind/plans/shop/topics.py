@@ -1,25 +1,18 @@
-"""Looking after the message log: its mix of topics, the spread of its keys, and expiry."""
+"""Looking after the message log: its mix of topics and the spread of its keys."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.default_dates import MESSAGE_EXPIRY
 from tradewind.functions.amounts import or_zero, percent, ratio
-from tradewind.functions.text import mapped
-from tradewind.functions.times import moment, seconds_between
+from tradewind.functions.times import seconds_between
 from tradewind.operators.joins import union_all
 from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC
-from tradewind.sinks.store import TableStore, days_of
 from tradewind.sources.tables import read_table
 
-ARCHIVE = "messages"
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -41,23 +34,6 @@ SHOP_TOPICS = (
 )
 
 
-@dataclass(frozen=True)
-class Retention:
-    """For how many days the messages of each topic are kept."""
-
-    by_topic: Mapping[str, int]
-    other_topics: int
-
-    def days(self) -> Column:
-        return mapped(F.col("topic"), self.by_topic, self.other_topics)
-
-    def periods(self) -> list[timedelta]:
-        return [timedelta(days=days) for days in (*self.by_topic.values(), self.other_topics)]
-
-
-RETENTION = Retention({ORDERS_TOPIC: 90, PAYMENTS_TOPIC: 90}, other_topics=30)
-
-
 def short_name(topic: Column) -> Column:
     return F.substring_index(topic, ".", -1)
 
@@ -96,46 +72,3 @@ def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.select(
         "topic", "partition_no", "messages", "key_count", share.alias("share_pct"), "top_key", "top_key_messages"
     )
-
-
-def expire_messages(store: TableStore, now: datetime, retention: Retention = RETENTION) -> None:
-    """Remove from a store's archive the messages that have outlived their topic's retention period.
-
-    Days older than the longest period are dropped unread, days younger than the shortest are not
-    touched, and of those in between only the ones that hold an expired message are rewritten.
-    """
-    expired = F.col("appended_at") < moment(now) - F.make_dt_interval(retention.days())
-    cutoffs = [now - period for period in retention.periods()]
-    with store.transaction() as changes:
-        folders = changes.contents[ARCHIVE].latest_times()
-        changes.drop_folders(ARCHIVE, [folder for folder, latest in folders.items() if latest < min(cutoffs)])
-        at_risk = changes.read(ARCHIVE, [day for day in changes.days(ARCHIVE) if day <= f"{max(cutoffs):%Y-%m-%d}"])
-        if touched := days_of(at_risk.where(expired), "appended_at"):
-            changes.replace_days(ARCHIVE, touched, changes.read(ARCHIVE, touched).where(~expired))
-    store.free_replaced()
-
-
-def topic_retention(
-    spark: SparkSession,
-    data_dir: str,
-    home: str | None = None,
-    now: datetime = MESSAGE_EXPIRY,
-    retention: Retention = RETENTION,
-) -> DataFrame:
-    """Archive the message log unless ``home`` has an archive, expire it, and count what each topic has left."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    store = TableStore(spark, home)
-    with store.transaction() as changes:
-        if ARCHIVE not in changes:
-            changes.overwrite(ARCHIVE, messages, by_day="appended_at")
-    expire_messages(store, now, retention)
-
-    left = store.read(ARCHIVE).groupBy("topic").agg(F.count("*").alias("kept"), F.min("appended_at").alias("oldest"))
-    topics = messages.groupBy("topic").agg(F.count("*").alias("messages")).join(left, "topic", "left")
-    return topics.select(
-        "topic",
-        retention.days().alias("retention_days"),
-        or_zero("kept").alias("kept_messages"),
-        (F.col("messages") - or_zero("kept")).alias("expired_messages"),
-        F.col("oldest").alias("oldest_kept"),
-    )

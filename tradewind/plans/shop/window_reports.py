@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.amounts import percent, ratio
-from tradewind.operators.tallies import listing, ranked, total
+from tradewind.operators.tallies import cut, listing, total
 from tradewind.plans.shop.summaries import units_by_status
 
 # Each dimension of browsing and the column that holds its items.
@@ -34,7 +34,7 @@ def traffic_report(tallies: DataFrame) -> DataFrame:
     """Report browsing, order statuses and revenue. Revenue is null in a window without orders."""
     revenue = F.sum("revenue")
     return (
-        ranked(tallies, F.col("events"), SHOWN)
+        cut(tallies, F.col("events"), SHOWN)
         .groupBy("window_start")
         .agg(
             total("action").alias("behavior_events"),
@@ -55,7 +55,7 @@ def stock_report(tallies: DataFrame) -> DataFrame:
     """Report stock movement and warehouse activity. The rate is null unless units were ordered."""
     delivered, ordered = total("status", "units", "delivered"), total("status", "units", "placed")
     return (
-        ranked(tallies, stock_score(), SHOWN)
+        cut(tallies, stock_score(), SHOWN)
         .groupBy("window_start")
         .agg(
             total("status").alias("order_events"),

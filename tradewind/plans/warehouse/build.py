@@ -9,13 +9,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.times import moment
 from tradewind.operators.expectations import Expectation, profile_tables, repeated_values, run_expectations
-from tradewind.plans.warehouse.dimensions import product_dimension, snapshot_users, user_dimension, warehouse_dimension
-from tradewind.plans.warehouse.facts import FACTS, LoadRun
+from tradewind.plans.warehouse.dimensions import (
+    OWNER,
+    product_dimension,
+    snapshot_users,
+    user_dimension,
+    warehouse_dimension,
+)
+from tradewind.plans.warehouse.facts import FACTS, FRAUD, Fact, LoadRun
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
-from tradewind.plans.warehouse.staging import register_staging_views
+from tradewind.plans.warehouse.staging import define_staging_views, register_staging_views
 from tradewind.session import in_parallel
+from tradewind.sinks.home import CYCLE_FILE
 from tradewind.sinks.store import Tables, TableStore, Transaction
+from tradewind.sinks.upkeep import partition_recent_rows
+from tradewind.sources.landed_files import read_new_files
 from tradewind.sources.tables import read_table
 
 TABLES = (*EXPORTS.raw_tables.values(), *(fact.table for fact in FACTS), "dim_users", "dim_products", "dim_warehouses")
@@ -33,20 +43,26 @@ EXPECTATIONS = (
 
 
 def rebuild_dimensions(changes: Transaction) -> None:
+    """The summary facts grow only with the calendar. The fraud fact is read whole only when it was written whole.
+
+    Until then the users of its updates are added, and a user whose last alert was replaced stays.
+    """
     analytics, inventory, fraud = (changes.read(fact.table) for fact in FACTS)
-    changes.overwrite_all(
-        {
-            "dim_users": user_dimension(fraud),
-            "dim_products": product_dimension(analytics, inventory),
-            "dim_warehouses": warehouse_dimension(inventory),
-        }
-    )
+    rebuilt = {"dim_products": product_dimension(analytics, inventory), "dim_warehouses": warehouse_dimension(inventory)}
+    if FRAUD.keyed.updates in changes and "dim_users" in changes:
+        users = user_dimension(changes.read(FRAUD.keyed.updates))
+        changes.append("dim_users", users.join(changes.read("dim_users"), "user_id", "left_anti"))
+    elif "dim_users" not in changes or changes.written.intersection(changes.folders(FRAUD.keyed.base)):
+        rebuilt["dim_users"] = user_dimension(fraud)
+    changes.overwrite_all(rebuilt)
 
 
 def rebuild_warehouse(store: TableStore, lines: DataFrame) -> Tables:
     """Rebuild raw tables, facts and dimensions. They are published together, or not at all."""
     with store.transaction() as changes:
+        changes.claim(OWNER)
         EXPORTS.reload(changes, lines)
+        define_staging_views(changes)
         in_parallel(store.spark, [partial(fact.rebuild, changes) for fact in FACTS])
         rebuild_dimensions(changes)
         changes.notes["run_no"] = 1
@@ -55,15 +71,18 @@ def rebuild_warehouse(store: TableStore, lines: DataFrame) -> Tables:
 
 
 def update_warehouse(
-    store: TableStore, lines: DataFrame, lookback: timedelta | None = None, snapshot_time: datetime | None = None
+    store: TableStore, data_dir: str, lookback: timedelta | None = None, snapshot_time: datetime | None = None
 ) -> Tables:
-    """Load the new files, merge them into the facts, rebuild the dimensions and snapshot the users, as one change."""
+    """Load the new lines, merge them into the facts, update the dimensions and snapshot the users, as one change."""
     with store.transaction() as changes:
-        EXPORTS.load_new(changes, lines)
+        changes.claim(OWNER)
+        EXPORTS.load_new(changes, read_new_files(changes, data_dir, "csv_records"))
+        define_staging_views(changes)
         run = LoadRun(changes.notes.get("run_no", 0) + 1)
-        in_parallel(store.spark, [partial(fact.merge, changes, run, lookback) for fact in FACTS])
+        in_parallel(store.spark, [partial(_merge, changes, fact, run, lookback) for fact in FACTS])
         if changes.changed:
             rebuild_dimensions(changes)
+            partition_recent_rows(changes)
             changes.notes["run_no"] = run.number
         if snapshot_time:
             snapshot_users(changes, snapshot_time)
@@ -71,6 +90,13 @@ def update_warehouse(
     return changes
 
 
+def _merge(changes: Transaction, fact: Fact, run: LoadRun, lookback: timedelta | None) -> None:
+    """What the library's own exporters send for an earlier time is a correction, and is taken however old it is."""
+    if mark := fact.merge(changes, run, lookback):
+        is_correction = F.col("file_name").rlike(CYCLE_FILE) & (F.col("timestamp") <= moment(mark))
+        fact.merge_loaded(changes, changes.read_added(fact.raw_table).where(is_correction), run.number)
+
+
 def row_counts(tables: Tables) -> DataFrame:
     return profile_tables(tables, TABLES).select("table_name", "row_count")
 
@@ -88,8 +114,7 @@ def warehouse_update(
     snapshot_time: datetime | None = None,
 ) -> DataFrame:
     """Bring the event warehouse up to date with the files landed since its last run, and count its rows."""
-    lines = read_table(spark, data_dir, "csv_records")
-    return row_counts(update_warehouse(TableStore(spark, home), lines, lookback, snapshot_time))
+    return row_counts(update_warehouse(TableStore(spark, home), data_dir, lookback, snapshot_time))
 
 
 def warehouse_data_tests(

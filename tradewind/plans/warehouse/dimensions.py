@@ -15,6 +15,7 @@ from tradewind.plans.warehouse.raw import read_export
 from tradewind.session import materialize
 from tradewind.sinks.store import TableStore, Transaction
 
+OWNER = "the event warehouse"
 USER_HISTORY = "snap_users"
 
 
@@ -44,7 +45,10 @@ def dim_users(spark: SparkSession, data_dir: str, home: str | None = None) -> Da
 def dim_products(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the dimension of products and categories that led a window of either summary."""
     products = product_dimension(ANALYTICS.from_exports(spark, data_dir), INVENTORY.from_exports(spark, data_dir))
-    return TableStore(spark, home).save("dim_products", products)
+    with TableStore(spark, home).transaction() as changes:
+        changes.claim(OWNER)
+        changes.overwrite("dim_products", products)
+    return changes.read("dim_products")
 
 
 def dim_warehouses(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The questions that analysts ask of the warehouse's facts.
 
-With ``home``, a report reads the facts stored there. Without, it derives them from the exported files,
-just as a full build would store them.
+With ``home``, a report reads the facts stored there. Without, it first stores the fact that it needs,
+from the exported files, just as a full build would.
 """
 
 from __future__ import annotations
@@ -42,4 +42,5 @@ def fact_top_fraud_users(spark: SparkSession, data_dir: str, home: str | None =
 
 
 def _read(spark: SparkSession, data_dir: str, home: str | None, fact: Fact) -> DataFrame:
-    return TableStore(spark, home).read(fact.table) if home else fact.from_exports(spark, data_dir)
+    store = TableStore(spark, home)
+    return store.read(fact.table) if home else store.save(fact.table, fact.from_exports(spark, data_dir))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tradewind.default_dates import MERGE_RUNS
 from tradewind.functions.times import moment
 from tradewind.operators.dedup import last_per_key
-from tradewind.operators.merge import upsert
+from tradewind.operators.joins import union_all
+from tradewind.operators.merge import KeyedTable, replace_by_time
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
-from tradewind.plans.warehouse.staging import ORIGIN, TIME_COLUMNS, renamed
+from tradewind.plans.warehouse.staging import TIME_COLUMNS, renamed
+from tradewind.session import cached
 from tradewind.sinks.store import Tables, TableStore, Transaction
+from tradewind.sources.csv_records import ORIGIN
 from tradewind.sources.tables import read_table
 
 
@@ -35,7 +38,10 @@ FIRST_RUN = LoadRun(1)
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table, the kind of export that feeds it, and its key. It is partitioned by day."""
+    """A fact table, the kind of export that feeds it, and its key. It is partitioned by day.
+
+    A key without the time could match a row of any day, so such a fact is a ``KeyedTable``.
+    """
 
     table: str
     kind: str
@@ -57,36 +63,62 @@ class Fact:
         """Return the rows that a full build from a data folder's exported files would store."""
         return self.rows(read_export(spark, data_dir, self.kind))
 
+    @property
+    def keyed(self) -> KeyedTable | None:
+        return None if self.time in self.key else KeyedTable(self.table, self.key, self.time)
+
     def rebuild(self, changes: Transaction, run: LoadRun = FIRST_RUN) -> None:
         """Replace the table by all of the raw table."""
-        changes.overwrite(self.table, self._staged(changes, run, after=None), by_day=self.time)
+        rows = self._staged(changes, run, after=None)
+        if self.keyed:
+            self.keyed.overwrite(changes, rows)
+        else:
+            changes.overwrite(self.table, rows, by_day=self.time)
 
-    def merge(self, changes: Transaction, run: LoadRun, lookback: timedelta | None = None) -> None:
+    def merge(self, changes: Transaction, run: LoadRun, lookback: timedelta | None = None) -> datetime | None:
         """Upsert the raw records that are later than the table's latest time, or build the table if absent.
 
         That skips late, equal-time and undated records for good, and a table without any time never
         grows. A ``lookback`` also admits records that are so much older. It takes only records with
-        a key and a time, and lets them replace only strictly earlier rows.
+        a key and a time, and lets them replace only strictly earlier rows. Returns that latest time.
         """
-        mark = changes.latest_time(self.table)
+        mark = max(filter(None, map(changes.latest_time, self._stored_tables(changes))), default=None)
         if lookback is not None:
-            news = self._not_yet_stored(changes, run, after=mark and mark - lookback)
-            upsert(changes, self.table, news, self.key, self.time)
+            after = mark and mark - lookback
+            rows = self._staged(changes, run, after).dropna(subset=[*self.key, self.time])
+            self._upsert(changes, self._not_outdated(changes, rows, after, ties_win=False))
         elif self.table not in changes:
             self.rebuild(changes, run)
-        elif mark and self.time in self.key:
-            # These rows are later than all stored ones, so none of their keys can be stored yet.
-            changes.append(self.table, self._staged(changes, run, after=mark), self.time)
         elif mark:
-            upsert(changes, self.table, self._staged(changes, run, after=mark), self.key, self.time)
+            # If the time is in the key, rows that are later than all stored ones can match none.
+            self._upsert(changes, self._staged(changes, run, after=mark), can_match=False)
+        return mark
 
     def merge_loaded(self, changes: Transaction, loaded: DataFrame, run_no: int) -> None:
-        """Upsert records that no run has seen, however old. One of equal time corrects the stored row."""
-
-        def latest(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(rows), self.key, [self.time, "run_no"])
-
-        upsert(changes, self.table, self._stamped(loaded, run_no), self.key, self.time, latest)
+        """Upsert an exporter's records that no run has seen, however old. One of equal time corrects the stored row."""
+        if self.keyed:
+            oldest = loaded.agg(F.min("timestamp")).first()[0] if self.table in changes else None
+            self._upsert(changes, self._not_outdated(changes, self._stamped(loaded, run_no), oldest, ties_win=True))
+        else:
+            # A corrected window has other counts, so its time alone must identify it.
+            by_window = replace(self, key=[self.time])
+            by_window._upsert(changes, by_window._stamped(loaded, run_no))
+
+    def _upsert(self, changes: Transaction, rows: DataFrame, can_match: bool = True) -> None:
+        if can_match and not self.keyed:
+            replace_by_time(changes, self.table, rows, self.key, self.time)
+            return
+        with cached(rows):
+            if self.table in changes and not rows.count():
+                return
+            if self.keyed:
+                self.keyed.upsert(changes, rows)
+            else:
+                changes.append(self.table, rows, self.time)
+
+    def _stored_tables(self, tables: Tables) -> list[str]:
+        names = [self.keyed.base, self.keyed.updates] if self.keyed else [self.table]
+        return [name for name in names if name in tables]
 
     def _stamped(self, raw: DataFrame, run_no: int) -> DataFrame:
         return self.rows(raw).withColumn("run_no", F.lit(run_no))
@@ -99,14 +131,15 @@ class Fact:
             raw = tables.read_since(self.raw_table, after).where(F.col("timestamp") > moment(after))
         return self._stamped(landed_before(raw, run.time) if run.time else raw, run.number)
 
-    def _not_yet_stored(self, tables: Tables, run: LoadRun, after: datetime | None) -> DataFrame:
-        rows = self._staged(tables, run, after).dropna(subset=[*self.key, self.time])
-        if after is None:
+    def _not_outdated(self, tables: Tables, rows: DataFrame, oldest: datetime | None, ties_win: bool) -> DataFrame:
+        """Keep those rows, none of them before ``oldest``, whose key is not stored with a later time."""
+        if oldest is None:
             return rows
-        recent = tables.read_since(self.table, after)
-        compared = rows.join(recent.select(*self.key, F.col(self.time).alias("stored_time")), list(self.key), "left")
-        is_news = F.col("stored_time").isNull() | (F.col(self.time) > F.col("stored_time"))
-        return compared.where(is_news).drop("stored_time")
+        recent = union_all(tables.read_since(table, oldest) for table in self._stored_tables(tables))
+        times = recent.groupBy(*self.key).agg(F.max(self.time).alias("stored_time"))
+        own, stored = F.col(self.time), F.col("stored_time")
+        compared = rows.join(times, list(self.key), "left")
+        return compared.where(stored.isNull() | (own >= stored if ties_win else own > stored)).select(*rows.columns)
 
 
 ANALYTICS = Fact("fct_analytics", "analytics_summary", key=["event_time"])

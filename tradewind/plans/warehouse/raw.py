@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.amounts import sum_or_zero
+from tradewind.operators.joins import union_all
 from tradewind.plans.loading import FileLoad
+from tradewind.session import scratch
 from tradewind.sinks.store import TableStore
+from tradewind.sinks.upkeep import partition_recent_rows
 from tradewind.sources.csv_records import FILE, well_formed_records
+from tradewind.sources.landed_files import take_new_lines
 from tradewind.sources.tables import read_table
 
 EXPORTS = FileLoad(
@@ -30,6 +35,31 @@ def export_raw_load(spark: SparkSession, data_dir: str, home: str | None = None)
     """Load the new exported files into the three raw tables, past bad lines, and account for every file."""
     with TableStore(spark, home).transaction() as changes:
         EXPORTS.load_new(changes, read_table(spark, data_dir, "csv_records"))
-    return changes.read(EXPORTS.ledger).select(
+    return EXPORTS.accounts(changes).select(
         *FILE, "loaded_rows", F.col("bad_records").alias("rejected_rows"), "first_bad_line", "min_time", "max_time"
     )
+
+
+def growing_export_load(spark: SparkSession, landing_dir: str, home: str) -> DataFrame:
+    """Load the lines that the CSV exports under a folder have gained, each exactly once, into the raw tables.
+
+    Returns for every file what this run loaded and rejected, and how many of its rows are stored by now.
+    """
+    store = TableStore(spark, home)
+    with scratch(spark) as keep, store.transaction() as loading:
+        EXPORTS.load_new(loading, take_new_lines(loading, landing_dir, list(EXPORTS.raw_tables), keep))
+    with store.transaction() as tables:
+        partition_recent_rows(tables)
+
+    stored = [
+        tables.read(table).select(F.lit(kind).alias("file_kind"), "file_name", "record_id")
+        for kind, table in EXPORTS.raw_tables.items()
+    ]
+    files = union_all([tables.read(EXPORTS.ledger).select(*FILE), loading.read_added(EXPORTS.ledger), *stored])
+    return files.groupBy(*FILE).agg(
+        sum_or_zero("loaded_rows").alias("loaded_rows"),
+        sum_or_zero("bad_records").alias("rejected_rows"),
+        F.min("min_time").alias("min_time"),
+        F.max("max_time").alias("max_time"),
+        F.count("record_id").alias("stored_rows"),
+    )

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators.dedup import last_per_key
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
-from tradewind.sinks.store import Tables
-
-# Where a raw record came from. These columns break ties and go no further than staging.
-ORIGIN = ("record_id", "landed_at")
+from tradewind.schemas import LAYOUTS
+from tradewind.sinks.store import Tables, Transaction
+from tradewind.sources.csv_records import ORIGIN
 
 # What each kind of export calls its timestamp in the warehouse.
 TIME_COLUMNS = {"analytics_summary": "event_time", "inventory_summary": "inventory_time", "fraud_alerts": "alert_time"}
@@ -19,8 +17,7 @@ _VIEWS = {"analytics_summary": "stg_analytics", "inventory_summary": "stg_invent
 
 
 def renamed(raw: DataFrame, kind: str) -> DataFrame:
-    staged = raw.withColumnRenamed("timestamp", TIME_COLUMNS[kind])
-    return staged.select("alert_id", *staged.drop("alert_id").columns) if kind == "fraud_alerts" else staged
+    return raw.selectExpr(*_columns(kind), *ORIGIN)
 
 
 def without_idle_windows(summaries: DataFrame) -> DataFrame:
@@ -30,18 +27,20 @@ def without_idle_windows(summaries: DataFrame) -> DataFrame:
 
 
 def register_view(raw: DataFrame, kind: str) -> DataFrame:
-    """Offer one kind's staging view by name. Alerts are exported again and again; only the latest stays."""
-    staged = renamed(raw, kind)
-    if kind == "fraud_alerts":
-        staged = last_per_key(staged, ["alert_id"], ["alert_time", "record_id"])
-    view = staged.drop(*ORIGIN)
+    """Offer one kind's staging view by name in this session."""
+    view = raw.sparkSession.sql(_view_text(kind), **{EXPORTS.raw_tables[kind]: raw})
     view.createOrReplaceTempView(_VIEWS[kind])
     return view
 
 
+def define_staging_views(changes: Transaction) -> None:
+    """Store the views with the raw tables, for later sessions."""
+    changes.views.update({view: _view_text(kind) for kind, view in _VIEWS.items()})
+
+
 def register_staging_views(tables: Tables) -> None:
-    for kind, raw_table in EXPORTS.raw_tables.items():
-        register_view(tables.read(raw_table), kind)
+    for view in _VIEWS.values():
+        tables.read(view).createOrReplaceTempView(view)
 
 
 def stg_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +56,17 @@ def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_fraud_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the latest export of each alert as the view ``stg_fraud``."""
     return register_view(read_export(spark, data_dir, "fraud_alerts"), "fraud_alerts")
+
+
+def _columns(kind: str) -> list[str]:
+    columns = [f"timestamp AS {TIME_COLUMNS[kind]}", *LAYOUTS[kind].names[1:]]
+    return sorted(columns, key=lambda column: column != "alert_id")
+
+
+def _view_text(kind: str) -> str:
+    """Alerts are exported again and again; only the latest stays."""
+    columns, raw = ", ".join(_columns(kind)), f"{{{EXPORTS.raw_tables[kind]}}}"
+    if kind != "fraud_alerts":
+        return f"SELECT {columns} FROM {raw}"
+    latest = f"max_by(struct({columns}), struct(timestamp, record_id))"
+    return f"SELECT latest.* FROM (SELECT {latest} AS latest FROM {raw} GROUP BY alert_id)"

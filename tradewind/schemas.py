@@ -110,6 +110,9 @@ LAYOUTS = {
     ),
 }
 
+# The kinds of files that the shop's exporters write. Their records begin with a timestamp.
+EXPORT_KINDS = ("analytics_summary", "inventory_summary", "fraud_alerts")
+
 # The input tables. "lenght" is how the marketplace spells those two columns.
 TABLES = {
     "behavior_events": record(event_id=STRING, event_ts=TIME, **_BEHAVIOR, received_at=TIME),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.text import readable_text
 from tradewind.functions.times import as_utc, from_epoch_seconds, to_epoch_seconds
 from tradewind.schemas import BIGINT, DOUBLE, EPOCH_SECONDS, STRING, record
+from tradewind.sources.tables import file_stream
 
 KEYED_MESSAGE = record(key=STRING, value=STRING)
 
@@ -62,11 +63,11 @@ def read_keyed_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_keyed_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.json(path, KEYED_MESSAGE, recursiveFileLookup=True)
+    return file_stream(spark).json(path, KEYED_MESSAGE, recursiveFileLookup=True)
 
 
 def stream_unkeyed_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.text(path, recursiveFileLookup=True)
+    return file_stream(spark).text(path, recursiveFileLookup=True)
 
 
 def dead_letters(rejected: DataFrame, consumer_group: Column) -> DataFrame:

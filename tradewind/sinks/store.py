@@ -1,27 +1,27 @@
-"""Parquet tables that change together or not at all.
+"""Publishing partitioned Parquet tables so that they change together or not at all.
 
-Plain Parquet has no transactions: an overwrite that fails leaves a table half gone. Here Spark
-writes every change into a new folder, and a small numbered JSON file then names the folders that
-make up each table. Until that file exists, readers see the previous tables. The same file holds a
-job's ``notes``, such as the last micro-batch applied, so they can never disagree with the data.
+Plain Parquet has no transactions: an overwrite that fails leaves a table half gone. Here Spark writes
+every change into new partitions, ``<table>/stored_write=<id>/stored_day=<day>``, and a small numbered
+JSON file then names the partitions that make up each table. Until that file exists, readers see the
+previous tables. The same file holds the SQL of views and a job's ``notes``, such as the last micro-batch
+applied, so they can never disagree with the data.
 
-A table may name a time column, ``by_day``. The JSON file then tells which days each folder holds, and
-up to what time, so that a job reads and rewrites only the folders it needs. A filter could not do that,
-since Spark skips no Parquet data on zoneless times. Appended rows go into one folder as they are,
-without a shuffle. Rows that replace others are split into one folder per day.
+A table may name a time column, ``by_day``. Appended rows land in the partition ``recent`` as they are,
+without a shuffle, and are sorted into their days when they are next rewritten.
 """
 
 from __future__ import annotations
 
 import json
-import time
 import uuid
+from collections import deque
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,13 @@ from pyspark.sql.types import StructType
 
 from tradewind.files import Folder
 from tradewind.functions.times import moment
-from tradewind.schemas import TIME
+from tradewind.schemas import STRING, record
 from tradewind.session import in_parallel, work_dir
 from tradewind.sources.tables import empty_table
 
 DAY = "stored_day"
+PARTITIONS = record(stored_write=STRING, stored_day=STRING)
+RECENT = "recent"
 UNDATED = "undated"
 
 _VERSIONS = "_versions"
@@ -51,96 +53,104 @@ def days_of(rows: DataFrame, column: str) -> set[str]:
 
 @dataclass
 class Contents:
-    """What a table is made of. ``folders`` maps each folder to the latest time of every day in it."""
+    """A table's columns, its time column and its published partition folders."""
 
     schema: dict
     by_day: str | None
-    folders: dict[str, dict[str, str | None]] = field(default_factory=dict)
-
-    def latest_times(self) -> dict[str, datetime]:
-        """Return the latest time of each folder that has dated rows."""
-        times = {folder: list(filter(None, days.values())) for folder, days in self.folders.items()}
-        return {folder: datetime.fromisoformat(max(dated)) for folder, dated in times.items() if dated}
+    folders: list[str] = field(default_factory=list)
 
 
 class Tables:
-    """One version of a store's tables and notes."""
+    """One version of a store's tables, views and notes."""
 
-    def __init__(self, root: Folder, version: int, contents: dict[str, Contents], notes: dict):
+    def __init__(self, root: Folder, version: int, contents: dict[str, Contents], views: dict[str, str], notes: dict):
         self.spark = root.spark
         self.root = root
         self.version = version
         self.contents = contents
+        self.views = views
         self.notes = notes
 
-    def __contains__(self, table: str) -> bool:
-        return table in self.contents
+    def __contains__(self, name: str) -> bool:
+        return name in self.contents or name in self.views
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self.contents))
+        return iter(sorted([*self.contents, *self.views]))
 
-    def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self.contents[table].schema)
+    def schema(self, name: str) -> StructType:
+        return self.read(name).schema if name in self.views else StructType.fromJson(self.contents[name].schema)
 
     def days(self, table: str) -> list[str]:
-        """Return the days on which the table has rows, oldest first."""
-        return sorted(set().union(*self.contents[table].folders.values()) - {UNDATED})
-
-    def latest_time(self, table: str) -> datetime | None:
-        """Return the table's greatest time, or None if it has none or is absent."""
-        return max(self.contents[table].latest_times().values(), default=None) if table in self else None
+        """Return the days that have a partition, oldest first."""
+        return sorted(set(map(_day_of, self.contents[table].folders)) - {RECENT, UNDATED})
 
     def folders(self, table: str, days: Collection[str] | None = None) -> list[str]:
-        return [folder for folder, held in self.contents[table].folders.items() if days is None or held.keys() & days]
-
-    def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the folders that hold the given days. Those may hold other days as well."""
-        if table not in self:
-            raise LookupError(f"there is no table {table} in {self.root.path()}")
-        return self.read_folders(table, self.folders(table, days))
+        """Return a table's partitions, or those that may hold rows of the given days."""
+        folders = self.contents[table].folders
+        return [folder for folder in folders if days is None or _day_of(folder) in days or _day_of(folder) == RECENT]
+
+    def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
+        """Read a view or a table, or a table's partitions for some days together with its recent rows."""
+        if name in self.views:
+            used = {table: self.read(table) for table in self.contents if f"{{{table}}}" in self.views[name]}
+            return self.spark.sql(self.views[name], **used)
+        if name not in self:
+            raise LookupError(f"there is no table {name} in {self.root.path()}")
+        rows = self._scan(name, self.folders(name, days))
+        return (rows if days is None else rows.where(F.col(DAY).isin(*days, RECENT))).drop(*PARTITIONS.names)
 
     def read_since(self, table: str, earliest: datetime) -> DataFrame:
-        """Read the rows of ``earliest`` or later, from only the folders that have any."""
-        contents = self.contents[table]
-        recent = [folder for folder, latest in contents.latest_times().items() if latest >= earliest]
-        return self.read_folders(table, recent).where(F.col(contents.by_day) >= moment(earliest))
+        days = [day for day in self.days(table) if day >= earliest.date().isoformat()]
+        return self.read(table, days).where(F.col(self.contents[table].by_day) >= moment(earliest))
 
-    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
-        schema, paths = self.schema(table), [self.root.path(folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def latest_time(self, table: str) -> datetime | None:
+        return self.read(table, self.days(table)[-1:]).agg(F.max(self.contents[table].by_day)).first()[0]
 
     def register_views(self) -> None:
-        """Make every table reachable by name from ``spark.sql`` and ``spark.table``."""
-        for table in self:
-            self.read(table).createOrReplaceTempView(table)
+        """Make every table and view reachable by name from this session's ``spark.sql`` and ``spark.table``."""
+        for name in self:
+            self.read(name).createOrReplaceTempView(name)
+
+    def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType([*self.schema(table), *PARTITIONS])
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path(table))
+        return reader.parquet(*map(self.root.path, folders)) if folders else empty_table(self.spark, schema)
 
 
 class Transaction(Tables):
-    """The next version of a store. It sees its own writes; different tables may be written at once."""
+    """The next version of a store. It sees its own writes; different tables may be written at once.
+
+    A view is defined by putting its SQL into ``views``, with each table that it reads written as ``{table}``.
+    """
 
     def __init__(self, base: Tables):
-        super().__init__(base.root, base.version + 1, deepcopy(base.contents), deepcopy(base.notes))
+        super().__init__(base.root, base.version + 1, *deepcopy((base.contents, base.views, base.notes)))
         self.written: set[str] = set()
         self._base = base
 
     @property
     def changed(self) -> bool:
-        return (self.contents, self.notes) != (self._base.contents, self._base.notes)
+        return (self.contents, self.views, self.notes) != (self._base.contents, self._base.views, self._base.notes)
+
+    def claim(self, owner: str) -> None:
+        """Reserve the store for one job or warehouse, so that no other replaces a table of the same name."""
+        if self.notes.setdefault("owner", owner) != owner:
+            raise ValueError(f"{self.root.path()} is the home of {self.notes['owner']}, not of {owner}")
 
     def read_added(self, table: str) -> DataFrame:
         """Read only what this transaction has written to a table."""
-        return self.read_folders(table, [folder for folder in self.folders(table) if folder in self.written])
+        return self._scan(table, sorted(self.written.intersection(self.folders(table)))).drop(*PARTITIONS.names)
 
-    def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> set[str]:
-        """Add rows to a table, creating it if needed, and return the days that got rows."""
+    def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
+        """Add rows to a table, creating it if needed."""
         if self.contents.setdefault(table, Contents(rows.schema.jsonValue(), by_day)).by_day != by_day:
             raise ValueError(f"{table} has another time column; overwrite it to change that")
-        return self._write(table, rows, split=False)
+        self._write(table, rows, RECENT)
 
     def overwrite(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Create or replace a table."""
         self.contents[table] = Contents(rows.schema.jsonValue(), by_day)
-        self._write(table, rows, split=True)
+        self.replace_days(table, [], rows)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace several tables without a time column, side by side."""
@@ -148,40 +158,28 @@ class Transaction(Tables):
 
     def replace_days(self, table: str, days: Collection[str], rows: DataFrame) -> None:
         """Replace all that ``read(table, days)`` returns by ``rows``, which may fall on any day."""
-        self.replace_folders(table, self.folders(table, days), rows)
-
-    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame, prefix: str = "") -> None:
-        self.drop_folders(table, folders)
-        self._write(table, rows, split=True, prefix=prefix)
+        contents, replaced = self.contents[table], set(self.folders(table, days))
+        contents.folders = [folder for folder in contents.folders if folder not in replaced]
+        self._write(table, rows, None if contents.by_day else UNDATED)
 
     def drop(self, table: str) -> None:
         self.contents.pop(table, None)
 
-    def drop_folders(self, table: str, folders: Collection[str]) -> None:
-        for folder in folders:
-            del self.contents[table].folders[folder]
-
-    def _write(self, table: str, rows: DataFrame, split: bool, prefix: str = "") -> set[str]:
+    def _write(self, table: str, rows: DataFrame, partition: str | None) -> None:
+        """Write rows into the one given partition, or else into those of their days."""
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in self.schema(table)}:
             raise ValueError(f"{table} has other columns; overwrite it to change them")
-        by_day, name = self.contents[table].by_day, f"{table}/{prefix}{uuid.uuid4().hex}"
-        if by_day and split:
-            # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-            dated = rows.withColumn(DAY, day_label(by_day)).hint("rebalance", DAY)
-            dated.write.partitionBy(DAY).parquet(self.root.path(name))
-            written = {f"{name}/{DAY}={day}": {day: latest} for day, latest in self._days_in(table, name).items()}
+        write = f"{table}/stored_write={uuid.uuid4().hex}"
+        if partition:
+            folders = [f"{write}/{DAY}={partition}"]
+            rows.write.parquet(self.root.path(folders[0]))
         else:
-            rows.write.parquet(self.root.path(name))
-            written = {name: self._days_in(table, name) if by_day else {UNDATED: None}}
-        self.written.update(written)
-        self.contents[table].folders.update({folder: days for folder, days in written.items() if days})
-        return set().union(*written.values())
-
-    def _days_in(self, table: str, folder: str) -> dict[str, str | None]:
-        """Return the latest time of each day in a folder. The calendar bounds their number."""
-        by_day = self.contents[table].by_day
-        days = self.read_folders(table, [folder]).groupBy(day_label(by_day)).agg(F.max(by_day).cast(TIME))
-        return {day: latest and latest.isoformat() for day, latest in days.collect()}
+            # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
+            dated = rows.withColumn(DAY, day_label(self.contents[table].by_day)).hint("rebalance", DAY)
+            dated.write.partitionBy(DAY).parquet(self.root.path(write))
+            folders = [f"{write}/{child}" for child in self.root.children(write) if child.startswith(DAY)]
+        self.written.update(folders)
+        self.contents[table].folders += folders
 
 
 class TableStore:
@@ -192,17 +190,18 @@ class TableStore:
         self.spark = spark
         self._root = Folder(spark, path or work_dir(spark, "tables"))
         self._known_version = 0
-        # What this object has written, and since when it has been out of use.
-        self._own: dict[str, float | None] = {}
+        # What this object has written: that which is still published, and that which each later version replaced.
+        self._own: set[str] = set()
+        self._replaced: deque[set[str]] = deque()
 
     def latest(self) -> Tables:
         version = self._known_version = self._find_latest_version()
-        stored = json.loads(self._root.read_text(_version_file(version))) if version else {"tables": {}, "notes": {}}
-        contents = {table: Contents(**fields) for table, fields in stored["tables"].items()}
-        return Tables(self._root, version, contents, stored["notes"])
+        stored = json.loads(self._root.read_text(_version_file(version))) if version else {}
+        contents = {table: Contents(**fields) for table, fields in stored.get("tables", {}).items()}
+        return Tables(self._root, version, contents, stored.get("views", {}), stored.get("notes", {}))
 
-    def read(self, table: str) -> DataFrame:
-        return self.latest().read(table)
+    def read(self, name: str) -> DataFrame:
+        return self.latest().read(name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -212,12 +211,17 @@ class TableStore:
         """
         changes = Transaction(self.latest())
         yield changes
-        if changes.changed:
-            text = json.dumps({"tables": changes.contents, "notes": changes.notes}, default=vars)
-            self._root.publish_text(_version_file(changes.version), text)
-            self._known_version = changes.version
-            self._own[_version_file(changes.version)] = None
-        self._own.update(dict.fromkeys(changes.written))
+        if not changes.changed:
+            return
+        listing = _version_file(changes.version)
+        stored = {"tables": changes.contents, "views": changes.views, "notes": changes.notes}
+        self._root.publish_text(listing, json.dumps(stored, default=vars))
+        self._known_version = changes.version
+
+        own = self._own | changes.written | {listing}
+        self._own = own & {listing, *(folder for table in changes.contents for folder in changes.folders(table))}
+        partly_used = set(map(dirname, self._own))
+        self._replaced.append({name if dirname(name) in partly_used else dirname(name) for name in own - self._own})
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -225,15 +229,11 @@ class TableStore:
             changes.overwrite(table, rows)
         return changes.read(table)
 
-    def free_replaced(self, grace: timedelta = timedelta(0)) -> None:
-        """Delete what this object wrote itself and has seen unused for ``grace``, which lets readers finish."""
-        tables, now = self.latest(), time.monotonic()
-        used = {_version_file(tables.version), *(folder for table in tables for folder in tables.folders(table))}
-        for name in self._own.keys() - used:
-            unused_since = self._own[name] = self._own[name] or now
-            if now - unused_since >= grace.total_seconds():
+    def free_replaced(self, spared_versions: int = 0) -> None:
+        """Delete what this object both wrote and replaced. Readers of the last ``spared_versions`` can finish."""
+        while len(self._replaced) > spared_versions:
+            for name in self._replaced.popleft():
                 self._root.remove(name)
-                del self._own[name]
 
     def _find_latest_version(self) -> int:
         """List the versions only if the last known one has been overtaken."""
@@ -244,5 +244,9 @@ class TableStore:
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:012d}.json"

@@ -1,41 +1,28 @@
-"""Looking after stored tables: gathering small files, and finding what can be deleted."""
+"""Looking after stored tables: sorting appended rows into their days, and finding what can be deleted."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from posixpath import dirname
 
 from tradewind.sinks.store import DAY, Tables, Transaction
 
-# A folder's name carries this once for each time that its rows have been gathered.
-_GATHERED = "gathered-"
 
-
-def gather_small_folders(changes: Transaction, min_folders: int = 2) -> None:
-    """Rewrite as one the folders of a day, wherever ``min_folders`` of them were gathered equally often.
-
-    Done after every append, this keeps the folders few while each row is rewritten only a few times.
-    """
-    for table in changes:
-        peers = defaultdict(set)
-        for folder, days in changes.contents[table].folders.items():
-            for day in days:
-                peers[folder.count(_GATHERED), day].add(folder)
-        crowded = defaultdict(set)
-        for (times, _), folders in peers.items():
-            if len(folders) >= min_folders:
-                crowded[times] |= folders
-        for times, folders in crowded.items():
-            changes.replace_folders(table, folders, changes.read_folders(table, folders), _GATHERED * (times + 1))
+def partition_recent_rows(changes: Transaction, min_appends: int = 16) -> None:
+    """Rewrite the recent rows of each table that has had ``min_appends``. This happens once to a row."""
+    for table in list(changes.contents):
+        if len(changes.folders(table, days=[])) >= min_appends:
+            changes.replace_days(table, [], changes.read(table, days=[]))
 
 
 def unused_folders(tables: Tables) -> list[str]:
     """List what earlier or failed runs left behind. It can be deleted while no job is running."""
-    used = {folder for table in tables for folder in tables.folders(table)}
-    partly_used = {folder.rpartition("/")[0] for folder in used}
+    used = {folder for table in tables.contents for folder in tables.folders(table)}
+    partly_used = set(map(dirname, used))
     found = []
-    for write in (f"{table}/{child}" for table in tables for child in tables.root.children(table)):
-        if write in partly_used:
-            found += [f"{write}/{child}" for child in tables.root.children(write) if child.startswith(DAY)]
-        else:
-            found.append(write)
+    for table in tables.root.children():
+        for write in (f"{table}/{child}" for child in tables.root.children(table) if child.startswith("stored_write=")):
+            if write in partly_used:
+                found += [f"{write}/{child}" for child in tables.root.children(write) if child.startswith(DAY)]
+            else:
+                found.append(write)
     return [tables.root.path(folder) for folder in found if folder not in used]

@@ -32,10 +32,11 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` into a new folder, each file with a header."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write ``rows`` into a new folder, each file with a header and, if given, at most ``rows_per_file``."""
     numbers = {field.name: _without_exponent(F.col(field.name)) for field in rows.schema if field.dataType == DOUBLE}
-    rows.withColumns(numbers).write.options(**_DIALECT, timestampNTZFormat=ISO_FORMAT).csv(path)
+    writer = rows.withColumns(numbers).write.option("maxRecordsPerFile", rows_per_file)
+    writer.options(**_DIALECT, timestampNTZFormat=ISO_FORMAT).csv(path)
 
 
 def read_csv(

@@ -22,6 +22,9 @@ from tradewind.schemas import BIGINT, DOUBLE, INT, LAYOUTS, STRING, TIME
 
 FILE = ["file_kind", "file_name"]
 
+# Where a typed record came from. These columns break ties and go no further than staging.
+ORIGIN = ("record_id", "landed_at", "file_name")
+
 # How a value of each type other than string is written.
 _FORMS = {INT: r"-?\d++", BIGINT: r"-?\d++", DOUBLE: r"-?\d++(?:\.\d++)?", TIME: ISO_PATTERN}
 
@@ -58,9 +61,9 @@ def is_malformed() -> Column:
 
 
 def typed_records(checked: DataFrame, kind: str) -> DataFrame:
-    """Return one kind's well-formed records among checked lines, with ``record_id`` and ``landed_at``."""
+    """Return one kind's well-formed records among checked lines, with their origin."""
     fields = [typed_field(index, field.dataType).alias(field.name) for index, field in enumerate(LAYOUTS[kind])]
-    return checked.where((F.col("file_kind") == kind) & F.col("well_formed")).select(*fields, "record_id", "landed_at")
+    return checked.where((F.col("file_kind") == kind) & F.col("well_formed")).select(*fields, *ORIGIN)
 
 
 def well_formed_records(lines: DataFrame, kind: str) -> DataFrame:

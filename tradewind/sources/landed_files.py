@@ -1,31 +1,31 @@
-"""Streams of CSV files as they land: the library's own exports, and the lines of files from anywhere."""
+"""CSV files as they land: the library's own exports, and the lines of files from anywhere, which may grow."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradewind.functions.amounts import or_zero
 from tradewind.functions.times import as_utc
 from tradewind.operators.joins import skew_join
-from tradewind.operators.ordering import with_row_number
-from tradewind.schemas import LAYOUTS, STRING, TABLES, record
+from tradewind.schemas import EXPORT_KINDS, LAYOUTS, STRING, TABLES, record
+from tradewind.session import Keep, cached
+from tradewind.sinks.home import CYCLE_FILE
+from tradewind.sinks.store import Transaction
 from tradewind.sources.csv_files import READ_OPTIONS
-from tradewind.sources.csv_records import FILE
-
-_RECORD_IDS_PER_LOAD = 2**40
+from tradewind.sources.tables import empty_table, file_stream
 
+log = logging.getLogger(__name__)
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the lines of the CSV files under ``path`` that name their kind in their own name or a folder's.
-
-    Each line is taken as one record, so that a line cut off inside quotes damages no other.
-    """
-    files = spark.readStream.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    last_kind_named = F.regexp_extract("_metadata.file_path", f".*({'|'.join(LAYOUTS)})", 1)
-    block_start = F.col("_metadata.file_block_start").alias("block_start")
-    lines = files.select(*_origin(last_kind_named), block_start, F.col("value").alias("line_text"))
-    return lines.where(F.col("file_kind") != "")
+_LISTED = "listed_files"
+_TAKEN = "taken_lines"
+_RECORD_IDS_PER_LOAD = 2**40
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def stream_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -33,23 +33,99 @@ def stream_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
     A record comes typed, in a struct named like its kind, or else as ``malformed_line``. Its
     ``record_id`` is the number of its export cycle, so that a correction outranks what it corrects.
+    A file that is superseded before it is read is passed over, since a later one has its windows.
     """
     schema = StructType([*LAYOUTS[kind], *record(malformed_line=STRING)])
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed_line")
-    cycle = F.regexp_extract("_metadata.file_path", r"/cycle=(\d+)/[^/]+$", 1).try_cast("bigint")
-    files = reader.csv(path, recursiveFileLookup=True)
+    reader = file_stream(spark).schema(schema).options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed_line")
+    cycle = F.regexp_extract("_metadata.file_path", CYCLE_FILE, 2).try_cast("bigint")
+    files = reader.option("ignoreMissingFiles", True).csv(path, recursiveFileLookup=True)
     fields = F.struct(*LAYOUTS[kind].names).alias(kind)
     return files.select(*_origin(kind), cycle.alias("record_id"), fields, "malformed_line")
 
 
-def number_lines(landed: DataFrame, load_no: int) -> DataFrame:
-    """Give one micro-batch of landed files the shape of ``csv_records``, with ids that rise in landing order."""
-    read_in_order = landed.withColumn("position", F.monotonically_increasing_id())
-    numbered = with_row_number(read_in_order, ["landed_at", *FILE, "block_start", "position"], "row_no")
-    starts = numbered.groupBy(*FILE).agg(F.min("row_no").alias("header_row_no"))
-    row_no = F.col("row_no")
-    ids = {"record_id": row_no + load_no * _RECORD_IDS_PER_LOAD, "line_no": row_no - F.col("header_row_no") + 1}
-    return skew_join(numbered, starts, FILE).withColumns(ids).select(*TABLES["csv_records"].names)
+def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Return ``path``, ``length`` and ``modificationTime`` of the files under a path, without opening them."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(path).drop("content")
+
+
+def take_changed_files(changes: Transaction, table: str, listed: DataFrame) -> list[str]:
+    """Add to a table the rows of a listing that it lacks, and return their paths, ready for Spark's readers."""
+    with cached(listed.join(changes.read(table), listed.columns, "left_anti") if table in changes else listed) as new:
+        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", row.path) for row in new.select("path").collect()]
+        if paths:
+            changes.append(table, new)
+    return paths
+
+
+def read_new_files(changes: Transaction, data_dir: str, table: str) -> DataFrame:
+    """Read those files of an input table that the store has not taken before, or that have changed since."""
+    spark, schema = changes.spark, TABLES[table]
+    paths = take_changed_files(changes, f"{table}_files", list_files(spark, f"{data_dir}/{table}.parquet", "*"))
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else empty_table(spark, schema)
+
+
+def take_new_lines(changes: Transaction, landing_dir: str, kinds: Sequence[str], keep: Keep) -> DataFrame:
+    """Return, shaped like ``csv_records``, the lines under a folder that the store has not taken before.
+
+    A file names its kind in its own name or a folder's. Each line is one record, so that a line cut off
+    inside quotes damages no other. Exports may still be growing, so a last line without its line end is left
+    for a later run. Only files whose size has changed are read. Record ids rise in landing order.
+    """
+    spark, last_kind_named = changes.spark, f".*({'|'.join(kinds)})"
+    listed = list_files(spark, landing_dir, "*.csv").where(F.col("path").rlike(last_kind_named))
+    if not (paths := take_changed_files(changes, _LISTED, listed.select("path", "length"))):
+        return empty_table(spark, TABLES["csv_records"])
+    lines = keep(
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            *_origin(F.regexp_extract("_metadata.file_path", last_kind_named, 1)),
+            "_metadata.file_size",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+            "value",
+        )
+    )
+    blocks = keep(_place_blocks(changes, lines))
+    changes.append(_TAKEN, blocks.select("file_name", F.col("ended").alias("taken")).distinct())
+    if shrunk := blocks.where(F.col("ended") < F.col("taken")).first():
+        log.warning("%s has fewer lines than were taken from it. Files may only grow.", shrunk.file_name)
+
+    text, position = F.col("value"), F.col("position")
+    columns = {
+        "record_id": position + F.col("id_shift") + changes.version * _RECORD_IDS_PER_LOAD,
+        "line_no": position + F.col("line_shift"),
+        "line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text),
+    }
+    numbered = skew_join(lines, blocks, ["file_name", "file_block_start"]).withColumns(columns)
+    is_new = F.col("line_no").between(F.col("taken") + 1, F.col("ended"))
+    return numbered.where(is_new).select(*TABLES["csv_records"].names)
+
+
+def _place_blocks(changes: Transaction, lines: DataFrame) -> DataFrame:
+    """Tell for each block of a file what turns positions into line numbers and ids, and which lines are wanted."""
+    blocks = lines.groupBy("file_kind", "file_name", "landed_at", "file_size", "file_block_start").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.max("position").alias("last_position"),
+    )
+    if _TAKEN in changes:
+        taken = changes.read(_TAKEN).groupBy("file_name").agg(F.max("taken").alias("taken"))
+        blocks = blocks.join(taken, "file_name", "left")
+    else:
+        blocks = blocks.withColumn("taken", F.lit(0))
+
+    # There is one row per input split here.
+    in_file, in_all = Window.partitionBy("file_name"), Window.orderBy("landed_at", "file_name", "file_block_start")
+    all_ended = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(0, _BYTE_ORDER_MARK_BYTES)
+    unended = F.col("file_kind").isin(*EXPORT_KINDS) & ~all_ended
+    return blocks.select(
+        "file_name",
+        "file_block_start",
+        (F.sum("lines").over(in_file.orderBy("file_block_start")) - F.col("last_position")).alias("line_shift"),
+        (F.sum("lines").over(in_all) - F.col("last_position")).alias("id_shift"),
+        or_zero("taken").alias("taken"),
+        (F.sum("lines").over(in_file) - unended.cast("int")).alias("ended"),
+    )
 
 
 def _origin(kind: Column | str) -> list[Column]:

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tradewind.files import Folder
@@ -41,20 +42,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").select(*TABLES[name].names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that takes every new file. By default Spark ignores one dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files under a path as a stream.
 
     A micro-batch takes ``files_per_batch`` files, or by default as many as suit the session's number of
     shuffle partitions. A large backlog is thus worked off in steps, each of which is saved.
     """
-    reader = spark.readStream.schema(TABLES[name])
+    reader = file_stream(spark).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         reader = reader.option("maxBytesPerTrigger", partitions * _BATCH_BYTES_PER_PARTITION)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table as a stream of its files."""
     location = f"{name}.parquet"
     if Folder(spark, data_dir).is_file(location):
         # The file source takes only a folder or a pattern, and braces make a pattern of one name.
         location = f"{{{location}}}"
-    return reader.parquet(f"{data_dir}/{location}").select(*TABLES[name].names)
+    return stream_parquet(spark, f"{data_dir}/{location}", TABLES[name], files_per_batch)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null
 from tradewind.operators.ordering import with_running_sum
-from tradewind.operators.tallies import facets, ranked
+from tradewind.operators.tallies import best_items, facets
 from tradewind.plans.shop.summaries import inventory_facets
 from tradewind.plans.shop.window_reports import BROWSING_DIMENSIONS, SHOWN, STOCK_FIELDS, stock_score
 from tradewind.streaming.runs import CATCH_UP, Run
@@ -23,7 +23,8 @@ class BrowsingBreakdown(ScreenedJob):
         return facets(batch, "event_ts", self.windowing.window, BROWSING_DIMENSIONS)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        ranking = ranked(partials, F.col("events"), SHOWN)
+        whole = _rank_all(partials.where(~F.col("dimension").isin(*SHOWN)), F.col("events"))
+        ranking = best_items(partials, F.col("events"), SHOWN).unionByName(whole)
         return ranking.select("window_start", "dimension", "rank_no", "item", F.col("events").alias("event_count"))
 
 
@@ -35,10 +36,7 @@ class OrderBreakdown(ScreenedJob):
         return inventory_facets(batch, self.windowing.window)
 
     def report(self, partials: DataFrame) -> DataFrame:
-        # Every item gets a rank, and one window of a flash sale may hold most of the catalog.
-        best_first = [stock_score().desc(), "item"]
-        ranking = with_running_sum(partials, ["window_start", "dimension"], best_first, F.lit(1), "rank_no")
-        return ranking.withColumn("rank_no", F.col("rank_no").cast("int")).withColumnRenamed("events", "event_count")
+        return _rank_all(partials, stock_score()).withColumnRenamed("events", "event_count")
 
 
 def window_behavior_breakdown(
@@ -61,3 +59,9 @@ def window_order_breakdown(
 ) -> DataFrame:
     """Count order events and units by status, product, category and warehouse within every window."""
     return run.result_of(OrderBreakdown(run.stream(spark, data_dir, "order_events"), home, windowing))
+
+
+def _rank_all(tallies: DataFrame, score: Column) -> DataFrame:
+    """Give every item a rank. One window of a flash sale may hold most items, and is then ranked in slices."""
+    ranking = with_running_sum(tallies, ["window_start", "dimension"], [score.desc(), "item"], F.lit(1), "rank_no")
+    return ranking.withColumn("rank_no", F.col("rank_no").cast("int"))

@@ -40,6 +40,8 @@ from tradewind.streaming.windows import BY_ARRIVAL, WindowedJob, Windowing
 
 DEAD_LETTERS = "dead_letters"
 ALERTS = "alerts"
+LAST_ALERTS = "last_alerts"
+_ALERTS_SHOWN = 3
 
 HEALTH = record(consumer_group=STRING, processed=BIGINT, errors=BIGINT, health=STRING, alerts_raised=BIGINT)
 
@@ -68,20 +70,17 @@ class Consumer(WindowedJob):
     def counters(self) -> dict[str, Column]:
         return {"processed": F.count_if(F.col("problem").isNull()), "errors": F.count("problem")}
 
-    def publications(self, batch: DataFrame, counts: Mapping[str, int]) -> dict[str, DataFrame]:
-        """Return what a micro-batch adds to each JSON folder."""
-        refused = batch.where(F.col("problem").isNotNull())
-        return {DEAD_LETTERS: envelopes.dead_letters(refused, F.lit(self.group))} if counts["errors"] else {}
+    def publications(self, changes: Transaction, batch: DataFrame) -> list[Callable[[], None]]:
+        """Return the actions that add a micro-batch to each JSON folder. They run beside all other work."""
+        letters = envelopes.dead_letters(batch.where(F.col("problem").isNotNull()), F.lit(self.group))
+        return [partial(self.export_any, changes, DEAD_LETTERS, letters, envelopes.write_json)]
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         with cached(batch):
-            counts = batch.agg(*(count.alias(name) for name, count in self.counters().items())).first().asDict()
-            writes: list[Callable[[], None]] = [
-                partial(self.export, changes, folder, rows, envelopes.write_json)
-                for folder, rows in self.publications(batch, counts).items()
-            ]
-            in_parallel(self.spark, [*writes, partial(super().absorb, batch.where(F.col("problem").isNull()), changes)])
-        changes.notes.update({name: changes.notes.get(name, 0) + count for name, count in counts.items()})
+            count = batch.agg(*(counter.alias(name) for name, counter in self.counters().items())).first
+            tally = partial(super().absorb, batch.where(F.col("problem").isNull()), changes)
+            *_, counts = in_parallel(self.spark, [*self.publications(changes, batch), tally, count])
+        changes.notes.update({name: changes.notes.get(name, 0) + counts[name] for name in self.counters()})
 
     def health(self) -> dict[str, object]:
         """Return the totals over all of the consumer's runs. A single dead letter is worth a warning."""
@@ -136,12 +135,26 @@ class PaymentConsumer(Consumer):
         alerts = F.count_if((F.col("topic") == PAYMENTS_TOPIC) & breaks_any(self.rules))
         return {**super().counters(), "alerts_raised": alerts}
 
-    def publications(self, batch: DataFrame, counts: Mapping[str, int]) -> dict[str, DataFrame]:
-        folders = super().publications(batch, counts)
-        if counts["alerts_raised"]:
-            alerts = raise_alerts(of_topic(batch, PAYMENTS_TOPIC), self.rules)
-            folders[ALERTS] = envelopes.alert_messages(alerts.withColumnRenamed("appended_at", "raised_at"))
-        return folders
+    def publications(self, changes: Transaction, batch: DataFrame) -> list[Callable[[], None]]:
+        alerts = raise_alerts(of_topic(batch, PAYMENTS_TOPIC), self.rules).withColumnRenamed("appended_at", "raised_at")
+        shown = alerts.select("raised_at", "message_id", "severity", "rule", "user_id", "amount")
+        if LAST_ALERTS in changes:
+            shown = shown.union(changes.read(LAST_ALERTS))
+        newest = shown.orderBy(F.desc("raised_at"), F.desc("message_id")).limit(_ALERTS_SHOWN)
+        return [
+            partial(self.export_any, changes, ALERTS, envelopes.alert_messages(alerts), envelopes.write_json),
+            partial(changes.overwrite, LAST_ALERTS, newest),
+            *super().publications(changes, batch),
+        ]
+
+    def current_window(self) -> DataFrame:
+        """Also list the window's last three alerts, newest first."""
+        report, tables = super().current_window(), self.store.latest()
+        if LAST_ALERTS not in tables:
+            return report
+        newest = tables.read(LAST_ALERTS).agg(F.sort_array(F.collect_list(F.struct("*")), asc=False)).scalar()
+        in_window = F.filter(LAST_ALERTS, lambda alert: alert["raised_at"] >= F.col("window_start"))
+        return report.withColumn(LAST_ALERTS, newest).withColumn(LAST_ALERTS, in_window)
 
     def partials(self, batch: DataFrame) -> DataFrame:
         return fraud_facets(batch, "appended_at", self.windowing.window, self.rules)

@@ -1,8 +1,8 @@
 """The exporters: window summaries and alerts, appended to CSV folders for dashboards and the warehouse.
 
 The files have the layouts that the raw load expects. A summary's ``timestamp`` is its window's end.
-Files are never changed. A window that gets rows after its export comes again, with its corrected
-figures, in a later cycle, and readers keep the row of the latest cycle.
+A folder holds each window once, so its rows add up. A window that gets rows after its export comes
+again, with its corrected figures, in a later cycle, which supersedes the file that had it.
 """
 
 from __future__ import annotations
@@ -11,24 +11,25 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradewind.functions.times import EPOCH, moment
-from tradewind.operators.dedup import last_per_key
 from tradewind.operators.joins import union_all
 from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
 from tradewind.plans.shop.summaries import analytics_facets, analytics_summary, inventory_facets, inventory_summary
-from tradewind.schemas import BIGINT, LAYOUTS, record
+from tradewind.schemas import LAYOUTS
 from tradewind.session import work_dir
-from tradewind.sinks.store import Tables, Transaction
+from tradewind.sinks.store import Transaction
 from tradewind.sources.csv_files import read_csv, write_csv
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import BY_EVENT_TIME, WindowedJob, Windowing
+from tradewind.streaming.windows import BY_EVENT_TIME, OPEN, WindowedJob, Windowing, closed_until
 
 EXPORT_INTERVAL = timedelta(seconds=60)
 
+# A correction rewrites the file that holds its window, so a file has at most a day's worth of them.
+_WINDOWS_PER_FILE = 8640
+
 
 class SummaryExport(WindowedJob):
     """Exports the report of a stream of facets into the folder named like its ``kind`` of file.
@@ -46,26 +47,35 @@ class SummaryExport(WindowedJob):
     def partials(self, batch: DataFrame) -> DataFrame:
         return batch
 
-    def newly_closed(self, tables: Tables, after: datetime | None, until: datetime) -> DataFrame:
-        tallies, size = super().newly_closed(tables, after, until), self.windowing.window
+    def with_silent_windows(self, changes: Transaction, due: DataFrame, until: datetime) -> DataFrame:
         if not self.silent_windows:
-            return tallies
-        if "exports" not in tables.notes:
-            after = tallies.agg(F.min("window_start")).first()[0] or until
-        numbers = self.spark.range((after - EPOCH) // size + 1, (until - EPOCH) // size + 1)
+            return due
+        held, size = changes.read(OPEN), self.windowing.window
+        # A wrong clock must not put the beginning years before the first arrival.
+        beginning = F.greatest(F.min("window_start"), F.min("received_at") - self.patience)
+        if "last_filled_window" not in changes.notes:
+            after = closed_until(self.store.latest()) or held.agg(beginning).first()[0]
+            changes.notes["last_filled_window"] = (after - EPOCH) // size
+        first, last = changes.notes["last_filled_window"] + 1, (until - EPOCH) // size
+        changes.notes["last_filled_window"] = max(first - 1, last)
+        windows = self.spark.range(first, last + 1).select((moment(EPOCH) + F.col("id") * size).alias("window_start"))
         # A tally of nothing is enough to give a window its row.
-        return union_all([tallies, numbers.select((moment(EPOCH) + F.col("id") * size).alias("window_start"))])
+        return union_all([due, windows.join(held.select("window_start").distinct(), "window_start", "left_anti")])
 
-    def emit(self, changes: Transaction, partials: DataFrame) -> None:
+    def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
         summary = self.report(partials).withColumn("timestamp", F.col("window_start") + self.windowing.window)
-        self.export(changes, self.kind, summary.select(*LAYOUTS[self.kind].names), write_csv)
+        rows = summary.select(*LAYOUTS[self.kind].names)
+        if reported_since is None:
+            self.export(changes, self.kind, rows, _write_in_time_order)
+        else:
+            exported = self._exported().where(F.col("cycle") >= reported_since)
+            self.export_in_place(changes, self.kind, rows, _write_in_time_order, exported, F.col("timestamp"))
 
     def result(self) -> DataFrame:
-        schema = StructType([*LAYOUTS[self.kind], *record(cycle=BIGINT)])
-        rows = read_csv(self.spark, self.folder(self.kind), schema)
-        if len(self.home.children(self.kind)) > 1:
-            rows = last_per_key(rows, ["timestamp"], ["cycle"])
-        return rows.drop("cycle").withColumnRenamed("timestamp", "window_end")
+        return self._exported().drop("cycle").withColumnRenamed("timestamp", "window_end")
+
+    def _exported(self) -> DataFrame:
+        return read_csv(self.spark, self.folder(self.kind), LAYOUTS[self.kind])
 
 
 class AnalyticsExport(SummaryExport):
@@ -150,3 +160,8 @@ def fraud_alert_export(
     export = AlertExport(publisher.published_stream(), f"{home}/export")
     run.through([publisher], [export])
     return export.result()
+
+
+def _write_in_time_order(summary: DataFrame, path: str) -> None:
+    by_day = summary.repartition(F.col("timestamp").cast("date"))
+    write_csv(by_day.sortWithinPartitions("timestamp"), path, _WINDOWS_PER_FILE)

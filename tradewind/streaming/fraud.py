@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import money, sum_or_zero
+from tradewind.functions.amounts import total_money
 from tradewind.functions.text import first_null
 from tradewind.functions.times import window_start
 from tradewind.operators.joins import union_all
@@ -80,7 +80,8 @@ class FailureBursts(WindowedJob):
         self, payments: DataFrame, home: str | None = None, windowing: Windowing = BY_EVENT_TIME, min_failures: int = 5
     ):
         failures = payments.where((F.col("status") == "failed") & F.col("user_id").isNotNull())
-        super().__init__(failures.select("event_id", "event_ts", "user_id", "order_id", "amount"), home, windowing)
+        kept = failures.select("event_id", "event_ts", "received_at", "user_id", "order_id", "amount")
+        super().__init__(kept, home, windowing)
         self.min_failures = min_failures
 
     def partials(self, batch: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ class FailureBursts(WindowedJob):
             .agg(
                 F.count("*").alias("failures"),
                 F.count_distinct("order_id").alias("order_count"),
-                sum_or_zero(money("amount")).cast("double").alias("total_amount"),
+                total_money("amount").alias("total_amount"),
                 F.min("event_ts").alias("first_failed_at"),
                 F.max("event_ts").alias("last_failed_at"),
             )

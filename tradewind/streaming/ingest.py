@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.text import first_null
 from tradewind.operators.joins import union_all
-from tradewind.operators.merge import append_unseen
-from tradewind.plans.shop.topics import ARCHIVE
+from tradewind.operators.merge import EPOCH_SECOND, append_unseen
 from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC, TOPICS
 from tradewind.session import cached, in_parallel
 from tradewind.sinks.store import Transaction
-from tradewind.sources.landed_files import number_lines, stream_lines
 from tradewind.sources.messages import decode, field_problem, of_topic
-from tradewind.sources.tables import read_table, write_parquet
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 
 TYPED_TABLES = {BEHAVIOR_TOPIC: "behavior", ORDERS_TOPIC: "orders", PAYMENTS_TOPIC: "payments"}
+ARCHIVE = "messages"
 QUARANTINE = "quarantine"
 EVENTS = "events"
 
@@ -81,20 +79,7 @@ class EventDedup(StreamJob):
         append_unseen(changes, EVENTS, batch, ["event_id"], "received_at")
 
     def result(self) -> DataFrame:
-        return self.store.read(EVENTS)
-
-
-class LineCollector(StreamJob):
-    """Gathers the lines of landing CSV files in a table ``csv_records``, which makes ``home`` a data folder."""
-
-    def __init__(self, spark: SparkSession, landing_dir: str, home: str | None = None):
-        super().__init__(stream_lines(spark, landing_dir), home)
-
-    def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        self.export(changes, "csv_records.parquet", number_lines(batch, changes.version), write_parquet)
-
-    def result(self) -> DataFrame:
-        return read_table(self.spark, self.home.path(), "csv_records")
+        return self.store.read(EVENTS).drop(EPOCH_SECOND)
 
 
 def topic_archive(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:

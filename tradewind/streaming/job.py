@@ -1,44 +1,32 @@
-"""What all streaming jobs share: a saved position, exactly-once output and a clean stop.
-
-A job lives in its ``home`` folder. ``position`` is Spark's checkpoint, ``tables`` is the job's
-store, and any other folder there holds files for outside readers, one subfolder per cycle.
-"""
+"""What all streaming jobs share: a saved position, exactly-once output and a clean stop."""
 
 from __future__ import annotations
 
 import math
-import threading
 import time
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradewind.files import Folder
-from tradewind.session import cached, work_dir
-from tradewind.sinks.store import TableStore, Transaction
-from tradewind.sinks.upkeep import gather_small_folders
+from tradewind.sinks.home import JobHome
+from tradewind.sinks.store import Transaction
+from tradewind.sinks.upkeep import partition_recent_rows
 from tradewind.sources.tables import empty_table
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
-FOLDERS_BEFORE_COMPACTION = 16
-GRACE_FOR_READERS = timedelta(hours=1)
-
-Write = Callable[[DataFrame, str], None]
-
 
-class StreamJob(ABC):
+class StreamJob(JobHome, ABC):
     """A stream whose micro-batches each change the job's tables and folders exactly once.
 
-    Spark repeats a micro-batch if it was stopped before noting it as done. The batch's id is therefore
-    stored in the same transaction as its effects, and a batch that comes again is passed over.
+    The folder ``position`` in its home is Spark's checkpoint. Spark repeats a micro-batch if it was
+    stopped before noting it as done. The batch's id is therefore stored in the same transaction as its
+    effects, and a batch that comes again is passed over.
 
     Attributes:
         interval: the time between micro-batches when following.
@@ -52,12 +40,9 @@ class StreamJob(ABC):
 
     def __init__(self, stream: DataFrame, home: str | None = None):
         """Open the job in ``home`` where it left off, or as a new job in the shared folder."""
-        self.spark = stream.sparkSession
-        self.home = Folder(self.spark, home or work_dir(self.spark, "stream"))
-        self.store = TableStore(self.spark, self.home.path("tables"))
+        super().__init__(stream.sparkSession, home)
         self.query: StreamingQuery | None = None
         self._stream = stream
-        self._writing = threading.RLock()
         self._flush_at = math.inf
 
     @abstractmethod
@@ -129,34 +114,7 @@ class StreamJob(ABC):
             self.absorb(batch, changes)
             if publish:
                 self.publish(changes, final=False)
-            gather_small_folders(changes, FOLDERS_BEFORE_COMPACTION)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Change the job's tables, and hand its exports to their readers once that change is published."""
-        with self._writing:
-            with self.store.transaction() as changes:
-                self._deliver(changes.notes.get("exports", {}))
-                yield changes
-            self._deliver(changes.notes.get("exports", {}))
-            self.store.free_replaced(GRACE_FOR_READERS)
-
-    def export(self, changes: Transaction, folder: str, rows: DataFrame, write: Write) -> None:
-        """Add a cycle of files to a folder. They appear there only if ``changes`` are published."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        write(rows, self.home.path(draft))
-        changes.notes.setdefault("exports", {})[folder] = {"draft": draft, "cycle": changes.version}
-
-    def export_any(self, changes: Transaction, folder: str, rows: DataFrame, write: Write) -> None:
-        """Export ``rows`` unless there are none, in which case no file is written."""
-        with cached(rows):
-            if rows.count():
-                self.export(changes, folder, rows, write)
-
-    def folder(self, name: str) -> str:
-        """Return the path of an output folder, which is made if needed so that readers can start first."""
-        self.home.create(name)
-        return self.home.path(name)
+            partition_recent_rows(changes)
 
     def empty_batch(self) -> DataFrame:
         return empty_table(self.spark, self._stream.schema)
@@ -167,10 +125,8 @@ class StreamJob(ABC):
         if position == LATEST and self.output_mode != "append":
             raise ValueError("a job that aggregates in Spark's state store cannot skip its backlog")
         settings = ", ".join(f"{name}={value}" for name, value in self.fixed_settings().items())
-        identity = f"{type(self).__name__}({settings})"
         with self.transaction() as changes:
-            if changes.notes.setdefault("job", identity) != identity:
-                raise ValueError(f"{self.home.path()} is the home of {changes.notes['job']}, not of {identity}")
+            changes.claim(f"{type(self).__name__}({settings})")
             if "batch_id" in changes.notes and not self.home.exists(f"position/offsets/{changes.notes['batch_id']}"):
                 raise RuntimeError(f"the saved position in {self.home.path()} does not belong to the tables there")
             if position == LATEST and "runs" not in changes.notes:
@@ -185,10 +141,3 @@ class StreamJob(ABC):
         """Spark's own state moves on only if the batch is computed, even when nobody wants its rows."""
         if self.output_mode != "append":
             batch.write.format("noop").mode("append").save()
-
-    def _deliver(self, exports: dict[str, dict]) -> None:
-        """Also finishes what a run left undone when it died between publishing and delivering."""
-        for folder, export in exports.items():
-            if self.home.exists(export["draft"]):
-                self.home.create(folder)
-                self.home.publish(export["draft"], f"{folder}/cycle={export['cycle']:012d}")

@@ -1,7 +1,7 @@
 """Figures that are current after every micro-batch: live windows, active users and trending products.
 
 The first two aggregate in Spark's state store. Their state grows with the calendar, not with the
-traffic, so by default they have no watermark and drop no late row.
+traffic, so they have no watermark and drop no late row.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import money, sum_or_zero
+from tradewind.functions.amounts import total_money
 from tradewind.functions.text import or_unknown
-from tradewind.functions.times import REPORT_WINDOW, as_instant, as_utc, interval_text
+from tradewind.functions.times import REPORT_WINDOW, interval_text
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.operators.merge import upsert
+from tradewind.operators.merge import replace_by_time
 from tradewind.session import cached
 from tradewind.sinks.store import Transaction, day_label
 from tradewind.streaming.job import StreamJob
@@ -30,7 +30,7 @@ _SKETCH_BITS = 14
 
 
 class LiveWindows(StreamJob):
-    """With ``forget_after``, a watermark drops older windows from the state, and any rows that still come for them."""
+    """Counts per window of arrival. The state is one small row per window."""
 
     output_mode = "update"
 
@@ -41,7 +41,6 @@ class LiveWindows(StreamJob):
         payments: DataFrame,
         home: str | None = None,
         window: timedelta = REPORT_WINDOW,
-        forget_after: timedelta | None = None,
     ):
         status, source = F.col("status"), F.col("source")
         events = union_all(
@@ -51,25 +50,21 @@ class LiveWindows(StreamJob):
                 payments.select("received_at", F.lit("payment").alias("source"), "status"),
             ]
         )
-        if forget_after:
-            # A watermark needs a time with a zone.
-            zoned = events.withColumn("received_at", as_instant(F.col("received_at")))
-            events = zoned.withWatermark("received_at", interval_text(forget_after))
         windows = events.groupBy(F.window("received_at", interval_text(window)).alias("window_start")).agg(
             *(F.count_if(source == name).alias(f"{name}_events") for name in ("behavior", "order", "payment")),
             F.count_if((source == "order") & (status == "cancelled")).alias("cancelled_orders"),
             F.count_if((source == "payment") & (status == "failed")).alias("failed_payments"),
-            sum_or_zero(money("order_total")).cast("double").alias("total_revenue"),
+            total_money("order_total").alias("total_revenue"),
         )
-        start = F.col("window_start.start")
-        super().__init__(windows.withColumn("window_start", as_utc(start) if forget_after else start), home)
+        super().__init__(windows.withColumn("window_start", F.col("window_start.start")), home)
         self.window = window
 
     def fixed_settings(self) -> dict[str, object]:
         return {"window": self.window}
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        upsert(changes, LIVE_WINDOWS, batch.repartition(day_label("window_start")), ["window_start"], "window_start")
+        windows = batch.repartition(day_label("window_start"))
+        replace_by_time(changes, LIVE_WINDOWS, windows, ["window_start"], by_day="window_start")
 
     def result(self) -> DataFrame:
         return self.store.read(LIVE_WINDOWS)
@@ -87,7 +82,7 @@ class ActiveUsers(StreamJob):
         super().__init__(groups.agg(F.count("*").alias("events"), users.alias("users")), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        upsert(changes, _SKETCHES, batch.repartition("day"), ["day", "country"], by_day="day")
+        replace_by_time(changes, _SKETCHES, batch.repartition("day"), ["day", "country"], by_day="day")
 
     def result(self) -> DataFrame:
         grain = F.lit(["day_country", "day", "country", "total"])[F.grouping_id().cast("int")]
@@ -140,11 +135,10 @@ def live_window_view(
     home: str | None = None,
     run: Run = CATCH_UP,
     window: timedelta = REPORT_WINDOW,
-    forget_after: timedelta | None = None,
 ) -> DataFrame:
     """Keep a table of arrival-time windows over all three streams, updated while each window is open."""
     streams = (run.stream(spark, data_dir, table) for table in ("behavior_events", "order_events", "payment_events"))
-    return run.result_of(LiveWindows(*streams, home, window, forget_after))
+    return run.result_of(LiveWindows(*streams, home, window))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:

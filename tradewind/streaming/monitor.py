@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tradewind.plans.fraud.rules import LIMITS, Limits
 from tradewind.schemas import BIGINT, DOUBLE, STRING, TIME, TOPICS, record
 from tradewind.session import in_parallel, work_dir
+from tradewind.sinks.home import VERSIONS_FOR_READERS
 from tradewind.sinks.store import TableStore, Transaction
-from tradewind.sinks.upkeep import gather_small_folders
+from tradewind.sinks.upkeep import partition_recent_rows
 from tradewind.sources.tables import small_table
 from tradewind.streaming.consumers import Consumer, open_consumers
-from tradewind.streaming.job import FOLDERS_BEFORE_COMPACTION, GRACE_FOR_READERS, StreamJob
+from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import BY_ARRIVAL, Windowing
 
@@ -88,8 +89,8 @@ class ConsumerMonitor:
         with self.store.transaction() as changes:
             stamped = [{**row, "sampled_at": sampled_at} for row in rows]
             changes.append(SAMPLES, small_table(self.store.spark, stamped, SAMPLE))
-            gather_small_folders(changes, FOLDERS_BEFORE_COMPACTION)
-        self.store.free_replaced(GRACE_FOR_READERS)
+            partition_recent_rows(changes)
+        self.store.free_replaced(VERSIONS_FOR_READERS)
 
     def _describe(self, consumer: Consumer, now: float) -> dict[str, object]:
         health, arrived = consumer.health(), self._arrivals.arrived()

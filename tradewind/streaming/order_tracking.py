@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, seconds_between, window_start
 from tradewind.operators.joins import skew_join, union_all
-from tradewind.operators.merge import append_unseen, stored_near, upsert
+from tradewind.operators.merge import CombinedTable, KeyedTable, append_unseen, stored_near
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
-from tradewind.session import cached
-from tradewind.sinks.store import Tables, Transaction
+from tradewind.sinks.store import Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import PARTIALS, REPORTS, WindowedJob, Windowing, closed_until
+from tradewind.streaming.windows import (
+    BY_EVENT_TIME,
+    CLOSED,
+    OPEN,
+    REPORTS,
+    Timer,
+    WindowedJob,
+    Windowing,
+    closed_until,
+    stream_time,
+)
 
 PAYMENT_PERIOD = timedelta(hours=1)
 
-STATES = "order_states"
 PAIRS = "pairs"
 _SEEN = "seen"
+_ARRIVED = "arrived"
+_UNCHECKED = "unchecked_orders"
+_VERDICTS = KeyedTable(REPORTS.name, ["order_id"], by_day="placed_at")
 
-_CORRECTED_AT_ONCE = Windowing(correction_interval=timedelta(0))
 _STATE_FIELDS = ("user_id", "product_id", "quantity", "order_total", "warehouse_id")
 
 
+def latest_states(states: DataFrame) -> DataFrame:
+    """Reduce state changes, or earlier results of this function, to one row per order."""
+    state = F.struct("updated_at", "stage", "event_id", "status", *_STATE_FIELDS)
+    latest = states.groupBy("order_id").agg(F.max(state).alias("state"), F.min("placed_at").alias("placed_at"))
+    return latest.select("order_id", "state.*", "placed_at")
+
+
+STATES = CombinedTable("order_states", ["order_id"], "updated_at", latest_states)
+
+
 class OrderStates(StreamJob):
-    """Upserts each order's latest state. Only the days on which the changed orders last moved are rewritten."""
+    """Upserts each order's latest state. A micro-batch writes one row per order that it has news of."""
 
     interval = timedelta(minutes=5)
 
@@ -45,24 +66,18 @@ class OrderStates(StreamJob):
         super().__init__(changes, home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        upsert(changes, STATES, self._latest(batch), ["order_id"], "updated_at", combine=self._latest)
+        STATES.upsert(changes, latest_states(batch))
 
     def result(self) -> DataFrame:
-        return self.store.read(STATES).select("order_id", "status", "updated_at", "placed_at", *_STATE_FIELDS)
-
-    @staticmethod
-    def _latest(*states: DataFrame) -> DataFrame:
-        state = F.struct("updated_at", "stage", "event_id", "status", *_STATE_FIELDS)
-        orders = union_all(states).groupBy("order_id")
-        latest = orders.agg(F.max(state).alias("state"), F.min("placed_at").alias("placed_at"))
-        return latest.select("order_id", "state.*", "placed_at")
+        return STATES.read(self.store.latest()).select("order_id", "status", "updated_at", "placed_at", *_STATE_FIELDS)
 
 
 class PaymentMatcher(StreamJob):
     """Pairs placements with the payments that follow them. A pair is written when its later half arrives.
 
     A stream-stream join would forget events behind its watermark. Here earlier events are kept in a
-    table, of which a micro-batch reads only the hours around its own.
+    table. A micro-batch matches its punctual events with the stored ones of the last few hours. Late
+    events, which would have it read days, are gathered and matched at every correction and at a stop.
     """
 
     def __init__(
@@ -70,13 +85,26 @@ class PaymentMatcher(StreamJob):
     ):
         super().__init__(_placements_and_payments(orders, payments), home)
         self.period = period
+        self._corrections = Timer(BY_EVENT_TIME.correction_interval)
 
     def fixed_settings(self) -> dict[str, object]:
         return {"period": self.period}
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        earlier = stored_near(changes, _SEEN, batch, "event_ts", self.period)
-        fresh = append_unseen(changes, _SEEN, batch, ["is_payment", "event_id"], "event_ts")
+        changes.append(_ARRIVED, batch)
+
+    def publish(self, changes: Transaction, final: bool) -> None:
+        if _ARRIVED not in changes:
+            return
+        if self._corrections.take_turn(at_once=final):
+            events = changes.read(_ARRIVED)
+            changes.drop(_ARRIVED)
+        else:
+            events = changes.read_added(_ARRIVED)
+            now = events.agg(stream_time(events, "event_ts")).scalar()
+            events = events.where(F.col("event_ts").between(now - self.period, now + self.period))
+        earlier = stored_near(changes, _SEEN, events, "event_ts", self.period)
+        fresh = append_unseen(changes, _SEEN, events, ["is_payment", "event_id"], "event_ts")
         changes.append(PAIRS, self._pairs(fresh, fresh.unionByName(earlier)).unionByName(self._pairs(earlier, fresh)))
 
     def result(self) -> DataFrame:
@@ -103,7 +131,11 @@ class PaymentMatcher(StreamJob):
 
 
 class PaymentDeadlines(WindowedJob):
-    """Settles an order once the stream has passed its deadline, and again whenever late news of it comes."""
+    """Settles an order once the stream has passed its deadline, and again whenever late news of it comes.
+
+    Windows stay open for the payment period, so a deadline is judged from the open events alone. Only a
+    correction looks the orders up in the history, for late events and for what came before a placement.
+    """
 
     interval = timedelta(minutes=5)
 
@@ -112,29 +144,23 @@ class PaymentDeadlines(WindowedJob):
         orders: DataFrame,
         payments: DataFrame,
         home: str | None = None,
-        windowing: Windowing = _CORRECTED_AT_ONCE,
+        windowing: Windowing = BY_EVENT_TIME,
         period: timedelta = PAYMENT_PERIOD,
     ):
         events = _placements_and_payments(orders, payments.where(F.col("status").isin("success", "failed")))
-        super().__init__(events.drop("is_payment", "amount"), home, windowing)
+        held_open = replace(windowing, lateness=windowing.lateness + period)
+        super().__init__(events.drop("is_payment", "amount"), home, held_open)
         self.period = period
-        self.patience += period
 
     def fixed_settings(self) -> dict[str, object]:
         return {**super().fixed_settings(), "period": self.period}
 
     def partials(self, batch: DataFrame) -> DataFrame:
-        """File a placement under its deadline, so that it comes up when that has passed."""
-        time = F.col("event_ts")
-        filed = batch.withColumn("due_at", F.when(F.col("status") == "placed", time + self.period).otherwise(time))
-        return filed.withColumn("window_start", window_start("due_at", self.windowing.window)).drop("due_at")
+        return batch.withColumn("window_start", window_start("event_ts", self.windowing.window))
 
     def combine(self, partials: DataFrame) -> DataFrame:
         return partials
 
-    def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
-        return tables.read_since(PARTIALS, last_window - self.period).agg(F.max("event_ts")).first()[0]
-
     def report(self, partials: DataFrame) -> DataFrame:
         placed = placements(partials, "user_id", "order_total").withColumnRenamed("event_ts", "placed_at")
         # The placement is among its order's events, so an order without payments survives the inner join.
@@ -148,23 +174,24 @@ class PaymentDeadlines(WindowedJob):
             )
         )
 
-    def emit(self, changes: Transaction, partials: DataFrame) -> None:
-        """Settle the orders with news from all their events. A payment counts however long before it came."""
-        history = changes.read(PARTIALS)
-        if REPORTS not in changes:
-            self._settle(changes, history)
+    def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
+        changes.append(_UNCHECKED, partials.select("order_id").distinct())
+
+    def close_windows(self, changes: Transaction, final: bool, correcting: bool) -> None:
+        events = union_all(changes.read(table) for table in ([OPEN, CLOSED] if correcting else [OPEN]) if table in changes)
+        super().close_windows(changes, final, correcting)
+        if _UNCHECKED not in changes:
             return
-        with cached(partials.select("order_id").distinct()) as orders:
-            if orders.count():
-                self._settle(changes, skew_join(history, orders, ["order_id"], "left_semi"))
+        orders = changes.read(_UNCHECKED) if correcting else changes.read_added(_UNCHECKED)
+        verdicts = self.report(skew_join(events, orders, ["order_id"], "left_semi"))
+        is_due = window_start("placed_at", self.windowing.window) <= moment(closed_until(changes))
+        _VERDICTS.upsert(changes, verdicts if final else verdicts.where(is_due).select(*verdicts.columns))
+        if correcting:
+            changes.drop(_UNCHECKED)
 
     def result(self) -> DataFrame:
         return super().result().where(~F.col("paid")).drop("paid")
 
-    def _settle(self, changes: Transaction, events: DataFrame) -> None:
-        is_due = F.col("placed_at") + self.period < moment(closed_until(changes) + self.windowing.window)
-        upsert(changes, REPORTS, self.report(events).where(is_due), ["order_id"], by_day="placed_at")
-
 
 def order_current_state(spark: SparkSession, data_dir: str, home: str | None = None, run: Run = CATCH_UP) -> DataFrame:
     """Keep a table of every order's current state. A late event never overwrites a newer state."""
@@ -188,6 +215,6 @@ def unpaid_orders(
 
 
 def _placements_and_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    common = ["event_id", "event_ts", "order_id", "user_id", "status"]
+    common = ["event_id", "event_ts", "received_at", "order_id", "user_id", "status"]
     placed = orders.where(F.col("status") == "placed").select(*common, F.lit(False).alias("is_payment"), "order_total")
     return union_all([placed, payments.select(*common, F.lit(True).alias("is_payment"), "amount")])

@@ -2,6 +2,7 @@
 
 This feeds the consumers from a system that delivers tables, and replays history to them after a change
 of rules. A key always goes to the same partition, so a user's or an order's messages stay together.
+Offsets are a broker's to give, so the messages have none.
 """
 
 from __future__ import annotations
@@ -12,12 +13,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.text import mapped
 from tradewind.functions.times import ISO_FORMAT
 from tradewind.operators.joins import union_all
-from tradewind.operators.ordering import with_row_number
 from tradewind.plans.shop.topics import SHOP_TOPICS, Topic
-from tradewind.schemas import BIGINT, STRING, TABLES, TOPICS, record
+from tradewind.schemas import BIGINT, STRING, TOPICS, record
 from tradewind.session import cached
 from tradewind.sinks import kafka
 from tradewind.sinks.store import Transaction
@@ -47,18 +46,7 @@ class EventPublisher(StreamJob):
         super().__init__(union_all(event_messages(stream, topic) for topic, stream in events.items()), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        """Number the micro-batch once, by partition and arrival, and shift each partition to where it left off."""
-        next_offsets = changes.notes.setdefault("next_offsets", {})
-        # The position tells copies of an event apart, so that any number of them can be spread over tasks.
-        marked = batch.withColumn("position", F.monotonically_increasing_id())
-        numbered = with_row_number(marked, ["topic", "partition_no", "appended_at", "position"], "row_no")
-        partition, row_no = F.concat_ws("/", "topic", "partition_no"), F.col("row_no")
-        spans = numbered.groupBy(partition).agg(F.min(row_no), F.count("*")).collect()
-
-        offsets = {name: row_no - first + next_offsets.get(name, 0) for name, first, _ in spans}
-        ids = {"message_id": row_no + sum(next_offsets.values()), "offset_no": mapped(partition, offsets, row_no)}
-        self.export(changes, f"{_LOG}.parquet", numbered.withColumns(ids).select(*TABLES[_LOG].names), write_parquet)
-        next_offsets.update({name: next_offsets.get(name, 0) + messages for name, _, messages in spans})
+        self.export(changes, f"{_LOG}.parquet", batch, write_parquet)
 
     def result(self) -> DataFrame:
         return read_table(self.spark, self.home.path(), _LOG)

@@ -38,9 +38,11 @@ class Run:
     kafka_servers: str | None = None
 
     def stream(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        if table == "topic_messages" and self.kafka_servers:
-            return stream_topics(spark, self.kafka_servers, self.batch_size)
-        return stream_table(spark, data_dir, table, self.batch_size)
+        if not self.kafka_servers:
+            return stream_table(spark, data_dir, table, self.batch_size)
+        if table != "topic_messages":
+            raise ValueError(f"Kafka holds the message log, but this job reads {table}; see topics_to_warehouse")
+        return stream_topics(spark, self.kafka_servers, self.batch_size)
 
     def result_of(self, job: StreamJob) -> DataFrame:
         self.through([job])

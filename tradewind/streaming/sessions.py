@@ -7,21 +7,22 @@ slot can end a session. Even the busiest user then has only a few dozen spans a
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, window_start
-from tradewind.operators.merge import append_unseen
+from tradewind.operators.merge import CombinedTable, append_unseen
 from tradewind.sinks.store import Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import close_until, closed_until
+from tradewind.streaming.windows import close_until, closed_until, stream_time
 
 SESSION_GAP = timedelta(minutes=30)
 
-SESSIONS = "sessions"
 _SEEN = "seen"
 
 
@@ -45,8 +46,19 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return numbered.groupBy("user_id", "session_no").agg(*_span_totals()).drop("session_no")
 
 
+@dataclass(frozen=True)
+class SessionTable(CombinedTable):
+    """Sessions by the day they end. Only the users who have new spans are joined again."""
+
+    gap: timedelta
+
+    def earliest_affected(self, updates: DataFrame) -> datetime | None:
+        """A session that ended more than a gap before the oldest new event cannot change."""
+        return updates.agg(F.min("started_at") - self.gap).first()[0]
+
+
 class GapSessions(StreamJob):
-    """Keeps a table of sessions, partitioned by the day they end, and extends or joins them as events come."""
+    """Keeps a table of sessions. A micro-batch only appends its own spans, however late its events are."""
 
     interval = timedelta(minutes=5)
 
@@ -54,29 +66,26 @@ class GapSessions(StreamJob):
         cart_add = (F.col("action") == "add_to_cart").alias("cart_add")
         super().__init__(behavior.select("event_id", "received_at", "event_ts", "user_id", cart_add), home)
         self.gap = self.patience = gap
+        self.sessions = SessionTable("sessions", ["user_id"], "ended_at", partial(join_spans, gap=gap), gap)
 
     def fixed_settings(self) -> dict[str, object]:
         return {"gap": self.gap}
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         fresh = append_unseen(changes, _SEEN, batch, ["event_id"], "received_at")
-        spans = activity_spans(fresh, self.gap)
-        if SESSIONS not in changes:
-            changes.append(SESSIONS, join_spans(spans, self.gap), by_day="ended_at")
-        elif oldest := fresh.agg(F.min("event_ts")).first()[0]:
-            # A session that ended more than a gap before the oldest new event cannot change.
-            days = [day for day in changes.days(SESSIONS) if day >= (oldest - self.gap).date().isoformat()]
-            changes.replace_days(SESSIONS, days, join_spans(changes.read(SESSIONS, days).unionByName(spans), self.gap))
+        self.sessions.upsert(changes, join_spans(activity_spans(fresh, self.gap), self.gap))
+        changes.notes["all_closed"] = False
+        if reached := fresh.agg(stream_time(fresh, "event_ts")).first()[0]:
+            close_until(changes, reached - self.gap - timedelta.resolution)
 
     def publish(self, changes: Transaction, final: bool) -> None:
-        if newest := changes.latest_time(SESSIONS):
-            close_until(changes, newest if final else newest - self.gap - timedelta.resolution)
+        changes.notes["all_closed"] = final
 
     def result(self) -> DataFrame:
         """Return the closed sessions: those the stream has left behind, and all of them after a stop."""
         tables = self.store.latest()
-        until = closed_until(tables)
-        return tables.read(SESSIONS).where(F.col("ended_at") <= moment(until) if until else F.lit(False))
+        sessions, until = self.sessions.read(tables), closed_until(tables)
+        return sessions if tables.notes["all_closed"] or not until else sessions.where(F.col("ended_at") <= moment(until))
 
 
 def sessions_by_gap(

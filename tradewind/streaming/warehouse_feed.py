@@ -1,35 +1,79 @@
-"""The whole chain: event streams, CSV export, raw load, facts, and daily control totals."""
+"""The whole chain: the message log or the event streams, CSV export, raw load, facts, and control totals."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.amounts import money, sum_or_zero
-from tradewind.functions.times import REPORT_WINDOW
+from tradewind.functions.amounts import sum_or_zero, total_money
+from tradewind.functions.text import NONE
+from tradewind.functions.times import REPORT_WINDOW, window_start
 from tradewind.operators.joins import union_all
-from tradewind.plans.fraud.rules import LIMITS, Limits, limit_rules
-from tradewind.plans.warehouse.facts import ANALYTICS, FRAUD, INVENTORY, Fact
-from tradewind.plans.warehouse.staging import ORIGIN
+from tradewind.plans.fraud.rules import LIMITS, NEEDED_FIELDS, Limits, limit_rules, missing_payment_field
+from tradewind.plans.warehouse.facts import ANALYTICS, FACTS, FRAUD, INVENTORY, Fact
+from tradewind.schemas import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC
 from tradewind.session import cached, in_parallel, work_dir
+from tradewind.sinks import envelopes
 from tradewind.sinks.store import Tables, Transaction
-from tradewind.sources.csv_records import FILE
+from tradewind.sources.csv_records import FILE, ORIGIN
 from tradewind.sources.landed_files import stream_export
+from tradewind.sources.messages import decode, field_problem, of_topic
+from tradewind.sources.tables import stream_parquet, write_parquet
+from tradewind.streaming.consumers import DEAD_LETTERS
 from tradewind.streaming.exports import EXPORT_INTERVAL, AlertExport, AnalyticsExport, InventoryExport
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import BY_EVENT_TIME, Windowing
+from tradewind.streaming.windows import BY_ARRIVAL, BY_EVENT_TIME, Windowing
 
 MALFORMED = "malformed_records"
+_ACCEPTED = "accepted"
 
-# A corrected window has another order count, so here the time alone must identify an inventory row.
-_FACTS = (ANALYTICS, replace(INVENTORY, key=["inventory_time"]), FRAUD)
+# What the exporters read of each topic's messages.
+_EXPORTED_FIELDS = {
+    BEHAVIOR_TOPIC: ["action", "product_id", "category"],
+    ORDERS_TOPIC: ["status", "order_total", "quantity", "product_id", "category", "warehouse_id"],
+    PAYMENTS_TOPIC: ["status", *NEEDED_FIELDS],
+}
+
+
+class MessageIntake(StreamJob):
+    """Decodes the log once for all exporters, and dates each event by its arrival.
+
+    A missing field is left to the exporters' defaults. A mistyped one, or a payment that cannot be
+    judged, makes a dead letter.
+    """
+
+    def __init__(self, messages: DataFrame, home: str | None = None):
+        unjudgeable = F.when(F.col("topic") == PAYMENTS_TOPIC, missing_payment_field())
+        decoded = decode(messages, _EXPORTED_FIELDS)
+        judged = decoded.withColumn("problem", field_problem(F.coalesce("mistyped_field", unjudgeable)))
+        # Only a dead letter needs the payload again.
+        super().__init__(judged.withColumn("msg_value", F.when(F.col("problem").isNotNull(), F.col("msg_value"))), home)
+
+    def absorb(self, batch: DataFrame, changes: Transaction) -> None:
+        with cached(batch):
+            letters = envelopes.dead_letters(batch.where(F.col("problem").isNotNull()), F.lit("export"))
+            accept = partial(self.export, changes, _ACCEPTED, self._events(batch), write_parquet)
+            refuse = partial(self.export_any, changes, DEAD_LETTERS, letters, envelopes.write_json)
+            in_parallel(self.spark, [accept, refuse])
+
+    def result(self) -> DataFrame:
+        return envelopes.read_dead_letters(self.spark, self.folder(DEAD_LETTERS))
+
+    def accepted_stream(self, topic: str) -> DataFrame:
+        schema = self._events(self.empty_batch()).schema
+        return of_topic(stream_parquet(self.spark, self.folder(_ACCEPTED), schema), topic)
+
+    @staticmethod
+    def _events(batch: DataFrame) -> DataFrame:
+        fields = dict.fromkeys(name for names in _EXPORTED_FIELDS.values() for name in names)
+        times = [F.col("appended_at").alias(name) for name in ("event_ts", "received_at")]
+        return batch.where(F.col("problem").isNull()).select("message_id", "topic", *times, *fields)
 
 
 class WarehouseFeed(StreamJob):
@@ -53,7 +97,7 @@ class WarehouseFeed(StreamJob):
         with cached(batch):
             changes.append(MALFORMED, batch.where(malformed).select(*FILE, "landed_at", "malformed_line"))
             records = batch.where(~malformed)
-            in_parallel(self.spark, [partial(self._load, changes, records, fact, run_no) for fact in _FACTS])
+            in_parallel(self.spark, [partial(self._load, changes, records, fact, run_no) for fact in FACTS])
 
     def result(self) -> DataFrame:
         return control_totals(self.store.latest(), self.window)
@@ -80,12 +124,31 @@ def control_totals(tables: Tables, window: timedelta = REPORT_WINDOW) -> DataFra
             F.count("alert_time").alias("alerts"),
             sum_or_zero("behavior_events").alias("behavior_events"),
             sum_or_zero("order_events").alias("order_events"),
-            sum_or_zero(money("total_revenue")).cast("double").alias("total_revenue"),
+            total_money("total_revenue").alias("total_revenue"),
             sum_or_zero("units_ordered").alias("units_ordered"),
         )
     )
 
 
+def window_totals(tables: Tables, window: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Show what the three stored facts hold for each window."""
+    analytics = tables.read(ANALYTICS.table).withColumnRenamed("event_time", "window_end")
+    inventory = tables.read(INVENTORY.table).select(F.col("inventory_time").alias("window_end"), "units_ordered")
+    alerts = tables.read(FRAUD.table).select((window_start("alert_time", window) + window).alias("window_end"), "alert_id")
+    return (
+        union_all([analytics, inventory, alerts])
+        .groupBy("window_end")
+        .agg(
+            sum_or_zero("behavior_events").alias("behavior_events"),
+            sum_or_zero("order_events").alias("order_events"),
+            F.count("alert_id").alias("alerts"),
+            sum_or_zero("total_revenue").alias("total_revenue"),
+            sum_or_zero("units_ordered").alias("units_ordered"),
+            F.coalesce(F.min("top_product"), F.lit(NONE)).alias("top_product"),
+        )
+    )
+
+
 def events_to_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -96,14 +159,35 @@ def events_to_warehouse(
 ) -> DataFrame:
     """Carry the event streams through CSV export and raw load into the facts, and total those per day."""
     home = home or work_dir(spark, "chain")
-    behavior, orders, payments = (
-        run.stream(spark, data_dir, table) for table in ("behavior_events", "order_events", "payment_events")
-    )
+    streams = (run.stream(spark, data_dir, table) for table in ("behavior_events", "order_events", "payment_events"))
+    stages = _stages(streams, home, windowing, limits)
+    run.through(*stages)
+    return stages[-1][0].result()
+
+
+def topics_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    run: Run = CATCH_UP,
+    windowing: Windowing = BY_ARRIVAL,
+    limits: Limits = LIMITS,
+) -> DataFrame:
+    """Carry the raw message log through the exporters, CSV files and raw tables into the facts, and list those."""
+    home = home or work_dir(spark, "chain")
+    intake = MessageIntake(run.stream(spark, data_dir, "topic_messages"), f"{home}/intake")
+    stages = _stages(map(intake.accepted_stream, _EXPORTED_FIELDS), home, windowing, limits)
+    run.through([intake], *stages)
+    return window_totals(stages[-1][0].store.latest(), windowing.window)
+
+
+def _stages(streams: Iterable[DataFrame], home: str, windowing: Windowing, limits: Limits) -> list[list[StreamJob]]:
+    """Open the jobs from the streams of behavior, orders and payments to the facts. The last is the feed."""
+    behavior, orders, payments = streams
     publisher = AlertPublisher(payments, limit_rules(limits), f"{home}/publisher")
     alerts = AlertExport(publisher.published_stream(), f"{home}/alerts")
     analytics = AnalyticsExport(behavior, orders, f"{home}/analytics", windowing)
     inventory = InventoryExport(orders, f"{home}/inventory", windowing)
     folders = {export.kind: export.folder(export.kind) for export in (analytics, inventory, alerts)}
-    feed = WarehouseFeed(spark, folders, f"{home}/warehouse", windowing.window)
-    run.through([publisher, analytics, inventory], [alerts], [feed])
-    return feed.result()
+    feed = WarehouseFeed(orders.sparkSession, folders, f"{home}/warehouse", windowing.window)
+    return [[publisher, analytics, inventory], [alerts], [feed]]

@@ -1,10 +1,13 @@
 """Reports per time window that lose no late row.
 
 A watermarked aggregation drops rows that come too late and never emits its last window. Here each
-micro-batch is aggregated alone and its partial results are appended to a stored table.
-A window is reported from them once: when the stream moves past it, falls silent or stops. Should a row
-for it come even later, the window is reported again in full, and the new report replaces the old.
-Executors hold no state between micro-batches, and a report reads only the folders that have news.
+micro-batch is aggregated alone and its partial results are appended to a small table of open windows.
+A window is reported when the stream moves past it, and its partial results then move to a history.
+Should a row for it come even later, the window is reported again in full, in place of the old report.
+Only such a correction reads the history. When the stream stops or falls silent, the open windows are
+reported too, but they stay open.
+
+How far the stream has come is judged by both clocks of a row, so a sender's wrong clock closes no window.
 """
 
 from __future__ import annotations
@@ -20,14 +23,15 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.times import ISO_FORMAT, REPORT_WINDOW, moment
 from tradewind.operators.joins import skew_join
-from tradewind.operators.merge import upsert
-from tradewind.operators.tallies import tally
+from tradewind.operators.merge import KeyedTable
+from tradewind.operators.tallies import ARRIVAL, tally
 from tradewind.session import cached, in_parallel
-from tradewind.sinks.store import Tables, Transaction
+from tradewind.sinks.store import Tables, Transaction, days_of
 from tradewind.streaming.job import StreamJob
 
-PARTIALS = "partials"
-REPORTS = "reports"
+OPEN = "open_windows"
+CLOSED = "closed_windows"
+REPORTS = KeyedTable("reports", ["window_start"], by_day="window_start")
 REJECTS = "rejects"
 
 
@@ -51,8 +55,26 @@ BY_EVENT_TIME = Windowing()
 BY_ARRIVAL = Windowing(lateness=timedelta(0))
 
 
+class Timer:
+    """Tells when something that is done only now and then has its turn again."""
+
+    def __init__(self, interval: timedelta):
+        self._seconds = interval.total_seconds()
+        self._last_turn = time.monotonic()
+
+    def take_turn(self, at_once: bool) -> bool:
+        if is_due := at_once or time.monotonic() - self._last_turn >= self._seconds:
+            self._last_turn = time.monotonic()
+        return is_due
+
+
+def stream_time(rows: DataFrame, time_column: str) -> Column:
+    """Aggregate: the latest time of the rows, each counted as no later than its arrival."""
+    return F.max(F.least(time_column, ARRIVAL) if ARRIVAL in rows.columns else time_column)
+
+
 def closed_until(tables: Tables) -> datetime | None:
-    """Return the time up to which a job has put out its results, or None if it has put out none."""
+    """Return the time up to which a job has closed its results, or None if it has closed none."""
     noted = tables.notes.get("closed_until")
     return datetime.fromisoformat(noted) if noted else None
 
@@ -71,7 +93,7 @@ class WindowedJob(StreamJob):
         super().__init__(stream, home)
         self.windowing = windowing
         self.patience = windowing.window + windowing.lateness
-        self._next_correction = time.monotonic() + windowing.correction_interval.total_seconds()
+        self._corrections = Timer(windowing.correction_interval)
 
     @abstractmethod
     def partials(self, batch: DataFrame) -> DataFrame:
@@ -85,74 +107,91 @@ class WindowedJob(StreamJob):
     def report(self, partials: DataFrame) -> DataFrame:
         """Turn the combined partial results of some windows into those windows' report rows."""
 
-    def emit(self, changes: Transaction, partials: DataFrame) -> None:
-        upsert(changes, REPORTS, self.report(partials), ["window_start"], by_day="window_start")
+    def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
+        """Put windows out. If some were put out before, that was in version ``reported_since`` or later."""
+        store = REPORTS.insert if reported_since is None else REPORTS.upsert
+        store(changes, self.report(partials))
 
     def fixed_settings(self) -> dict[str, object]:
         return {"window": self.windowing.window}
 
-    def stream_time(self, tables: Tables, last_window: datetime) -> datetime:
-        """Tell how far the stream has come, given the start of the last window that has partial results."""
-        return last_window
-
-    def newly_closed(self, tables: Tables, after: datetime | None, until: datetime) -> DataFrame:
-        """Return the partial results of the windows that start later than ``after`` and no later than ``until``."""
-        unreported = tables.read_since(PARTIALS, after + timedelta.resolution) if after else tables.read(PARTIALS)
-        return unreported.where(F.col("window_start") <= moment(until)).drop("late_in")
+    def with_silent_windows(self, changes: Transaction, due: DataFrame, until: datetime) -> DataFrame:
+        """Add a row for each window without events up to ``until`` that is to be reported; by default none."""
+        return due
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        """Store the partial results. Those of a reported window are stamped with the version they came in."""
-        reported = closed_until(changes)
-        is_late = F.col("window_start") <= moment(reported) if reported else F.lit(False)
-        late_in = F.when(is_late, F.lit(changes.version).cast("bigint"))
-        stamped = self.combine(self.partials(batch)).withColumn("late_in", late_in)
-        days = changes.append(PARTIALS, stamped, by_day="window_start")
-        if reported:
-            changes.notes["days_to_correct"] = sorted(days.union(changes.notes.get("days_to_correct", [])))
+        version = F.lit(changes.version).cast("bigint")
+        changes.append(OPEN, self.combine(self.partials(batch)).withColumn("came_in", version))
 
     def publish(self, changes: Transaction, final: bool) -> None:
-        last_window = changes.latest_time(PARTIALS)
-        if last_window is None:
+        self.close_windows(changes, final, correcting=self._corrections.take_turn(at_once=final))
+
+    def close_windows(self, changes: Transaction, final: bool, correcting: bool) -> None:
+        """Report the windows that the stream has passed, with ``correcting`` the late ones, with ``final`` all."""
+        held, before = changes.read(OPEN), closed_until(changes)
+        reached, last_news = held.agg(stream_time(held, "window_start"), F.max("came_in")).first()
+        if (last_news or 0) <= changes.notes.get("flushed_version", 0):
             return
-        reported, held_back = closed_until(changes), self.windowing.window + self.windowing.lateness
-        until = close_until(changes, last_window if final else self.stream_time(changes, last_window) - held_back)
-        due = self.newly_closed(changes, reported, until)
-        if reported and (final or time.monotonic() >= self._next_correction):
-            due = due.unionByName(self._take_corrections(changes))
-        if not due.isEmpty():
-            # The partial results of a single micro-batch are combined already.
-            self.emit(changes, due if changes.notes["batch_id"] == 0 else self.combine(due))
+        until = close_until(changes, reached - self.patience)
+        if until == before and not correcting:
+            return
+        is_late = F.col("window_start") <= moment(before) if before else F.lit(False)
+        leaves = (F.col("window_start") <= moment(until)) & (~is_late | correcting)
+
+        due = self._with_news(changes, held if final else held.where(leaves))
+        if before and correcting:
+            due = due.unionByName(self._history_of(changes, held.where(is_late)))
+        due = self.with_silent_windows(changes, due, reached if final else until)
+        in_parallel(
+            self.spark,
+            [
+                partial(self._emit_any, changes, due),
+                partial(changes.append, CLOSED, held.where(leaves), by_day="window_start"),
+                partial(changes.overwrite, OPEN, held.where(~leaves)),
+            ],
+        )
+        if final:
+            changes.notes["flushed_version"] = changes.version
 
     def result(self) -> DataFrame:
         tables = self.store.latest()
-        return tables.read(REPORTS) if REPORTS in tables else self._no_reports()
+        return tables.read(REPORTS.name) if REPORTS.name in tables else self._no_reports()
 
     def current_window(self) -> DataFrame:
         """Return the report so far of the newest window, even while that is still open."""
         tables = self.store.latest()
-        newest = tables.latest_time(PARTIALS)
-        if newest is None:
+        if OPEN not in tables:
             return self._no_reports()
-        return self.report(self.combine(tables.read_since(PARTIALS, newest).drop("late_in")))
+        held = tables.read(OPEN).drop("came_in", ARRIVAL)
+        return self.report(self.combine(held.where(F.col("window_start") == held.agg(F.max("window_start")).scalar())))
 
     def _no_reports(self) -> DataFrame:
-        return self.report(self.combine(self.partials(self.empty_batch())))
+        return self.report(self.combine(self.partials(self.empty_batch())).drop(ARRIVAL))
+
+    def _emit_any(self, changes: Transaction, due: DataFrame) -> None:
+        rows, reported_since = due.agg(F.count("*"), F.min(F.when(F.col("reported"), F.col("came_in")))).first()
+        if rows:
+            # The partial results of a single micro-batch are combined already.
+            partials = due.drop("came_in", "reported", ARRIVAL)
+            self.emit(changes, partials if changes.notes["batch_id"] == 0 else self.combine(partials), reported_since)
+
+    @staticmethod
+    def _with_news(tables: Tables, held: DataFrame) -> DataFrame:
+        """Leave out the open windows that a stop has reported and that have had no row since."""
+        flushed = tables.notes.get("flushed_version", 0)
+        held = held.withColumn("reported", F.col("came_in") <= flushed)
+        return _of_windows(held, held.where(~F.col("reported"))) if flushed else held
 
-    def _take_corrections(self, changes: Transaction) -> DataFrame:
-        """Return all partial results of the reported windows that got late rows since the last correction."""
-        partials = changes.read(PARTIALS, changes.notes.pop("days_to_correct", []))
-        late = partials.where(F.col("late_in") > changes.notes.get("corrected_version", 0))
-        changes.notes["corrected_version"] = changes.version
-        self._next_correction = time.monotonic() + self.windowing.correction_interval.total_seconds()
-        windows = late.select("window_start").distinct()
-        return skew_join(partials.drop("late_in"), windows, ["window_start"], "left_semi")
+    @staticmethod
+    def _history_of(tables: Tables, late: DataFrame) -> DataFrame:
+        return _of_windows(tables.read(CLOSED, days_of(late, "window_start")), late).withColumn("reported", F.lit(True))
 
 
 def screened(events: DataFrame, missing_field: Column, *needed: Column | str) -> DataFrame:
-    """Narrow events to the ``needed`` columns and ``reject``, which holds a refused event whole."""
+    """Narrow events to their arrival, the ``needed`` columns and ``reject``, which holds a refused event whole."""
     event = F.to_json(F.struct(*events.columns), {"timestampNTZFormat": ISO_FORMAT})
     reject = F.struct(missing_field.alias("missing_field"), event.alias("event"))
-    return events.select(*needed, F.when(missing_field.isNotNull(), reject).alias("reject"))
+    return events.select(*needed, ARRIVAL, F.when(missing_field.isNotNull(), reject).alias("reject"))
 
 
 class ScreenedJob(WindowedJob):
@@ -163,3 +202,7 @@ class ScreenedJob(WindowedJob):
         with cached(batch):
             set_aside = partial(changes.append, REJECTS, batch.where(refused).select("reject.*"))
             in_parallel(self.spark, [set_aside, partial(super().absorb, batch.where(~refused), changes)])
+
+
+def _of_windows(partials: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(partials, others.select("window_start").distinct(), ["window_start"], "left_semi")
