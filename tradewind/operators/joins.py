@@ -12,7 +12,7 @@ _KEY_HASH = "_key_hash"
 
 # The session setting for the most narrow rows that are sent to every executor, and its default.
 MAX_BROADCAST_ROWS = "spark.tradewind.maxBroadcastRows"
-_DEFAULT_MAX_BROADCAST_ROWS = "4000000"
+_DEFAULT_MAX_BROADCAST_ROWS = "1000000"
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
