@@ -31,13 +31,14 @@ class Dictionaries:
     good: bytes
 
     def features(self) -> list[Column]:
-        """Return, per byte of the column ``text``, what the good dictionary saves and what the better one leaves.
+        """Return, per byte of the column ``text``, what the good dictionary saves and what the worse one leaves.
 
         The second matters because a text that repeats itself needs neither dictionary, so they differ little.
+        What the better one leaves would mislead about the texts that it was built from.
         """
         sizes = map_columns(self._compressed_sizes, "bad bigint, good bigint", text_bytes())
         length = F.length(text_bytes()) + _SMOOTHING_BYTES
-        return [(sizes["bad"] - sizes["good"]) / length, F.least(sizes["bad"], sizes["good"]) / length]
+        return [(sizes["bad"] - sizes["good"]) / length, F.greatest(sizes["bad"], sizes["good"]) / length]
 
     def _compressed_sizes(self, texts: pa.Array) -> pa.Array:
         sizes = []
