@@ -17,7 +17,7 @@ from tradewind.llm.paragraph_minhash import PARAGRAPHS, Banding, repeated_paragr
 from tradewind.llm.passages import STRETCHES, repeated_passages, sketch_stretches
 from tradewind.llm.spans import DOCUMENT, checksummed_texts
 from tradewind.llm.tasks import Batches, Columns, map_batches, map_columns, text_slices
-from tradewind.llm.words import WORD, HashedWords
+from tradewind.llm.words import WORD, HashedWords, word_count
 from tradewind.operators.joins import broadcast_if_few, fit_for_broadcast, skew_join, union_all
 from tradewind.session import in_parallel, materialize, scratch
 
@@ -108,9 +108,8 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         document = document.withField("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("document.n_chars")))
-    # Dropping by an explode keeps Spark from cutting every text twice, once for a filter and once for the result.
-    kept = F.when(~was_cut | (F.col("text") != ""), F.array(document))
-    return cut.select(F.inline(kept))
+    kept = cut.where(~was_cut | (F.col("removed_words") < word_count("document.text")))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def _sketch(repeats: Repeats, banding: Banding, batches: Batches) -> Iterator[Columns]:

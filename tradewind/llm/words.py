@@ -16,9 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_count() -> Column:
-    """Return the number of words in the column ``text``."""
-    return F.regexp_count(F.col("text").cast("string"), F.lit(WORD))
+def word_count(text: str = "text") -> Column:
+    return F.regexp_count(F.col(text).cast("string"), F.lit(WORD))
 
 
 class HashedWords:
