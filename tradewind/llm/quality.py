@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +20,11 @@ from tradewind.session import scratch
 _LEVEL = 3
 # Zstandard advises a hundred times a dictionary's size as its training text.
 _TRAINING_RATIO = 100
-# Added to a text's length, so that a frame's own few bytes do not decide about very short texts.
-_SMOOTHING_BYTES = 16
-_UNDECIDED = Calibration(0.0, (0.0, 0.0))
+# Texts are compressed in parts of this size, or a long one would soon rely on itself instead of the dictionary.
+_PART_BYTES = 1024
+# A text is judged as if it went on for this many ordinary bytes, so a few words prove little.
+_PRIOR_BYTES = 64
+_UNDECIDED = Calibration(0.0, (0.0, 0.0, 0.0))
 
 
 @dataclass(frozen=True)
@@ -34,18 +38,15 @@ class Dictionaries:
         """Return, per byte of the column ``text``, what the good dictionary saves and what the worse one leaves.
 
         The second matters because a text that repeats itself needs neither dictionary, so they differ little.
-        What the better one leaves would mislead about the texts that it was built from.
+        What the better one leaves would mislead about the texts that it was built from. A third feature is
+        the weight of the prior.
         """
         sizes = map_columns(self._compressed_sizes, "bad bigint, good bigint", text_bytes())
-        length = F.length(text_bytes()) + _SMOOTHING_BYTES
-        return [(sizes["bad"] - sizes["good"]) / length, F.greatest(sizes["bad"], sizes["good"]) / length]
+        length = F.length(text_bytes()) + _PRIOR_BYTES
+        return [(sizes["bad"] - sizes["good"]) / length, F.greatest(sizes["bad"], sizes["good"]) / length, 1 / length]
 
     def _compressed_sizes(self, texts: pa.Array) -> pa.Array:
-        sizes = []
-        for content in (self.bad, self.good):
-            dictionary = zstandard.ZstdCompressionDict(content)
-            compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
-            sizes.append(np.fromiter((len(compressor.compress(text.as_py())) for text in texts), np.int64))
+        sizes = [np.fromiter(_sizes_with(content, texts), np.int64) for content in (self.bad, self.good)]
         return pa.StructArray.from_arrays(sizes, ["bad", "good"])
 
 
@@ -74,12 +75,26 @@ def fit_quality_model(
         so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw"))
         moderate = sample.where(builds & F.length("text").between(1, 10 * dictionary_bytes))
         examples = moderate.withColumn("so_far", so_far).where(F.col("so_far") <= _TRAINING_RATIO * dictionary_bytes)
-        rows = sorted(examples.select("draw", "label", "text").collect())
-        bad, good = ([bytes(row.text) for row in rows if row.label == label] for label in (0, 1))
-        dictionaries = Dictionaries(_dictionary(bad, dictionary_bytes), _dictionary(good, dictionary_bytes))
+        rows = examples.select("label", "text").collect()
+        parts = [[part for row in rows if row.label == label for part in _parts(bytes(row.text))] for label in (0, 1)]
+        # Neither dictionary may win by being the larger.
+        size = min(dictionary_bytes, *(sum(map(len, own)) // 2 + _PART_BYTES for own in parts))
+        dictionaries = Dictionaries(*(_dictionary(sorted(own, key=zlib.crc32), size) for own in parts))
         return QualityModel(dictionaries, calibrate(sample.where(~builds), dictionaries.features()) or _UNDECIDED)
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    count = -(-len(text) // _PART_BYTES)
+    return (text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count))
+
+
+def _sizes_with(dictionary: bytes, texts: pa.Array) -> Iterator[int]:
+    content = zstandard.ZstdCompressionDict(dictionary)
+    compress = zstandard.ZstdCompressor(_LEVEL, content, write_content_size=False, write_dict_id=False).compress
+    frame = len(compress(b""))
+    return (sum(len(compress(part)) - frame for part in _parts(text.as_py())) for text in texts)
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """Train a dictionary. Texts too few for that serve as one themselves."""
     try:
