@@ -15,7 +15,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-DOCUMENT = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
+DOCUMENT = pa.schema(
+    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+)
 LABEL = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()))
 EMBEDDING = pa.schema(dict(vec_id=pa.int64(), embedding=pa.list_(pa.float64())))
 
@@ -54,10 +56,13 @@ def embeddings_table(rows: Iterable[tuple]) -> pa.Table:
     return _with_clashing_columns(pa.Table.from_pylist([dict(zip(EMBEDDING.names, row)) for row in rows], EMBEDDING))
 
 
-def write_corpus(folder: Path, texts: Iterable[tuple] = (), labels: Iterable[tuple] = (), vectors: Iterable[tuple] = ()) -> str:
+def write_corpus(
+    folder: Path, texts: Iterable[tuple] = (), labels: Iterable[tuple] = (), vectors: Iterable[tuple] = ()
+) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(documents_table(texts), folder / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist([dict(zip(LABEL.names, row)) for row in labels], LABEL), folder / "labels.parquet")
+    named = [dict(zip(LABEL.names, row)) for row in labels]
+    pq.write_table(pa.Table.from_pylist(named, LABEL), folder / "labels.parquet")
     pq.write_table(embeddings_table(vectors), folder / "embeddings.parquet")
     return str(folder)
 

@@ -36,7 +36,8 @@ def test_only_texts_and_training_labels_decide_a_score(spark, tmp_path, name):
     def scores(flipped, source):
         labels = [(n, int(bool(n % 4) != (n in flipped)), int(bool(n % 4) == (n in flipped))) for n in range(200)]
         labels += [labels[0], (None, 1, 1), (200, None, None), (201, 0, 0), (201, 1, 1), (202, 7, 7), (999, 1, 1)]
-        return rows_of(query(spark, write_corpus(tmp_path / name / str(source), [(*row, source) for row in rows], labels)))
+        data_dir = write_corpus(tmp_path / name / str(source), [(*row, source) for row in rows], labels)
+        return rows_of(query(spark, data_dir))
 
     found = scores(set(), "web")
     assert found == scores(held_out, None)

@@ -114,7 +114,7 @@ def test_targets_stop_at_twice_a_source_and_the_excess_is_shared_again(spark, tm
 
 
 def test_the_seed_alone_decides_which_documents_are_taken(spark, configure):
-    rows = [(doc_id, "x " * (3 if doc_id % 2 else doc_id % 11), "hot" if doc_id % 5 else "rare") for doc_id in range(400)]
+    rows = [(n, "x " * (3 if n % 2 else n % 11), "hot" if n % 5 else "rare") for n in range(400)]
     corpus = documents(spark, [*rows, rows[1], (400, "x", "unwanted")])
     mix = Mix(fixed_weights({"hot": 1, "rare": 1}), share=0.6)
     plan = plan_mix(corpus, mix).collect()
@@ -125,5 +125,6 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     mixed = mix_documents(corpus.repartition(5), mix)
     assert mixed.dtypes == corpus.dtypes
-    assert rows_of(mixed.select("doc_id", "size")) == rows_of((row.doc_id, "own size") for row in plan for _ in range(row.copies))
+    planned = [(row.doc_id, "own size") for row in plan for _ in range(row.copies)]
+    assert rows_of(mixed.select("doc_id", "size")) == rows_of(planned)
     assert rows_of(plan_mix(corpus, replace(mix, seed=1))) != rows_of(plan)

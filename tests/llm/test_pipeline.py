@@ -18,7 +18,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     texts = {n: prose(n, 120) if n % 4 else f"BUY {n} NOW!!! $$$ " * 30 for n in range(160)}
     texts |= {200: texts[1], 201: f"{prose(201, 90)} {texts[2]}"} | dict(enumerate(ODD_TEXTS, start=300))
     rows = [(n, text, ["a", "b", None][n % 3]) for n, text in texts.items()]
-    data_dir = write_corpus(tmp_path, [*rows, rows[5], (None, texts[3], "a")], [(n, int(n % 4 > 0), 0) for n in range(160)])
+    labels = [(n, int(n % 4 > 0), 0) for n in range(160)]
+    data_dir = write_corpus(tmp_path, [*rows, rows[5], (None, texts[3], "a")], labels)
 
     corpus = docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     results = []

@@ -60,7 +60,8 @@ def test_the_index_misses_no_link_across_pages_and_levels(spark, like_a_cluster,
     links = np.searchsorted(codes, hamming_links(table, distance, materialize, page_rows, fanout_bits=4).collect())
     found = np.zeros((len(codes), len(codes)), bool)
     found[links[:, 0], links[:, 1]] = True
-    assert np.array_equal(first_reachable(found | found.T), first_reachable(within_bits(codes.view(np.uint64), distance)))
+    expected = first_reachable(within_bits(codes.view(np.uint64), distance))
+    assert np.array_equal(first_reachable(found | found.T), expected)
 
 
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
@@ -71,7 +72,8 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    corpus = documents(spark, [(2, "a b c"), (1, "A  b\nc"), (1, "A  b\nc"), (3, "other"), (4, None), (5, ""), (None, "x")])
+    rows = [(2, "a b c"), (1, "A  b\nc"), (1, "A  b\nc"), (3, "other"), (4, None), (5, ""), (None, "x")]
+    corpus = documents(spark, rows)
     assert rows_of(drop_near_duplicates(corpus)) == rows_of(corpus.where("doc_id IN (1, 3, 4)").distinct())
 
 
@@ -87,11 +89,12 @@ def plain_remainders(rows):
             if len(line) >= 50:
                 paragraphs.append((row, range(start, start + len(line)), set(zip(*(line[n:] for n in range(5))))))
             start += len(line)
-    first = first_reachable(np.array([[len(a & b) / len(a | b) >= 0.8 for *_, a in paragraphs] for *_, b in paragraphs]))
+    similar = np.array([[len(a & b) / len(a | b) >= 0.8 for *_, a in paragraphs] for *_, b in paragraphs])
+    owners = [rows[paragraphs[first][0]][0] for first in first_reachable(similar)]
     for row, (doc_id, text) in enumerate(texts):
         words = text.lower().split()
         spans = [range(n, n + 50) for n in range(len(words) - 49) if first_holder[tuple(words[n : n + 50])] < doc_id]
-        spans += [span for (own, span, _), n in zip(paragraphs, first) if own == row and rows[paragraphs[n][0]][0] < doc_id]
+        spans += [span for (own, span, _), owner in zip(paragraphs, owners) if own == row and owner < doc_id]
         removed = set().union(*spans)
         yield doc_id, [word for place, word in enumerate(text.split()) if place not in removed], len(removed)
 

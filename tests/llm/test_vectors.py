@@ -35,7 +35,8 @@ def test_descent_finds_pairs_and_counts_crowds_beyond_its_longest_list(spark, mo
     chance = np.random.default_rng(0)
     lone = on_sphere(chance.standard_normal((900, 32)))
     spreads = [(lone[:200], 0.07), ([lone[200]] * 500, 0.01), ([lone[200]] * 150, 0.065), ([lone[201]] * 12, 0.02)]
-    vectors = np.vstack([lone, *(around + chance.standard_normal((len(around), 32)) * noise for around, noise in spreads)])
+    near = [around + chance.standard_normal((len(around), 32)) * noise for around, noise in spreads]
+    vectors = np.vstack([lone, *near])
     vectors = np.vstack([vectors, vectors[1100:1110]])
     linked = (on_sphere(vectors) @ on_sphere(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
@@ -64,7 +65,8 @@ def test_queries_beyond_the_tuning_sample_reach_the_recall_and_none_starves(spar
     found = nearest_neighbors(table, table.where("vec_id % 10 = 0"), k=10, search=search).rows.collect()
 
     distances = {query: np.linalg.norm(vectors - vectors[query], axis=1) for query in range(0, 3000, 10)}
-    nearest = {query: [n for n in np.argsort(own, kind="stable")[:11] if n != query][:10] for query, own in distances.items()}
+    orders = {query: np.argsort(own, kind="stable") for query, own in distances.items()}
+    nearest = {query: order[order != query][:10] for query, order in orders.items()}
     assert_same_rows([row[:2] for row in found], [(query, rank) for query in distances for rank in range(1, 11)])
     assert all(row.score == pytest.approx(distances[row.query_id][row.vec_id], rel=1e-14) for row in found)
     assert all(row.vec_id == nearest[row.query_id][row.rank - 1] for row in found if row.query_id % 3 == 0)
@@ -75,6 +77,7 @@ def test_probes_start_at_home_and_then_cross_the_nearest_walls():
     assert perturbations(3, 4).tolist() == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]
     hashing, chance = Hashing(dimensions=8, tables=1, hashes=3, width=4.0, probes=27), np.random.default_rng(0)
     queries = chance.standard_normal((5000, 8)) * 10
-    hits = hashing.probe_sequence(queries)[:, 0] == hashing.buckets(queries + on_sphere(chance.standard_normal((5000, 8))))
+    neighbors = queries + on_sphere(chance.standard_normal((5000, 8)))
+    hits = hashing.probe_sequence(queries)[:, 0] == hashing.buckets(neighbors)
     shares = hits.mean(axis=0)
     assert shares.sum() > 0.99 and shares[0] > shares[1] > shares[2] > shares[10:].max()

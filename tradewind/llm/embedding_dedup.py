@@ -30,7 +30,9 @@ class NearDuplicates:
     recall: float
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, descent: Descent = Descent()) -> NearDuplicates:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.9, descent: Descent = Descent()
+) -> NearDuplicates:
     """Link vectors whose cosine, in double precision, is found to be at least ``threshold``.
 
     Every id gets one row. Its component is named by the smallest id that links lead to, and that vector
@@ -80,7 +82,8 @@ def _links_in_crowds(crowded: DataFrame, dimensions: int, threshold: float, keep
     """
     direction = map_columns(partial(_directions, dimensions), "array<double>", "vector").alias("vector")
     members = keep(crowded.select("component", "node", "copies", direction))
-    sums = members.select("component", F.posexplode("vector")).groupBy("component", "pos").agg(F.sum("col").alias("sum"))
+    values = members.select("component", F.posexplode("vector"))
+    sums = values.groupBy("component", "pos").agg(F.sum("col").alias("sum"))
     means = sums.groupBy("component").agg(F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
     beyond_core = map_columns(partial(_beyond_core, dimensions, threshold), "boolean", "vector", "mean")
     members = keep(skew_join(members, means, ["component"]).withColumn("probe", beyond_core).drop("mean"))

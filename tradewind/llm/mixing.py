@@ -130,7 +130,8 @@ def _quotas(strata: DataFrame, mix: Mix) -> DataFrame:
         fitted = map_groups(budgeted.drop("key"), ["source"], partial(_fit_source, mix.seed), _FITTED)
 
         earlier = F.sum("count").over(Window.partitionBy("key").orderBy("range")) - F.col("count")
-        joined = counted.withColumn("key", of_size).join(fitted.withColumn("key", of_size).drop("source", "size"), "key")
+        decided = fitted.withColumn("key", of_size).drop("source", "size")
+        joined = counted.withColumn("key", of_size).join(decided, "key")
         stratum, quota = F.struct("source", "size", "range").alias("stratum"), (F.col("extra") - earlier).alias("quota")
         return materialize(joined.select(stratum, "source_size", "target", "passes", quota))
 

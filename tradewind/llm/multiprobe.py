@@ -65,7 +65,8 @@ def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 10, se
         stored, asked = (vectors_of(table).where(F.col("vector").isNotNull()) for table in (embeddings, queries))
         # Of equal vectors, only the first k and one that may be the query itself can be in any answer.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        stored, asked = keep(stored.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")), keep(asked)
+        stored = keep(stored.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
+        asked = keep(asked)
         rows, dimensions = stored.count(), stored.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
 
         hashing, recall = _tune(stored, asked, rows, dimensions, k, search)
@@ -82,7 +83,9 @@ def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 10, se
         return Neighbors(materialize(found), hashing, recall)
 
 
-def _tune(stored: DataFrame, asked: DataFrame, rows: int, dimensions: int, k: int, search: Search) -> tuple[Hashing, float]:
+def _tune(
+    stored: DataFrame, asked: DataFrame, rows: int, dimensions: int, k: int, search: Search
+) -> tuple[Hashing, float]:
     """Answer a bounded sample of the queries by brute force, and fit the hashing to those answers."""
     limits = Hashing(dimensions, search.tables, hashes=1, width=1.0, probes=search.max_probes, seed=search.seed)
     draw = F.xxhash64(F.lit(search.seed), "vec_id")
@@ -107,7 +110,9 @@ def _tune(stored: DataFrame, asked: DataFrame, rows: int, dimensions: int, k: in
     return tune_hashing(limits, queries, owners, vectors_in(truth), sample, rows, search.recall)
 
 
-def _in_cells(stored: DataFrame, asked: DataFrame, hashing: Hashing, cells: int, slice_rows: int, keep: Keep) -> DataFrame:
+def _in_cells(
+    stored: DataFrame, asked: DataFrame, hashing: Hashing, cells: int, slice_rows: int, keep: Keep
+) -> DataFrame:
     """Deal buckets out to cells, crowded ones in slices, and send each query once to every cell that it probes."""
 
     def in_buckets(vectors: DataFrame, hash_rows) -> DataFrame:
@@ -123,7 +128,8 @@ def _in_cells(stored: DataFrame, asked: DataFrame, hashing: Hashing, cells: int,
     cell = F.pmod(F.xxhash64("bucket", "slice"), F.lit(cells)).alias("cell")
 
     entries = skew_join(entries, crowded, ["bucket"], "left").withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices))
-    probes = skew_join(probes, crowded, ["bucket"], "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    probes = skew_join(probes, crowded, ["bucket"], "left").withColumn("slice", every_slice)
     visits = probes.groupBy("vec_id", cell).agg(F.collect_set("bucket").alias("visits"))
     return _side_by_side(entries.select(cell, "vec_id", "vector", "bucket"), skew_join(visits, asked, ["vec_id"]))
 
@@ -164,7 +170,8 @@ def _search_cell(entries: pa.RecordBatch, queries: Batches, dimensions: int, k:
     vectors = matrix(entries["vector"].take(firsts), dimensions)
     for batch in queries:
         found = []
-        for query_id, query, visits in zip(batch["vec_id"].to_numpy(), matrix(batch["vector"], dimensions), batch["visits"]):
+        asked = zip(batch["vec_id"].to_numpy(), matrix(batch["vector"], dimensions), batch["visits"])
+        for query_id, query, visits in asked:
             starts, ends = (np.searchsorted(buckets, visits.values.to_numpy(), side) for side in ("left", "right"))
             met = np.unique(rows[ranges(starts, ends - starts)])
             found.append(_nearest(query_id, query, ids[met], vectors[met], k))

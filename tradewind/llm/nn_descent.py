@@ -77,7 +77,7 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
     nodes = nodes.withColumns({"neighbors": no_neighbors, "capacity": F.lit(descent.neighbors)})
     links = F.filter("neighbors", lambda entry: entry["cosine"] >= threshold)["neighbor"]
     saturated = F.size(links) == F.col("capacity")
-    doubled = F.when(saturated, F.least(F.col("capacity") * 2, F.lit(descent.max_neighbors))).otherwise(F.col("capacity"))
+    doubled = F.least(F.col("capacity") * F.when(saturated, 2).otherwise(1), F.lit(descent.max_neighbors))
     found_share = F.least(F.size(links) / F.least("true_links", F.lit(descent.max_neighbors)), F.lit(1.0))
     compare = partial(_compare_groups, dimensions, threshold, descent.group_rows)
 

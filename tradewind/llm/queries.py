@@ -135,7 +135,9 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.rows
 
 
-def token_counts(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer: str = TOKENIZER) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer: str = TOKENIZER
+) -> DataFrame:
     """Write all documents as flat token files, and count each one's ids by scanning those for separators."""
     folder = folder or work_dir(spark, "flat-tokens")
     vocabulary = load_vocabulary(spark, tokenizer, end="<|endoftext|>", plain_specials=True)

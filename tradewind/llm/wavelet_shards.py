@@ -82,7 +82,8 @@ def write_wavelet_shards(
         part, start = TaskContext.get().partitionId(), 0
         for number, (tokens, doc_ids, lengths) in enumerate(_fill_shards(batches, vocabulary, shard_tokens)):
             content = shard_bytes(tokens, doc_ids, offsets_of(lengths))
-            yield [publish_file(folder, f"{part:06d}-{number:04d}", ".wavelet", content)], [part], [start], [len(tokens)]
+            name = publish_file(folder, f"{part:06d}-{number:04d}", ".wavelet", content)
+            yield [name], [part], [start], [len(tokens)]
             start += len(tokens)
 
     ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -104,7 +105,8 @@ def _fill_shards(batches: Batches, vocabulary: Vocabulary, shard_tokens: int) ->
         first = 0
         while first < len(doc_ids):
             last = min(np.searchsorted(offsets, offsets[first] + room), len(doc_ids))
-            held.append((tokens[offsets[first] : offsets[last]], doc_ids[first:last], np.diff(offsets[first : last + 1])))
+            lengths = np.diff(offsets[first : last + 1])
+            held.append((tokens[offsets[first] : offsets[last]], doc_ids[first:last], lengths))
             room, first = room - (offsets[last] - offsets[first]), last
             if room <= 0:
                 full, held, room = [np.concatenate(parts) for parts in zip(*held)], [], shard_tokens
