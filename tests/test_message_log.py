@@ -60,7 +60,8 @@ def plain_drift(data_dir):
             drifting = ("missing", "mistyped") if declared else ("null", "ok")
             counts = Counter(state for _, state in states)
             first = min((time for time, state in states if state in drifting), default=None)
-            yield topic, day, name, declared, len(events), *(counts[s] for s in ("missing", "null", "mistyped", "ok")), first
+            in_order = [counts[state] for state in ("missing", "null", "mistyped", "ok")]
+            yield topic, day, name, declared, len(events), *in_order, first
 
 
 def plain_windows(data_dir):
@@ -99,7 +100,10 @@ def test_drift_is_what_plain_python_finds(spark, request, folder):
 
 
 def test_drift_resolves_escapes_and_takes_the_last_of_a_repeated_name(spark, data_dir):
-    payloads = [rb'{"quantity": 1, "quantit\u0079": "1", "": null}', b'{"quantity": "1", "quantity": 1, "": {"a":1,"a":2}}']
+    payloads = [
+        rb'{"quantity": 1, "quantit\u0079": "1", "": null}',
+        b'{"quantity": "1", "quantity": 1, "": {"a": 1, "a": 2}}',
+    ]
     add_rows(data_dir, topic_messages=[message(ORDERS_TOPIC, text, at(second)) for second, text in enumerate(payloads)])
     drift = topic_schema_drift(spark, data_dir).where("missing_count = 0").drop("topic", "append_day")
     assert rows_of(drift) == [("", False, 2, 0, 1, 0, 1, at(0)), ("quantity", True, 2, 0, 0, 1, 1, at(0))]
@@ -107,7 +111,8 @@ def test_drift_resolves_escapes_and_takes_the_last_of_a_repeated_name(spark, dat
 
 def test_the_facts_total_the_accepted_messages(spark, sample_dir, home):
     assert_same_rows(topics_to_warehouse(spark, sample_dir, home), plain_windows(sample_dir))
-    accepted, refused = spark.read.parquet(f"{home}/intake/accepted"), read_dead_letters(spark, f"{home}/intake/dead_letters")
+    accepted = spark.read.parquet(f"{home}/intake/accepted")
+    refused = read_dead_letters(spark, f"{home}/intake/dead_letters")
     messages = [row for row in read_rows(sample_dir, "topic_messages") if row["topic"] in TOPICS]
     assert accepted.count() + refused.where("error != ''").count() == len(messages)
 

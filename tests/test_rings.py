@@ -131,6 +131,7 @@ def test_small_crowds_within_a_large_one_cause_no_pairs(spark, data_dir, steps):
         return [make(order_id=name, user_id=f"{role}{n}") for n in range(600) for name in ("hot", f"small{n // 10}")]
 
     add_rows(data_dir, order_events=parties(order, "buyer"), payment_events=parties(payment, "payer"))
-    degrees = PayerLinks(*(read_table(spark, data_dir, table) for table in ("order_events", "payment_events"))).degrees()
+    tables = (read_table(spark, data_dir, table) for table in ("order_events", "payment_events"))
+    degrees = PayerLinks(*tables).degrees()
     assert [tuple(row) for row in degrees.groupBy("linked_users").count().collect()] == [(600, 1200)]
     assert max(step.count() for step in steps) <= 2400

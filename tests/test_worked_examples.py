@@ -11,7 +11,7 @@ MARCH, DAY_0, DAY_1 = date(2025, 3, 1), date(2025, 3, 10), date(2025, 3, 11)
 
 
 def lifecycle(order_id, *statuses):
-    return [order(at(n), event_id=f"{order_id}{n}", order_id=order_id, status=status) for n, status in enumerate(statuses)]
+    return [order(at(n), event_id=f"{order_id}{n}", order_id=order_id, status=step) for n, step in enumerate(statuses)]
 
 
 def attempts(order_id, *statuses):
@@ -39,7 +39,7 @@ MARKETPLACE = dict(
         ("o1", 2, "book", "s1", at(days=1), 19.9, None),
         ("o2", 1, "odd", "s1", at(days=1), 10.0, 2.0),
     ),
-    retail_payments=rows("order_id payment_sequential payment_value", ("o1", 1, 20.0), ("o1", 1, 20.0), ("o1", 2, 10.9)),
+    retail_payments=rows("order_id payment_sequential payment_value", *[("o1", 1, 20.0)] * 2, ("o1", 2, 10.9)),
     retail_reviews=rows(
         "review_id order_id review_score review_comment_message loaded_at",
         ("r1", "o1", 5, "fine", at(days=3)),
@@ -131,7 +131,10 @@ EXAMPLES = {
                 payment(at(3600.000001)),
             ],
         ),
-        [("placed", "first", "o1", "success", 10.0, 10.0, 0.0, None), ("placed", "last", "o1", None, 10.0, 10.0, 3600.0, False)],
+        [
+            ("placed", "first", "o1", "success", 10.0, 10.0, 0.0, None),
+            ("placed", "last", "o1", None, 10.0, 10.0, 3600.0, False),
+        ],
     ),
     "unpaid_orders": (
         dict(
@@ -177,11 +180,11 @@ EXAMPLES = {
         ],
     ),
     "user_cancellation_rate": (
-        dict(order_events=[*lifecycle("a", "cancelled", "placed"), *lifecycle("b", "placed"), *lifecycle("c", "cancelled")]),
+        dict(order_events=lifecycle("a", "cancelled", "placed") + lifecycle("b", "placed") + lifecycle("c", "packed")),
         [("u1", 2, 1, 50.0, 10.0)],
     ),
     "top_products_by_revenue": (
-        dict(order_events=[*(order(order_id=name, product_id=name) for name in "aBcdef"), *lifecycle("c", "cancelled")]),
+        dict(order_events=[order(order_id=name, product_id=name) for name in "aBcdef"] + lifecycle("c", "cancelled")),
         [(rank, product, 1, 1, 10.0) for rank, product in enumerate("Badef", start=1)],
     ),
     "warehouse_load_balance": (

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.operators.joins import skew_join, union_all
+from tradewind.operators.joins import skew_join
 from tradewind.session import Keep, materialize, scratch
 
 
@@ -80,7 +80,8 @@ def _offers(walks: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _best(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("node").agg(F.min(F.struct(*offers.drop("node").columns)).alias("best")).select("node", "best.*")
+    best = F.min(F.struct(*offers.drop("node").columns)).alias("best")
+    return offers.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _walks_to_junctions(links: DataFrame, junctions: DataFrame, keep: Keep) -> DataFrame:
@@ -89,7 +90,8 @@ def _walks_to_junctions(links: DataFrame, junctions: DataFrame, keep: Keep) -> D
     A node is ``in_chain`` unless it has more than two links or is among the given junctions. Every pass
     doubles the walks that are under way. Walks into a dead end or round a bare circle lead nowhere.
     """
-    ends = links.groupBy("node").agg(F.array(F.min("neighbor"), F.max("neighbor")).alias("both"), F.count("*").alias("n"))
+    outermost = F.array(F.min("neighbor"), F.max("neighbor")).alias("both")
+    ends = links.groupBy("node").agg(outermost, F.count("*").alias("n"))
     chain = keep(ends.where(F.col("n") <= 2).join(junctions.distinct(), "node", "left_anti").select("node", "both"))
     both = F.col("both")
     starts = skew_join(links, chain, ["node"], "left").select("node", "neighbor", both.isNotNull().alias("in_chain"))

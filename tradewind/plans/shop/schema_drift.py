@@ -36,7 +36,11 @@ def field_states(messages: DataFrame) -> DataFrame:
     absent = F.transform(F.array_except(declared, names), lambda name: F.array(name, F.lit("missing")))
     name, state = F.col("field")[0], F.coalesce(F.col("field")[1], F.lit("ok"))
     return objects.select("topic", "appended_at", F.explode(F.concat(present, absent)).alias("field")).select(
-        "topic", "appended_at", name.alias("field_name"), F.array_contains(declared, name).alias("declared"), state.alias("state")
+        "topic",
+        "appended_at",
+        name.alias("field_name"),
+        F.array_contains(declared, name).alias("declared"),
+        state.alias("state"),
     )
 
 

@@ -48,7 +48,10 @@ def rebuild_dimensions(changes: Transaction) -> None:
     Until then the users of its updates are added, and a user whose last alert was replaced stays.
     """
     analytics, inventory, fraud = (changes.read(fact.table) for fact in FACTS)
-    rebuilt = {"dim_products": product_dimension(analytics, inventory), "dim_warehouses": warehouse_dimension(inventory)}
+    rebuilt = {
+        "dim_products": product_dimension(analytics, inventory),
+        "dim_warehouses": warehouse_dimension(inventory),
+    }
     if FRAUD.keyed.updates in changes and "dim_users" in changes:
         users = user_dimension(changes.read(FRAUD.keyed.updates))
         changes.append("dim_users", users.join(changes.read("dim_users"), "user_id", "left_anti"))

@@ -18,8 +18,11 @@ from tradewind.operators.joins import union_all
 from tradewind.operators.ordering import with_row_number
 from tradewind.plans.shop.leaders import rank_leaders
 from tradewind.plans.shop.summaries import REPORTED_STATUSES
-from tradewind.plans.warehouse.raw import EXPORTS, read_export
+from tradewind.plans.warehouse.raw import read_export
+from tradewind.schemas import EXPORT_KINDS
 from tradewind.session import in_parallel
+from tradewind.sources.csv_records import check_lines, field_of
+from tradewind.sources.tables import read_table
 
 # The marker shown in front of each severity, and in front of any other.
 SEVERITY_MARKERS = {"HIGH": "🔴", "MEDIUM": "🟠", "LOW": "🟡"}
@@ -34,17 +37,22 @@ SERIES = {
 # Each leader board and the export that it is drawn from.
 BOARDS = {"product": "analytics_summary", "warehouse": "inventory_summary"}
 
+_KPI_FIELDS = {
+    "analytics_summary": ["behavior_events", "order_events", "total_revenue"],
+    "inventory_summary": ["fulfillment_rate"],
+    "fraud_alerts": ["severity"],
+}
+
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures. The fulfillment rate is a plain mean over windows, idle ones included."""
-    records = union_all(
-        read_export(spark, data_dir, kind).withColumn("kind", F.lit(kind)) for kind in EXPORTS.raw_tables
-    )
-    kind = F.col("kind")
+    lines = check_lines(read_table(spark, data_dir, "csv_records", missing_ok=True), EXPORT_KINDS).where("well_formed")
+    kind = F.col("file_kind")
+    records = lines.select(kind, *(field_of(export, name) for export, names in _KPI_FIELDS.items() for name in names))
     return records.agg(
         F.count_if(kind == "analytics_summary").alias("analytics_rows"),
         sum_or_zero("behavior_events").alias("total_behavior_events"),
-        sum_or_zero(F.when(kind == "analytics_summary", F.col("order_events"))).alias("total_orders"),
+        sum_or_zero("order_events").alias("total_orders"),
         sum_or_zero("total_revenue").alias("total_revenue"),
         F.count_if(kind == "fraud_alerts").alias("total_alerts"),
         F.count_if(F.col("severity") == "HIGH").alias("high_alerts"),

@@ -84,6 +84,12 @@ def typed_field(index: int, kind: DataType) -> Column:
     return F.expr(f"CASE WHEN get(fields, {index}) != '' THEN {_value(index, kind)} END")
 
 
+def field_of(kind: str, name: str) -> Column:
+    """Return a named field of well-formed lines of one kind, and null for lines of other kinds."""
+    field = typed_field(LAYOUTS[kind].names.index(name), LAYOUTS[kind][name].dataType)
+    return F.when(F.col("file_kind") == kind, field).alias(name)
+
+
 def _line_pattern(layout: StructType) -> str:
     forms = [_FORMS.get(field.dataType) for field in layout]
     return r"\A" + ",".join(f'(?:{form}|"(?:{form})?"|)' if form else _ANY_FIELD for form in forms) + r"\z"

@@ -31,7 +31,7 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "s"
 
 # What Spark's JSON parser refuses even in valid JSON, and the signs that a text may have it.
-_PARSER_LIMITS = "1,000 levels of nesting, 1,000 digits in a number, 50,000 characters in a name or 20 million in a text"
+_PARSER_LIMITS = "1,000 levels, 1,000 digits in a number, 50,000 characters in a name or 20 million in a text"
 _NEAR_PARSER_LIMITS = r'\A(?:[^\[{]*+[\[{]){999}|(?<![\d.])[\d.]{1000}|(?s:\A.{50000})'
 
 # Finds, among texts that each stand between two line breaks, one that may have been no JSON string.

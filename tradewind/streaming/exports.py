@@ -23,7 +23,7 @@ from tradewind.sources.csv_files import read_csv, write_csv
 from tradewind.streaming.fraud import AlertPublisher
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
-from tradewind.streaming.windows import BY_EVENT_TIME, OPEN, WindowedJob, Windowing, closed_until
+from tradewind.streaming.windows import BY_EVENT_TIME, OPEN, WindowedJob, Windowing
 
 EXPORT_INTERVAL = timedelta(seconds=60)
 
@@ -47,20 +47,18 @@ class SummaryExport(WindowedJob):
     def partials(self, batch: DataFrame) -> DataFrame:
         return batch
 
-    def with_silent_windows(self, changes: Transaction, due: DataFrame, until: datetime) -> DataFrame:
+    def fill_silent_windows(self, changes: Transaction, after: datetime | None, until: datetime) -> None:
         if not self.silent_windows:
-            return due
+            return
         held, size = changes.read(OPEN), self.windowing.window
-        # A wrong clock must not put the beginning years before the first arrival.
-        beginning = F.greatest(F.min("window_start"), F.min("received_at") - self.patience)
-        if "last_filled_window" not in changes.notes:
-            after = closed_until(self.store.latest()) or held.agg(beginning).first()[0]
-            changes.notes["last_filled_window"] = (after - EPOCH) // size
-        first, last = changes.notes["last_filled_window"] + 1, (until - EPOCH) // size
-        changes.notes["last_filled_window"] = max(first - 1, last)
-        windows = self.spark.range(first, last + 1).select((moment(EPOCH) + F.col("id") * size).alias("window_start"))
+        if "exports" not in changes.notes:
+            # A wrong clock must not put the beginning years before the first arrival.
+            after = held.agg(F.greatest(F.min("window_start"), F.min("received_at") - self.patience)).first()[0]
+        numbers = self.spark.range((after - EPOCH) // size + 1, (until - EPOCH) // size + 1)
+        windows = numbers.select((moment(EPOCH) + F.col("id") * size).alias("window_start"))
+        silent = windows.join(held.select("window_start").distinct(), "window_start", "left_anti")
         # A tally of nothing is enough to give a window its row.
-        return union_all([due, windows.join(held.select("window_start").distinct(), "window_start", "left_anti")])
+        self.hold(changes, union_all([held.limit(0), silent]))
 
     def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
         summary = self.report(partials).withColumn("timestamp", F.col("window_start") + self.windowing.window)

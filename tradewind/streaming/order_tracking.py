@@ -174,11 +174,18 @@ class PaymentDeadlines(WindowedJob):
             )
         )
 
+    def absorb(self, batch: DataFrame, changes: Transaction) -> None:
+        """An event from before a deadline that has passed may change a verdict, even if its own window is open."""
+        super().absorb(batch, changes)
+        if settled := closed_until(changes):
+            late = changes.read_added(OPEN).where(F.col("window_start") <= moment(settled + self.period))
+            changes.append(_UNCHECKED, late.select("order_id").distinct())
+
     def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
         changes.append(_UNCHECKED, partials.select("order_id").distinct())
 
     def close_windows(self, changes: Transaction, final: bool, correcting: bool) -> None:
-        events = union_all(changes.read(table) for table in ([OPEN, CLOSED] if correcting else [OPEN]) if table in changes)
+        events = union_all(map(changes.read, [OPEN, CLOSED] if correcting and CLOSED in changes else [OPEN]))
         super().close_windows(changes, final, correcting)
         if _UNCHECKED not in changes:
             return

@@ -85,7 +85,9 @@ class GapSessions(StreamJob):
         """Return the closed sessions: those the stream has left behind, and all of them after a stop."""
         tables = self.store.latest()
         sessions, until = self.sessions.read(tables), closed_until(tables)
-        return sessions if tables.notes["all_closed"] or not until else sessions.where(F.col("ended_at") <= moment(until))
+        if tables.notes["all_closed"] or not until:
+            return sessions
+        return sessions.where(F.col("ended_at") <= moment(until))
 
 
 def sessions_by_gap(

@@ -134,7 +134,7 @@ def window_totals(tables: Tables, window: timedelta = REPORT_WINDOW) -> DataFram
     """Show what the three stored facts hold for each window."""
     analytics = tables.read(ANALYTICS.table).withColumnRenamed("event_time", "window_end")
     inventory = tables.read(INVENTORY.table).select(F.col("inventory_time").alias("window_end"), "units_ordered")
-    alerts = tables.read(FRAUD.table).select((window_start("alert_time", window) + window).alias("window_end"), "alert_id")
+    alerts = tables.read(FRAUD.table).withColumn("window_end", window_start("alert_time", window) + window)
     return (
         union_all([analytics, inventory, alerts])
         .groupBy("window_end")

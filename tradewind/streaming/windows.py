@@ -115,13 +115,15 @@ class WindowedJob(StreamJob):
     def fixed_settings(self) -> dict[str, object]:
         return {"window": self.windowing.window}
 
-    def with_silent_windows(self, changes: Transaction, due: DataFrame, until: datetime) -> DataFrame:
-        """Add a row for each window without events up to ``until`` that is to be reported; by default none."""
-        return due
+    def fill_silent_windows(self, changes: Transaction, after: datetime | None, until: datetime) -> None:
+        """Open those windows without events that are to be reported too; by default none."""
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        version = F.lit(changes.version).cast("bigint")
-        changes.append(OPEN, self.combine(self.partials(batch)).withColumn("came_in", version))
+        self.hold(changes, self.combine(self.partials(batch)))
+
+    @staticmethod
+    def hold(changes: Transaction, partials: DataFrame) -> None:
+        changes.append(OPEN, partials.withColumn("came_in", F.lit(changes.version).cast("bigint")))
 
     def publish(self, changes: Transaction, final: bool) -> None:
         self.close_windows(changes, final, correcting=self._corrections.take_turn(at_once=final))
@@ -135,13 +137,14 @@ class WindowedJob(StreamJob):
         until = close_until(changes, reached - self.patience)
         if until == before and not correcting:
             return
+        self.fill_silent_windows(changes, before, reached if final else until)
+        held = changes.read(OPEN)
         is_late = F.col("window_start") <= moment(before) if before else F.lit(False)
         leaves = (F.col("window_start") <= moment(until)) & (~is_late | correcting)
 
         due = self._with_news(changes, held if final else held.where(leaves))
         if before and correcting:
             due = due.unionByName(self._history_of(changes, held.where(is_late)))
-        due = self.with_silent_windows(changes, due, reached if final else until)
         in_parallel(
             self.spark,
             [
