@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.tables import texts_of
-from tradewind.operators.joins import skew_join, union_all
+from tradewind.operators.joins import union_all
 from tradewind.session import Keep
 
 _RIDGE = 1e-3
@@ -32,7 +32,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_per_label: int,
         .where(F.col("label") == F.col("greatest"))
         .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
     )
-    usable = keep(skew_join(agreed, texts.select("doc_id").distinct(), ["doc_id"]))
+    usable = keep(agreed.join(texts.select("doc_id").distinct(), "doc_id"))
     sizes = dict(usable.groupBy("label").count().collect())
     chosen = union_all(
         usable.where(F.col("label") == label)
