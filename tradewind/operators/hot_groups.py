@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting below which no group counts as hot, and its default.
@@ -16,6 +16,10 @@ _BUCKETS = 2**16
 Step = Callable[[DataFrame], DataFrame]
 
 
+def rows_for_one_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
+
+
 def per_group(rows: DataFrame, key: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
     """Compute the same thing in two ways: one for ordinary groups and one for hot groups.
 
@@ -35,7 +39,7 @@ def _heavy_buckets(rows: DataFrame, bucket: Column) -> list[int]:
     """List the buckets that outweigh an average shuffle partition. There are fewer of them than partitions."""
     settings = rows.sparkSession.conf
     fair_share = F.sum("count") / int(settings.get("spark.sql.shuffle.partitions"))
-    limit = F.greatest(fair_share, F.lit(int(settings.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))))
+    limit = F.greatest(fair_share, F.lit(rows_for_one_task(rows.sparkSession)))
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     gathered = sizes.agg(F.collect_list(F.struct("bucket", "count")).alias("sizes"), limit.alias("limit"))
     return gathered.select(F.filter("sizes", lambda size: size["count"] > F.col("limit"))["bucket"]).first()[0]

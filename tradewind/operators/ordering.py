@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.amounts import or_zero
-from tradewind.operators.hot_groups import per_group
+from tradewind.operators.hot_groups import per_group, rows_for_one_task
 from tradewind.operators.joins import skew_join
-from tradewind.session import cached, materialize
+from tradewind.session import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -29,10 +29,12 @@ Order = Sequence[Column | str]
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number a whole table from 1 without gaps, by an ``order`` that is unique."""
-    # Sorting reads its input twice: first a sample for the range bounds, then all of it.
-    with cached(rows):
-        marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        sliced = materialize(rows.orderBy(*order).withColumns(marks))
+    # The rows are read more than once: to count them, to sample the range bounds, and to sort them.
+    rows = materialize(rows)
+    if rows.count() <= rows_for_one_task(rows.sparkSession):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(marks))
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_PLACE).alias("last_place"))
     # There is one row per shuffle partition here.
     last_number = F.sum("size").over(Window.orderBy(_SLICE))

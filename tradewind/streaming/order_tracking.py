@@ -12,7 +12,7 @@ from tradewind.functions.times import moment, seconds_between, window_start
 from tradewind.operators.joins import skew_join, union_all
 from tradewind.operators.merge import CombinedTable, KeyedTable, append_unseen, stored_near
 from tradewind.plans.shop.orders import STAGES, placements, stage_no
-from tradewind.sinks.store import Transaction
+from tradewind.sinks.store import Tables, Transaction
 from tradewind.streaming.job import StreamJob
 from tradewind.streaming.runs import CATCH_UP, Run
 from tradewind.streaming.windows import (
@@ -181,6 +181,10 @@ class PaymentDeadlines(WindowedJob):
             late = changes.read_added(OPEN).where(F.col("window_start") <= moment(settled + self.period))
             changes.append(_UNCHECKED, late.select("order_id").distinct())
 
+    def due_rows(self, tables: Tables, asked: DataFrame, late: DataFrame | None) -> DataFrame:
+        """An event concerns its own order, not the others of its window."""
+        return asked.where(~F.col("reported"))
+
     def emit(self, changes: Transaction, partials: DataFrame, reported_since: int | None) -> None:
         changes.append(_UNCHECKED, partials.select("order_id").distinct())
 

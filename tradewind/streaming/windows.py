@@ -132,7 +132,7 @@ class WindowedJob(StreamJob):
         """Report the windows that the stream has passed, with ``correcting`` the late ones, with ``final`` all."""
         held, before = changes.read(OPEN), closed_until(changes)
         reached, last_news = held.agg(stream_time(held, "window_start"), F.max("came_in")).first()
-        if (last_news or 0) <= changes.notes.get("flushed_version", 0):
+        if (last_news or 0) <= (flushed := changes.notes.get("flushed_version", 0)):
             return
         until = close_until(changes, reached - self.patience)
         if until == before and not correcting:
@@ -142,9 +142,8 @@ class WindowedJob(StreamJob):
         is_late = F.col("window_start") <= moment(before) if before else F.lit(False)
         leaves = (F.col("window_start") <= moment(until)) & (~is_late | correcting)
 
-        due = self._with_news(changes, held if final else held.where(leaves))
-        if before and correcting:
-            due = due.unionByName(self._history_of(changes, held.where(is_late)))
+        asked = (held if final else held.where(leaves)).withColumn("reported", F.col("came_in") <= flushed)
+        due = self.due_rows(changes, asked, held.where(is_late) if before and correcting else None)
         in_parallel(
             self.spark,
             [
@@ -156,6 +155,14 @@ class WindowedJob(StreamJob):
         if final:
             changes.notes["flushed_version"] = changes.version
 
+    def due_rows(self, tables: Tables, asked: DataFrame, late: DataFrame | None) -> DataFrame:
+        """Return all partial results of the asked windows that have news, for late ones from the history too."""
+        due = _of_windows(asked, asked.where(~F.col("reported"))) if "flushed_version" in tables.notes else asked
+        if late is None:
+            return due
+        history = _of_windows(tables.read(CLOSED, days_of(late, "window_start")), late)
+        return due.unionByName(history.withColumn("reported", F.lit(True)))
+
     def result(self) -> DataFrame:
         tables = self.store.latest()
         return tables.read(REPORTS.name) if REPORTS.name in tables else self._no_reports()
@@ -178,17 +185,6 @@ class WindowedJob(StreamJob):
             partials = due.drop("came_in", "reported", ARRIVAL)
             self.emit(changes, partials if changes.notes["batch_id"] == 0 else self.combine(partials), reported_since)
 
-    @staticmethod
-    def _with_news(tables: Tables, held: DataFrame) -> DataFrame:
-        """Leave out the open windows that a stop has reported and that have had no row since."""
-        flushed = tables.notes.get("flushed_version", 0)
-        held = held.withColumn("reported", F.col("came_in") <= flushed)
-        return _of_windows(held, held.where(~F.col("reported"))) if flushed else held
-
-    @staticmethod
-    def _history_of(tables: Tables, late: DataFrame) -> DataFrame:
-        return _of_windows(tables.read(CLOSED, days_of(late, "window_start")), late).withColumn("reported", F.lit(True))
-
 
 def screened(events: DataFrame, missing_field: Column, *needed: Column | str) -> DataFrame:
     """Narrow events to their arrival, the ``needed`` columns and ``reject``, which holds a refused event whole."""
