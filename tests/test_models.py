@@ -191,3 +191,10 @@ def test_odd_payments_get_finite_anomaly_scores(spark, odd_dir):
     ranking = payment_anomaly_scores(spark, odd_dir).orderBy("rank_no").collect()
     assert ranking and [row.rank_no for row in ranking] == list(range(1, len(ranking) + 1))
     assert all(math.isfinite(row.anomaly_score) for row in ranking)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, sample_dir, caplog):
+    payment_failure_model(spark, sample_dir)
+    assert "may not have converged" not in caplog.text
+    payment_failure_model(spark, sample_dir, max_iterations=2)
+    assert "used all of its 2 iterations" in caplog.text

@@ -143,7 +143,7 @@ def test_unseen_rows_come_once(store, table):
     arriving = table(("a", at(), 1), ("b", at(), 2), ("b", at(), 2))
     with store.transaction() as changes:
         assert rows_of(append_unseen(changes, "events", arriving, ["key"], "time")) == [("b", at(), 2)]
-    assert rows_of(store.read("events")) == [("a", at(), 1), ("b", at(), 2)]
+    assert rows_of(store.read("events").drop(merge.EPOCH_SECOND)) == [("a", at(), 1), ("b", at(), 2)]
 
 
 def test_snapshot_keeps_every_version(store, table):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -39,14 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tradewind-"))
+    stand_in = tempfile.mkdtemp(prefix="tradewind-")
+    atexit.register(shutil.rmtree, stand_in, ignore_errors=True)
+    context.setCheckpointDir(stand_in)
     return context.getCheckpointDir()
 
 

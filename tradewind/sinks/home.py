@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.files import Folder
@@ -47,20 +47,17 @@ class JobHome:
     def export(
         self, changes: Transaction, folder: str, rows: DataFrame, write: Write, superseded: Sequence[str] = ()
     ) -> None:
-        """Add a cycle of files to a folder. They appear there only if ``changes`` are published.
+        """Add a cycle of files to a folder, unless there are no rows. It appears only if ``changes`` are published.
 
         The folder's ``superseded`` files then move to ``_superseded``, where they are kept but not read.
         """
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        write(rows, self.home.path(draft))
-        export = {"draft": draft, "cycle": changes.version, "superseded": list(superseded)}
-        changes.notes.setdefault("exports", {})[folder] = export
-
-    def export_any(self, changes: Transaction, folder: str, rows: DataFrame, write: Write) -> None:
-        """Export ``rows`` unless there are none, in which case no file is written."""
-        with cached(rows):
-            if rows.count():
-                self.export(changes, folder, rows, write)
+        draft, written = f"_drafts/{uuid.uuid4().hex}", Observation()
+        write(rows.observe(written, F.count("*").alias("rows")), self.home.path(draft))
+        if written.get["rows"]:
+            export = {"draft": draft, "cycle": changes.version, "superseded": list(superseded)}
+            changes.notes.setdefault("exports", {})[folder] = export
+        else:
+            self.home.remove(draft)
 
     def export_in_place(
         self, changes: Transaction, folder: str, rows: DataFrame, write: Write, exported: DataFrame, key: Column

@@ -73,7 +73,7 @@ class Consumer(WindowedJob):
     def publications(self, changes: Transaction, batch: DataFrame) -> list[Callable[[], None]]:
         """Return the actions that add a micro-batch to each JSON folder. They run beside all other work."""
         letters = envelopes.dead_letters(batch.where(F.col("problem").isNotNull()), F.lit(self.group))
-        return [partial(self.export_any, changes, DEAD_LETTERS, letters, envelopes.write_json)]
+        return [partial(self.export, changes, DEAD_LETTERS, letters, envelopes.write_json)]
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
         with cached(batch):
@@ -142,7 +142,7 @@ class PaymentConsumer(Consumer):
             shown = shown.union(changes.read(LAST_ALERTS))
         newest = shown.orderBy(F.desc("raised_at"), F.desc("message_id")).limit(_ALERTS_SHOWN)
         return [
-            partial(self.export_any, changes, ALERTS, envelopes.alert_messages(alerts), envelopes.write_json),
+            partial(self.export, changes, ALERTS, envelopes.alert_messages(alerts), envelopes.write_json),
             partial(changes.overwrite, LAST_ALERTS, newest),
             *super().publications(changes, batch),
         ]
@@ -187,7 +187,7 @@ class DeadLetterCollector(StreamJob):
         super().__init__(envelopes.dead_letters(refused, F.col("consumer_group")), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        self.export_any(changes, DEAD_LETTERS, batch, envelopes.write_json)
+        self.export(changes, DEAD_LETTERS, batch, envelopes.write_json)
 
     def result(self) -> DataFrame:
         return envelopes.read_dead_letters(self.spark, self.folder(DEAD_LETTERS))

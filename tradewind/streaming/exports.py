@@ -117,7 +117,7 @@ class AlertExport(StreamJob):
         super().__init__(alerts.withColumnRenamed("raised_at", "timestamp").select(*LAYOUTS[self.kind].names), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        self.export_any(changes, self.kind, batch, write_csv)
+        self.export(changes, self.kind, batch, write_csv)
 
     def result(self) -> DataFrame:
         alerts = read_csv(self.spark, self.folder(self.kind), LAYOUTS[self.kind])

@@ -42,7 +42,7 @@ class AlertPublisher(StreamJob):
         super().__init__(envelopes.alert_messages(alerts), home)
 
     def absorb(self, batch: DataFrame, changes: Transaction) -> None:
-        self.export_any(changes, ALERTS, batch, envelopes.write_json)
+        self.export(changes, ALERTS, batch, envelopes.write_json)
 
     def result(self) -> DataFrame:
         return envelopes.parse_alerts(envelopes.read_keyed_messages(self.spark, self.folder(ALERTS)))

@@ -49,6 +49,7 @@ class EventPublisher(StreamJob):
         self.export(changes, f"{_LOG}.parquet", batch, write_parquet)
 
     def result(self) -> DataFrame:
+        self.folder(f"{_LOG}.parquet")
         return read_table(self.spark, self.home.path(), _LOG)
 
 

@@ -59,7 +59,7 @@ class MessageIntake(StreamJob):
         with cached(batch):
             letters = envelopes.dead_letters(batch.where(F.col("problem").isNotNull()), F.lit("export"))
             accept = partial(self.export, changes, _ACCEPTED, self._events(batch), write_parquet)
-            refuse = partial(self.export_any, changes, DEAD_LETTERS, letters, envelopes.write_json)
+            refuse = partial(self.export, changes, DEAD_LETTERS, letters, envelopes.write_json)
             in_parallel(self.spark, [accept, refuse])
 
     def result(self) -> DataFrame:
