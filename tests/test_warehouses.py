@@ -203,14 +203,16 @@ def test_retention_archives_new_messages_before_each_expiry(spark, data_dir, hom
     assert on_disk <= set(unused_folders(TableStore(spark, f"{home}/tables").latest()))
 
 
-def test_a_corrected_window_counts_once_everywhere(spark, data_dir, home, tmp_path):
+@pytest.mark.parametrize("lookback", [None, timedelta(days=1)])
+def test_a_corrected_window_counts_once_everywhere(spark, data_dir, home, tmp_path, lookback):
     exports, collected = tmp_path / "exports", str(tmp_path / "collected")
     for seconds in ([1, 600], [2]):
         add_rows(data_dir, order_events=[order(at(second), order_total=100.0) for second in seconds])
         for export in ("analytics_summary_export", "inventory_summary_export"):
             JOBS[export](spark, data_dir, str(exports / export))
         collect_csv_lines(spark, str(exports), collected)
-        build.warehouse_update(spark, collected, home)
+        build.warehouse_update(spark, collected, home, lookback)
+    build.warehouse_update(spark, collected, home, lookback)
 
     records = [line for file in exports.glob("*/analytics_summary/*/*.csv") for line in file.read_text().split()[1:]]
     assert sorted(record.split(",")[5:8] for record in records) == [["1", "100.0", "100.0"], ["2", "100.0", "200.0"]]

@@ -90,6 +90,7 @@ OPTION_HELP = {
     "table": "name of the table",
     "test": "not_null or unique",
     "time": "moment to look up",
+    "tokenizer": "vocabulary file; a relative path is taken from the folder TOKENIZER_DIR",
     "tolerance": "factor by which a load may differ from the mean and still be normal",
     "topic": "Kafka topic to write to",
     "training_end": "learn from what happened before this time, and score the rest",

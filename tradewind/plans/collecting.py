@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewind.schemas import LAYOUTS
 from tradewind.session import scratch
 from tradewind.sinks.home import CYCLE_FILE, JobHome
-from tradewind.sources.landed_files import take_new_lines
+from tradewind.sources.landed_files import from_exporter, take_new_lines
 from tradewind.sources.tables import read_table, write_parquet
 
 _LINES = "csv_records"
@@ -33,6 +33,4 @@ def _exported_window() -> Column:
     """Identify a line of an exporter's summary by its folder and timestamp. Other lines never replace any."""
     is_summary = F.col("file_kind").isin("analytics_summary", "inventory_summary") & (F.col("line_no") > 1)
     identity = F.array(F.regexp_replace("file_name", CYCLE_FILE, ""), F.substring_index("line_text", ",", 1))
-    return F.when(is_summary & F.col("file_name").rlike(CYCLE_FILE), identity).otherwise(
-        F.array(F.col("record_id").cast("string"))
-    )
+    return F.when(is_summary & from_exporter(), identity).otherwise(F.array(F.col("record_id").cast("string")))

@@ -22,10 +22,9 @@ from tradewind.plans.warehouse.facts import FACTS, FRAUD, Fact, LoadRun
 from tradewind.plans.warehouse.raw import EXPORTS, read_export
 from tradewind.plans.warehouse.staging import define_staging_views, register_staging_views
 from tradewind.session import in_parallel
-from tradewind.sinks.home import CYCLE_FILE
 from tradewind.sinks.store import Tables, TableStore, Transaction
 from tradewind.sinks.upkeep import partition_recent_rows
-from tradewind.sources.landed_files import read_new_files
+from tradewind.sources.landed_files import from_exporter, read_new_files
 from tradewind.sources.tables import read_table
 
 TABLES = (*EXPORTS.raw_tables.values(), *(fact.table for fact in FACTS), "dim_users", "dim_products", "dim_warehouses")
@@ -96,7 +95,7 @@ def update_warehouse(
 def _merge(changes: Transaction, fact: Fact, run: LoadRun, lookback: timedelta | None) -> None:
     """What the library's own exporters send for an earlier time is a correction, and is taken however old it is."""
     if mark := fact.merge(changes, run, lookback):
-        is_correction = F.col("file_name").rlike(CYCLE_FILE) & (F.col("timestamp") <= moment(mark))
+        is_correction = from_exporter() & (F.col("timestamp") <= moment(mark))
         fact.merge_loaded(changes, changes.read_added(fact.raw_table).where(is_correction), run.number)
 
 

@@ -19,6 +19,7 @@ from tradewind.plans.warehouse.staging import TIME_COLUMNS, renamed
 from tradewind.session import cached
 from tradewind.sinks.store import Tables, TableStore, Transaction
 from tradewind.sources.csv_records import ORIGIN
+from tradewind.sources.landed_files import from_exporter
 from tradewind.sources.tables import read_table
 
 
@@ -56,8 +57,14 @@ class Fact:
         return EXPORTS.raw_tables[self.kind]
 
     def rows(self, raw: DataFrame) -> DataFrame:
-        """Keep one raw record per key: the latest, and of those the one that landed last."""
-        return last_per_key(renamed(raw, self.kind), self.key, [self.time, "record_id"]).drop(*ORIGIN)
+        """Keep one raw record per key: the latest, and of those the one that landed last.
+
+        A window that an exporter has corrected has other counts, so its time alone identifies it.
+        """
+        staged, key = renamed(raw, self.kind), self.key
+        if self.time in key and len(key) > 1:
+            staged, key = staged.withColumn("key", F.when(~from_exporter(), F.struct(*key))), [self.time, "key"]
+        return last_per_key(staged, key, [self.time, "record_id"]).drop(*ORIGIN, "key")
 
     def from_exports(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Return the rows that a full build from a data folder's exported files would store."""
@@ -100,9 +107,7 @@ class Fact:
             oldest = loaded.agg(F.min("timestamp")).first()[0] if self.table in changes else None
             self._upsert(changes, self._not_outdated(changes, self._stamped(loaded, run_no), oldest, ties_win=True))
         else:
-            # A corrected window has other counts, so its time alone must identify it.
-            by_window = replace(self, key=[self.time])
-            by_window._upsert(changes, by_window._stamped(loaded, run_no))
+            replace_by_time(changes, self.table, self._stamped(loaded, run_no), [self.time], self.time)
 
     def _upsert(self, changes: Transaction, rows: DataFrame, can_match: bool = True) -> None:
         if can_match and not self.keyed:

@@ -43,6 +43,11 @@ def stream_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return files.select(*_origin(kind), cycle.alias("record_id"), fields, "malformed_line")
 
 
+def from_exporter() -> Column:
+    """Tell whether a line's or record's ``file_name`` is that of a file which one of the library's exporters wrote."""
+    return F.col("file_name").rlike(CYCLE_FILE)
+
+
 def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Return ``path``, ``length`` and ``modificationTime`` of the files under a path, without opening them."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
