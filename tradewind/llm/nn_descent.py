@@ -36,7 +36,7 @@ class Descent:
 
     Attributes:
         neighbors: the length of a neighbor list at first. A list that holds only links is doubled.
-        max_neighbors: the longest list. Links of vectors that saturate even that are counted, not listed.
+        max_neighbors: the longest list. Links between vectors that end up saturated are counted, not listed.
         trees: the random orders tried per pass. They double while the audit fails.
         group_rows: the most vectors compared in one group.
         audit_rows: the size of the sample whose links are found by brute force.
@@ -62,7 +62,7 @@ class NeighborGraph:
     Attributes:
         nodes: each point with its ``links``, nearest first, and whether that list is ``saturated``.
         bridges: links ``(node, neighbor)`` that join all that any link found joins, listed or not.
-        recall: the audited share of links, or 1 if the sample has none.
+        recall: the mean share of its links that an audited vector lists, a saturated list counting as all.
     """
 
     nodes: DataFrame
@@ -78,7 +78,8 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
     links = F.filter("neighbors", lambda entry: entry["cosine"] >= threshold)["neighbor"]
     saturated = F.size(links) == F.col("capacity")
     doubled = F.least(F.col("capacity") * F.when(saturated, 2).otherwise(1), F.lit(descent.max_neighbors))
-    found_share = F.least(F.size(links) / F.least("true_links", F.lit(descent.max_neighbors)), F.lit(1.0))
+    found_share = F.when(F.col("saturated"), 1.0).otherwise(F.least(F.size(links) / F.col("true_links"), F.lit(1.0)))
+    audited = F.coalesce(F.avg(F.when(F.col("true_links").isNotNull(), found_share)), F.lit(1.0))
     compare = partial(_compare_groups, dimensions, threshold, descent.group_rows)
 
     bridges, trees, known_links = [], descent.trees, -1
@@ -88,14 +89,13 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
             found = keep_for_pass(map_batches(groups, compare, "node bigint, neighbor bigint, cosine double"))
             bridges.append(keep(found.where(F.col("cosine").isNull()).select("node", "neighbor").distinct()))
             merged = _with_nearest(nodes, found.where(F.col("cosine").isNotNull()), descent.max_neighbors)
-            nodes = keep(merged.withColumns({"capacity": doubled, "enlarged": doubled > F.col("capacity")}))
+            nodes = keep(merged.withColumns({"capacity": doubled, "saturated": saturated}))
 
-        audited = F.coalesce(F.avg(F.when(F.col("true_links").isNotNull(), found_share)), F.lit(1.0))
-        recall, listed, enlarged = nodes.agg(audited, F.sum(F.size(links)), F.bool_or("enlarged")).first()
-        if not enlarged and recall < descent.recall:
+        recall, listed = nodes.agg(audited, F.sum(F.size(links))).first()
+        if recall < descent.recall:
             trees = min(2 * trees, _MAX_TREES)
-        elif not enlarged and listed <= known_links * (1 + descent.settled):
-            nodes = nodes.select(*points.columns, links.alias("links"), saturated.alias("saturated"))
+        elif listed <= known_links * (1 + descent.settled):
+            nodes = nodes.select(*points.columns, links.alias("links"), "saturated")
             return NeighborGraph(nodes, union_all(bridges), recall)
         known_links = listed
 
