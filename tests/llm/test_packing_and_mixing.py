@@ -128,3 +128,8 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark, configure):
     planned = [(row.doc_id, "own size") for row in plan for _ in range(row.copies)]
     assert rows_of(mixed.select("doc_id", "size")) == rows_of(planned)
     assert rows_of(plan_mix(corpus, replace(mix, seed=1))) != rows_of(plan)
+
+
+def test_a_budget_may_end_amid_the_copies_of_one_row(spark):
+    corpus = documents(spark, [(1, "x x", "web")] * 10)
+    assert mix_documents(corpus, Mix(fixed_weights({"web": 1}), share=1.3)).count() == 13

@@ -15,13 +15,14 @@ from tradewind.llm.knapsack import fit_budget
 from tradewind.llm.tables import identified
 from tradewind.llm.tasks import Columns, map_groups
 from tradewind.llm.words import word_count
-from tradewind.operators.joins import skew_join
+from tradewind.operators.joins import broadcast_if_few, skew_join
 from tradewind.operators.ordering import with_row_number
-from tradewind.session import materialize, scratch
+from tradewind.session import Keep, materialize, scratch
 
 # Adds the column ``weight`` to a table with one row per ``source``.
 Weigh = Callable[[DataFrame], DataFrame]
 
+_DRAW_BITS = 31
 _FITTED = "source string, size bigint, source_size bigint, target double, passes bigint, extra bigint"
 
 
@@ -76,15 +77,20 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     passes only. A repeated row is a further document. Rows without an id are left out.
     """
     sized = materialize(_sized(documents, mix))
-    return _with_copies(sized, mix).select("doc_id", "source", "size", "source_size", "target", "copies")
+    planned = _with_copies(sized, _rules(sized, mix), mix.seed)
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Return the documents with all their columns, each as often as ``plan_mix`` says."""
-    chosen = _with_copies(_sized(documents, mix, F.struct("*").alias("document")), mix)
-    return chosen.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
-        "document.*"
-    )
+    """Return the documents with all their columns, each as often as ``plan_mix`` says.
+
+    There is one rule per source and size. While those are few enough to broadcast, no text is shuffled.
+    """
+    with scratch(documents.sparkSession) as keep:
+        rules = _rules(keep(_sized(documents, mix)), mix)
+    planned = _with_copies(_sized(documents, mix, F.struct("*").alias("document")), rules, mix.seed)
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return planned.select("document", each_copy).select("document.*")
 
 
 def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -105,35 +111,59 @@ def _sized(documents: DataFrame, mix: Mix, *more: Column) -> DataFrame:
     return identified(documents).select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), size, *more)
 
 
-def _with_copies(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Rank documents within source and size. Ranges of the draw split a common size over many tasks."""
+def _kind() -> Column:
+    """A document's source and size. As a struct, they join even if the source is null."""
+    return F.struct("source", "size").alias("kind")
+
+
+def _lot(seed: int) -> Column:
+    """The order in which documents of one kind are taken."""
+    return F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS).alias("draw"), "doc_id")
+
+
+def _with_copies(sized: DataFrame, rules: DataFrame, seed: int) -> DataFrame:
+    """Take documents once more up to the last lot of their kind. Only repeated rows can share that lot."""
+    ruled = skew_join(sized.select("*", _kind()), broadcast_if_few(rules), ["kind"])
+    chosen = ruled.withColumn("extra", F.coalesce(_lot(seed) <= F.col("last_lot"), F.lit(False)))
+    if not rules.where(F.col("excess") > 0).isEmpty():
+        is_tied = _lot(seed).eqNullSafe(F.col("last_lot"))
+        has_room = F.row_number().over(Window.partitionBy("kind").orderBy("doc_id")) > F.col("excess")
+        chosen = chosen.where(~is_tied).unionByName(ruled.where(is_tied).withColumn("extra", has_room))
+    return chosen.withColumn("copies", F.col("passes") + F.col("extra").cast("bigint"))
+
+
+def _rules(sized: DataFrame, mix: Mix) -> DataFrame:
+    """Return, per kind, the whole ``passes``, the ``last_lot`` taken once more, and the rows in ``excess`` there.
+
+    Documents are counted by ranges of their draw, so only one range of a common kind has to be ranked.
+    """
     ranges = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id"), 33)
-    stratum = F.struct("source", "size", F.shiftright(draw * ranges, 31).alias("range"))
-    drawn = sized.withColumn("stratum", stratum)
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy(draw, "doc_id"))
-    quotas = _quotas(drawn.select("stratum.*"), mix)
-    return drawn.join(quotas, "stratum").withColumn("copies", F.col("passes") + (rank <= F.col("quota")).cast("bigint"))
-
-
-def _quotas(strata: DataFrame, mix: Mix) -> DataFrame:
-    """Tell for each stratum how many of its documents are taken once more than the others."""
-    # Structs that hold nulls still join.
-    of_source, of_size = F.struct("source"), F.struct("source", "size")
-    with scratch(strata.sparkSession) as keep:
-        counted = keep(strata.groupBy("source", "size", "range").count())
-        sources = counted.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-        targets = source_targets(keep(mix.weigh(sources)), mix.share, mix.max_repeats)
-        histogram = counted.groupBy("source", "size").agg(F.sum("count").alias("count")).withColumn("key", of_source)
-        budgeted = skew_join(histogram, targets.select(of_source.alias("key"), "source_size", "target"), ["key"])
-        # A source of n tokens has at most about the square root of 2n different sizes.
-        fitted = map_groups(budgeted.drop("key"), ["source"], partial(_fit_source, mix.seed), _FITTED)
-
-        earlier = F.sum("count").over(Window.partitionBy("key").orderBy("range")) - F.col("count")
-        decided = fitted.withColumn("key", of_size).drop("source", "size")
-        joined = counted.withColumn("key", of_size).join(decided, "key")
-        stratum, quota = F.struct("source", "size", "range").alias("stratum"), (F.col("extra") - earlier).alias("quota")
-        return materialize(joined.select(stratum, "source_size", "target", "passes", quota))
+    lots = sized.select("source", "size", _kind(), _lot(mix.seed).alias("last_lot"))
+    lots = lots.withColumn("range", F.shiftright(F.col("last_lot.draw") * ranges, _DRAW_BITS))
+    with scratch(sized.sparkSession) as keep:
+        counted = keep(lots.groupBy("source", "size", "range").count())
+        fitted = keep(_fit_sources(counted, mix, keep).select(_kind(), "source_size", "target", "passes", "extra"))
+        last_ranges = keep(_reaching(counted.select("*", _kind()).join(fitted, "kind"), "range"))
+        candidates = lots.join(broadcast_if_few(last_ranges), ["kind", "range"])
+        last_lots = _reaching(candidates.groupBy("kind", "last_lot", "extra").count(), "last_lot")
+        excess = (F.col("count") - F.col("extra")).alias("excess")
+        return materialize(fitted.drop("extra").join(last_lots.select("kind", "last_lot", excess), "kind", "left"))
+
+
+def _reaching(counts: DataFrame, order: str) -> DataFrame:
+    """Find the row at which each kind's counts reach ``extra``, and how much of that is left for this row."""
+    earlier = F.sum("count").over(Window.partitionBy("kind").orderBy(order)) - F.col("count")
+    left = counts.select("kind", order, "count", (F.col("extra") - earlier).alias("extra"))
+    return left.where(F.col("extra").between(1, F.col("count")))
+
+
+def _fit_sources(counted: DataFrame, mix: Mix, keep: Keep) -> DataFrame:
+    sources = counted.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    targets, key = source_targets(keep(mix.weigh(sources)), mix.share, mix.max_repeats), F.struct("source").alias("key")
+    histogram = counted.groupBy("source", "size").agg(F.sum("count").alias("count")).select("*", key)
+    budgeted = skew_join(histogram, targets.select(key, "source_size", "target"), ["key"])
+    # A source of n tokens has at most about the square root of 2n different sizes.
+    return map_groups(budgeted.drop("key"), ["source"], partial(_fit_source, mix.seed), _FITTED)
 
 
 def _fit_source(seed: int, histogram: pa.RecordBatch) -> Columns:
