@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.calibration import Calibration, calibrate, labelled_sample
@@ -72,17 +72,25 @@ def fit_quality_model(
     builds = F.col("draw") % 2 == 0
     with scratch(documents.sparkSession) as keep:
         sample = labelled_sample(documents, labels, max_per_label, keep)
-        so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw"))
-        moderate = sample.where(builds & F.length("text").between(1, 10 * dictionary_bytes))
-        examples = moderate.withColumn("so_far", so_far).where(F.col("so_far") <= _TRAINING_RATIO * dictionary_bytes)
-        rows = examples.select("label", "text").collect()
-        parts = [[part for row in rows if row.label == label for part in _parts(bytes(row.text))] for label in (0, 1)]
+        moderate = sample.where(builds & (F.length("text") <= 10 * dictionary_bytes))
+        parts = _training_parts(moderate, _TRAINING_RATIO * dictionary_bytes)
         # Neither dictionary may win by being the larger.
         size = min(dictionary_bytes, *(sum(map(len, own)) // 2 + _PART_BYTES for own in parts))
         dictionaries = Dictionaries(*(_dictionary(sorted(own, key=zlib.crc32), size) for own in parts))
         return QualityModel(dictionaries, calibrate(sample.where(~builds), dictionaries.features()) or _UNDECIDED)
 
 
+def _training_parts(examples: DataFrame, max_bytes: int) -> list[list[bytes]]:
+    """Return, for each label, the parts of as many whole texts as fit into ``max_bytes``."""
+    spent, last_draws = [0, 0], [None, None]
+    for draw, label, length in sorted(examples.select("draw", "label", F.length("text")).collect()):
+        spent[label] += length
+        if spent[label] <= max_bytes:
+            last_draws[label] = draw
+    rows = examples.where(F.col("draw") <= F.lit(last_draws)[F.col("label")]).select("label", "text").collect()
+    return [[part for row in rows if row.label == label for part in _parts(bytes(row.text))] for label in (0, 1)]
+
+
 def _parts(text: bytes) -> Iterator[bytes]:
     count = -(-len(text) // _PART_BYTES)
     return (text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count))
