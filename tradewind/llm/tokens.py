@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from tradewind.llm.tasks import as_binaries, offsets_of, runs
 
-# Every slice of text is looked up among all remembered words at once, so slices should be large.
-SLICE_BYTES = 2**23
+# Every slice of text is looked up among all remembered words at once, so small slices cost time and large ones memory.
+SLICE_BYTES = 2**22
 
 _REMEMBERED_BYTES = 24 * 2**20
 _BYTES_PER_CALL = 2**17
@@ -57,6 +57,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of UTF-8 texts, each followed by the end id, and the offsets of the texts among them."""
         ids, offsets = _encoder(self.definition.value, self.plain_specials).encode(texts.to_pylist())
+        pa.default_memory_pool().release_unused()
         return np.insert(ids.astype(self.dtype), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
