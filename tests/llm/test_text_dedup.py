@@ -104,7 +104,7 @@ def test_removed_words_are_those_that_all_pairs_give(spark, tmp_path, like_a_clu
     too_short = passage.rsplit(" ", 1)[0]
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(n, n % 30)} own{n} {passage} own{n} {prose(-n - 1000, 9)}" for n in range(100, 160)),
+        *(f"{prose(n, n % 30)} own{n} {passage} own{n} {prose(-n - 1000, 9)}" for n in range(100, 180)),
         f"{prose(3, 30_000)} start {passage.upper().replace(' ', chr(10), 7)}",
         f"before {too_short} after",
         *(edited(paragraph, *chance.sample(range(10, 140, 30), chance.randint(1, 4))) for _ in range(60)),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tradewind.llm.components import label_components, map_tiles, stars
-from tradewind.llm.spans import DOCUMENT, SPAN, per_text, requested_spans, with_texts
-from tradewind.llm.tasks import Batches, Columns, as_lists, map_batches, offsets_of, ranges, runs, text_slices
+from tradewind.llm.spans import DOCUMENT, SPAN, bounds_of, per_span, per_text
+from tradewind.llm.tasks import Columns, as_lists, offsets_of, ranges, runs
 from tradewind.llm.words import HashedWords
 from tradewind.operators.joins import broadcast_if_few, skew_join
 from tradewind.session import Keep
 
 PARAGRAPHS = f"array<struct<{SPAN}, digest binary, bands array<bigint>>>"
+SHINGLE_SETS = "array<struct<node bigint, shingles array<bigint>>>"
 
 _TILE_ROWS = 512
 _SHINGLES_AT_ONCE = 4096
@@ -63,76 +63,82 @@ def sketch_paragraphs(words: HashedWords, min_words: int, shingle_words: int, ba
     return per_text(words, starts, ends, digest=digests, bands=band_lists)
 
 
-def repeated_paragraphs(
-    paragraphs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, keep: Keep
-) -> DataFrame:
-    """Return the spans of the paragraphs whose component of similar ones reaches an earlier document.
-
-    Equal paragraphs are one node. Each member of a bucket is compared with the bucket's most copied
-    member, which settles a crowd of near copies with one comparison each. Members that fail are then
-    compared with all the others, so every colliding pair that is similar ends in one component.
-    """
-    first = F.min(F.struct(*DOCUMENT, "start", "end", "bands")).alias("first")
-    distinct = paragraphs.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    nodes = keep(distinct.select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("node")))
-
-    banded = nodes.select("node", "copies", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.max_by("node", "copies").alias("pivot"), F.count("*").alias("members"))
-    collisions = keep(buckets.where(F.col("members") > 1))
-    members = keep(skew_join(banded.drop("copies"), broadcast_if_few(collisions), ["band"]))
-
-    colliding = nodes.join(broadcast_if_few(members.select("node")), "node", "left_semi")
-    requests = keep(colliding.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end", "node")).alias("spans")))
-    shingle = partial(_shingle_sets, shingle_words)
-    sets = keep(map_batches(with_texts(requests, texts), shingle, "node bigint, shingles array<bigint>"))
-    links = _verified_links(members, sets, threshold, keep)
-
-    grouped = (
-        nodes.join(broadcast_if_few(label_components(links)), "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-        .select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
-    )
-    owners = grouped.groupBy("component").agg(F.min("doc_id").alias("owner"))
-    owned = keep(skew_join(grouped, owners, ["component"]).select("digest", "owner"))
-    later = skew_join(paragraphs, broadcast_if_few(owned), ["digest"]).where(F.col("doc_id") > F.col("owner"))
-    return later.select(*DOCUMENT, "start", "end")
-
-
-def _verified_links(members: DataFrame, sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    members = members.where(F.col("node") != F.col("pivot"))
-    pairs = members.select("node", "pivot").distinct().join(sets, "node")
-    both = skew_join(pairs, sets.toDF("pivot", "others"), ["pivot"])
-    counted = both.withColumn("common", F.size(F.array_intersect("shingles", "others")))
-    similarity = F.col("common") / (F.size("shingles") + F.size("others") - F.col("common"))
-    verdicts = keep(counted.select("node", "pivot", (similarity < threshold).alias("probe")))
-    links = verdicts.where(~F.col("probe")).select("node", F.col("pivot").alias("neighbor"))
-
-    judged = members.where(F.col("members") > 2).join(broadcast_if_few(verdicts), ["node", "pivot"])
-    unsettled = judged.where("probe").select("band").distinct()
-    crowds = keep(skew_join(judged, unsettled, ["band"]).select("band", "node", "probe"))
-    hopeful = keep(crowds.join(_with_enough_in_common(sets.join(crowds, "node", "left_semi"), threshold), "node"))
-    compare = partial(_similar_in_tile, threshold)
-    return links.union(map_tiles(hopeful, "band", compare, "node bigint, neighbor bigint", _TILE_ROWS))
-
-
-def _with_enough_in_common(sets: DataFrame, threshold: float) -> DataFrame:
-    """Leave out the sets that have too many shingles of their own to be similar to any of the others.
-
-    This empties the large buckets of paragraphs that merely quote the same passage.
+def shingle_sets(words: HashedWords, paragraphs: pa.Array, shingle_words: int) -> pa.Array:
+    """Return the distinct shingles of each of the paragraphs."""
+    shingles = words.shingles(shingle_words)
+    sets = [np.unique(shingles[start : end - shingle_words + 1]) for start, end in zip(*bounds_of(paragraphs, words))]
+    return per_span(paragraphs, "node", shingles=pa.array(sets, pa.list_(pa.int64())))
+
+
+class Buckets:
+    """Sketched paragraphs, joined on their bands. Equal paragraphs are one node."""
+
+    def __init__(self, paragraphs: DataFrame, keep: Keep):
+        self._paragraphs, self._keep = paragraphs, keep
+        first = F.min(F.struct(*DOCUMENT, "start", "end", "bands")).alias("first")
+        distinct = paragraphs.groupBy("digest").agg(first, F.count("*").alias("copies"))
+        node = F.monotonically_increasing_id().alias("node")
+        self._nodes = keep(distinct.select("digest", "copies", "first.*", node))
+
+        banded = self._nodes.select("node", "copies", F.explode("bands").alias("band"))
+        buckets = banded.groupBy("band").agg(F.max_by("node", "copies").alias("pivot"), F.count("*").alias("members"))
+        collisions = keep(buckets.where(F.col("members") > 1))
+        self._members = keep(skew_join(banded.drop("copies"), broadcast_if_few(collisions), ["band"]))
+
+    def colliding(self) -> DataFrame:
+        """Return one ``paragraph`` for each node that shares a bucket, with its document."""
+        nodes = self._nodes.join(broadcast_if_few(self._members.select("node")), "node", "left_semi")
+        return nodes.select(*DOCUMENT, F.struct("start", "end", "node").alias("paragraph"))
+
+    def repeated(self, sets: DataFrame, threshold: float) -> DataFrame:
+        """Return the spans of the paragraphs whose component of similar ones reaches an earlier document."""
+        grouped = (
+            self._nodes.join(broadcast_if_few(label_components(self._links(sets, threshold))), "node", "left")
+            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+            .select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
+        )
+        owners = grouped.groupBy("component").agg(F.min("doc_id").alias("owner"))
+        owned = broadcast_if_few(self._keep(skew_join(grouped, owners, ["component"]).select("digest", "owner")))
+        later = skew_join(self._paragraphs, owned, ["digest"]).where(F.col("doc_id") > F.col("owner"))
+        return later.select(*DOCUMENT, "start", "end")
+
+    def _links(self, sets: DataFrame, threshold: float) -> DataFrame:
+        """Return links that put every colliding pair that is similar into one component.
+
+        Each member of a bucket is compared with the bucket's most copied one, which settles a crowd of near
+        copies with one comparison each. Members that fail, and still have a chance, meet all the others.
+        """
+        members = self._members.where(F.col("node") != F.col("pivot"))
+        pairs = members.select("node", "pivot").distinct().join(sets, "node")
+        both = skew_join(pairs, sets.toDF("pivot", "others"), ["pivot"])
+        counted = both.withColumn("common", F.size(F.array_intersect("shingles", "others")))
+        similarity = F.col("common") / (F.size("shingles") + F.size("others") - F.col("common"))
+        verdicts = self._keep(counted.select("node", "pivot", (similarity < threshold).alias("probe")))
+        links = verdicts.where(~F.col("probe")).select("node", F.col("pivot").alias("neighbor"))
+
+        judged = members.where(F.col("members") > 2).join(broadcast_if_few(verdicts), ["node", "pivot"])
+        unsettled = judged.where("probe").select("band").distinct()
+        crowds = self._keep(skew_join(judged, unsettled, ["band"]).select("band", "node", "probe"))
+        hopeful = self._keep(_with_a_chance(crowds, sets, threshold))
+        compare = partial(_similar_in_tile, threshold)
+        return links.union(map_tiles(hopeful, "band", compare, "node bigint, neighbor bigint", _TILE_ROWS))
+
+
+def _with_a_chance(crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Add the ``shingles`` to the members of buckets, but for those that cannot be similar to any other.
+
+    A shingle that only one of them has adds to every union and to no intersection. That bound empties the
+    large buckets of paragraphs that merely quote the same passage, or that vary one text too much.
     """
+    sets = sets.join(crowds, "node", "left_semi")
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
-    shared = F.size("shingles") - F.coalesce("own", F.lit(0))
-    return sets.join(own, "node", "left").where(shared / F.size("shingles") >= threshold).drop("own")
-
-
-def _shingle_sets(shingle_words: int, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        words = HashedWords(batch["text"])
-        shingles, (starts, ends) = words.shingles(shingle_words), requested_spans(batch, words)
-        sets = [np.unique(shingles[start : end - shingle_words + 1]) for start, end in zip(starts, ends)]
-        yield batch["spans"].flatten().field("node"), as_lists(np.concatenate(sets), offsets_of(list(map(len, sets))))
+    counts = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    size, own = F.size("shingles"), F.coalesce("own", F.lit(0))
+    members = crowds.join(sets.join(counts, "node", "left").where((size - own) / size >= threshold), "node")
+    smallest = members.groupBy("band").agg(F.min(size).alias("smallest"))
+    bounded = skew_join(members, smallest, ["band"]).where((size - own) / (own + F.col("smallest")) >= threshold)
+    return bounded.select(*crowds.columns, "shingles")
 
 
 def _similar_in_tile(threshold: float, probes: pa.RecordBatch, members: pa.RecordBatch) -> Columns:

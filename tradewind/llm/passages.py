@@ -7,50 +7,57 @@ mostly share that hash, so one row stands for many of them (Schleimer, Wilkerson
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.spans import DOCUMENT, SPAN, per_text, requested_spans, with_texts
-from tradewind.llm.tasks import Batches, Columns, map_batches, ranges, run_starts, text_slices
+from tradewind.llm.spans import DOCUMENT, SPAN, bounds_of, per_span, per_text
+from tradewind.llm.tasks import as_lists, offsets_of, ranges, run_starts
 from tradewind.llm.words import HashedWords
 from tradewind.operators.joins import broadcast_if_few, skew_join
 from tradewind.session import Keep
 
 STRETCHES = f"array<struct<{SPAN}, min_hash bigint>>"
-
-_WINDOWS = f"doc_id bigint, checksum bigint, windows array<struct<{SPAN}, min_hash bigint, hash bigint>>"
+HASHED_WINDOWS = "array<struct<min_hash bigint, start array<int>, end array<int>, hash array<bigint>>>"
 
 
 def sketch_stretches(words: HashedWords, window: int) -> pa.Array:
     """Return, per text, the stretches of consecutive windows that have the same MinHash."""
     positions = ranges(words.text_offsets[:-1], np.maximum(np.diff(words.text_offsets) - window + 1, 0))
-    return _stretches(words, positions, window, min_hash=_min_hashes(words, window)[positions])
+    min_hashes = _min_hashes(words, window)[positions]
+    firsts = run_starts(positions - np.arange(len(positions)), min_hashes)
+    starts, windows = positions[firsts], np.diff(firsts, append=len(positions))
+    return per_text(words, starts, starts + windows + window - 1, min_hash=min_hashes[firsts])
 
 
-def repeated_passages(stretches: DataFrame, texts: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Return the spans of all windows that an earlier document has too.
+def colliding_stretches(stretches: DataFrame, keep: Keep) -> DataFrame:
+    """Return each ``stretch`` whose MinHash is in several documents, with its document."""
+    holders = stretches.groupBy("min_hash").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
+    colliding = skew_join(stretches, broadcast_if_few(keep(holders.where("shared").drop("shared"))), ["min_hash"])
+    return colliding.select(*DOCUMENT, F.struct("start", "end", "min_hash").alias("stretch"))
 
-    Only stretches whose MinHash is in several documents are compared window by window, on 128 bits.
-    """
-    shared = keep(_owners(stretches, ["min_hash"]).select("min_hash"))
-    colliding = skew_join(stretches, broadcast_if_few(shared), ["min_hash"])
-    requests = keep(colliding.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    hashed = keep(map_batches(with_texts(requests, texts), partial(_hash_windows, window), _WINDOWS))
 
-    windows, key = hashed.select(*DOCUMENT, F.inline("windows")), ["min_hash", "hash"]
-    later = skew_join(windows, _owners(windows, key), key).where(F.col("doc_id") > F.col("owner"))
-    return later.select(*DOCUMENT, "start", "end")
+def hash_windows(words: HashedWords, stretches: pa.Array, window: int) -> pa.Array:
+    """Return the span and hash of every window of the stretches. Equal windows in a row make one span."""
+    starts, ends = bounds_of(stretches, words)
+    windows = ends - starts - window + 1
+    hashes = words.shingles(window)[ranges(starts, windows)]
+    firsts = run_starts(np.repeat(np.arange(len(windows)), windows), hashes)
+    starts = ranges(stretches.flatten().field("start").to_numpy(), windows)[firsts]
+    ends = starts + np.diff(firsts, append=len(hashes)) + window - 1
+    offsets = np.searchsorted(firsts, offsets_of(windows))
+    lists = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), "hash": hashes[firsts]}
+    return per_span(stretches, "min_hash", **{name: as_lists(own, offsets) for name, own in lists.items()})
 
 
-def _owners(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Return the keys that several documents have, with the first of those as ``owner``."""
-    holders = rows.groupBy(*key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    return holders.where(F.col("owner") < F.col("last")).drop("last")
+def repeated_passages(hashed: DataFrame) -> DataFrame:
+    """Return the spans of the windows that an earlier document has too, judged on 128 bits."""
+    key = ["min_hash", "hash"]
+    windows = hashed.select(*DOCUMENT, "min_hash", F.inline(F.arrays_zip("start", "end", "hash")))
+    owners = windows.groupBy(*key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owned = skew_join(windows, owners.where(F.col("owner") < F.col("last")).drop("last"), key)
+    return owned.where(F.col("doc_id") > F.col("owner")).select(*DOCUMENT, "start", "end")
 
 
 def _min_hashes(words: HashedWords, window: int) -> np.ndarray:
@@ -60,19 +67,3 @@ def _min_hashes(words: HashedWords, window: int) -> np.ndarray:
     while step := min(covered - shingle_words + 1, window - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return least
-
-
-def _hash_windows(window: int, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        words = HashedWords(batch["text"])
-        starts, ends = requested_spans(batch, words)
-        positions = np.sort(ranges(starts, ends - starts - window + 1))
-        hashes = {"min_hash": _min_hashes(words, window)[positions], "hash": words.shingles(window)[positions]}
-        yield batch["doc_id"], batch["checksum"], _stretches(words, positions, window, **hashes)
-
-
-def _stretches(words: HashedWords, positions: np.ndarray, window: int, **hashes: np.ndarray) -> pa.Array:
-    """Join the windows at ascending positions where they follow each other and have equal hashes."""
-    firsts = run_starts(positions - np.arange(len(positions)), *hashes.values())
-    starts, windows = positions[firsts], np.diff(firsts, append=len(positions))
-    return per_text(words, starts, starts + windows + window - 1, **{name: of[firsts] for name, of in hashes.items()})

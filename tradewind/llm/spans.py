@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.tables import text_bytes, texts_of
-from tradewind.llm.tasks import as_lists
+from tradewind.llm.tasks import as_lists, offsets_of
 from tradewind.llm.words import HashedWords
 from tradewind.operators.joins import fit_for_broadcast
 
@@ -39,7 +39,14 @@ def per_text(words: HashedWords, starts: np.ndarray, ends: np.ndarray, **fields:
     return as_lists(spans, np.searchsorted(starts, words.text_offsets))
 
 
-def requested_spans(batch: pa.RecordBatch, words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
-    """Return the starts and ends of all ``spans`` of a batch, counted through all its texts."""
-    spans, bases = batch["spans"].flatten(), np.repeat(words.text_offsets[:-1], batch["spans"].value_lengths())
-    return bases + spans.field("start").to_numpy(), bases + spans.field("end").to_numpy()
+def bounds_of(spans: pa.Array, words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and ends of one list of spans per text, counted through all the texts."""
+    flat, bases = spans.flatten(), np.repeat(words.text_offsets[:-1], spans.value_lengths())
+    return bases + flat.field("start").to_numpy(), bases + flat.field("end").to_numpy()
+
+
+def per_span(spans: pa.Array, *kept: str, **fields: pa.Array) -> pa.Array:
+    """Return lists like ``spans``, with the ``kept`` fields of each span and the given new ones."""
+    columns = {name: spans.flatten().field(name) for name in kept} | fields
+    described = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return as_lists(described, offsets_of(spans.value_lengths()))

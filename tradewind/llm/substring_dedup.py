@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,16 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tradewind.llm.paragraph_minhash import PARAGRAPHS, Banding, repeated_paragraphs, sketch_paragraphs, tune_bands
-from tradewind.llm.passages import STRETCHES, repeated_passages, sketch_stretches
-from tradewind.llm.spans import DOCUMENT, checksummed_texts
+from tradewind.llm.paragraph_minhash import (
+    PARAGRAPHS,
+    SHINGLE_SETS,
+    Banding,
+    Buckets,
+    shingle_sets,
+    sketch_paragraphs,
+    tune_bands,
+)
+from tradewind.llm.passages import (
+    HASHED_WINDOWS,
+    STRETCHES,
+    colliding_stretches,
+    hash_windows,
+    repeated_passages,
+    sketch_stretches,
+)
+from tradewind.llm.spans import DOCUMENT, checksummed_texts, with_texts
 from tradewind.llm.tasks import Batches, Columns, map_batches, map_columns, text_slices
-from tradewind.llm.words import WORD, HashedWords, word_count
+from tradewind.llm.words import HashedWords, word_bounds, word_count
 from tradewind.operators.joins import broadcast_if_few, fit_for_broadcast, skew_join, union_all
 from tradewind.session import in_parallel, materialize, scratch
 
 _SKETCH = f"doc_id bigint, checksum bigint, digest binary, words int, paragraphs {PARAGRAPHS}, stretches {STRETCHES}"
-_WORD = re.compile(WORD.encode())
+_EVIDENCE = f"doc_id bigint, checksum bigint, paragraphs {SHINGLE_SETS}, stretches {HASHED_WINDOWS}"
 
 
 @dataclass(frozen=True)
@@ -69,11 +83,15 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
         others = sketches.join(broadcast_if_few(copies), DOCUMENT, "left_anti")
 
         paragraphs, stretches = (others.select(*DOCUMENT, F.inline(units)) for units in ("paragraphs", "stretches"))
-        searches = [
-            partial(repeated_paragraphs, paragraphs, texts, repeats.shingle_words, repeats.threshold, keep),
-            partial(repeated_passages, stretches, texts, repeats.min_words, keep),
-        ]
-        spans = union_all([copies, *in_parallel(spark, searches)])
+        searches = [partial(Buckets, paragraphs, keep), partial(colliding_stretches, stretches, keep)]
+        buckets, stretches = in_parallel(spark, searches)
+
+        # Texts with a collision of either kind are fetched once, for all that verifies it.
+        collisions = union_all([buckets.colliding(), stretches]).groupBy(*DOCUMENT)
+        requests = keep(collisions.agg(*(F.collect_set(unit).alias(unit) for unit in ("paragraph", "stretch"))))
+        evidence = keep(map_batches(with_texts(requests, texts), partial(_examine, repeats), _EVIDENCE))
+        similar = buckets.repeated(evidence.select(F.inline("paragraphs")), repeats.threshold)
+        spans = union_all([copies, similar, repeated_passages(evidence.select(*DOCUMENT, F.inline("stretches")))])
         gathered = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
         merged = map_columns(_merge_spans, "array<struct<start int, end int>>", "spans")
         return materialize(gathered.withColumn("spans", merged))
@@ -125,6 +143,13 @@ def _sketch(repeats: Repeats, banding: Banding, batches: Batches) -> Iterator[Co
         )
 
 
+def _examine(repeats: Repeats, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        words = HashedWords(batch["text"])
+        sets = shingle_sets(words, batch["paragraph"], repeats.shingle_words)
+        yield batch["doc_id"], batch["checksum"], sets, hash_windows(words, batch["stretch"], repeats.min_words)
+
+
 def _merge_spans(documents: pa.Array) -> pa.Array:
     """Turn each document's pairs of start and end into ascending spans that neither overlap nor touch."""
     merged = []
@@ -141,8 +166,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
-    bounds = np.fromiter((word.span() for word in _WORD.finditer(text)), (np.int64, 2))
-    kept, position = [], 0
+    bounds, kept, position = word_bounds(text), [], 0
     for span in spans:
         # A cut takes the white space on both its sides along.
         first = bounds[span["start"] - 1, 1] if span["start"] else 0

@@ -20,6 +20,12 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(F.col(text).cast("string"), F.lit(WORD))
 
 
+def word_bounds(text: bytes) -> np.ndarray:
+    """Return the first byte of each word and the byte after its last."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    return np.flatnonzero(np.diff((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)))).reshape(-1, 2)
+
+
 class HashedWords:
     """The words of some UTF-8 texts, one text after the other, with A to Z folded.
 
