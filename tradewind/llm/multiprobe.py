@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -115,7 +115,7 @@ def _in_cells(
 ) -> DataFrame:
     """Deal buckets out to cells, crowded ones in slices, and send each query once to every cell that it probes."""
 
-    def in_buckets(vectors: DataFrame, hash_rows) -> DataFrame:
+    def in_buckets(vectors: DataFrame, hash_rows: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         def names(column: pa.Array) -> pa.Array:
             found = hash_rows(matrix(column, hashing.dimensions))
             return as_lists(found.ravel(), np.arange(len(found) + 1) * np.prod(found.shape[1:]))

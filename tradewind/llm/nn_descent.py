@@ -7,7 +7,7 @@ clusters; the second starts the graph and finds pairs that have no neighbor in c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -119,7 +119,7 @@ def _audit(points: DataFrame, dimensions: int, threshold: float, descent: Descen
     return keep(counted.groupBy("node").agg(F.sum("links").alias("true_links")))
 
 
-def _groups(nodes: DataFrame, sort_keys: partial) -> DataFrame:
+def _groups(nodes: DataFrame, sort_keys: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Lay out all groups of a pass one after the other. Ranges spread even a hub's group over many tasks."""
     is_full = F.size("neighbors") == F.col("capacity")
     floor = F.when(is_full, F.array_min("neighbors.cosine")).otherwise(-2.0).alias("floor")
