@@ -25,6 +25,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _LIBRARY = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tradewind-tasks.zip"
 _shipping = Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -32,7 +33,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_columns(step: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """Return the column that ``step`` computes from the Arrow arrays of ``columns``."""
-    _ship_library()
+    _prepare_session()
     return F.arrow_udf(lambda *arrays: step(*arrays), returns)(*columns)
 
 
@@ -106,13 +107,20 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _prepare(schema: str) -> pa.Schema:
-    _ship_library()
+    _prepare_session()
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _ship_library() -> None:
-    """Let executors import this library without having it installed. Spark itself ships a submitted archive."""
+def _prepare_session() -> None:
+    """Unless the session says otherwise, keep Arrow batches small. Several are held outside the heap per task."""
     spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Let executors import this library without having it installed. Spark itself ships a submitted archive."""
     with _shipping:
         if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
             return
