@@ -51,11 +51,6 @@ def as_utc(instant: Column) -> Column:
     return from_epoch_seconds(F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)
 
 
-def as_instant(time: Column) -> Column:
-    """Turn zoneless UTC into a timestamp with a zone."""
-    return F.timestamp_seconds(to_epoch_seconds(time))
-
-
 def parse_iso_time(text: Column, suffix: str = "") -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` plus ``suffix``; other forms and impossible dates give null."""
     return F.when(text.rlike(rf"\A{ISO_PATTERN}{suffix}\z"), text.try_cast(TIME))
