@@ -72,6 +72,14 @@ def test_without_labels_quality_is_undecided_and_toxicity_uses_its_own_lexicon(s
         ("This will kill the process", [0.1]),
         ("Weeds kill your roses", []),
         ("They wrote that they will not hurt you", [0.045]),
+        ("I told you, I will hurt you", [3]),
+        ("We've said you are an idiot", [2]),
+        ("I was told you are an idiot", [0.3]),
+        ("I never said you are an idiot", [0.3]),
+        ("She claims I called you an idiot", [0.3]),
+        ("She said hello, but you are an idiot", [2]),
+        ('She said "hello, but you are an idiot"', [0.3]),
+        ("Not kind but scum", [1]),
     ],
 )
 def test_a_clause_weighs_what_its_attacks_mean(text, weights):

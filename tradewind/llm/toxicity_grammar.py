@@ -15,6 +15,7 @@ from tradewind.llm.transducers import Arc, Readings, Transducer
 
 WORD, INSULT, THREAT, INTENT, HARM = "word", "insult", "threat", "intent", "harm"
 TARGET, REFLEXIVE, NEGATOR, REPORT, QUOTE, PAUSE = "target", "reflexive", "negator", "report", "quote", "pause"
+SPEAKER, CONTRAST = "speaker", "contrast"
 
 # English words by their part in the grammar.
 ENGLISH_ROLES = {
@@ -22,10 +23,12 @@ ENGLISH_ROLES = {
     HARM: "beat burn choke destroy die hang hurt kill murder punch shoot stab strangle",
     TARGET: "you you're your ya him her them he's she's they're",
     REFLEXIVE: "yourself yourselves",
+    SPEAKER: "i i've we we've",
     NEGATOR: "aren't didn't doesn't don't hardly isn't never no nobody not wasn't weren't won't wouldn't",
     REPORT: "according accused alleged called calls claimed claims quoted reported said says shouted told wrote",
     QUOTE: '" “ ” « »',
-    PAUSE: ", : but however yet",
+    PAUSE: ", :",
+    CONTRAST: "but however yet",
 }
 # Common English insults, to which labelled documents add those of their own languages.
 ENGLISH_INSULTS = "asshole bastard cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag"
@@ -92,7 +95,8 @@ def weigh_clauses(text: bytes, lexicon: Lexicon) -> tuple[list[float], int]:
 def grammar() -> Transducer:
     attack = Transducer(["before"], _insult, _is_done).union(Transducer(["before"], _threat, _is_done))
     target = Transducer([(None, 0)], _target, lambda state: _UNAIMED.get(state[0], 1.0))
-    return attack.compose(target).compose(Transducer([0], _negation)).compose(Transducer([(False, False)], _speech))
+    negation, speech = Transducer([0], _negation), Transducer([(False, False, False)], _speech)
+    return attack.compose(target).compose(negation).compose(speech)
 
 
 def _is_done(state: str | int) -> float:
@@ -124,7 +128,7 @@ def _threat(state: str | int, symbol: str) -> Iterator[Arc]:
         yield Arc("done", TARGET)
     elif isinstance(state, int) and symbol == HARM:
         yield Arc("done", THREAT)
-    elif isinstance(state, int) and state and symbol not in (INTENT, PAUSE):
+    elif isinstance(state, int) and state and symbol not in (INTENT, PAUSE, CONTRAST):
         yield Arc(state - 1, symbol)
 
 
@@ -144,18 +148,22 @@ def _target(state: tuple[str | None, int], symbol: str) -> Iterator[Arc]:
 
 
 def _negation(scope: int, symbol: str) -> Iterator[Arc]:
-    """Discount an attack shortly after a negation. A pause or a second negation ends its scope."""
-    if symbol in (NEGATOR, PAUSE):
+    """Discount an attack shortly after a negation. A pause, a contrast or a second negation ends its scope."""
+    if symbol in (NEGATOR, PAUSE, CONTRAST):
         yield Arc(_REACH if symbol == NEGATOR and not scope else 0, symbol)
     else:
         yield Arc(max(scope - 1, 0), symbol, _NEGATED if scope and symbol in _AIMED else 1.0)
 
 
-def _speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Discount an attack that stands in quotes or after a verb of reporting."""
-    reported, quoted = state
-    following = (reported or symbol == REPORT, quoted != (symbol == QUOTE))
-    yield Arc(following, symbol, _REPORTED if any(state) and symbol in _AIMED else 1.0)
+def _speech(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
+    """Discount an attack that stands in quotes, or between a verb of reporting and the next contrast.
+
+    Writers who report their own words still mean them.
+    """
+    reported, quoted, after_speaker = state
+    reporting = (reported and symbol != CONTRAST) or (symbol == REPORT and not after_speaker)
+    following = (reporting, quoted != (symbol == QUOTE), symbol == SPEAKER)
+    yield Arc(following, symbol, _REPORTED if (reported or quoted) and symbol in _AIMED else 1.0)
 
 
 def _clauses(text: bytes, lexicon: Lexicon) -> Iterator[list[str]]:
