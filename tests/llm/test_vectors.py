@@ -81,3 +81,17 @@ def test_probes_start_at_home_and_then_cross_the_nearest_walls():
     hits = hashing.probe_sequence(queries)[:, 0] == hashing.buckets(neighbors)
     shares = hits.mean(axis=0)
     assert shares.sum() > 0.99 and shares[0] > shares[1] > shares[2] > shares[10:].max()
+
+
+def test_a_crowd_of_near_copies_does_not_hide_missed_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(0)
+    crowd = chance.standard_normal(64) + 0.01 * chance.standard_normal((2000, 64))
+    axes = np.linalg.qr(chance.standard_normal((64, 40)))[0].T
+    pairs = [axes[:20], 0.91 * axes[:20] + np.sqrt(1 - 0.91**2) * axes[20:]]
+    vectors = np.vstack([*pairs, crowd, chance.standard_normal((4000, 64))])
+    embeddings = spark.createDataFrame(embeddings_table(enumerate(vectors.tolist())))
+    # Groups this small make a lone pair as hard to meet as it is in a huge table.
+    descent = Descent(neighbors=2, max_neighbors=2, trees=2, group_rows=8, audit_rows=len(vectors))
+    found = near_duplicate_vectors(embeddings, 0.9, descent).rows.where("vec_id < 40")
+    assert found.where("n_links = 1").count() == 40
+    assert rows_of(found.select("vec_id", "component_id")) == [(n, n % 20) for n in range(40)]

@@ -40,8 +40,8 @@ class Descent:
         trees: the random orders tried per pass. They double while the audit fails.
         group_rows: the most vectors compared in one group.
         audit_rows: the size of the sample whose links are found by brute force.
-        recall: the share of the sample's links that the graph must hold.
-        settled: a pass that adds less than this share of links may be the last.
+        recall: the share of their links that the sample's unsaturated lists must hold.
+        settled: a pass may be the last if it adds less than this share of links, also to the unsaturated lists.
         seed: decides the hyperplanes and the sample.
     """
 
@@ -62,7 +62,8 @@ class NeighborGraph:
     Attributes:
         nodes: each point with its ``links``, nearest first, and whether that list is ``saturated``.
         bridges: links ``(node, neighbor)`` that join all that any link found joins, listed or not.
-        recall: the mean share of its links that an audited vector lists, a saturated list counting as all.
+        recall: the mean share of its links that an audited vector lists. Saturated lists are not counted, or
+            one crowd of near copies would outweigh any number of missed pairs.
     """
 
     nodes: DataFrame
@@ -78,11 +79,12 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
     links = F.filter("neighbors", lambda entry: entry["cosine"] >= threshold)["neighbor"]
     saturated = F.size(links) == F.col("capacity")
     doubled = F.least(F.col("capacity") * F.when(saturated, 2).otherwise(1), F.lit(descent.max_neighbors))
-    found_share = F.when(F.col("saturated"), 1.0).otherwise(F.least(F.size(links) / F.col("true_links"), F.lit(1.0)))
-    audited = F.coalesce(F.avg(F.when(F.col("true_links").isNotNull(), found_share)), F.lit(1.0))
+    has_room, found_share = ~F.col("saturated"), F.least(F.size(links) / F.col("true_links"), F.lit(1.0))
+    audited = F.coalesce(F.avg(F.when(has_room & F.col("true_links").isNotNull(), found_share)), F.lit(1.0))
+    link_counts = [F.sum(F.size(links)), F.sum(F.when(has_room, F.size(links)).otherwise(0))]
     compare = partial(_compare_groups, dimensions, threshold, descent.group_rows)
 
-    bridges, trees, known_links = [], descent.trees, -1
+    bridges, trees, known_links = [], descent.trees, [-1, -1]
     for pass_no in count():
         with scratch(points.sparkSession) as keep_for_pass:
             groups = _groups(nodes, partial(_sort_keys, dimensions, trees, [descent.seed, pass_no]))
@@ -91,10 +93,10 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
             merged = _with_nearest(nodes, found.where(F.col("cosine").isNotNull()), descent.max_neighbors)
             nodes = keep(merged.withColumns({"capacity": doubled, "saturated": saturated}))
 
-        recall, listed = nodes.agg(audited, F.sum(F.size(links))).first()
+        recall, *listed = nodes.agg(audited, *link_counts).first()
         if recall < descent.recall:
             trees = min(2 * trees, _MAX_TREES)
-        elif listed <= known_links * (1 + descent.settled):
+        elif all(now <= before * (1 + descent.settled) for now, before in zip(listed, known_links)):
             nodes = nodes.select(*points.columns, links.alias("links"), "saturated")
             return NeighborGraph(nodes, union_all(bridges), recall)
         known_links = listed
