@@ -95,3 +95,22 @@ def test_a_crowd_of_near_copies_does_not_hide_missed_pairs_from_the_audit(spark)
     found = near_duplicate_vectors(embeddings, 0.9, descent).rows.where("vec_id < 40")
     assert found.where("n_links = 1").count() == 40
     assert rows_of(found.select("vec_id", "component_id")) == [(n, n % 20) for n in range(40)]
+
+
+def test_crowds_that_touch_through_one_pair_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TILE_ROWS", 200)
+    # Three crowds lie along a circle. One member of the first leans towards one of the second.
+    angles = np.repeat([0.0, 0.55, 2.5], 400)
+    angles[[399, 799]] = 0.055, 0.495
+    noise = 0.002 * np.random.default_rng(0).standard_normal((len(angles), 30))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), noise])
+    vectors = np.vstack([vectors, vectors[[399, 399, 799]]])
+    linked = (on_sphere(vectors) @ on_sphere(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    assert linked[:400, 400:1200].sum() == 1
+
+    table = spark.createDataFrame(embeddings_table(enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(table, descent=Descent(neighbors=4, max_neighbors=4, trees=1, group_rows=16))
+    _, n_links, component, kept = np.array(rows_of(found.rows)).T
+    assert np.flatnonzero(kept).tolist() == [0, 800]
+    assert np.array_equal(component, first_reachable(linked)) and np.array_equal(n_links, linked.sum(axis=1))
+    assert found.recall == 1.0

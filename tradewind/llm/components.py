@@ -47,20 +47,23 @@ def map_tiles(
     step: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
     schema: str,
     block_rows: int,
+    among_probes: bool = True,
 ) -> DataFrame:
     """Let every ``node`` that is a ``probe`` meet every member of its group once, without a row per pair.
 
     Both sides are cut into blocks of about ``block_rows``, and ``step`` gets one block of each.
+    Without ``among_probes``, probes meet only the members that are no probes.
     """
+    met = F.lit(among_probes) | ~F.col("probe")
     blocks = members.groupBy(group).agg(
-        F.ceil(F.count_if("probe") / block_rows).alias("rows"), F.ceil(F.count("*") / block_rows).alias("columns")
+        F.ceil(F.count_if("probe") / block_rows).alias("rows"), F.ceil(F.count_if(met) / block_rows).alias("columns")
     )
     row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
     every_row, every_column = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "columns"))
     as_member = F.transform(every_row, lambda other: F.array(other, column, F.lit(0)))
     as_probe = F.transform(every_column, lambda other: F.array(row, other, F.lit(1)))
-    places = F.explode(F.when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member))
-    placed = skew_join(members, blocks.where(F.col("rows") > 0), [group]).withColumn("place", places)
+    places = F.explode(F.when(~met, as_probe).when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member))
+    placed = skew_join(members, blocks.where(F.least("rows", "columns") > 0), [group]).withColumn("place", places)
     tiled = placed.withColumns({"tile": F.slice("place", 1, 2), "probing": F.col("place")[2] == 1})
 
     def compare(tile: pa.RecordBatch) -> Columns:

@@ -11,15 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import label_components, map_tiles
-from tradewind.llm.nn_descent import Descent, descend
+from tradewind.llm.components import label_components, map_tiles, stars
+from tradewind.llm.nn_descent import Descent, NeighborGraph, descend
 from tradewind.llm.tasks import Columns, as_lists, map_columns
 from tradewind.llm.vectors import directions, matrix, vectors_of
 from tradewind.operators.graph import both_ways
-from tradewind.operators.joins import skew_join
+from tradewind.operators.joins import skew_join, union_all
 from tradewind.session import Keep, materialize, scratch
 
 _TILE_ROWS = 1024
+# Bounds on angles leave this much room, since the arc cosine magnifies the rounding of a cosine near 1.
+_ANGLE_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,10 @@ def near_duplicate_vectors(
         if dimensions is None:
             linked, recall = points.withColumns({"name": F.col("node"), "links": F.lit(0)}), 1.0
         else:
-            graph = descend(points, dimensions, threshold, descent, keep)
-            labels = label_components(graph.bridges)
-            names = labels.groupBy("component").agg(F.min("node").alias("name"))
-            nodes = keep(graph.nodes.join(skew_join(labels, names, ["component"]), "node", "left"))
-            counts = _count_links(nodes, dimensions, threshold, keep)
-            linked, recall = nodes.drop("links").join(counts, "node", "left"), graph.recall
+            for graph in descend(points, dimensions, threshold, descent, keep):
+                linked = _name_and_count(graph, dimensions, threshold, keep)
+                if (recall := _audited_recall(graph, linked)) >= descent.recall:
+                    break
 
         component = F.coalesce("name", "node", "vec_id")
         rows = skew_join(vectors, linked, ["vector"], "left").select(
@@ -64,30 +64,61 @@ def near_duplicate_vectors(
         return NearDuplicates(materialize(rows), recall)
 
 
-def _count_links(nodes: DataFrame, dimensions: int, threshold: float, keep: Keep) -> DataFrame:
-    """A link is in the list of an end that has room to spare. Only links between saturated vectors are not."""
-    listed = both_ways(nodes.where(~F.col("saturated")).select("node", F.explode("links").alias("neighbor")))
-    weights = nodes.select(F.col("node").alias("neighbor"), F.col("copies").alias("links"))
-    counts = skew_join(listed, weights, ["neighbor"]).select("node", "links")
-    if not (crowded := nodes.where("saturated")).isEmpty():
-        counts = counts.union(_links_in_crowds(crowded, dimensions, threshold, keep))
-    return counts.groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def _links_in_crowds(crowded: DataFrame, dimensions: int, threshold: float, keep: Keep) -> DataFrame:
-    """Count exactly the links among each component's saturated vectors, without listing them.
+def _name_and_count(graph: NeighborGraph, dimensions: int, threshold: float, keep: Keep) -> DataFrame:
+    """Give each point the ``name`` of its component and its number of ``links``.
 
-    Vectors within half the threshold's angle of their mean all link with each other, so a crowd of near
-    copies is counted by one sum. Only the vectors beyond that core are compared, in tiles.
+    A link is in the list of an end that has room to spare. Only links between saturated vectors are not.
+    The saturated vectors that the descent has joined are a crowd, and links across crowds join those in turn.
     """
+    labels = label_components(graph.bridges)
+    listed = both_ways(graph.nodes.where(~F.col("saturated")).select("node", F.explode("links").alias("neighbor")))
+    weights = graph.nodes.select(F.col("node").alias("neighbor"), F.col("copies").alias("links"))
+    counts = skew_join(listed, weights, ["neighbor"]).select("node", "links")
+    if not (crowded := graph.nodes.where("saturated")).isEmpty():
+        members, crowds = _crowds(crowded.join(labels, "node"), dimensions, keep)
+        counts = counts.union(_links_in_crowds(members, dimensions, threshold))
+        touching = keep(_within_reach(crowds, crowds, dimensions, threshold, keep).select("component").distinct())
+        if not touching.isEmpty():
+            members, crowds = (skew_join(rows, touching, ["component"]) for rows in (members, crowds))
+            across = keep(_links_across_crowds(members, crowds, dimensions, threshold, keep))
+            counts = counts.union(across.select("node", "links"))
+            labels = label_components(graph.bridges.union(across.select("node", "neighbor")))
+
+    names = labels.groupBy("component").agg(F.min("node").alias("name"))
+    named = graph.nodes.drop("links").join(skew_join(labels, names, ["component"]), "node", "left")
+    return keep(named.join(counts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"))
+
+
+def _audited_recall(graph: NeighborGraph, linked: DataFrame) -> float:
+    """Return the recall of the graph's lists, or that of the saturated vectors' counts if it is lower."""
+    audited = linked.where(F.col("saturated") & F.col("true_copies").isNotNull())
+    in_crowds = F.avg(F.least(F.coalesce("links", F.lit(0)) / F.col("true_copies"), F.lit(1.0)))
+    return audited.agg(F.least(in_crowds, F.lit(graph.recall))).first()[0]
+
+
+def _crowds(crowded: DataFrame, dimensions: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Return the members with their ``angle`` to their crowd's center, and the centers with the crowds' ``radius``."""
     direction = map_columns(partial(_directions, dimensions), "array<double>", "vector").alias("vector")
     members = keep(crowded.select("component", "node", "copies", direction))
     values = members.select("component", F.posexplode("vector"))
     sums = values.groupBy("component", "pos").agg(F.sum("col").alias("sum"))
-    means = sums.groupBy("component").agg(F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
-    beyond_core = map_columns(partial(_beyond_core, dimensions, threshold), "boolean", "vector", "mean")
-    members = keep(skew_join(members, means, ["component"]).withColumn("probe", beyond_core).drop("mean"))
+    mean = F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"]
+    # Where the members cancel out, any direction serves as the center.
+    center = F.when(F.max(F.abs("sum")) > 0, mean).otherwise(F.array(F.lit(1.0)))
+    centers = keep(sums.groupBy("component").agg(center.alias("center")))
+    angle = map_columns(partial(_angles, dimensions), "double", "vector", "center")
+    members = keep(skew_join(members, centers, ["component"]).withColumn("angle", angle).drop("center"))
+    radii = members.groupBy("component").agg(F.min("node").alias("node"), F.max("angle").alias("radius"))
+    return members, keep(radii.join(centers.withColumnRenamed("center", "vector"), "component"))
 
+
+def _links_in_crowds(members: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """Count exactly the links within each crowd, without listing them.
+
+    Vectors within half the threshold's angle of their center all link with each other, so a crowd of near
+    copies is counted by one sum. Only the vectors beyond that core are compared, in tiles.
+    """
+    members = members.withColumn("probe", F.col("angle") >= math.acos(threshold) / 2 - _ANGLE_ROUNDING)
     core = members.where(~F.col("probe"))
     core_sizes = core.groupBy("component").agg(F.sum("copies").alias("size"))
     in_core = skew_join(core, core_sizes, ["component"]).select("node", F.col("size") - F.col("copies"))
@@ -95,14 +126,56 @@ def _links_in_crowds(crowded: DataFrame, dimensions: int, threshold: float, keep
     return map_tiles(members, "component", compare, "node bigint, links bigint", _TILE_ROWS).union(in_core)
 
 
+def _links_across_crowds(
+    members: DataFrame, crowds: DataFrame, dimensions: int, threshold: float, keep: Keep
+) -> DataFrame:
+    """Count exactly the ``links`` between crowds. Pairs of ``node`` and ``neighbor`` join all that those join.
+
+    Both ends of such a link are within reach of the other's crowd. They meet in the crowd with the larger label.
+    """
+    near = keep(_within_reach(members.withColumn("radius", F.lit(0.0)), crowds, dimensions, threshold, keep))
+    visiting = F.col("component") < F.col("other")
+    places = near.select("node", F.greatest("component", "other").alias("host"), visiting.alias("probe")).distinct()
+    meeting = skew_join(places, members.select("node", "copies", "vector"), ["node"])
+    compare, schema = partial(_links_across_tile, dimensions, threshold), "node bigint, neighbor bigint, links bigint"
+    return map_tiles(meeting, "host", compare, schema, _TILE_ROWS, among_probes=False)
+
+
+def _within_reach(balls: DataFrame, crowds: DataFrame, dimensions: int, threshold: float, keep: Keep) -> DataFrame:
+    """Pair each ball, a ``radius`` around a ``vector``, with every ``other`` crowd that it could have a link with."""
+    sides = union_all([balls.withColumn("probe", F.lit(True)), crowds.withColumn("probe", F.lit(False))])
+    sides = sides.select("component", "node", "vector", "radius", "probe", F.lit(0).alias("everything"))
+    compare, schema = partial(_reach_in_tile, dimensions, threshold), "node bigint, component bigint, other bigint"
+    return map_tiles(keep(sides), "everything", compare, schema, _TILE_ROWS, among_probes=False)
+
+
 def _directions(dimensions: int, vectors: pa.Array) -> pa.Array:
     return as_lists(directions(vectors, dimensions).ravel(), np.arange(len(vectors) + 1) * dimensions)
 
 
-def _beyond_core(dimensions: int, threshold: float, vectors: pa.Array, means: pa.Array) -> pa.Array:
-    rows, centers = matrix(vectors, dimensions), matrix(means, dimensions)
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-    return pa.array((rows * centers).sum(axis=1) <= half_angle_cosine * np.linalg.norm(centers, axis=1))
+def _angles(dimensions: int, vectors: pa.Array, centers: pa.Array) -> pa.Array:
+    cosines = (matrix(vectors, dimensions) * directions(centers, dimensions)).sum(axis=1)
+    return pa.array(np.arccos(cosines.clip(-1, 1)))
+
+
+def _reach_in_tile(dimensions: int, threshold: float, balls: pa.RecordBatch, crowds: pa.RecordBatch) -> Columns:
+    """By the triangle inequality, no link spans a gap that is wider than the threshold's angle."""
+    cosines = directions(balls["vector"], dimensions) @ directions(crowds["vector"], dimensions).T
+    gaps = np.arccos(cosines.clip(-1, 1)) - balls["radius"].to_numpy()[:, None] - crowds["radius"].to_numpy()
+    own, other = balls["component"].to_numpy(), crowds["component"].to_numpy()
+    left, right = np.nonzero((gaps <= math.acos(threshold) + _ANGLE_ROUNDING) & (own[:, None] != other))
+    return balls["node"].to_numpy()[left], own[left], other[right]
+
+
+def _links_across_tile(dimensions: int, threshold: float, visitors: pa.RecordBatch, hosts: pa.RecordBatch) -> Columns:
+    """Return each linked vector's count as a loop, and the bridges with a count of zero."""
+    left, right = visitors["node"].to_numpy(), hosts["node"].to_numpy()
+    linked = matrix(visitors["vector"], dimensions) @ matrix(hosts["vector"], dimensions).T >= threshold
+    counts = np.append(linked @ hosts["copies"].to_numpy(), visitors["copies"].to_numpy() @ linked)
+    counted = np.append(left, right)[counts > 0]
+    rows, columns = np.nonzero(linked)
+    nodes, roots = stars(left[rows], right[columns])
+    return np.append(counted, nodes), np.append(counted, roots), np.append(counts[counts > 0], np.zeros_like(nodes))
 
 
 def _links_in_tile(dimensions: int, threshold: float, probes: pa.RecordBatch, members: pa.RecordBatch) -> Columns:

@@ -40,7 +40,7 @@ class Descent:
         trees: the random orders tried per pass. They double while the audit fails.
         group_rows: the most vectors compared in one group.
         audit_rows: the size of the sample whose links are found by brute force.
-        recall: the share of their links that the sample's unsaturated lists must hold.
+        recall: the share of their links that the sample must have, its saturated and its other vectors each.
         settled: a pass may be the last if it adds less than this share of links, also to the unsaturated lists.
         seed: decides the hyperplanes and the sample.
     """
@@ -61,6 +61,7 @@ class NeighborGraph:
 
     Attributes:
         nodes: each point with its ``links``, nearest first, and whether that list is ``saturated``.
+            An audited point with any link has ``true_copies``: the copies of all the points that it links with.
         bridges: links ``(node, neighbor)`` that join all that any link found joins, listed or not.
         recall: the mean share of its links that an audited vector lists. Saturated lists are not counted, or
             one crowd of near copies would outweigh any number of missed pairs.
@@ -71,8 +72,14 @@ class NeighborGraph:
     recall: float
 
 
-def descend(points: DataFrame, dimensions: int, threshold: float, descent: Descent, keep: Keep) -> NeighborGraph:
-    """Refine the graph of stored points with a ``node`` and a ``vector``. A link has a cosine of ``threshold``."""
+def descend(
+    points: DataFrame, dimensions: int, threshold: float, descent: Descent, keep: Keep
+) -> Iterator[NeighborGraph]:
+    """Refine the graph of stored points with a ``node``, a ``vector`` and its number of ``copies``.
+
+    A link has a cosine of ``threshold``. The graph is yielded once it has settled, and refined harder if the
+    caller asks for another.
+    """
     nodes = points.join(F.broadcast(_audit(points, dimensions, threshold, descent, keep)), "node", "left")
     no_neighbors = F.array().cast("array<struct<cosine double, neighbor bigint>>")
     nodes = nodes.withColumns({"neighbors": no_neighbors, "capacity": F.lit(descent.neighbors)})
@@ -97,13 +104,14 @@ def descend(points: DataFrame, dimensions: int, threshold: float, descent: Desce
         if recall < descent.recall:
             trees = min(2 * trees, _MAX_TREES)
         elif all(now <= before * (1 + descent.settled) for now, before in zip(listed, known_links)):
-            nodes = nodes.select(*points.columns, links.alias("links"), "saturated")
-            return NeighborGraph(nodes, union_all(bridges), recall)
+            lists = nodes.select(*points.columns, links.alias("links"), "saturated", "true_copies")
+            yield NeighborGraph(lists, union_all(bridges), recall)
+            trees = min(2 * trees, _MAX_TREES)
         known_links = listed
 
 
 def _audit(points: DataFrame, dimensions: int, threshold: float, descent: Descent, keep: Keep) -> DataFrame:
-    """Compare a bounded sample with all points, and return the ``true_links`` of those that have any."""
+    """Compare a bounded sample with all points. Those with any link get ``true_links`` and ``true_copies``."""
     drawn = points.select("node", "vector").orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.audit_rows)
     table = drawn.toArrow().combine_chunks()
     sample = (table["node"].to_numpy(), directions(table["vector"].chunk(0), dimensions))
@@ -111,14 +119,16 @@ def _audit(points: DataFrame, dimensions: int, threshold: float, descent: Descen
 
     def count_links(batches: Batches) -> Iterator[Columns]:
         nodes, vectors = shared.value
-        links = np.zeros(len(nodes), np.int64)
+        links, copies = np.zeros((2, len(nodes)), np.int64)
         for batch in row_slices(batches, _ROWS_AT_ONCE // 4):
             linked = directions(batch["vector"], dimensions) @ vectors.T >= threshold + _ROUNDING
-            links += (linked & (batch["node"].to_numpy()[:, None] != nodes)).sum(axis=0)
-        yield nodes[links > 0], links[links > 0]
+            linked &= batch["node"].to_numpy()[:, None] != nodes
+            links += linked.sum(axis=0)
+            copies += np.einsum("i,ij->j", batch["copies"].to_numpy(), linked)
+        yield nodes[links > 0], links[links > 0], copies[links > 0]
 
-    counted = map_batches(points.select("node", "vector"), count_links, "node bigint, links bigint")
-    return keep(counted.groupBy("node").agg(F.sum("links").alias("true_links")))
+    counted = map_batches(points, count_links, "node bigint, links bigint, copies bigint")
+    return keep(counted.groupBy("node").agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies")))
 
 
 def _groups(nodes: DataFrame, sort_keys: Callable[[pa.Array], pa.Array]) -> DataFrame:
