@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import embeddings_table, write_corpus
 from tests.llm.groups import first_reachable
-from tradewind.llm import embedding_dedup
+from tradewind.llm import embedding_dedup, nn_descent
 from tradewind.llm.embedding_dedup import near_duplicate_vectors
 from tradewind.llm.multiprobe import Search, nearest_neighbors
 from tradewind.llm.nn_descent import Descent
@@ -114,3 +114,21 @@ def test_crowds_that_touch_through_one_pair_are_one_component(spark, monkeypatch
     assert np.flatnonzero(kept).tolist() == [0, 800]
     assert np.array_equal(component, first_reachable(linked)) and np.array_equal(n_links, linked.sum(axis=1))
     assert found.recall == 1.0
+
+
+def test_lone_pairs_are_found_though_no_audited_vector_has_a_link(spark):
+    chance = np.random.default_rng(0)
+    axes = np.linalg.qr(chance.standard_normal((64, 40)))[0].T
+    pairs = [axes[:20], 0.901 * axes[:20] + np.sqrt(1 - 0.901**2) * axes[20:]]
+    vectors = np.vstack([*pairs, chance.standard_normal((2000, 64))])
+    embeddings = spark.createDataFrame(embeddings_table(enumerate(vectors.tolist())))
+    # The lists count as settled early, as they do where easy copies make up most links.
+    descent = Descent(neighbors=2, max_neighbors=2, trees=1, group_rows=8, audit_rows=10, settled=10.0)
+    found = near_duplicate_vectors(embeddings, 0.9, descent).rows.where("n_links > 0")
+    assert rows_of(found) == [(n, 1, n % 20, n < 20) for n in range(40)]
+
+
+def test_larger_tables_and_lower_thresholds_get_more_orders():
+    orders = [nn_descent.least_orders(10**power, 0.9, Descent()) for power in range(2, 13)]
+    assert orders == sorted(set(orders))
+    assert nn_descent.least_orders(100, 0.8, Descent()) > orders[0] > nn_descent.least_orders(100, 1.0, Descent())

@@ -3,10 +3,14 @@
 Every pass compares vectors within small groups of two kinds: the neighbors and reverse neighbors of each
 vector, and runs of vectors that fresh random hyperplanes sort side by side. The first kind completes
 clusters; the second starts the graph and finds pairs that have no neighbor in common.
+
+Such a lone pair is the harder to meet the larger the table is, so the least number of orders follows from the
+row count and the threshold. Twins, planted right at the threshold beside a sample, show whether that was enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,9 +29,14 @@ from tradewind.session import Keep, scratch
 
 _HYPERPLANES = 64
 _MAX_TREES = 32
+# The least number of orders is spread over as many passes as the lists take to grow and settle.
+_PLANNED_PASSES = 4
 _ROWS_AT_ONCE = 4096
+_LEAST_RANGE_ROWS = 128
 # The audit passes over links so near the threshold that the order of additions decides about them.
 _ROUNDING = 1e-12
+# Twins are held in single precision, so that they widen no table's vectors.
+_TWIN_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -37,12 +46,13 @@ class Descent:
     Attributes:
         neighbors: the length of a neighbor list at first. A list that holds only links is doubled.
         max_neighbors: the longest list. Links between vectors that end up saturated are counted, not listed.
-        trees: the random orders tried per pass. They double while the audit fails.
+        trees: the fewest random orders tried per pass. They double while the audit fails.
         group_rows: the most vectors compared in one group.
-        audit_rows: the size of the sample whose links are found by brute force.
+        audit_rows: the size of the sample whose links are found by brute force, and of the one that gets twins.
         recall: the share of their links that the sample must have, its saturated and its other vectors each.
         settled: a pass may be the last if it adds less than this share of links, also to the unsaturated lists.
         seed: decides the hyperplanes and the sample.
+        pair_recall: the least chance that a lone pair right at the threshold is compared.
     """
 
     neighbors: int = 8
@@ -53,6 +63,7 @@ class Descent:
     recall: float = 0.98
     settled: float = 0.01
     seed: int = 0
+    pair_recall: float = 0.999
 
 
 @dataclass(frozen=True)
@@ -63,13 +74,28 @@ class NeighborGraph:
         nodes: each point with its ``links``, nearest first, and whether that list is ``saturated``.
             An audited point with any link has ``true_copies``: the copies of all the points that it links with.
         bridges: links ``(node, neighbor)`` that join all that any link found joins, listed or not.
-        recall: the mean share of its links that an audited vector lists. Saturated lists are not counted, or
-            one crowd of near copies would outweigh any number of missed pairs.
+        recall: the mean share of its links that an audited vector lists, or the share of twins found if that is
+            lower. Saturated lists are not counted, or one crowd of near copies would outweigh any number of
+            missed pairs. It is None if all lists are saturated.
     """
 
     nodes: DataFrame
     bridges: DataFrame
-    recall: float
+    recall: float | None
+
+
+def least_orders(rows: int, threshold: float, descent: Descent) -> int:
+    """Return how many orders let a pair at the threshold meet with ``pair_recall`` among evenly spread vectors.
+
+    If the first ``depth`` hyperplanes keep a pair together and the next parts it, then half of the rows that
+    share those sides are expected between the two. They meet unless a run ends there.
+    """
+    together = 1 - math.acos(threshold) / math.pi
+    meeting = together**_HYPERPLANES + sum(
+        together**depth * (1 - together) * max(0, 1 - rows / 2 ** (depth + 1) / descent.group_rows)
+        for depth in range(_HYPERPLANES)
+    )
+    return math.ceil(math.log1p(-descent.pair_recall) / math.log1p(-meeting)) if meeting < 1 else 1
 
 
 def descend(
@@ -83,39 +109,66 @@ def descend(
     nodes = points.join(F.broadcast(_audit(points, dimensions, threshold, descent, keep)), "node", "left")
     no_neighbors = F.array().cast("array<struct<cosine double, neighbor bigint>>")
     nodes = nodes.withColumns({"neighbors": no_neighbors, "capacity": F.lit(descent.neighbors)})
+    nodes = nodes.withColumn("saturated", F.lit(False))
     links = F.filter("neighbors", lambda entry: entry["cosine"] >= threshold)["neighbor"]
     saturated = F.size(links) == F.col("capacity")
     doubled = F.least(F.col("capacity") * F.when(saturated, 2).otherwise(1), F.lit(descent.max_neighbors))
     has_room, found_share = ~F.col("saturated"), F.least(F.size(links) / F.col("true_links"), F.lit(1.0))
-    audited = F.coalesce(F.avg(F.when(has_room & F.col("true_links").isNotNull(), found_share)), F.lit(1.0))
+    audited = F.avg(F.when(has_room & F.col("true_links").isNotNull(), found_share))
     link_counts = [F.sum(F.size(links)), F.sum(F.when(has_room, F.size(links)).otherwise(0))]
     compare = partial(_compare_groups, dimensions, threshold, descent.group_rows)
 
-    bridges, trees, known_links = [], descent.trees, [-1, -1]
+    rows = points.count()
+    orders_left = least_orders(rows, threshold, descent)
+    trees = max(descent.trees, min(math.ceil(orders_left / _PLANNED_PASSES), _MAX_TREES))
+    bridges, known_links, twins_found = [], [-1, -1], set()
     for pass_no in count():
         with scratch(points.sparkSession) as keep_for_pass:
-            groups = _groups(nodes, partial(_sort_keys, dimensions, trees, [descent.seed, pass_no]))
+            twins = _twins(*_sample(nodes.where(has_room), dimensions, descent), threshold, descent.seed)
+            sort_keys = partial(_sort_keys, dimensions, trees, [descent.seed, pass_no])
+            groups = _groups(nodes, points.sparkSession.createDataFrame(twins), sort_keys, rows * trees)
             found = keep_for_pass(map_batches(groups, compare, "node bigint, neighbor bigint, cosine double"))
             bridges.append(keep(found.where(F.col("cosine").isNull()).select("node", "neighbor").distinct()))
             merged = _with_nearest(nodes, found.where(F.col("cosine").isNotNull()), descent.max_neighbors)
             nodes = keep(merged.withColumns({"capacity": doubled, "saturated": saturated}))
 
-        recall, *listed = nodes.agg(audited, *link_counts).first()
-        if recall < descent.recall:
+        twins_found.update(loop.node for loop in bridges[-1].where(F.col("node") == F.col("neighbor")).collect())
+        met = len(twins_found.intersection(twins["node"].to_pylist()))
+        twin_recall = F.lit(met / len(twins) if len(twins) else None)
+        recall, *listed = nodes.agg(F.least(audited, twin_recall), *link_counts).first()
+        settled = all(now <= before * (1 + descent.settled) for now, before in zip(listed, known_links))
+        known_links, orders_left = listed, orders_left - trees
+        if orders_left > 0:
+            continue
+        if recall is not None and recall < descent.recall:
             trees = min(2 * trees, _MAX_TREES)
-        elif all(now <= before * (1 + descent.settled) for now, before in zip(listed, known_links)):
+        elif settled and met >= descent.pair_recall * len(twins):
             lists = nodes.select(*points.columns, links.alias("links"), "saturated", "true_copies")
             yield NeighborGraph(lists, union_all(bridges), recall)
             trees = min(2 * trees, _MAX_TREES)
-        known_links = listed
+
+
+def _sample(points: DataFrame, dimensions: int, descent: Descent) -> tuple[np.ndarray, np.ndarray]:
+    """Return the nodes and directions of a bounded sample. It changes only as far as the points do."""
+    drawn = points.select("node", "vector").orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.audit_rows)
+    table = drawn.toArrow()
+    return table["node"].to_numpy(), directions(table["vector"].combine_chunks(), dimensions)
+
+
+def _twins(nodes: np.ndarray, vectors: np.ndarray, threshold: float, seed: int) -> pa.Table:
+    """Turn each vector by the threshold's angle, towards a side that its node decides. One dimension has no side."""
+    twins, dimensions = vectors.astype(np.float32), vectors.shape[1]
+    if dimensions > 1:
+        for twin, node, vector in zip(twins, nodes.view(np.uint64).tolist(), vectors):
+            side = np.random.default_rng([seed, node, dimensions]).standard_normal(dimensions)
+            side -= (side @ vector) * vector
+            twin[:] = threshold * vector + math.sqrt(1 - threshold**2) * side / np.linalg.norm(side)
+    return pa.table({"node": nodes, "vector": as_lists(twins.ravel(), np.arange(len(nodes) + 1) * dimensions)})
 
 
 def _audit(points: DataFrame, dimensions: int, threshold: float, descent: Descent, keep: Keep) -> DataFrame:
     """Compare a bounded sample with all points. Those with any link get ``true_links`` and ``true_copies``."""
-    drawn = points.select("node", "vector").orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.audit_rows)
-    table = drawn.toArrow().combine_chunks()
-    sample = (table["node"].to_numpy(), directions(table["vector"].chunk(0), dimensions))
-    shared = points.sparkSession.sparkContext.broadcast(sample)
+    shared = points.sparkSession.sparkContext.broadcast(_sample(points, dimensions, descent))
 
     def count_links(batches: Batches) -> Iterator[Columns]:
         nodes, vectors = shared.value
@@ -131,19 +184,26 @@ def _audit(points: DataFrame, dimensions: int, threshold: float, descent: Descen
     return keep(counted.groupBy("node").agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies")))
 
 
-def _groups(nodes: DataFrame, sort_keys: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """Lay out all groups of a pass one after the other. Ranges spread even a hub's group over many tasks."""
+def _groups(nodes: DataFrame, twins: DataFrame, sort_keys: Callable[[pa.Array], pa.Array], run_rows: int) -> DataFrame:
+    """Lay out all groups of a pass one after the other. Ranges spread even a hub's group over many tasks.
+
+    Twins take part in the runs only, with a capacity of zero. Without them, all runs together have ``run_rows``.
+    """
     is_full = F.size("neighbors") == F.col("capacity")
     floor = F.when(is_full, F.array_min("neighbors.cosine")).otherwise(-2.0).alias("floor")
     members = nodes.select("node", "vector", "capacity", floor)
     keys = F.posexplode(map_columns(sort_keys, "array<bigint>", "vector")).alias("tree", "place")
-    sorted_runs = members.select("*", keys, F.lit(0).cast("bigint").alias("hub"))
+    planted = members.unionByName(twins.withColumns({"capacity": F.lit(0), "floor": F.lit(2.0)}))
+    sorted_runs = planted.select("*", keys, F.lit(0).cast("bigint").alias("hub"))
 
     edges = nodes.select(F.col("node").alias("hub"), F.explode("neighbors.neighbor").alias("node"))
     around = edges.union(edges.select("node", "hub")).distinct()
     neighborhoods = skew_join(around, members, ["node"]).withColumns({"tree": F.lit(-1), "place": F.xxhash64("node")})
     order = ["tree", "hub", "place", "node"]
-    return sorted_runs.unionByName(neighborhoods).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The end of a range cuts a run, so a small table gets fewer ranges than the session has partitions.
+    is_small = run_rows < _LEAST_RANGE_ROWS * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = [math.ceil(run_rows / _ROWS_AT_ONCE)] if is_small else []
+    return sorted_runs.unionByName(neighborhoods).repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
 
 
 def _with_nearest(nodes: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
@@ -166,7 +226,10 @@ def _sort_keys(dimensions: int, trees: int, seed: list[int], vectors: pa.Array)
 
 
 def _compare_groups(dimensions: int, threshold: float, group_rows: int, batches: Batches) -> Iterator[Columns]:
-    """Yield each member's best candidates, and with a null cosine the bridges of each group."""
+    """Yield each member's best candidates, and with a null cosine the bridges of each group.
+
+    A twin that meets a vector that it links with is reported as a bridge from its node to itself, and nowhere else.
+    """
     for batch, starts in _whole_groups(batches, group_rows):
         vectors = directions(batch["vector"], dimensions)
         nodes, capacity, floor = (batch[column].to_numpy() for column in ("node", "capacity", "floor"))
@@ -177,11 +240,16 @@ def _compare_groups(dimensions: int, threshold: float, group_rows: int, batches:
             cosines = members @ members.transpose(0, 2, 1)
             cosines[:, np.arange(size), np.arange(size)] = -np.inf
 
+            is_twin = capacity[rows] == 0
+            cosines.transpose(0, 2, 1)[is_twin] = -np.inf
+            met = nodes[rows[is_twin]][cosines[is_twin].max(axis=1) >= threshold - _TWIN_ROUNDING]
+            cosines[is_twin] = -np.inf
+
             group, left, right = np.nonzero(np.triu(cosines >= threshold))
-            ends = stars(nodes[rows[group, left]], nodes[rows[group, right]])
+            ends = [np.append(end, met) for end in stars(nodes[rows[group, left]], nodes[rows[group, right]])]
             yield *ends, pa.nulls(len(ends[0]), pa.float64())
 
-            wanted = min(capacity[rows].max(), size - 1)
+            wanted = min(capacity[rows].max(initial=1), size - 1)
             best = np.argpartition(cosines, size - wanted, axis=2)[:, :, size - wanted :]
             group, left, place = np.nonzero(np.take_along_axis(cosines, best, axis=2) > floor[rows][:, :, None])
             right = best[group, left, place]
