@@ -130,6 +130,19 @@ def test_cuts_keep_the_layout_and_emptied_documents_go(spark):
     assert rows_of(cleaned.select("doc_id", "text", "n_chars", "spans")) == [(*row, "own spans") for row in kept]
 
 
+def test_an_edited_copy_made_of_short_lines_goes(spark):
+    def wrapped(text, width):
+        words = text.split()
+        return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+    # The texts and the edit are made up for the test. The edit leaves no run of 50 words intact.
+    original, own, brief = prose(1, 96), prose(2, 60), wrapped(prose(3, 49), 10)
+    copy = edited(original, 48)
+    texts = [wrapped(original, 24), brief, brief, wrapped(copy, 24), f"{own}\n\n{wrapped(copy, 3)}", copy]
+    cleaned = remove_repeats(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned.select("doc_id", "text")) == [(0, texts[0]), (1, brief), (2, brief), (4, own)]
+
+
 def test_bands_are_as_selective_as_the_recall_allows():
     banding = tune_bands(threshold=0.8, recall=0.999, max_hashes=64)
     assert (banding.bands, banding.rows) == (14, 4) and banding.recall(0.2) < 0.03

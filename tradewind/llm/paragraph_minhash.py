@@ -45,21 +45,38 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> Banding:
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
 
 
+def paragraph_bounds(words: HashedWords, min_words: int) -> np.ndarray:
+    """Return the starts and the ends of the paragraphs, counted through all the texts.
+
+    A line of ``min_words`` is a paragraph. Consecutive shorter lines are joined until they have as many, and
+    those left over before a long line or the text's end go with the ones joined last.
+    """
+    filled = np.flatnonzero(np.diff(words.line_offsets))
+    starts, ends = words.line_offsets[filled], words.line_offsets[filled + 1]
+    bounds = []
+    for first, last in runs(words.text_of(starts), ends - starts >= min_words):
+        start, run_end = int(starts[first]), int(ends[last - 1])
+        for end in ends[first:last].tolist():
+            if end - start >= min_words and not 0 < run_end - end < min_words:
+                bounds.append((start, end))
+                start = end
+    return np.array(bounds, np.int64).reshape(-1, 2).T
+
+
 def sketch_paragraphs(words: HashedWords, min_words: int, shingle_words: int, banding: Banding) -> pa.Array:
-    """Return, per text, the span, digest and band hashes of each of its lines of at least ``min_words``."""
-    long = np.flatnonzero(np.diff(words.line_offsets) >= min_words)
-    starts, ends = words.line_offsets[long], words.line_offsets[long + 1]
+    """Return, per text, the span, digest and band hashes of each of its paragraphs."""
+    starts, ends = paragraph_bounds(words, min_words)
     sizes = ends - starts - shingle_words + 1
     shingles, firsts = words.shingles(shingle_words)[ranges(starts, sizes)].view(np.uint64), offsets_of(sizes)[:-1]
 
     # Multiplying by an odd number permutes the hashes.
     factors = np.random.default_rng(0).integers(2**64, size=(banding.bands, banding.rows), dtype=np.uint64) | 1
-    bands = np.zeros((len(long), banding.bands), np.uint64)
+    bands = np.zeros((len(starts), banding.bands), np.uint64)
     for (band, _), factor in np.ndenumerate(factors):
         bands[:, band] += np.minimum.reduceat(shingles * factor, firsts)
 
     digests = pa.array([xxh3_128_digest(words.hashes[start:end]) for start, end in zip(starts, ends)], pa.binary())
-    band_lists = as_lists(bands.view(np.int64).ravel(), np.arange(len(long) + 1) * banding.bands)
+    band_lists = as_lists(bands.view(np.int64).ravel(), np.arange(len(starts) + 1) * banding.bands)
     return per_text(words, starts, ends, digest=digests, bands=band_lists)
 
 

@@ -44,7 +44,7 @@ class Repeats:
     """What counts as a repeat.
 
     Attributes:
-        min_words: shorter paragraphs and passages are left alone.
+        min_words: the least length of a repeat. Shorter lines are joined into paragraphs of this length.
         threshold: the Jaccard similarity of shingles from which paragraphs are the same.
         shingle_words: the length of those shingles.
         recall: the least chance that two paragraphs right at the threshold are compared.
@@ -65,7 +65,8 @@ class Repeats:
 def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Return ``doc_id``, ``checksum`` and the disjoint word ``spans`` to remove, for documents that have any.
 
-    A paragraph is a line. It goes if a chain of similar paragraphs leads to a document with a smaller id.
+    A paragraph is a line of ``min_words``, or consecutive shorter lines that have as many together.
+    It goes if a chain of similar paragraphs leads to a document with a smaller id.
     Any run of ``min_words`` words goes if such a document has it too, whatever the line breaks. A to Z are
     folded. What repeats only within one document stays, and so do repeated rows. Null, empty and short texts
     have no repeats, and rows without an id take no part.
