@@ -1,6 +1,7 @@
 """Packing as a round trip, and mixing against exhaustive search."""
 
 import itertools
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -16,7 +17,7 @@ from tradewind.llm.knapsack import fit_budget, nearest_sum
 from tradewind.llm.mixing import Mix, fixed_weights, mix_documents, plan_mix
 from tradewind.llm.packing import pack_documents, padded_sequences
 from tradewind.llm.packing_plan import fit_patterns, nonnegative_least_squares, plan_packing, widths_for
-from tradewind.llm.queries import TOKENIZER, packed_pieces, source_mix
+from tradewind.llm.queries import TOKENIZER, pack_with_checksums, packed_pieces, source_mix
 from tradewind.llm.tokens import load_vocabulary
 
 
@@ -65,6 +66,25 @@ def test_every_id_lies_in_exactly_one_piece(spark, tmp_path, like_a_cluster):
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 4096
 
 
+def test_a_report_of_pieces_shuffles_no_token_ids(spark, tmp_path, like_a_cluster, capsys):
+    packed_pieces(spark, write_corpus(tmp_path, enumerate(ODD_TEXTS))).explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("ids#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "one"), (3, "one"), (3, "a " * 5000), (None, "no id")]])
+def test_checksums_stay_with_their_pieces(spark, rows):
+    pieces = pack_with_checksums(documents(spark, rows))
+    assert pieces.columns == "doc_id start length ids_crc32 doc_tokens sequence_id offset ids".split()
+    expected = [
+        (doc_id, checksum(ids[start : start + 4096]), ids[start : start + 4096])
+        for doc_id, ids in ((doc_id, plain_ids(text, 2)) for doc_id, text in rows if doc_id is not None)
+        for start in range(0, len(ids), 4096)
+    ]
+    found = [(piece.doc_id, piece.ids_crc32, np.frombuffer(piece.ids, "<u2").tolist()) for piece in pieces.collect()]
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_sequences_hold_their_documents_and_little_padding_when_one_length_is_common(spark):
     texts = [prose(0, 9) if number % 3 else prose(number, number % 40) for number in range(900)]
     vocabulary = load_vocabulary(spark, TOKENIZER, end=2)

op2_least_squares_packing: checksum pieces before they are shuffled

Symptom: The report of packed pieces shuffled every token id of the corpus, though it returns none.
Evidence: On 0.51 GB, 503 of 504 shuffled MB went into the window over sequences. The checksum was taken after it, so Spark could not prune the ids.
Fix: Take the checksum before that shuffle, through pack_documents' new derived columns. Its tasks stay sized by token count, so the narrow rows do not pile up in fewer sorts. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 377 -> 423 s, shuffle 0.59 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 2429 -> 2508 s, shuffle 5.91 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 11.92 -> 11.92 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 102 -> 34 MB; with hot keys, at 0.6 GB of input CPU 220 -> 232 s, shuffle 0.18 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.packing_plan import Pattern, plan_packing, widths_for
@@ -21,9 +21,16 @@ from tradewind.session import materialize
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, part int, width int, place bigint"
 _SLOTS = ("width", "first_rank", "end_rank", "first_sequence", "repeats")
+_IDS_PER_TASK = 2**22
 
 
-def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = 4096, depth: int = 3) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    window: int = 4096,
+    depth: int = 3,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Return every piece of every document with its place in a sequence of at most ``window`` ids.
 
     Only documents longer than the window are cut. Patterns of up to ``depth`` lengths are fitted to the
@@ -34,7 +41,11 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = 4
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (gapless from 0) and ``ids`` (bytes of ``vocabulary.dtype``). A null or empty
     text is the end id alone, a repeated row is packed again, and rows without an id are left out.
+
+    ``derived`` names further columns to compute from a piece's ``ids``. That happens before pieces are shuffled
+    to their sequences, so a caller who then drops ``ids`` shuffles no tokens.
     """
+    derived = dict(derived or {})
     pieces = materialize(map_batches(texts_of(documents), partial(_cut, vocabulary, window), _PIECE))
     so_far = F.sum("count").over(Window.partitionBy("width").orderBy("part"))
     shares = materialize(pieces.groupBy("width", "part").count().withColumn("earlier", so_far - F.col("count")))
@@ -43,14 +54,16 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = 4
 
     rank = F.col("earlier") + F.col("place")
     placed = (
-        pieces.join(broadcast_if_few(shares), ["width", "part"])
+        pieces.withColumns(derived)
+        .join(broadcast_if_few(shares), ["width", "part"])
         .join(F.broadcast(slots), "width")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.col("first_sequence") + (rank - F.col("first_rank")) % F.col("repeats"))
+        .repartition(_sequence_tasks(documents.sparkSession, histogram), "sequence_id")
     )
     through = Window.partitionBy("sequence_id").orderBy(F.desc("width"), rank).rowsBetween(Window.unboundedPreceding, 0)
     offset = (F.sum("length").over(through) - F.col("length")).alias("offset")
-    return placed.select("doc_id", "start", "length", "doc_tokens", "sequence_id", offset, "ids")
+    return placed.select("doc_id", "start", "length", "doc_tokens", "sequence_id", offset, "ids", *derived)
 
 
 def padded_sequences(pieces: DataFrame, vocabulary: Vocabulary, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -90,6 +103,13 @@ def _cut(vocabulary: Vocabulary, window: int, batches: Batches) -> Iterator[Colu
         yield batch["doc_id"].take(document), starts, lengths, doc_tokens[document], ids, parts, widths, places
 
 
+def _sequence_tasks(spark: SparkSession, histogram: Mapping[int, int]) -> int:
+    """Size tasks by the ids that they place. Going by bytes, Spark would put far more narrow pieces into one sort."""
+    ids = sum(width * count for width, count in histogram.items())
+    wanted = max(spark.sparkContext.defaultParallelism, ids // _IDS_PER_TASK + 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _slots(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
     """Tell which ranks of each width go round which sequences. The number of widths bounds this table."""
     rows, used, sequences = [], Counter(), 0

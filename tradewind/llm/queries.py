@@ -80,9 +80,9 @@ def pack_with_checksums(documents: DataFrame, tokenizer: str = TOKENIZER) -> Dat
     def checksums(pieces: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(np.frombuffer(ids.as_py(), dtype).astype("<u4")) for ids in pieces], pa.int64())
 
-    checksum = map_columns(checksums, "bigint", "ids").alias("ids_crc32")
-    pieces = pack_documents(documents, vocabulary, window=4096)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    checksum = map_columns(checksums, "bigint", "ids")
+    pieces = pack_documents(documents, vocabulary, window=4096, derived={"ids_crc32": checksum})
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
