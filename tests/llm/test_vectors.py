@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import embeddings_table, write_corpus
 from tests.llm.groups import first_reachable
-from tradewind.llm import embedding_dedup, nn_descent
+from tradewind.llm import embedding_dedup, multiprobe, nn_descent
 from tradewind.llm.embedding_dedup import near_duplicate_vectors
 from tradewind.llm.multiprobe import Search, nearest_neighbors
 from tradewind.llm.nn_descent import Descent
@@ -73,6 +74,53 @@ def test_queries_beyond_the_tuning_sample_reach_the_recall_and_none_starves(spar
     assert np.mean([row.vec_id in nearest[row.query_id] for row in found if row.query_id % 3]) >= least_found
 
 
+def search_one_cell(vectors, k):
+    """Put every vector into two buckets of very different sizes. Return what the cell finds, and plain search."""
+    ids = np.arange(len(vectors))
+    homes = np.column_stack([ids % 3, 3 + ids % 200])
+    visits = {query: [query % 3, 3 + query % 200, 3 + query % 7, -1] for query in range(0, len(vectors), 10)}
+    visits[1] = [-1]
+    entries = {"bucket": homes.ravel(), "vec_id": ids.repeat(2), "vector": list(vectors.repeat(2, axis=0))}
+    asked = {"vec_id": list(visits), "vector": list(vectors[list(visits)]), "visits": list(visits.values())}
+    cell = pa.record_batch(entries).sort_by("bucket")
+    parts = multiprobe._search_cell(cell, [pa.record_batch(asked)], vectors.shape[1], k)
+
+    expected = []
+    for query, buckets in visits.items():
+        met = ids[np.isin(homes, buckets).any(axis=1) & (ids != query)]
+        distances = np.sqrt(np.square(vectors[met] - vectors[query]).sum(axis=1))
+        expected += [(query, vec_id, distance) for distance, vec_id in sorted(zip(distances, met))[:k]]
+    return [row for part in parts for row in zip(*part)], expected
+
+
+@pytest.mark.parametrize(
+    "distort",
+    [
+        pytest.param(np.round, id="ties and copies"),
+        pytest.param(lambda vectors: 1 + 1e-8 * vectors, id="near copies"),
+        pytest.param(lambda vectors: 1e6 + vectors, id="far from the origin"),
+        pytest.param(lambda vectors: 1e-162 * vectors, id="squares vanish"),
+        pytest.param(lambda vectors: 1e154 * vectors, id="squares overflow"),
+    ],
+)
+def test_a_cell_finds_exactly_the_nearest_in_the_probed_buckets(distort):
+    with np.errstate(over="ignore"):
+        found, expected = search_one_cell(distort(np.random.default_rng(0).standard_normal((1500, 6))), k=5)
+    assert found == expected
+
+
+def test_few_vectors_of_a_large_bucket_get_an_exact_distance(monkeypatch):
+    measured, nearest = [], multiprobe._nearest
+
+    def counting(query_id, query, ids, vectors, k):
+        measured.append(len(ids))
+        return nearest(query_id, query, ids, vectors, k)
+
+    monkeypatch.setattr(multiprobe, "_nearest", counting)
+    found, expected = search_one_cell(np.random.default_rng(0).standard_normal((3000, 24)), k=10)
+    assert found == expected and max(measured) < 100
+
+
 def test_probes_start_at_home_and_then_cross_the_nearest_walls():
     assert perturbations(3, 4).tolist() == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]
     hashing, chance = Hashing(dimensions=8, tables=1, hashes=3, width=4.0, probes=27), np.random.default_rng(0)

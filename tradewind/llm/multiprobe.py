op9_multiprobe_neighbors: rule out far candidates per bucket

Symptom: The neighbor search spent 738 Python CPU seconds a GB.
Evidence: Searching the cells took 17 s of task time on 51,282 vectors. A profile showed each query deduplicating, copying and subtracting every vector of its buckets, to keep ten.
Fix: One matrix product per bucket serves all its visitors and rules out the vectors that lose by more than rounding can explain. The rest get the same exact distance as before. The tuning's brute force does likewise.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 226 -> 200 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2692 -> 715 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 213 -> 192 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -20,6 +20,10 @@ from tradewind.session import Keep, materialize, scratch
 
 _CANDIDATE = "query_id bigint, vec_id bigint, score double"
 _ROWS_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 128
+_QUERIES_PER_PRODUCT = 16
+# Setting up a matrix product costs about as much as this many exact distances.
+_LEAST_PAIRS_SPARED = 128
 
 
 @dataclass(frozen=True)
@@ -95,12 +99,15 @@ def _tune(
 
     drawn = asked.orderBy(draw).limit(search.tuning_queries).toArrow().sort_by("vec_id")
     query_ids, queries = drawn["vec_id"].to_numpy(), vectors_in(drawn)
-    shared = stored.sparkSession.sparkContext.broadcast(list(zip(query_ids, queries)))
+    shared = stored.sparkSession.sparkContext.broadcast((query_ids, queries))
 
     def compare(batches: Batches) -> Iterator[Columns]:
+        drawn_ids, drawn_vectors = shared.value
         for batch in row_slices(batches, _ROWS_AT_ONCE):
             ids, vectors = batch["vec_id"].to_numpy(), matrix(batch["vector"], dimensions)
-            yield from _as_columns([_nearest(query_id, query, ids, vectors, k) for query_id, query in shared.value])
+            shortlists = zip(drawn_ids, drawn_vectors, map(np.flatnonzero, ~_too_far(drawn_vectors, vectors, k)))
+            found = [_nearest(query_id, query, ids[near], vectors[near], k) for query_id, query, near in shortlists]
+            yield from _as_columns(found)
 
     truth = stored.join(F.broadcast(_ranked(map_batches(stored, compare, _CANDIDATE), k)), "vec_id").toArrow()
     if not truth.num_rows:
@@ -165,17 +172,57 @@ def _uniform_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _search_cell(entries: pa.RecordBatch, queries: Batches, dimensions: int, k: int) -> Iterator[Columns]:
-    buckets = entries["bucket"].to_numpy()
-    ids, firsts, rows = np.unique(entries["vec_id"].to_numpy(), return_index=True, return_inverse=True)
-    vectors = matrix(entries["vector"].take(firsts), dimensions)
-    for batch in queries:
-        found = []
-        asked = zip(batch["vec_id"].to_numpy(), matrix(batch["vector"], dimensions), batch["visits"])
-        for query_id, query, visits in asked:
-            starts, ends = (np.searchsorted(buckets, visits.values.to_numpy(), side) for side in ("left", "right"))
-            met = np.unique(rows[ranges(starts, ends - starts)])
-            found.append(_nearest(query_id, query, ids[met], vectors[met], k))
-        yield from _as_columns(found)
+    buckets, ids = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy()
+    vectors = matrix(entries["vector"], dimensions)
+    for batch in row_slices(queries, _QUERIES_AT_ONCE):
+        yield from _as_columns(_search_buckets(buckets, ids, vectors, batch, k))
+
+
+def _search_buckets(
+    buckets: np.ndarray, ids: np.ndarray, vectors: np.ndarray, asked: pa.RecordBatch, k: int
+) -> list[Columns]:
+    """Rule out most of a bucket for all its visitors at once, and rank what each query has left by exact distance."""
+    query_ids, queries = asked["vec_id"].to_numpy(), matrix(asked["vector"], vectors.shape[1])
+    visits, visitors = asked["visits"].flatten().to_numpy(), asked["visits"].value_parent_indices().to_numpy()
+    starts, ends = (np.searchsorted(buckets, visits, side) for side in ("left", "right"))
+    sizes = ends - starts
+
+    ruled_out = np.zeros((len(queries), len(vectors)), bool)
+    by_bucket = np.argsort(visits)
+    by_bucket = by_bucket[sizes[by_bucket] > k + 1]
+    for first, last in runs(visits[by_bucket]):
+        visit, together = by_bucket[first], visitors[by_bucket[first:last]]
+        if len(together) * (sizes[visit] - k - 1) >= _LEAST_PAIRS_SPARED:
+            members = slice(starts[visit], ends[visit])
+            ruled_out[together, members] = _too_far(queries[together], vectors[members], k)
+
+    found = []
+    for first, last in runs(visitors):
+        visitor, met = visitors[first], ranges(starts[first:last], sizes[first:last])
+        near = met[~ruled_out[visitor][met]]
+        near_ids, firsts = np.unique(ids[near], return_index=True)
+        found.append(_nearest(query_ids[visitor], queries[visitor], near_ids, vectors[near[firsts]], k))
+    return found
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _too_far(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Mark for each query the vectors that are surely farther than ``k`` others and one that may be the query itself.
+
+    A matrix product gives the squared distances less the query's own square. That is cheap but rounds badly, so
+    a vector must lose by more than rounding can explain, here and in ``_nearest``. Overflow rules nothing out.
+    """
+    far = np.zeros((len(queries), len(vectors)), bool)
+    if len(vectors) <= k + 1:
+        return far
+    squares, floats = np.vecdot(vectors, vectors), np.finfo(vectors.dtype)
+    rounding = 8 * (vectors.shape[1] + 2) * (squares.max() + np.vecdot(queries, queries)) * floats.eps + floats.tiny
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        some = slice(start, start + _QUERIES_PER_PRODUCT)
+        estimates = squares - 2 * queries[some] @ vectors.T
+        reach = np.partition(estimates, k, axis=1)[:, k] + rounding[some]
+        far[some] = estimates > reach[:, None]
+    return far
 
 
 def _nearest(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Columns:
