op9_multiprobe_neighbors: sort equal vectors together by their hash

Symptom: Setting surplus copies of a vector aside took a quarter of the search's JVM CPU, and more on the first large run.
Evidence: Both sorts of that window had the whole vector as first key, which Spark normalizes element by element in every comparison. On 51,282 vectors their stages took 43.5 s of JVM CPU at first and 5.5 s when repeated.
Fix: Put the vector's hash first in the window's key. The vector still decides what is equal, and copies are still cut before the shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 226 -> 200 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2692 -> 715 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 213 -> 192 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -68,8 +68,7 @@ def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 10, se
     with scratch(embeddings.sparkSession) as keep:
         stored, asked = (vectors_of(table).where(F.col("vector").isNotNull()) for table in (embeddings, queries))
         # Of equal vectors, only the first k and one that may be the query itself can be in any answer.
-        place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        stored = keep(stored.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
+        stored = keep(_first_copies(stored, k + 1))
         asked = keep(asked)
         rows, dimensions = stored.count(), stored.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
 
@@ -87,6 +86,12 @@ def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 10, se
         return Neighbors(materialize(found), hashing, recall)
 
 
+def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Keep the smallest ids of equal vectors. The hash settles nearly every comparison of the sort that this takes."""
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= copies).drop("place")
+
+
 def _tune(
     stored: DataFrame, asked: DataFrame, rows: int, dimensions: int, k: int, search: Search
 ) -> tuple[Hashing, float]:
